@@ -26,12 +26,12 @@ def ingest_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None
         return Ingested.of(read_table(spark, data_dir, "survey_files"), FILE_LAYOUT).write_to(release).records()
 
 
-def ingest_export(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read a folder of large '.csv' files into one table; many tasks share each file.
 
     Writes ``records``, with over-long ones in a partition of their own, and each file's status as ``files``.
     """
-    export = read_export(spark, export_dir, FILE_LAYOUT)
+    export = read_export(spark, data_dir, FILE_LAYOUT)
     records = export.records.withColumn("status", F.expr("if(long_record IS NULL, 'ok', 'long_record')"))
     files = export.files.withColumn("absent_columns", deliveries.absent_columns(FILE_LAYOUT)).drop("slots")
     with new_release(spark, out_dir) as release:

@@ -25,7 +25,7 @@ from tabrisk.session import concurrently, local_table, union_all
 from tabrisk.sources.bundles import SERVED, BundleStore
 from tabrisk.sources.deliveries import Ingested
 from tabrisk.sources.releases import Release, new_release
-from tabrisk.sources.storage import stored
+from tabrisk.sources.storage import output_folder, stored
 from tabrisk.sources.tables import read_table, read_table_as_stored
 
 _RATING = (LEVEL, "split", "p_bajo", "prediction")
@@ -167,11 +167,14 @@ def oversampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
     """Retrain on the cases, and serve the new model only if its F1 on held-out cases beats the served one's.
 
-    Writes both models' ``test_metrics`` and saves both under names of this run. The served name changes
-    last and in one step, so it always points to a complete model.
+    The served model is the one marked so in ``out_dir``, or ``bundle`` on the first run. Writes both models'
+    ``test_metrics`` and saves both under names of this run. The mark moves last and in one step, so it
+    always points to a complete model.
     """
     labelled = cases(spark, data_dir)
-    current = load_bundle(spark, data_dir, bundle)
+    store = BundleStore(spark, output_folder(spark, out_dir))
+    served = store.served_name()
+    current = store.load(served) if served else load_bundle(spark, data_dir, bundle)
     encoding, split = concurrently(
         spark,
         lambda: Encoding.fit(labelled.withColumns(tidy_inputs(FEATURES)), FEATURES),
@@ -184,11 +187,10 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     tested = margins.where("split = 'test'").unpivot(LEVEL, list(models), "model", "margin")
     counted = tested.withColumn("prediction", scoring.prediction("margin")).groupBy("model").agg(*CONFUSION.counts())
     weighted = (f"{CONFUSION.weighted(name)} AS weighted_{name}" for name in MEASURES)
-    with new_release(spark, out_dir) as release:
-        store = BundleStore(spark, release.folder)
+    with new_release(spark, store.folder) as release:
         for name, saved in models.items():
             store.save(f"{name}_{release.name}", saved)
-        if store.served_name() is None:
+        if not served:
             store.serve(f"current_{release.name}")
         release.write(test_metrics=counted.selectExpr("*", f"{CONFUSION.accuracy} AS accuracy", *weighted))
     f1 = dict(release.read("test_metrics").select("model", "weighted_f1").collect())

@@ -22,6 +22,8 @@ _SETTINGS = {
 
 # On one machine, folders are listed fastest without a job and files are renamed fastest without a shell.
 _SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
