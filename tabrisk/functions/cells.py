@@ -42,10 +42,21 @@ _WHOLE_NUMBER = literal(r"\A[+-]?[0-9]++\z")
 _DECIMAL = literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
 
 
-def trimmed_sql(cell: str) -> str:
+def _trim_sql(cell: str) -> str:
     return f"btrim({cell}, {literal(WHITE_SPACE)})"
 
 
+def _starts_visible_sql(cell: str) -> str:
+    return f"({cell} >= '!' AND {cell} < '~')"
+
+
+def trimmed_sql(cell: str) -> str:
+    """Trimming a set of characters takes five times as long as seeing that neither end needs it."""
+    last_byte = f"substring(binary({cell}), -1)"
+    is_trim = f"{_starts_visible_sql(cell)} AND NOT contains(binary({literal(WHITE_SPACE)}), {last_byte})"
+    return f"if({is_trim}, {cell}, {_trim_sql(cell)})"
+
+
 def standard_sql(cell: str) -> str:
     return f"upper({trimmed_sql(cell)})"
 
@@ -54,6 +65,11 @@ def is_present_sql(cell: str) -> str:
     return f"(NOT {one_of_sql(cell, MISSING_MARKS)})"
 
 
+def is_filled_sql(cell: str) -> str:
+    """Whether the cell is neither missing nor blank."""
+    return f"({is_present_sql(cell)} AND ({_starts_visible_sql(cell)} OR {_trim_sql(cell)} != ''))"
+
+
 def displayed_sql(cell: str) -> str:
     return f"if({is_present_sql(cell)}, {trimmed_sql(cell)}, '')"
 
@@ -80,7 +96,7 @@ def standard_or(cell: str, missing: str | None) -> Column:
 
 def number(cell: str) -> Column:
     """The cell as a finite double, else null. A bare cast would also take ``29d``, ``inf`` and ``NaN``."""
-    text = trimmed_sql(cell)
+    text = _trim_sql(cell)
     value = f"try_cast({text} AS DOUBLE)"
     return F.expr(
         f"CASE WHEN {cell} RLIKE {_DIGITS} THEN double(try_cast({cell} AS INT)) "
@@ -90,7 +106,7 @@ def number(cell: str) -> Column:
 
 def whole_number(cell: str) -> Column:
     """The cell as a 64-bit integer if it is an optional sign and digits, else null."""
-    text = trimmed_sql(cell)
+    text = _trim_sql(cell)
     return F.expr(
         f"CASE WHEN {cell} RLIKE {_DIGITS} THEN try_cast({cell} AS BIGINT) "
         f"WHEN {text} RLIKE {_WHOLE_NUMBER} THEN try_cast({text} AS BIGINT) END"
@@ -101,7 +117,7 @@ def _answer_sql(cell: str, neither: int | None) -> str:
     """Most answers are typed cleanly; they are recognised before any trimming or case mapping."""
     answers = {**dict.fromkeys(NO, 0), **dict.fromkeys(YES, 1)}
     as_typed = {spelling: bit for word, bit in answers.items() for spelling in (word, word.lower())}
-    return f"coalesce({literal(as_typed)}[{cell}], {literal(answers)}[{standard_sql(cell)}], {literal(neither)})"
+    return f"coalesce({literal(as_typed)}[{cell}], {literal(answers)}[upper({_trim_sql(cell)})], {literal(neither)})"
 
 
 def yes_or_no(cell: str) -> Column:

@@ -13,6 +13,7 @@ from tabrisk.operators.encoding import Encoder, ListedEncoder, TableEncoder
 from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.profiling import ValueCounts, histogram, profile
 from tabrisk.rules import MISSING_CATEGORY, Category, Rules
+from tabrisk.session import computed_once
 
 
 def fold(rows: DataFrame, categories: Sequence[Category], missing: str | None = MISSING_CATEGORY) -> DataFrame:
@@ -63,18 +64,13 @@ def fit_collapse(counts: ValueCounts, rule: Category) -> Encoder:
 
 def collapse(rows: DataFrame, rule: Category, kept: Encoder) -> DataFrame:
     """Turn the folded values that a category did not keep into its "other" value."""
-    if rule.other is None:
-        return rows
-    value = F.expr(f"if(_kept IS NULL, {literal(rule.other)}, {rule.column})")
-    return kept.encode(rows, rule.column, "_kept").withColumn(rule.column, value).drop("_kept")
+    return rows if rule.other is None else kept.restrict(rows, rule.column, rule.other)
 
 
 def drop_sparse(rows: DataFrame, answers: Sequence[str], max_share: float = 0.5) -> DataFrame:
     """Add ``n_absent``, and drop rows in which more than ``max_share`` of the answers are missing or blank."""
-    absent = F.expr(" + ".join(f"int({cells.displayed_sql(name)} = '')" for name in answers))
-    # Going through a generator stops Catalyst from copying the whole sum into the filter.
-    counted = rows.withColumn("n_absent", F.explode(F.array(absent)))
-    return counted.where(F.col("n_absent") <= max_share * len(answers))
+    absent = F.expr(" + ".join(f"if({cells.is_filled_sql(name)}, 0, 1)" for name in answers))
+    return computed_once(rows.withColumn("n_absent", absent)).where(F.col("n_absent") <= max_share * len(answers))
 
 
 def drop_repeats(rows: DataFrame, key: str, scope: Sequence[str], answers: Sequence[str]) -> DataFrame:
@@ -83,7 +79,7 @@ def drop_repeats(rows: DataFrame, key: str, scope: Sequence[str], answers: Seque
     ``copies`` is the size of the row's group. Every task merges its own repeats before the shuffle.
     """
     # Standard text has no lower-case letter, so one can separate the cells. The digest keeps sort keys short.
-    digest = F.sha2(F.concat_ws("x", *(cells.standard_or(name, "") for name in answers)), 256)
+    digest = F.unhex(F.sha2(F.concat_ws("x", *(cells.standard_or(name, "") for name in answers)), 256))
     survivor = F.expr(f"min_by(struct({', '.join(rows.columns)}), {key}) AS survivor")
     return rows.groupBy(digest, *scope).agg(survivor, F.count("*").alias("copies")).select("survivor.*", "copies")
 

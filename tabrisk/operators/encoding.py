@@ -41,6 +41,11 @@ class ListedEncoder:
         """Add the code of ``column``, null for a value that is no class."""
         return rows.withColumn(into, position_in(column, self.classes))
 
+    def restrict(self, rows: DataFrame, column: str, other: str) -> DataFrame:
+        """Replace the values of ``column`` that are no class by ``other``."""
+        is_class = f"array_contains({literal([*self.classes, other])}, {column})"
+        return rows.withColumn(column, F.expr(f"if({is_class}, {column}, {literal(other)})"))
+
     def decode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Add the class that the code in ``column`` stands for."""
         return rows.withColumn(into, F.expr(f"coalesce(get({literal(self.classes)}, {column}), '{UNDEFINED_CLASS}')"))
@@ -61,6 +66,10 @@ class TableEncoder:
     def encode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         return self._by_value.attach(rows, value=column, code=into).select(*rows.columns, into)
 
+    def restrict(self, rows: DataFrame, column: str, other: str) -> DataFrame:
+        value = F.expr(f"if(_class IS NULL, {literal(other)}, {column})")
+        return self.encode(rows, column, "_class").withColumn(column, value).drop("_class")
+
     def decode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         decoded = Lookup(self.codes, ["code"]).attach(rows, code=column, value=into)
         return decoded.select(*rows.columns, into).fillna(UNDEFINED_CLASS, [into])

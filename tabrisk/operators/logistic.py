@@ -1,9 +1,9 @@
 """Fitting L1- and L2-penalised logistic regressions on Spark.
 
 MLlib fits one model per call, takes around a hundred passes over the data for it, and never penalises the
-intercept. A grid search needs dozens of models with only a dozen weights each. So equal rows are first
-counted together, and every pass then sums gradient and Hessian for all models at once: some ten passes fit
-the whole grid to its exact optimum. Only models too wide for a Hessian go to MLlib.
+intercept. A grid search needs dozens of models with only a dozen weights each. So every pass here sums
+gradient and Hessian for all models at once, without a shuffle of the rows: five to twenty passes fit the
+whole grid to its exact optimum. Only models too wide for a Hessian go to MLlib.
 """
 
 from collections import defaultdict
@@ -91,18 +91,20 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_samples(
-    rows: DataFrame, features: Sequence[str], problems: Sequence[Problem], sample: Column, n_samples: int
+    rows: DataFrame,
+    features: Sequence[str],
+    problems: Sequence[Problem],
+    sample: Column,
+    n_samples: int,
+    weight: str = "1",
 ) -> list[list[Fit]]:
     """Fit every problem on each of a few separate samples, which ``sample`` numbers from 0."""
     targets = list(dict.fromkeys((problem.among, problem.positive) for problem in problems))
     counts = [
-        F.expr(f"count_if(({among}) AND {negation}({positive})) AS _count_{i}_{len(negation)}")
-        for i, (among, positive) in enumerate(targets)
-        for negation in ("", "NOT ")
+        f"if(({among}) AND {negation}({positive}), {weight}, 0)" for among, positive in targets for negation in ("", "NOT ")
     ]
-    inputs = (F.expr(f"{feature} AS _x{i}") for i, feature in enumerate([*features, "1D"]))
-    patterns = rows.groupBy(sample.alias("_sample"), *inputs).agg(*counts)
-    chunks = stored(patterns.mapInArrow(_pack, _CHUNKS)).persist()
+    numbers = (F.expr(f"{sql} AS _{i}") for i, sql in enumerate([*features, "1", *counts]))
+    chunks = stored(rows.select(sample.alias("_sample"), *numbers).mapInArrow(_pack, _CHUNKS)).persist()
     needs_tree = chunks.rdd.getNumPartitions() > _FAN_IN
 
     width, row_width = len(features) + 1, len(features) + 1 + len(counts)
@@ -134,9 +136,11 @@ def fit_samples(
     return [[next(fits) for _ in problems] for _ in range(n_samples)]
 
 
-def fit(rows: DataFrame, features: Sequence[str], problems: Sequence[Problem] = (Problem(),)) -> list[Fit]:
-    """Fit any number of models in shared passes. ``features`` are non-null numeric columns or expressions."""
-    return fit_samples(rows, features, problems, F.lit(0), 1)[0]
+def fit(
+    rows: DataFrame, features: Sequence[str], problems: Sequence[Problem] = (Problem(),), weight: str = "1"
+) -> list[Fit]:
+    """Fit any number of models in shared passes, to non-null numeric features. A row counts ``weight`` times."""
+    return fit_samples(rows, features, problems, F.lit(0), 1, weight)[0]
 
 
 def fit_each_group(

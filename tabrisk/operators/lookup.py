@@ -23,13 +23,13 @@ class Lookup:
         self.keys = list(keys)
         measures = self.table.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").collect()
         self.size, n_bytes = measures[0]
-        self._fits_broadcast = (n_bytes or 0) <= BROADCAST_BYTES
+        self.is_broadcast = (n_bytes or 0) <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "left", **renamed: str) -> DataFrame:
         """Join the facts to ``rows``; ``renamed`` gives the table's columns the names that ``rows`` uses."""
         keys = [renamed.get(key, key) for key in self.keys]
         table = self.table.withColumnsRenamed(renamed)
-        if self._fits_broadcast:
+        if self.is_broadcast:
             return rows.join(F.broadcast(table.drop("n")), keys, how)
         heavy = F.broadcast(table.orderBy(F.desc("n"), *keys).limit(HEAVY_KEYS).drop("n"))
         rest = rows.join(heavy, keys, "left_anti").join(table.drop("n").hint("merge"), keys, how)

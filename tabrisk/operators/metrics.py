@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +32,18 @@ class Confusion:
     def cell(truth: str, prediction: str) -> str:
         return f"{truth}_as_{prediction}".lower()
 
+    @property
+    def pairs(self) -> list[tuple[str, str]]:
+        return [(truth, prediction) for truth in self.levels for prediction in self.levels]
+
     @property
     def cells(self) -> list[str]:
-        return [self.cell(*pair) for pair in product(self.levels, repeat=2)]
+        return [self.cell(*pair) for pair in self.pairs]
 
-    def counts(self) -> list[Column]:
-        """The aggregates that fill the cells."""
-        return [
-            F.expr(f"count_if({self.truth} = {literal(a)} AND {self.prediction} = {literal(b)}) AS {self.cell(a, b)}")
-            for a, b in product(self.levels, repeat=2)
-        ]
+    def counts(self, weight: str = "1") -> list[Column]:
+        """The aggregates that fill the cells; a row counts ``weight`` times."""
+        tests = (f"{self.truth} = {literal(a)} AND {self.prediction} = {literal(b)}" for a, b in self.pairs)
+        return [F.expr(f"coalesce(sum(if({test}, {weight}, 0)), 0) AS {cell}") for test, cell in zip(tests, self.cells)]
 
     def sums(self) -> list[Column]:
         """The aggregates that add up cells counted earlier."""
@@ -79,7 +80,7 @@ class Confusion:
 
     def matrix(self, counts: DataFrame) -> DataFrame:
         """One row per pair of levels, also for pairs that never occur."""
-        rows = [(literal(a), literal(b), self.cell(a, b)) for a, b in product(self.levels, repeat=2)]
+        rows = [(literal(a), literal(b), self.cell(a, b)) for a, b in self.pairs]
         return counts.select(stacked(rows, [self.truth, self.prediction, "n"]))
 
     def report(self, counts: DataFrame) -> DataFrame:

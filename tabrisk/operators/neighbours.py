@@ -5,26 +5,29 @@ spread over many tasks. Each point first searches its own block, which gives it
 those other blocks whose bounding box lies within that reach; in a well-filled region there are none.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from tabrisk.functions.literals import mapped
 from tabrisk.operators import boxes
 from tabrisk.operators.ordering import number_rows
+from tabrisk.session import local_table
 from tabrisk.sources.storage import stored
 
 NEIGHBOURS = 5
 BLOCK_POINTS = 4096
 # Blocks grow rather than exceed this number, which bounds the broadcast table of their boxes.
 MAX_BLOCKS = 100_000
-# A block receives its visitors in separate groups, one for this many home blocks.
-_HOMES_PER_VISIT = 16
+# A block with more visitors than this receives them in several parties, each in a task of its own.
+PARTY_SIZE = 20_000
 
+_POINT = ("sample", "position", "id", "point")
 _LIST = "ARRAY<STRUCT<distance: DOUBLE, id: BIGINT>>"
 
 
@@ -32,12 +35,11 @@ _LIST = "ARRAY<STRUCT<distance: DOUBLE, id: BIGINT>>"
 class Neighbourhood:
     """``points`` has (sample, position, id, point); ``lists`` adds the ``neighbours``, nearest first.
 
-    Positions count from 0 within each sample, and ``sizes`` are the samples' numbers of points.
+    Positions count from 0 within each sample.
     """
 
     points: DataFrame
     lists: DataFrame
-    sizes: dict[int, int]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -54,6 +56,13 @@ def _lists(block: pa.Table, indexes: np.ndarray, squared: np.ndarray) -> pa.Arra
     return _ragged(found.sum(axis=1), pa.StructArray.from_arrays(entries, ["distance", "id"]))
 
 
+def _grouped(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
+    """Blocks are small in bytes but slow to search, so Spark must not merge them into few tasks by size."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(min(2 * n_groups - 1, tasks), 1), *keys).groupBy(*keys)
+
+
 def _block_boxes(points: DataFrame, dimensions: int) -> dict[int, tuple[np.ndarray, ...]]:
     corners = (F.expr(f"array({', '.join(f'{end}(point[{i}])' for i in range(dimensions))}) AS {end}") for end in ("min", "max"))
     table = points.groupBy("sample", "block").agg(*corners, F.count("*").alias("n")).toArrow().sort_by("block")
@@ -84,25 +93,30 @@ def _search_home_blocks(points: DataFrame, dimensions: int, k: int) -> DataFrame
         "sample INT, block BIGINT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, "
         f"neighbours {_LIST}, reach DOUBLE, to_visit ARRAY<BIGINT>"
     )
-    return points.groupBy("sample", "block").applyInArrow(search, schema)
+    n_blocks = sum(len(counts) for _, _, counts in block_boxes.value.values())
+    return _grouped(points, ["sample", "block"], n_blocks).applyInArrow(search, schema)
 
 
-def _search_other_blocks(searched: DataFrame, k: int) -> DataFrame:
+def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row], k: int) -> DataFrame:
     """One list of nearer neighbours for each visit of a point to another block."""
 
     def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
-        found = boxes.nearest(_matrix(block["point"]), _matrix(visitors["point"]), visitors["reach"].to_numpy(), k)
-        return visitors.select(["sample", "position", "id", "point"]).append_column("neighbours", _lists(block, *found))
-
-    visit = ["sample", "block", "party"]
-    visitors = searched.selectExpr(
-        "sample", "position", "id", "point", "reach", f"block div {_HOMES_PER_VISIT} AS party", "explode(to_visit) AS block"
-    )
-    hosts = searched.select("sample", "block", "position", "id", "point").join(visitors.select(*visit).distinct(), visit[:2])
+        coordinates = _matrix(block["point"])
+        queries = _matrix(visitors["point"]) if len(visitors) else coordinates[:0]
+        found = boxes.nearest(coordinates, queries, visitors["reach"].to_numpy(), k)
+        return visitors.select(list(_POINT)).append_column("neighbours", _lists(block, *found))
+
+    counts = [(row.sample, row.block, math.ceil(row.visitors / PARTY_SIZE)) for row in visited]
+    parties = F.broadcast(local_table(points.sparkSession, counts, "sample INT, block BIGINT, parties BIGINT"))
+    block, meeting = ["sample", "block"], ["sample", "block", "party"]
+    guests = visits.join(parties, block).withColumn("party", F.pmod(F.xxhash64("position"), "parties"))
+    hosts = points.join(parties, block).withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
+    # Both sides descend from ``parties``; renaming gives one of them columns of its own.
     hosts = hosts.toDF(*hosts.columns)
     schema = f"sample INT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, neighbours {_LIST}"
-    return visitors.groupBy(*visit).cogroup(hosts.groupBy(*visit)).applyInArrow(search, schema)
+    n_parties = sum(count for _, _, count in counts)
+    return _grouped(guests, meeting, n_parties).cogroup(_grouped(hosts, meeting, n_parties)).applyInArrow(search, schema)
 
 
 def nearest_neighbours(
@@ -127,7 +141,7 @@ def nearest_neighbours(
     coordinates = [*discrete, continuous]
     narrow = rows.selectExpr(f"{sample or 0} AS sample", *coordinates, *identity)
     numbered, sizes = number_rows(narrow, [*coordinates, *identity], into="position", by="sample", start=0)
-    block_points = max(BLOCK_POINTS, k + 1, -(-sum(sizes.values()) // MAX_BLOCKS))
+    block_points = max(BLOCK_POINTS, k + 1, math.ceil(sum(sizes.values()) / MAX_BLOCKS))
     last_block = mapped("sample", {name: max(size // block_points - 1, 0) for name, size in sizes.items()}, "0")
     points = numbered.select(
         "sample",
@@ -138,11 +152,12 @@ def nearest_neighbours(
     )
 
     searched = stored(_search_home_blocks(points, len(coordinates), k))
-    point = ["sample", "position", "id", "point"]
-    lists = searched.select(*point, "neighbours")
-    unsure = lists.where("size(to_visit) > 0")
-    if unsure.count() > tolerated_share * sum(sizes.values()):
+    visits = searched.selectExpr(*_POINT, "reach", "posexplode(to_visit) AS (visit_no, block)")
+    tallies = (F.count("*").alias("visitors"), F.expr("count_if(visit_no = 0) AS first_visits"))
+    visited = visits.groupBy("sample", "block").agg(*tallies).collect()
+    lists = searched.select(*_POINT, "neighbours")
+    if sum(row.first_visits for row in visited) > tolerated_share * sum(sizes.values()):
+        offers = lists.where("size(to_visit) > 0").unionByName(_search_other_blocks(points, visits, visited, k))
         best = F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours")
-        improved = unsure.unionByName(_search_other_blocks(searched, k)).groupBy(*point).agg(best)
-        lists = lists.where("size(to_visit) = 0").unionByName(improved)
-    return Neighbourhood(points.select(*point), lists, sizes)
+        lists = lists.where("size(to_visit) = 0").unionByName(offers.groupBy(*_POINT).agg(best))
+    return Neighbourhood(points.select(*_POINT), lists)

@@ -1,7 +1,7 @@
 """Synthetic minority oversampling (SMOTE; Chawla et al., JAIR 16, 2002)."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,14 @@ from tabrisk.functions.arithmetic import random_fraction, random_key
 from tabrisk.functions.literals import literal, mapped
 from tabrisk.operators.encoding import Encoding
 from tabrisk.operators.neighbours import NEIGHBOURS, nearest_neighbours
+from tabrisk.operators.ordering import running_totals
 from tabrisk.rules import LEVEL, LEVELS, SEED
-from tabrisk.session import union_all
+from tabrisk.session import concurrently, union_all
 
 logger = logging.getLogger(__name__)
 
+_DRAWS_PER_TASK = 1_000_000
+
 
 class Imbalance(NamedTuple):
     """The smaller level, its size, and how many rows oversampling adds to it."""
@@ -37,55 +40,85 @@ class Imbalance(NamedTuple):
 def synthesise_samples(
     rows: DataFrame,
     encoding: Encoding,
-    identity: Sequence[str],
-    counts: Mapping[int, Mapping[str, int]],
-    k: int = NEIGHBOURS,
+    imbalances: Mapping[int, Imbalance],
+    identity: str,
+    named_by: str = "position",
     seed: int = SEED,
 ) -> DataFrame:
     """Balance several training sets at once, told apart by the column ``sample``; see ``synthesise``."""
     spark, features = rows.sparkSession, encoding.features
-    imbalances = {sample: Imbalance.of(own) for sample, own in counts.items()}
-    for sample, imbalance in imbalances.items():
-        if imbalance.size < 2:
-            logger.warning("nothing is oversampled: the minority has under 2 rows (%s)", dict(counts[sample]))
+    for level, size, _ in imbalances.values():
+        if size < 2:
+            logger.warning("nothing is oversampled: level %s has %d row(s)", level, size)
 
     minority = rows.where(F.col(LEVEL) == mapped("sample", {name: own.level for name, own in imbalances.items()}))
-    named_by = identity[0] if len(identity) == 1 else "position"
-    coordinates = [*encoding.discrete_features, features.number]
-    near = nearest_neighbours(minority, coordinates[:-1], features.number, identity, k, named_by, "sample")
+    discrete = encoding.discrete_features
+    near = nearest_neighbours(minority, discrete, features.number, [identity], named_by=named_by, sample="sample")
 
     draw = ("sample", "synthetic_no")
     draws = union_all(
-        spark.range(1, own.shortfall + 1).selectExpr(
+        spark.range(1, own.shortfall + 1, numPartitions=own.shortfall // _DRAWS_PER_TASK + 1).selectExpr(
             f"{sample} AS sample", "id AS synthetic_no", f"{literal(own.level)} AS {LEVEL}", f"{own.size}L AS _size"
         )
         for sample, own in imbalances.items()
     ).withColumn("position", F.pmod(random_key(seed, "base", *draw), "_size"))
+    # Both sides grow with the data, and Spark underestimates their size; neither may be broadcast.
+    bases = near.lists.withColumnsRenamed({"id": "base_id", "point": "_base"}).hint("merge")
+    partners = near.points.selectExpr("sample", "id AS neighbour_id", "point AS _partner").hint("merge")
     pick = F.pmod(random_key(seed, "neighbour", *draw), F.size("neighbours")).cast("int")
-    pairs = draws.join(near.lists.withColumnsRenamed({"id": "base_id", "point": "_base"}), ["sample", "position"]).select(
-        *draw, LEVEL, "base_id", "_base", F.get("neighbours", pick)["id"].alias("neighbour_id")
-    )
-    partners = near.points.selectExpr("sample", "id AS neighbour_id", "point AS _partner")
 
-    between = {name: f"_base[{i}] + gap * (_partner[{i}] - _base[{i}])" for i, name in enumerate(coordinates)}
+    def between(name: str) -> str:
+        i, sql_type = (discrete.index(name), "int") if name in discrete else (len(discrete), "double")
+        return f"{sql_type}(_base[{i}] + gap * (_partner[{i}] - _base[{i}])) AS {name}"
+
     return (
-        pairs.join(partners, ["sample", "neighbour_id"])
+        draws.join(bases, ["sample", "position"])
+        .withColumn("neighbour_id", F.get("neighbours", pick)["id"])
+        .join(partners, ["sample", "neighbour_id"])
         .withColumn("gap", random_fraction(seed, "gap", *draw))
-        .selectExpr(
-            *(*draw, LEVEL, "base_id", "neighbour_id", "gap"),
-            *(f"{'double' if name == features.number else 'int'}({between[name]}) AS {name}" for name in features.names),
-        )
+        .selectExpr(*draw, LEVEL, "base_id", "neighbour_id", "gap", *map(between, features.names))
     )
 
 
-def synthesise(
-    rows: DataFrame, encoding: Encoding, identity: Sequence[str], counts: Mapping[str, int], seed: int = SEED
-) -> DataFrame:
+def synthesise(rows: DataFrame, encoding: Encoding, imbalance: Imbalance, key: str, seed: int = SEED) -> DataFrame:
     """The synthetic rows that raise the smaller level of encoded ``rows`` to the size of the larger.
 
     Each lies a random ``gap`` along the way from a random minority row to one of its nearest neighbours;
     whole-numbered features are truncated. Draws are hashes of ``synthetic_no``, so a rerun repeats them.
-    ``base_id`` and ``neighbour_id`` hold the identity of the two rows if that is a single column.
+    ``base_id`` and ``neighbour_id`` hold the unique ``key`` of the two rows.
     """
     one_sample = rows.withColumn("sample", F.lit(0))
-    return synthesise_samples(one_sample, encoding, identity, {0: counts}, seed=seed).drop("sample")
+    return synthesise_samples(one_sample, encoding, {0: imbalance}, key, named_by=key, seed=seed).drop("sample")
+
+
+def synthesise_counted(
+    patterns: DataFrame, encoding: Encoding, imbalance: Imbalance, folds: int, seed: int = SEED
+) -> DataFrame:
+    """The same for rows that each stand for ``n`` equal ones. Returns counted rows, dealt in turn to ``folds``.
+
+    In a large survey nearly every row has so many copies that all its neighbours are copies, and whatever
+    is drawn from it is one more copy. Such surplus rows get their share of the draws by arithmetic. Only
+    the first few copies of each pattern go through the neighbour search, whose work thus stays small.
+    """
+    names, enough = encoding.features.names, NEIGHBOURS + 1
+    minority = patterns.where(F.col(LEVEL) == imbalance.level).groupBy(LEVEL, *names).agg(F.sum("n").alias("n"))
+    searched = minority.selectExpr("*", "0 AS sample", f"explode(sequence(1, least(n, {enough}))) AS _copy")
+    n_searched = searched.count()
+    n_drawn = imbalance.shortfall * n_searched // max(imbalance.size, 1)
+
+    def drawn() -> DataFrame:
+        share = {0: Imbalance(imbalance.level, n_searched, n_drawn)}
+        rows = synthesise_samples(searched, encoding, share, "_copy", seed=seed)
+        return rows.selectExpr(LEVEL, *names, f"int(synthetic_no % {folds}) AS fold", "1L AS n")
+
+    def dealt_to_fold(surplus: str) -> str:
+        """How many synthetic rows a fold has once this many surplus rows have had their share."""
+        earned = f"CAST({surplus} AS DECIMAL(19)) * {imbalance.shortfall - n_drawn} div {imbalance.size - n_searched}"
+        return f"({n_drawn} + {earned} + {folds} - fold) div {folds}"
+
+    def copied() -> DataFrame:
+        surplus = minority.withColumn("n", F.col("n") - enough).where("n > 0")
+        runs = running_totals(surplus, [], names, ["n"]).withColumn("fold", F.expr(f"explode(sequence(0, {folds - 1}))"))
+        return runs.selectExpr(LEVEL, *names, "fold", f"{dealt_to_fold('running_n')} - {dealt_to_fold('running_n - n')} AS n")
+
+    return union_all(concurrently(patterns.sparkSession, drawn, copied))

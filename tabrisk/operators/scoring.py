@@ -15,6 +15,7 @@ from tabrisk.functions.literals import mapped
 from tabrisk.operators.encoding import Encoding, tidy_inputs
 from tabrisk.operators.logistic import Fit
 from tabrisk.rules import DISPLAY_CLASSES, HIGH, LOW, FeatureSet
+from tabrisk.session import computed_once
 
 VALUE_PREFIX = "_value_"
 
@@ -79,13 +80,13 @@ def with_values(rows: DataFrame, bundle: Bundle, inputs: Mapping[str, Column] |
     return bundle.encoding.apply(_aligned(rows, bundle.encoding.features, inputs, VALUE_PREFIX), VALUE_PREFIX)
 
 
-def with_margins(rows: DataFrame, features: FeatureSet, bundles: Mapping[str, Bundle]) -> DataFrame:
-    """Add the margins of several bundles, each in the column that its key names. The text is tidied only once."""
-    kept = rows.columns
-    rows = _aligned(rows, features, None, "_tidy_")
+def with_margins(rows: DataFrame, features: FeatureSet, bundles: Mapping[str, Bundle], *kept: str) -> DataFrame:
+    """The ``kept`` columns and each bundle's margin, in the column that its key names. Text is tidied only once."""
+    rows = _aligned(rows, features, None, "_tidy_").select(*kept, *(f"_tidy_{name}" for name in features.names))
     for column, bundle in bundles.items():
-        copied = rows.selectExpr("*", *(f"_tidy_{name} AS {VALUE_PREFIX}{name}" for name in features.names))
-        rows = bundle.encoding.apply(copied, VALUE_PREFIX).withColumn(column, bundle.margin()).drop(*bundle.value_columns)
+        copied = computed_once(rows).selectExpr("*", *(f"_tidy_{name} AS {VALUE_PREFIX}{name}" for name in features.names))
+        values = bundle.encoding.apply(copied, VALUE_PREFIX)
+        rows = values.withColumn(column, bundle.margin()).drop("was_unknown", *bundle.value_columns)
     return rows.select(*kept, *bundles)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, stacked
 from tabrisk.operators.ordering import number_rows, top_per_group
-from tabrisk.session import union_all
+from tabrisk.session import computed_once, union_all
+from tabrisk.sources.storage import stored
 
 PAGE_SIZES = (10, 20, 30, 50, 100)
 # Pages that end within this many rows are found without sorting the matches across tasks.
@@ -57,15 +58,15 @@ class Browser:
 
     def _searchable(self) -> DataFrame:
         # Words hold no white space: none can span two cells, and padding needs no trimming.
-        shown = (f"if({cells.is_present_sql(name)}, {name}, NULL)" for name in self.columns)
-        return self.rows.selectExpr("*", f"lower(concat_ws(' ', string({self.key}), {', '.join(shown)})) AS _text")
+        shown = (f"if({cells.is_present_sql(name)}, lower({name}), NULL)" for name in self.columns)
+        return self.rows.selectExpr("*", f"concat_ws(' ', string({self.key}), {', '.join(shown)}) AS _text")
 
     def displayed(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.selectExpr(*extra, self.key, *(f"{cells.displayed_sql(name)} AS {name}" for name in self.columns))
 
     def search(self, text: str | None) -> DataFrame:
         """The rows in which every word occurs somewhere, ignoring case, as they are displayed."""
-        return self.displayed(self._searchable().where(View.of(text).matches_sql()))
+        return self.displayed(computed_once(self._searchable()).where(View.of(text).matches_sql()))
 
     def page_figures(self, views: Mapping[int, View], name: str) -> DataFrame:
         """Match and page counts of many views, from a single scan. ``name`` is the column for the views' ids."""
@@ -130,7 +131,7 @@ class Browser:
             if part is shallow:
                 ranked = top_per_group(matches, ["_view"], order, max(last), into="position")
             else:
-                ranked = number_rows(matches, order, into="position", by="_view").rows
+                ranked = number_rows(stored(matches), order, into="position", by="_view").rows
             on_page = ranked.where(f"position BETWEEN {literal(first)}[_view] AND {literal(last)}[_view]")
             pages.append(on_page.selectExpr(f"bigint({literal(list(part))}[_view]) AS {name}", "bigint(position) AS position", self.key))
         return union_all(pages)

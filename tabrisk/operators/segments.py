@@ -9,6 +9,8 @@ from tabrisk.functions.literals import literal
 from tabrisk.operators.labelling import Preparation
 from tabrisk.operators.profiling import QUARTILES
 from tabrisk.rules import SEED, FeatureSet
+from tabrisk.session import computed_once
+from tabrisk.sources.storage import stored
 
 # A category's further values are too rare to found a segment; they share the all-zero coordinates.
 _VALUES_PER_CATEGORY = 8
@@ -28,25 +30,15 @@ def _coordinates(prepared: Preparation, features: FeatureSet) -> list[str]:
 
 
 def with_segments(prepared: Preparation, features: FeatureSet, k: int, seed: int = SEED) -> DataFrame:
-    """The labelled rows with their ``segment``, from 1, and their ``distance`` from its centre.
+    """The labelled rows with their ``segment``, from 1.
 
     K-means runs on the distinct profiles, weighted by their counts, which are far fewer than the rows.
     """
-    coordinates = _coordinates(prepared, features)
-    names = [f"_x{i}" for i in range(len(coordinates))]
-    placed = prepared.labelled().selectExpr("*", *(f"{sql} AS {name}" for sql, name in zip(coordinates, names)))
-    centres = [[0.0] * len(names)]
-    if prepared.profile.total:
-        profiles = placed.groupBy(*names).count().select(array_to_vector(F.array(*names)).alias("features"), "count").persist()
-        try:
-            model = KMeans(k=k, weightCol="count", seed=seed, tol=0.01).fit(profiles)
-        finally:
-            profiles.unpersist()
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-
-    def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"({name} - {literal(at)}) * ({name} - {literal(at)})" for name, at in zip(names, centre))
-
-    measured = placed.withColumn("_squared", F.expr(f"array({', '.join(map(squared_distance, centres))})"))
-    nearest = {"segment": "int(array_position(_squared, array_min(_squared)))", "distance": "sqrt(array_min(_squared))"}
-    return measured.withColumns({name: F.expr(sql) for name, sql in nearest.items()}).drop("_squared", *names)
+    rows = prepared.labelled()
+    if not prepared.profile.total:
+        return rows.withColumn("segment", F.lit(1))
+    point = array_to_vector(F.expr(f"array({', '.join(_coordinates(prepared, features))})"))
+    profiles = stored(rows.groupBy(*features.names).count().select(point.alias("_point"), "count"))
+    model = KMeans(featuresCol="_point", predictionCol="segment", weightCol="count", k=k, seed=seed, tol=0.01).fit(profiles)
+    placed = model.transform(computed_once(rows).withColumn("_point", point))
+    return placed.drop("_point").withColumn("segment", F.col("segment") + 1)

@@ -79,6 +79,10 @@ class Split:
     def train_counts(self) -> dict[str, int]:
         return {level: sum(counts) for level, counts in self.fold_counts.items()}
 
+    def counts_without(self, fold: int) -> dict[str, int]:
+        """The class counts of the training rows outside one fold."""
+        return {level: sum(n for i, n in enumerate(counts) if i != fold) for level, counts in self.fold_counts.items()}
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where("split = 'train'")

@@ -13,7 +13,8 @@ from tabrisk.operators.metrics import Confusion
 from tabrisk.operators.newton import Penalty
 from tabrisk.operators.scoring import prediction
 from tabrisk.operators.splitting import FOLDS
-from tabrisk.session import local_table
+from tabrisk.rules import LEVEL
+from tabrisk.session import computed_once, local_table
 
 GRID = tuple(Penalty(c, kind) for c in (0.1, 1.0, 10.0, 100.0) for kind in ("l1", "l2"))
 
@@ -51,7 +52,7 @@ class Search:
         }
 
 
-def _compare(validation: DataFrame, features: Sequence[str], grid: Sequence[Penalty], fits: list[list[Fit]]) -> Search:
+def _compare(validation: DataFrame, features: Sequence[str], grid: Sequence[Penalty], fits: list[list[Fit]], weight: str = "1") -> Search:
     """Rate all fold models in one scan. ``fits`` has a list of models per fold, and last the refits."""
     *fold_fits, refits = fits
     models = local_table(
@@ -62,21 +63,21 @@ def _compare(validation: DataFrame, features: Sequence[str], grid: Sequence[Pena
     margin = " + ".join(["_intercept", *(f"_weights[{i}] * {name}" for i, name in enumerate(features))])
     confusion = Confusion()
     predicted = validation.join(F.broadcast(models), "fold").withColumn("prediction", prediction(margin))
-    rated = predicted.groupBy("_candidate", "fold").agg(*confusion.counts())
+    rated = computed_once(predicted.selectExpr("_candidate", "fold", LEVEL, "prediction", f"{weight} AS n")).groupBy("_candidate", "fold").agg(*confusion.counts("n"))
     f1 = {(i, fold): score for i, fold, score in rated.selectExpr("_candidate", "fold", confusion.weighted("f1")).collect()}
     return Search(
         tuple(
-            Candidate(i + 1, penalty, tuple(f1.get((i, fold), 0.0) for fold in range(len(fold_fits))), refit)
+            Candidate(i + 1, penalty, tuple(f1.get((i, fold)) or 0.0 for fold in range(len(fold_fits))), refit)
             for i, (penalty, refit) in enumerate(zip(grid, refits))
         )
     )
 
 
-def grid_search(rows: DataFrame, features: Sequence[str], grid: Sequence[Penalty] = GRID, folds: int = FOLDS) -> Search:
+def grid_search(rows: DataFrame, features: Sequence[str], grid: Sequence[Penalty] = GRID, folds: int = FOLDS, weight: str = "1") -> Search:
     """Cross-validate on rows that carry their ``fold``. The refits ride along in the same passes."""
     problems = [Problem(penalty, among=f"fold != {held_out}") for held_out in range(folds + 1) for penalty in grid]
-    fits = iter(logistic.fit(rows, features, problems))
-    return _compare(rows, features, grid, [[next(fits) for _ in grid] for _ in range(folds + 1)])
+    fits = iter(logistic.fit(rows, features, problems, weight))
+    return _compare(rows, features, grid, [[next(fits) for _ in grid] for _ in range(folds + 1)], weight)
 
 
 def grid_search_on_samples(

@@ -14,7 +14,7 @@ from tabrisk.operators.splitting import ordered_folds, require_levels
 from tabrisk.plans.inputs import encoded_cases
 from tabrisk.rules import HIGH, LEVEL, LOW, MIDDLE
 from tabrisk.sellers import FEATURES
-from tabrisk.session import local_table
+from tabrisk.session import computed_once, local_table
 from tabrisk.sources.bundles import BundleStore
 from tabrisk.sources.releases import new_release
 
@@ -71,7 +71,7 @@ def fit_three_level_model(spark: SparkSession, data_dir: str, out_dir: str | Non
         .withColumn("prediction", F.expr(f"CASE greatest({shares}) {winner} END"))
     )
     confusion = Confusion(levels, truth=label)
-    counted = confusion.tally(rated)
+    counted = confusion.tally(computed_once(rated.select(label, "prediction")))
     with new_release(spark, out_dir) as release:
         release.write(confusion_matrix=confusion.matrix(counted), class_report=confusion.report(counted))
     return rated

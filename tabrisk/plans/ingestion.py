@@ -10,7 +10,7 @@ from tabrisk.sellers import ANSWERS, FEATURES, FILE_LAYOUT, RULES
 from tabrisk.session import concurrently
 from tabrisk.sources import deliveries
 from tabrisk.sources.deliveries import Ingested
-from tabrisk.sources.exports import read_export
+from tabrisk.sources.exports import copy_export
 from tabrisk.sources.keyed_table import KeyedTable
 from tabrisk.sources.releases import new_release
 from tabrisk.sources.storage import output_folder
@@ -31,11 +31,8 @@ def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes ``records``, with over-long ones in a partition of their own, and each file's status as ``files``.
     """
-    export = read_export(spark, data_dir, FILE_LAYOUT)
-    records = export.records.withColumn("status", F.expr("if(long_record IS NULL, 'ok', 'long_record')"))
-    files = export.files.withColumn("absent_columns", deliveries.absent_columns(FILE_LAYOUT)).drop("slots")
     with new_release(spark, out_dir) as release:
-        concurrently(spark, lambda: release.write_partitioned("records", records, "status"), lambda: release.write(files=files))
+        copy_export(data_dir, FILE_LAYOUT, release)
     return release.read("records").where("status = 'ok'").select(*FILE_LAYOUT.columns)
 
 

@@ -31,7 +31,7 @@ def prepared_survey(spark: SparkSession, data_dir: str, *columns: str) -> Prepar
 
 def kept_records(spark: SparkSession, data_dir: str, *answers: str) -> DataFrame:
     """Municipality, gender and further parsed answers of the records that pass the gender filter."""
-    records = read_table(spark, data_dir, "survey_records").select("municipio_id", "genero", *answers)
+    records = read_table(spark, data_dir, "survey_records").selectExpr(*dict.fromkeys(("municipio_id", "genero", *answers)))
     return cleaning.parse_answers(records, RULES.restricted_to(records.columns))
 
 

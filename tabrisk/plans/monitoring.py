@@ -10,7 +10,7 @@ from tabrisk.operators.profiling import histogram
 from tabrisk.operators.scoring import Bundle
 from tabrisk.plans.inputs import in_periods, kept_records, load_bundle, valid_requests
 from tabrisk.rules import DISPLAY_CLASSES, HIGH, LEVEL, LOW
-from tabrisk.sellers import ASKED_FLAGS, FEATURES, RULES
+from tabrisk.sellers import FEATURES, RULES
 from tabrisk.sources.bundles import SERVED
 from tabrisk.sources.dated_log import DatedLog
 from tabrisk.sources.releases import new_release
@@ -19,6 +19,7 @@ from tabrisk.sources.tables import SCHEMAS, read_table
 
 # Retired models logged either a level or its displayed class.
 _LOGGED_LEVELS = {word.upper(): level for level, shown in DISPLAY_CLASSES.items() for word in (level, shown)}
+_COMPARED = RULES.columns
 
 
 def _with_logged_level(entries: DataFrame) -> DataFrame:
@@ -107,19 +108,22 @@ def merge_into_prediction_log(
     return log.read().groupBy("source", "log_date", LEVEL).agg(F.count("*").alias("n"))
 
 
+def _value_counts(rows: DataFrame, into: str, *by: str) -> DataFrame:
+    """Count each compared field's values. Equal rows are merged before they are multiplied by the fields."""
+    patterns = rows.withColumn("edad", F.expr("floor(edad / 10)")).groupBy(*by, *_COMPARED).count()
+    values = stacked([(literal(name), f"string({name})") for name in _COMPARED], ["field", "value"])
+    return patterns.select(*by, "count", values).groupBy(*by, "field", "value").agg(F.sum("count").alias(into))
+
+
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per month and field how far applicants differ from the surveyed sellers (total variation distance)."""
-    compared = {name: f"string({name})" for name in (*FEATURES.categories, *ASKED_FLAGS)} | {"edad": "string(floor(edad / 10))"}
-    values = stacked([(literal(name), value) for name, value in compared.items()], ["field", "value"])
-
-    sellers = kept_records(spark, data_dir, *RULES.columns[1:])
-    ages = histogram(sellers, "edad")
+    ages = histogram(kept_records(spark, data_dir, *_COMPARED), "edad")
     n_sellers = ages.n + ages.nulls
-    surveyed = ages.filled(ages.median()).rows.select(values).groupBy("field", "value").agg(F.count("*").alias("n_sellers"))
+    surveyed = _value_counts(ages.filled(ages.median()).rows, "n_sellers")
 
     requests = cleaning.fold(valid_requests(spark, data_dir).withColumns(forms.inputs(FEATURES)), RULES.categories)
-    once = requests.select("request_id", F.trunc("submitted_at", "month").alias("month_start"), *compared).distinct()
-    asked = once.select("month_start", values).groupBy("month_start", "field", "value").count()
+    once = requests.select("request_id", F.trunc("submitted_at", "month").alias("month_start"), *_COMPARED).distinct()
+    asked = _value_counts(once, "count", "month_start")
     # One row per calendar month and field.
     totals = F.broadcast(asked.groupBy("month_start", "field").agg(F.sum("count").alias("n_requests")))
 

@@ -136,7 +136,7 @@ def vulnerability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_score_rules(spark: SparkSession, data_dir: str, extra_part: str = "lgbtiq") -> DataFrame:
     """Count the sellers who would change level if one more answer earned a point."""
-    answers = dict.fromkeys((*LEVEL_ANSWERS[1:], extra_part))
+    answers = (*LEVEL_ANSWERS, extra_part)
     rules = RULES.restricted_to(answers)
     scores = ["score", "raised_score"]
     rows = labelling.with_possible_scores(kept_records(spark, data_dir, *answers), rules)
@@ -154,7 +154,7 @@ def segment_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes the ``sellers``, and ``segments`` with each segment's size, typical values and flag rates.
     """
     segmented = with_segments(prepared_survey(spark, data_dir, "record_id", "municipio_id", *RULES.columns), FEATURES, k)
-    columns = ["record_id", "municipio_id", "segment", "distance", *FEATURES.names, LEVEL]
+    columns = ["record_id", "municipio_id", "segment", *FEATURES.names, LEVEL]
     with new_release(spark, out_dir) as release:
         release.write(sellers=segmented.select(*columns))
         sellers = release.read("sellers")

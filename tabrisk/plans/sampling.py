@@ -51,7 +51,7 @@ def oversample_minority(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes real and synthetic rows together as ``balanced``, and ``class_counts`` before and after.
     """
     rows, encoding, counts = encoded_cases(spark, data_dir)
-    synthetic = synthesise(rows, encoding, ["case_id"], counts, seed)
+    synthetic = synthesise(rows, encoding, Imbalance.of(counts), "case_id", seed)
     real = rows.selectExpr("case_id", "false AS is_synthetic", LEVEL, *FEATURES.names)
     with new_release(spark, out_dir) as release:
         release.write(

@@ -14,7 +14,7 @@ from tabrisk.operators.scoring import Bundle
 from tabrisk.plans.inputs import load_bundle, scored_requests, valid_requests
 from tabrisk.rules import DISPLAY_CLASSES, HIGH
 from tabrisk.sellers import FEATURES, FILE_LAYOUT, RULES
-from tabrisk.session import concurrently
+from tabrisk.session import computed_once, concurrently
 from tabrisk.sources.bundles import SERVED
 from tabrisk.sources.dated_log import DatedLog
 from tabrisk.sources.deliveries import Ingested
@@ -96,7 +96,7 @@ def score_with_training_rules(spark: SparkSession, data_dir: str, bundle: str |
     """Score requests after cleaning them as the training data was cleaned, and flag the verdicts that change."""
     model = load_bundle(spark, data_dir, bundle)
     plain = scored_requests(spark, data_dir, model).selectExpr("request_id", *FEATURES.names, "prediction AS plain_prediction")
-    scored = scoring.score(forms.cleaned_as_in_training(plain, model, RULES), model)
+    scored = scoring.score(forms.cleaned_as_in_training(computed_once(plain), model, RULES), model)
     verdicts = scored.select("request_id", "p_bajo", "prediction", "plain_prediction").distinct()
     return verdicts.withColumn("changed", F.expr("prediction != plain_prediction"))
 
@@ -117,8 +117,9 @@ def request_advice(spark: SparkSession, data_dir: str, bundle: str | Bundle = SE
 
 def priority_requests(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVED, k: int = 10) -> DataFrame:
     """Give each municipality its ``k`` most vulnerable applicants, to be attended first."""
-    vulnerable = scored_requests(spark, data_dir, bundle).where(f"prediction = '{HIGH}' AND municipio_id IS NOT NULL")
-    applicants = vulnerable.select("municipio_id", "request_id", "margin", "p_alto").distinct()
+    scored = scored_requests(spark, data_dir, bundle).where("municipio_id IS NOT NULL")
+    verdicts = computed_once(scored.select("municipio_id", "request_id", "prediction", "margin", "p_alto"))
+    applicants = verdicts.where(f"prediction = '{HIGH}'").distinct()
     return top_per_group(applicants, ["municipio_id"], ["margin", "request_id"], k).select("municipio_id", "rank", "request_id", "p_alto")
 
 

@@ -15,7 +15,7 @@ from tabrisk.operators.evaluation import CONFUSION, Evaluation, measure_groups
 from tabrisk.operators.labelling import Preparation
 from tabrisk.operators.logistic import Problem
 from tabrisk.operators.metrics import MEASURES
-from tabrisk.operators.oversampling import Imbalance, synthesise, synthesise_samples
+from tabrisk.operators.oversampling import Imbalance, synthesise, synthesise_counted, synthesise_samples
 from tabrisk.operators.scoring import Bundle, with_verdict
 from tabrisk.operators.splitting import FOLDS, class_count_table, random_split, require_levels
 from tabrisk.plans.inputs import cases, encoded_cases, load_bundle
@@ -49,11 +49,10 @@ def _train(records: DataFrame, identity: Sequence[str], rules: Rules, release: R
 
     split = random_split(release.read("features"), identity, FOLDS)
     imbalance = Imbalance.of(split.train_counts)
-    # Synthetic rows are dealt to the folds in turn, so the folds stay stratified.
-    synthetic = synthesise(split.train, encoding, identity, split.train_counts).selectExpr(
-        *FEATURES.names, LEVEL, f"int(pmod(synthetic_no, {FOLDS})) AS fold"
-    )
-    search = tuning.grid_search(split.train.select(*synthetic.columns).unionByName(stored(synthetic)), FEATURES.names)
+    # Whole-year ages and a few categories leave far fewer patterns than rows; training needs only their counts.
+    patterns = stored(split.train.groupBy(LEVEL, *FEATURES.names, "fold").agg(F.count("*").alias("n")))
+    synthetic = stored(synthesise_counted(patterns, encoding, imbalance, FOLDS))
+    search = tuning.grid_search(patterns.unionByName(synthetic), FEATURES.names, weight="n")
 
     stages = {"train": split.train_counts, "test": split.test_counts, "oversampled": imbalance.levelled(split.train_counts)}
     rated = with_verdict(split.rows, search.best.refit.margin(FEATURES.names)).select(*identity, *_RATING)
@@ -128,8 +127,7 @@ def train_without_leakage(spark: SparkSession, data_dir: str, out_dir: str | Non
     encoded = stored(union_all(encodings[i].apply(train).withColumn("sample", F.lit(i)) for i in samples))
 
     real = encoded.where("fold != sample")
-    counts = {i: {level: sum(sizes) - sum(sizes[i : i + 1]) for level, sizes in split.fold_counts.items()} for i in samples}
-    synthetic = synthesise_samples(real, encodings[FOLDS], ["case_id"], counts)
+    synthetic = synthesise_samples(real, encodings[FOLDS], {i: Imbalance.of(split.counts_without(i)) for i in samples}, "case_id")
     fitting = real.unionByName(synthetic, allowMissingColumns=True)
     search = tuning.grid_search_on_samples(fitting, encoded.where("fold = sample"), FEATURES.names)
 
@@ -144,12 +142,13 @@ def oversampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with and without synthetic rows on one split, to show what oversampling gains and costs."""
     rows, encoding, counts = encoded_cases(spark, data_dir)
     split = random_split(rows, ["case_id"])
-    synthetic = synthesise(split.train, encoding, ["case_id"], split.train_counts)
+    imbalance = Imbalance.of(split.train_counts)
+    synthetic = synthesise(split.train, encoding, imbalance, "case_id")
     balanced = split.train.unionByName(synthetic, allowMissingColumns=True)
     plain, oversampled = logistic.fit(balanced, FEATURES.names, [Problem(among="synthetic_no IS NULL"), Problem()])
 
     n_real = sum(split.train_counts.values())
-    n_train = {"plain": n_real, "oversampled": n_real + Imbalance.of(split.train_counts).shortfall}
+    n_train = {"plain": n_real, "oversampled": n_real + imbalance.shortfall}
     margins = split.test.withColumns({"plain": plain.margin(FEATURES.names), "oversampled": oversampled.margin(FEATURES.names)})
     rated = with_verdict(margins.unpivot(LEVEL, list(n_train), "variant", "margin"), F.col("margin"))
     minority = Imbalance.of(counts).level
@@ -182,7 +181,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     (model,) = logistic.fit(encoding.apply(split.train.withColumns(tidy_inputs(FEATURES))), FEATURES.names)
     models = {"current": current, "new": Bundle.of(encoding, model)}
-    margins = scoring.with_margins(split.rows, FEATURES, models)
+    margins = scoring.with_margins(split.rows, FEATURES, models, "case_id", LEVEL, "split")
 
     tested = margins.where("split = 'test'").unpivot(LEVEL, list(models), "model", "margin")
     counted = tested.withColumn("prediction", scoring.prediction("margin")).groupBy("model").agg(*CONFUSION.counts())

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM only interprets a longer method, so Spark should rather split such a stage up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +26,7 @@ _SETTINGS = {
 _SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -55,6 +58,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Pass rows through a one-row generator, which Catalyst does not look behind.
+
+    Without it, a later filter gets its own copy of each expensive expression that it mentions.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def in_batches(table: DataFrame, size: int) -> Iterator[list[Row]]:
     """Walk through a table of job parameters, ``size`` rows at a time."""
     rows = table.toLocalIterator()

@@ -3,7 +3,7 @@
 import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,10 +46,12 @@ class DatedLog:
         """Append the entries whose key the log lacks. Existing entries never change."""
         entries = entries.to(StructType.fromDDL(self.schema))
         known = self.read_days_of(entries).select(self.key)
+        copy_no = F.row_number().over(Window.partitionBy(self.key).orderBy(self.day))
+        once = entries.withColumn("_copy", copy_no).where("_copy = 1")
         # As an outer join, the check stays behind the removal of copies and shares its shuffle.
-        checked = entries.dropDuplicates([self.key]).join(known.withColumn("_known", F.lit(True)), self.key, "left")
+        checked = once.join(known.withColumn("_known", F.lit(True)), self.key, "left")
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        new = checked.where("_known IS NULL").drop("_known").hint("rebalance", self.day)
+        new = checked.where("_known IS NULL").drop("_copy", "_known").hint("rebalance", self.day)
         # With its own attempt number, this write's commit cannot pick up files that a killed one left behind.
         writer = new.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.mode("append").partitionBy(self.day).parquet(self.path)

@@ -2,36 +2,30 @@
 
 Spark's CSV reader gives such a file to one task, however large it is. Here files are read as lines, which
 Spark does split. A first scan notes for every split what it does to the state "inside a quoted cell";
-chaining those notes gives the state at the start of each split. The second scan can then tell which lines
-are whole records, and which are pieces to be joined. (The idea is that of Ge et al., "Speculative
-Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019, in its two-pass form.)
+chaining those notes gives the state at the start of each split. In a second scan every task can then join
+its own lines into records. Only the pieces of records that straddle two splits are shuffled. (This is the
+two-pass method in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019.)
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.functions import delimited
-from tabrisk.functions.literals import literal
+from tabrisk.functions.literals import position_in
+from tabrisk.operators.lookup import Lookup
 from tabrisk.rules import FileLayout
-from tabrisk.sources.deliveries import declared_columns, with_header
+from tabrisk.sources.deliveries import absent_columns, declared_columns, with_header
+from tabrisk.sources.releases import Release
 from tabrisk.sources.storage import stored
 
-# What a stretch of text does to the state: it leaves it as it is, inverts it, or ends outside or inside.
-_KEEPS, _FLIPS, _CLOSES, _OPENS = 1, 2, 0, 3
-
-_LF, _CR = literal("\n"), literal("\r")
-_IS_EMPTY = f"value IN ('', {_CR})"
-_SPLITS_OF_FILE = "PARTITION BY path ORDER BY start"
-_LINES_OF_SPLIT = "PARTITION BY split ORDER BY line"
-
-
-class Export(NamedTuple):
-    """``records`` has the declared columns, the ``path``, and the text of a record that is too long."""
-
-    records: DataFrame
-    files: DataFrame
+# The effect of a stretch of text: whether it ends inside a quote if it starts outside one, and if inside.
+_CLOSES, _KEEPS, _FLIPS, _OPENS = 0b00, 0b01, 0b10, 0b11
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +34,6 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS start",
         "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS split",
-        "monotonically_increasing_id() AS line",
     )
 
 
@@ -50,48 +43,77 @@ def _effect_sql(sep: str) -> str:
     return f"""if(contains(value, '"'), 2 * int({from_outside}) + int({from_inside}), {_KEEPS})"""
 
 
-def _with_states(rows: DataFrame, order: str, initial: str) -> DataFrame:
-    """Chain the ``effect`` of ordered rows into ``inside_before`` and ``inside_after``, each 0 or 1."""
-    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    settled = f"CASE effect WHEN {_CLOSES} THEN flips WHEN {_OPENS} THEN flips + 1 END"
-    return (
-        rows.selectExpr("*", f"count_if(effect = {_FLIPS}) {so_far} AS flips")
-        .selectExpr("*", f"int((coalesce(last({settled}, true) {so_far}, {initial}) + flips) & 1) AS inside_after")
-        .selectExpr("*", f"coalesce(lag(inside_after) OVER ({order}), {initial}) AS inside_before")
-    )
+def _inside_after(effects: np.ndarray, inside: int) -> np.ndarray:
+    """The state after each line: that left by the last line that settles it, inverted by the flips since."""
+    flips = np.cumsum(effects == _FLIPS)
+    last = np.maximum.accumulate(np.where((effects == _CLOSES) | (effects == _OPENS), np.arange(len(effects)), -1))
+    return (np.where(last < 0, inside, (effects[last] == _OPENS) + flips[last]) + flips) & 1
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Regroup a task's stream of lines by split, without holding more than one batch."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            borders = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *borders, len(batch)]))
+
+    return groupby(parts(), key=lambda part: part["split"][0].as_py())
+
+
+def _without_empty(texts: pa.Array) -> pa.Array:
+    return texts.filter(pc.and_(pc.not_equal(texts, b""), pc.not_equal(texts, b"\r")))
 
 
 def _summarise_splits(lines: DataFrame) -> DataFrame:
     """Per split: whether it is valid UTF-8, its first line, and its effect under each separator."""
     names = list(delimited.SEPARATORS)
-    effects = lines.selectExpr("*", *(f"{_effect_sql(sep)} AS {name}" for name, sep in delimited.SEPARATORS.items()))
-    measures = [
-        "bool_and(is_valid_utf8(value)) AS is_utf8",
-        f"min_by(binary(value), if({_IS_EMPTY}, NULL, line)) AS first_line",
-    ]
-    summaries = []
-    for name in names:
-        measures += [
-            f"max(if({name} = {_CLOSES}, line, -1)) AS {name}_closed",
-            f"max(if({name} = {_OPENS}, line, -1)) AS {name}_opened",
-            f"collect_list(if({name} = {_FLIPS}, line, NULL)) AS {name}_flips",
-            f"bool_and({name} IN ({_KEEPS}, {_OPENS})) AS {name}_never_closes",
-        ]
-        odd = f"size(filter({name}_flips, at -> at > greatest({name}_closed, {name}_opened))) & 1 = 1"
-        effect = (
-            f"CASE WHEN {name}_closed = {name}_opened THEN if({odd}, {_FLIPS}, {_KEEPS}) "
-            f"WHEN ({name}_opened > {name}_closed) = ({odd}) THEN {_CLOSES} ELSE {_OPENS} END"
-        )
-        summaries.append(f"'{name}', struct({effect} AS effect, {name}_never_closes AS never_closes)")
-    measured = effects.groupBy("path", "start", "split").agg(*map(F.expr, measures))
-    return measured.selectExpr("path", "start", "split", "is_utf8", "first_line", f"map({', '.join(summaries)}) AS under")
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, parts in _by_split(batches):
+            ends, never_closes = np.array([[0, 1]] * len(names)), np.ones(len(names), bool)
+            is_utf8, first_lines = True, []
+            for part in parts:
+                is_utf8 = is_utf8 and pc.all(part["is_utf8"]).as_py()
+                first_lines = first_lines or _without_empty(part["text"])[:1].to_pylist()
+                for i, name in enumerate(names):
+                    from_outside, from_inside = (_inside_after(part[name].to_numpy(), state) for state in ends[i])
+                    ends[i] = from_outside[-1], from_inside[-1]
+                    never_closes[i] &= from_inside.all()
+            yield pa.record_batch(
+                {
+                    "split": [split],
+                    "path": part["path"][:1],
+                    "start": part["start"][:1],
+                    "is_utf8": [is_utf8],
+                    "first_line": pa.array(first_lines or [None], pa.binary()),
+                    "effects": [2 * ends[:, 0] + ends[:, 1]],
+                    "never_closes": [never_closes],
+                }
+            )
+
+    effects = (f"{_effect_sql(sep)} AS {name}" for name, sep in delimited.SEPARATORS.items())
+    described = lines.selectExpr(
+        "split", "path", "start", "binary(value) AS text", "is_valid_utf8(value) AS is_utf8", *effects
+    )
+    return described.mapInArrow(
+        summarise,
+        "split BIGINT, path STRING, start BIGINT, is_utf8 BOOLEAN, first_line BINARY, "
+        "effects ARRAY<BIGINT>, never_closes ARRAY<BOOLEAN>",
+    )
 
 
 def _chain_splits(summaries: DataFrame, layout: FileLayout) -> DataFrame:
-    """Per split: its file's dialect and status, its starting state, and where a record open then began."""
+    """Per split: its file's dialect and status, whether it starts inside a record, and where that began."""
     in_file = "OVER (PARTITION BY path)"
+    earlier = "OVER (PARTITION BY path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     first_filled = "if(first_line IS NULL, NULL, start)"
-    dialects = (
+    settled = f"last(CASE effect WHEN {_CLOSES} THEN flips WHEN {_OPENS} THEN flips + 1 END, true) {earlier}"
+    status = f"""CASE WHEN separator IS NULL THEN 'no_header'
+                      WHEN max_by(getbit(effect, 1 - starts_inside), start) {in_file} = 1 THEN 'open_quote'
+                      WHEN broken_header THEN 'line_break_in_header'
+                      ELSE 'ok' END"""
+    return (
         summaries.selectExpr(
             "*",
             f"if(bool_and(is_utf8) {in_file}, 'utf-8', 'latin1') AS encoding",
@@ -101,61 +123,87 @@ def _chain_splits(summaries: DataFrame, layout: FileLayout) -> DataFrame:
         .withColumn("header_line", delimited.decoded("header_line", "encoding"))
         .transform(with_header, "header_line", layout)
         .withColumn("broken_header", delimited.ends_inside_quote("header_line", "separator"))
-        .selectExpr("*", "under[separator].effect AS effect", "under[separator].never_closes AS never_closes")
-    )
-    status = f"""CASE WHEN separator IS NULL THEN 'no_header'
-                      WHEN max_by(inside_after, start) {in_file} = 1 THEN 'open_quote'
-                      WHEN broken_header THEN 'line_break_in_header'
-                      ELSE 'ok' END"""
-    earlier = f"OVER ({_SPLITS_OF_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return _with_states(dialects, _SPLITS_OF_FILE, initial="0").selectExpr(
-        *("path", "start", "split", "encoding", "separator", "header", "slots", "has_header"),
-        f"{status} AS status",
-        "inside_before AS starts_inside",
-        f"last(if(inside_before = 1 AND never_closes, NULL, start), true) {earlier} AS opened_at",
+        .withColumn("choice", position_in("separator", list(delimited.SEPARATORS)))
+        .withColumns({"effect": F.expr("effects[choice]"), "never_closes": F.expr("never_closes[choice]")})
+        .withColumn("flips", F.expr(f"count_if(effect = {_FLIPS}) {earlier}"))
+        .withColumn("starts_inside", F.expr(f"int((coalesce({settled}, 0) + flips) & 1)"))
+        .selectExpr(
+            *("split", "path", "start", "encoding", "separator", "header", "slots", "has_header", "starts_inside"),
+            f"{status} AS status",
+            f"last(if(starts_inside = 1 AND never_closes, NULL, split), true) {earlier} AS opened_in",
+        )
     )
 
 
-def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    so_far = f"OVER ({_LINES_OF_SPLIT} ROWS UNBOUNDED PRECEDING)"
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each split's lines into numbered records. The last ``is_open`` if the split ends inside it."""
+
+    def records(split: int, first_no: int, texts: pa.Array, is_open: bool) -> pa.RecordBatch:
+        columns = {"split": np.full(len(texts), split), "no": first_no + np.arange(len(texts))}
+        return pa.record_batch({**columns, "text": texts, "is_open": np.full(len(texts), is_open)})
+
+    def joined(lines: pa.Array, offsets: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), lines), b"\n")
+
+    for split, parts in _by_split(batches):
+        inside, count, pending = None, 0, pa.array([], pa.binary())
+        for part in parts:
+            inside = part["starts_inside"][0].as_py() if inside is None else inside
+            states = _inside_after(part["effect"].to_numpy(), inside)
+            offsets = np.concatenate([[0], len(pending) + 1 + np.flatnonzero(states == 0)])
+            lines = pa.concat_arrays([pending, part["text"]])
+            texts = _without_empty(joined(lines, offsets))
+            yield records(split, count, texts, is_open=False)
+            inside, count, pending = states[-1], count + len(texts), lines[offsets[-1] :]
+        if len(pending):
+            yield records(split, count, joined(pending, np.array([0, len(pending)])), is_open=True)
+
+
+def _record_texts(lines: DataFrame, splits: Lookup) -> DataFrame:
+    """The raw ``text`` of the readable files' records. A mere piece has the split it began in as ``home``."""
     unknown_split = "raise_error('the export changed, or was split differently, between its two scans')"
-    placed = (
-        lines.select("split", "line", "value")
-        .join(splits.withColumn("width", F.size("header")).drop("header").hint("merge"), "split", "left")
-        .where(f"coalesce(status, {unknown_split}) = 'ok'")
+    placed = splits.attach(lines.selectExpr("split", "value", "monotonically_increasing_id() AS line"))
+    if not splits.is_broadcast:
+        placed = placed.sortWithinPartitions("line")
+    texts = (
+        placed.where(f"coalesce(status, {unknown_split}) = 'ok'")
         .withColumn("effect", delimited.for_separator("separator", _effect_sql))
-        .withColumn("is_header", F.expr(f"has_header AND count_if(NOT {_IS_EMPTY}) {so_far} <= 1"))
-        .transform(_with_states, _LINES_OF_SPLIT, "starts_inside")
-    )
-    dialect = ["path", "encoding", "separator", "slots", "width"]
-    whole = placed.where(f"inside_before + inside_after = 0 AND NOT is_header AND NOT {_IS_EMPTY}")
-
-    # The pieces of a record share the split in which it began, and their last line if it also ends there.
-    began_here = f"bool_or(inside_before = 0) {so_far}"
-    last_line = f"min(if(inside_after = 0, line, NULL)) OVER ({_LINES_OF_SPLIT} DESC ROWS UNBOUNDED PRECEDING)"
-    pieces = placed.where("inside_before + inside_after > 0").selectExpr(
-        "*", f"if({began_here}, start, opened_at) AS home", f"if({began_here}, {last_line}, NULL) AS last_line"
+        .selectExpr("split", "binary(value) AS text", "effect", "starts_inside")
+        .mapInArrow(_join_lines, "split BIGINT, no BIGINT, text BINARY, is_open BOOLEAN")
     )
-    joined = pieces.groupBy(*dialect, "home", "last_line").agg(
-        F.expr(f"array_join(sort_array(collect_list(struct(start, line, value))).value, {_LF}) AS value")
+    home = F.expr("CASE WHEN no = 0 AND starts_inside = 1 THEN opened_in WHEN is_open THEN split END")
+    return splits.attach(texts).where("no > 0 OR NOT has_header").withColumn("home", home)
+
+
+def _parsed(texts: DataFrame, layout: FileLayout) -> DataFrame:
+    status = "CASE WHEN home IS NOT NULL THEN 'piece' WHEN size(cells) > width THEN 'long_record' ELSE 'ok' END"
+    return (
+        texts.withColumn("record", F.expr("if(endswith(text, X'0D'), left(text, length(text) - 1), text)"))
+        .withColumn("record", F.when(F.isnull("home"), delimited.decoded("record", "encoding")))
+        .withColumn("cells", delimited.record_cells("record", "separator"))
+        .withColumn("status", F.expr(status))
+        .withColumn("raw", F.expr("if(status = 'ok', NULL, struct(home, start, text))"))
+        .select(*declared_columns(layout), "path", "raw", "status")
     )
-    return whole.select(*dialect, "value").unionByName(joined.select(*dialect, "value"))
 
 
-def read_export(spark: SparkSession, folder: str, layout: FileLayout) -> Export:
-    """Read a folder's '.csv' files, each in its own separator, encoding and column order.
+def copy_export(folder: str, layout: FileLayout, release: Release) -> None:
+    """Read a folder's '.csv' files, each in its own dialect, into the tables ``records`` and ``files``.
 
-    A file without a known header, or one that ends inside a quote, gives no records. A record with more
-    cells than the header is only marked, so that one bad line does not cost a whole large file.
+    A file without a known header, or one that ends inside a quote, gives no records. ``records`` is
+    partitioned by ``status``. Besides 'ok' there are 'long_record', so that one bad line does not cost a
+    whole large file, and 'piece' for the fragments from which straddling records were put together.
     """
-    lines = _lines(spark, folder)
+    lines = _lines(release.spark, folder)
     splits = stored(_chain_splits(_summarise_splits(lines), layout))
-    records = (
-        _assemble_records(lines, splits)
-        .withColumn("text", delimited.decoded("binary(value)", "encoding"))
-        .withColumn("text", F.expr(f"if(endswith(text, {_CR}), left(text, length(text) - 1), text)"))
-        .withColumn("cells", delimited.record_cells("text", "separator"))
-        .select(*declared_columns(layout), "path", F.expr("if(size(cells) > width, text, NULL) AS long_record"))
-    )
-    files = splits.where("start = 0").select("path", "status", "encoding", "separator", "header", "slots")
-    return Export(records, files)
+    files = splits.where("start = 0").withColumn("absent_columns", absent_columns(layout))
+    release.write(files=files.select("path", "status", "encoding", "separator", "header", "absent_columns"))
+
+    facts = Lookup(splits.withColumns({"width": F.size("header"), "n": F.lit(1)}).drop("header"), ["split"])
+    release.write_partitioned("records", _parsed(_record_texts(lines, facts), layout), "status")
+    pieces = release.read("records").where("status = 'piece'").select("raw.*")
+    if not pieces.isEmpty():
+        in_order = F.expr("sort_array(collect_list(struct(start, string(text) AS text))).text")
+        whole = pieces.groupBy("home").agg(F.array_join(in_order, "\n").alias("text"))
+        texts = facts.attach(whole.selectExpr("home AS split", "binary(text) AS text", "bigint(NULL) AS home"))
+        release.write_partitioned("records", _parsed(texts, layout), "status")

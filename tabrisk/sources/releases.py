@@ -48,7 +48,9 @@ class Release:
         concurrently(self.spark, *(partial(self.write_partitioned, *table) for table in tables.items()))
 
     def write_partitioned(self, table: str, rows: DataFrame, *partition_by: str) -> None:
-        writer = (rows.coalesce(1) if rows.isLocal() else rows).write
+        """Write a table with a folder for each value of some columns, or add to one that this run wrote."""
+        mode = "append" if table in self.schemas else "errorifexists"
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write.mode(mode)
         writer.parquet(self.path(table), partitionBy=list(partition_by) or None)
         self.schemas[table] = rows.schema.jsonValue()
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tabrisk.operators import lookup
 from tabrisk.plans import browsing, ingestion, serving
 from tabrisk.plans.serving_sql import SCORE_CASES
 from tabrisk.sellers import ANSWERS, FEATURES, FILE_LAYOUT
@@ -65,8 +66,10 @@ def test_random_noise_and_a_huge_cell(spark, tmp_path):
     assert_same_rows(ingestion.ingest_survey_files(spark, data_dir).collect(), brute_force.ingested_rows(data_dir))
 
 
-@pytest.mark.parametrize("split_bytes", [150, 2**27])
-def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(150, 2**25), (700, 0), (2**27, 2**25)])
+def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookup, "HEAVY_KEYS", 5)
     rng = random.Random(7)
     contents = [odd_tables.delimited_file(rng, 6) for _ in range(12)] + [_noise(rng, 400) for _ in range(15)]
     contents += [b"\n" * 400 + b'N;EDAD\n1;"' + b"spans many splits\n\n" * 60 + b'"\n2;"a\n' + b"b" * 500 + b'";\n3;x']
@@ -75,13 +78,13 @@ def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, split_byt
     for i, content in enumerate(contents):
         (tmp_path / "export" / f"part {i}.csv").write_bytes(content)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         records = ingestion.ingest_export(spark, str(tmp_path / "export"), tmp_path / "out")
     files = [brute_force.read_file(".csv", content, drop_long_records=True) for content in contents]
     assert_same_rows(records.collect(), [record for file in files for record in file.declared()])
     statuses = read_output(spark, tmp_path / "out", "files").select("status").collect()
     assert Counter(status for (status,) in statuses) == Counter(file.status for file in files)
-    assert read_output(spark, tmp_path / "out", "records").where("endswith(long_record, 'bbb\";')").count() == 1
+    assert read_output(spark, tmp_path / "out", "records").where("status = 'long_record' AND endswith(string(raw.text), 'bbb\";')").count() == 1
 
 
 def test_header_check(spark, data_dir):

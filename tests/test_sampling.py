@@ -9,8 +9,11 @@ import pytest
 
 from tabrisk.errors import ClassCountError
 from tabrisk.operators import boxes, neighbours
+from tabrisk.operators.encoding import Encoding, Scaler
+from tabrisk.operators.oversampling import Imbalance, synthesise_counted
 from tabrisk.operators.splitting import fold_quotas, random_split, training_quotas
 from tabrisk.plans import sampling
+from tabrisk.rules import FeatureSet
 from tabrisk.sellers import FEATURES
 from tabrisk.session import local_table
 from tabrisk.sources.releases import read_output
@@ -97,6 +100,7 @@ def _checked_distances(rows, data_dir) -> tuple[np.ndarray, np.ndarray]:
 @pytest.mark.parametrize(("tables", "block_points"), [("odd_dir", 6), ("odd_dir", 4096), ("medium_dir", 40), ("medium_dir", 500)])
 def test_neighbours_are_exact_for_any_block_size(spark, request, monkeypatch, tables, block_points):
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", block_points)
+    monkeypatch.setattr(neighbours, "PARTY_SIZE", block_points // 3)
     data_dir = request.getfixturevalue(tables)
     found, exact = _checked_distances(sampling.minority_neighbours(spark, data_dir).collect(), data_dir)
     assert found == pytest.approx(exact, abs=1e-9)
@@ -151,3 +155,17 @@ def test_tiny_minorities(spark, tmp_path, caplog, n_alto, n_bajo, n_pairs, n_syn
     assert sampling.minority_neighbours(spark, data_dir).count() == n_pairs
     assert sampling.oversample_minority(spark, data_dir).count() == n_synthetic
     assert ("nothing is oversampled" in caplog.text) == (min(n_alto, n_bajo) < 2)
+
+
+def test_counted_rows_get_their_share_of_the_draws_however_many_they_are(spark):
+    encoding = Encoding(FeatureSet(("flag", "age"), (), "age"), {}, Scaler(0, 1))
+    sizes = {1.0: 3 * 10**12, 2.0: 10**12, 50.0: 1, 51.0: 2, 52.0: 4}
+    patterns = local_table(spark, [("Alto", 0, *size) for size in sizes.items()], "nivel STRING, flag INT, age DOUBLE, n BIGINT")
+    imbalance = Imbalance.of({"Alto": sum(sizes.values()), "Bajo": 101 * sum(sizes.values()) + 3})
+    rows = synthesise_counted(patterns, encoding, imbalance, folds=5).collect()
+
+    per_fold = [sum(row.n for row in rows if row.fold == fold) for fold in range(5)]
+    assert sum(per_fold) == imbalance.shortfall and max(per_fold) - min(per_fold) == 1
+    assert sum(row.n for row in rows if row.age == 2) == pytest.approx(100 * sizes[2], rel=1e-9)
+    between = [row.age for row in rows if row.age not in (1, 2)]
+    assert len(between) == pytest.approx(700, rel=0.15) and all(50 <= age <= 52 for age in between)
