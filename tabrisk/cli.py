@@ -2,46 +2,48 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.errors import BundleNotFoundError, TabriskError
-from tabrisk.plans import (
-    browsing,
-    evaluation,
-    fitting,
-    ingestion,
-    monitoring,
-    preparation,
-    quality,
-    reports,
-    sampling,
-    serving,
-    training,
-)
+from tabrisk.plans import inputs
 from tabrisk.session import build_session
 from tabrisk.sources.bundles import BundleStore
-from tabrisk.streaming import deliveries, requests, tallies
 
-_MODULES = (
-    *(ingestion, preparation, quality, reports, browsing, sampling, fitting, training, evaluation, serving),
-    *(monitoring, deliveries, requests, tallies),
-)
+_JOB_PACKAGES = ("tabrisk.plans", "tabrisk.streaming")
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_a_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    is_public = not function.__name__.startswith("_") and function.__module__ != inputs.__name__
+    return is_public and takes_a_folder and signature.return_annotation is DataFrame
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and an input folder and return a DataFrame, by name."""
-    return {
-        name: function
-        for module in _MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation is DataFrame
-    }
+    jobs = {}
+    for package in _JOB_PACKAGES:
+        for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            jobs.update((name, function) for name, function in functions if _is_job(function))
+    return jobs
+
+
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    """Offer a job's optional parameter if it is a plain value. Others, such as rules, are for Python callers."""
+    flag, default = f"--{option.name.replace('_', '-')}", option.default
+    if option.name == "out_dir":
+        command.add_argument(flag, help="where the job writes its tables; default: a new shared folder")
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction)
+    elif isinstance(default, str | int | float):
+        command.add_argument(flag, type=type(default), help=f"default: {default!r}")
+    if option.name == "bundle":
+        command.add_argument("--store", help="load --bundle, or else the served model, from a training job's folder")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,16 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS)
+        summary = about.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
         command.add_argument("data_dir", help="the folder of the input")
         command.add_argument("--cores", type=int, help="run on this many local threads; leave out under spark-submit")
         command.add_argument("--result-dir", help="write the whole result to this new folder as Parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            if option.default is None or type(option.default) in (str, int, float):
-                kind = str if option.default is None else type(option.default)
-                command.add_argument(f"--{option.name.replace('_', '-')}", type=kind, help=f"default: {option.default}")
-            if option.name == "bundle":
-                command.add_argument("--store", help="load --bundle, or else the served model, from a training job's --out-dir")
+            _add_option(command, option)
     return parser
 
 

@@ -106,6 +106,12 @@ def record_cells(record: str, separator: str) -> Column:
     return for_separator(separator, lambda sep: _cells_sql(record, sep))
 
 
-def table_cells(record_list: str, separator: str) -> Column:
-    """The unquoted cells of each record in an array."""
-    return for_separator(separator, lambda sep: f"transform({record_list}, record -> {_cells_sql('record', sep)})")
+def has_long_record(record_list: str, separator: str, width: str) -> Column:
+    """Whether a record has more cells than ``width``. Only records with that many separators are split."""
+
+    def test(sep: str) -> str:
+        separators = f"octet_length(record) - octet_length(replace(record, {literal(sep)}, ''))"
+        is_long = f"{separators} >= {width} AND size({_cells_sql('record', sep)}) > {width}"
+        return f"exists({record_list}, record -> {is_long})"
+
+    return for_separator(separator, test)

@@ -5,50 +5,58 @@ import numpy as np
 _FAN_OUT = 4
 _QUERIES_AT_ONCE = 128
 
+# The low corners, high corners and point counts of a row of boxes.
+Boxes = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-class BoxTree:
-    """Nested bounding boxes over a sequence of boxes, each of which holds ``count`` points."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, count: np.ndarray):
-        self._levels = [(low, high, count)]
-        while len(low) > _FAN_OUT:
-            starts = np.arange(0, len(low), _FAN_OUT)
-            low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
-            count = np.add.reduceat(count, starts)
-            self._levels.append((low, high, count))
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def nest(low: np.ndarray, high: np.ndarray, count: np.ndarray) -> list[Boxes]:
+    """Put ever larger boxes around runs of the given ones. The levels come outermost first."""
+    if len(low) <= _FAN_OUT:
+        return [(low, high, count)]
+    starts = np.arange(0, len(low), _FAN_OUT)
+    outer = nest(np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts), np.add.reduceat(count, starts))
+    return [*outer, (low, high, count)]
+
 
-    def candidates(self, queries: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """(query, box, gap) for enough boxes to hold each query's ``k`` nearest points closer than its reach."""
-        chunks = np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1)
-        return tuple(map(np.concatenate, zip(*(self._descend(queries, reach, k, chunk) for chunk in chunks))))
+def _needed(query: np.ndarray, gap: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Which boxes a query must open, given its distance to their nearest and their farthest corner.
 
-    def _descend(self, queries: np.ndarray, reach: np.ndarray, k: int, query: np.ndarray) -> tuple[np.ndarray, ...]:
+    The box with the least span holds enough points by itself, so others matter only if they come nearer.
+    Dropping those that merely tie keeps a mass of equal points from becoming a mass of candidates.
+    """
+    starts = np.flatnonzero(np.diff(query, prepend=-1))
+    least_span = np.repeat(np.minimum.reduceat(span, starts), np.diff(starts, append=len(query)))
+    sufficient = np.flatnonzero(span == least_span)
+    needed = gap < least_span
+    needed[sufficient[np.diff(query[sufficient], prepend=-1) != 0]] = True
+    return needed
+
+
+def candidates(levels: list[Boxes], queries: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(query, box, gap) for enough innermost boxes to hold each query's ``k`` nearest points within its reach."""
+    found = []
+    for query in np.array_split(np.arange(len(queries)), len(queries) // _QUERIES_AT_ONCE + 1):
         box = np.zeros_like(query)
-        for low, high, count in reversed(self._levels):
+        for low, high, count in levels:
             query, box = np.repeat(query, _FAN_OUT), (box[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
             query, box = query[box < len(low)], box[box < len(low)]
             at = queries[query]
             below, above = low[box] - at, at - high[box]
             gap = _squared_lengths(np.maximum(np.maximum(below, above), 0))
             span = np.where(count[box] >= k, _squared_lengths(np.minimum(below, above)), np.inf)
-            # A box of k points makes all boxes beyond its far corner needless, also those that only tie with it.
-            starts = np.flatnonzero(np.diff(query, prepend=-1))
-            enough = np.repeat(np.minimum.reduceat(span, starts), np.diff(starts, append=len(query)))
-            witnesses = np.flatnonzero(span == enough)
-            keep = gap < enough
-            keep[witnesses[np.diff(query[witnesses], prepend=-1) != 0]] = True
-            keep &= gap < reach[query]
+            keep = _needed(query, gap, span) & (gap < reach[query])
             query, box, gap = query[keep], box[keep], gap[keep]
-        return query, box, gap
-
-
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+        found.append((query, box, gap))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def nearest(points: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indexes and distances of each query's ``k`` nearest points within its reach; infinity pads the rest."""
-    query, point, distance = BoxTree(points, points, np.ones(len(points), int)).candidates(queries, reach, k)
+    query, point, distance = candidates(nest(points, points, np.ones(len(points), int)), queries, reach, k)
     order = np.lexsort((distance, query))
     rank = np.arange(len(query)) - np.searchsorted(query, query)
     best = rank < k
@@ -67,17 +75,18 @@ def nearest_within(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each point's ``k`` nearest others, for sorted points whose coordinates are whole but for the last.
 
     Points less than 1 apart agree in all whole coordinates, so they are adjacent in the order. That settles
-    every point in a well-filled region; only the others need the tree.
+    every point in a well-filled region; only the lonely ones need the boxes.
     """
     n = len(points)
     shifts = np.concatenate([np.arange(1, k + 1), -np.arange(1, k + 1)])
     distances = np.full((n, 2 * k), np.inf)
     for shift in range(1, min(k, n - 1) + 1):
-        distances[:-shift, shift - 1] = distances[shift:, k + shift - 1] = _squared_lengths(points[shift:] - points[:-shift])
+        apart = _squared_lengths(points[shift:] - points[:-shift])
+        distances[:-shift, shift - 1] = distances[shift:, k + shift - 1] = apart
     indexes, distances = _closest(np.arange(n)[:, None] + shifts, distances, k)
 
     lonely = np.flatnonzero(distances[:, -1] > 1)
-    found, found_at = nearest(points, points[lonely], distances[lonely, -1] * (1 + 1e-9), k + 1)
-    found_at[found == lonely[:, None]] = np.inf
-    indexes[lonely], distances[lonely] = _closest(found, found_at, k)
+    found, found_distances = nearest(points, points[lonely], distances[lonely, -1] * (1 + 1e-9), k + 1)
+    found_distances[found == lonely[:, None]] = np.inf
+    indexes[lonely], distances[lonely] = _closest(found, found_distances, k)
     return indexes, distances

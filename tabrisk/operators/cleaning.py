@@ -7,13 +7,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.frames import computed_once
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, mapped, one_of
 from tabrisk.operators.encoding import Encoder, ListedEncoder, TableEncoder
 from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.profiling import ValueCounts, histogram, profile
 from tabrisk.rules import MISSING_CATEGORY, Category, Rules
-from tabrisk.session import computed_once
 
 
 def fold(rows: DataFrame, categories: Sequence[Category], missing: str | None = MISSING_CATEGORY) -> DataFrame:
@@ -90,7 +90,7 @@ def fill_with_mean_and_mode(rows: DataFrame, categories: Sequence[Category], num
     parsed = fold(rows, categories, missing="").withColumns({name: cells.number(name) for name in numbers})
     found = profile(parsed, names, numbers)
     fills = {name: next(filter(None, counts.head), None) for name, counts in found.texts.items()}
-    fills |= {name: values.moments()[0] if values.n else None for name, values in found.numbers.items()}
+    fills |= {name: values.mean if values.n else None for name, values in found.numbers.items()}
     gaps = {name: f"{name} = ''" for name in names} | {name: f"{name} IS NULL" for name in numbers}
     filled = {name: F.expr(f"if({gap}, {literal(fills[name])}, {name})") for name, gap in gaps.items()}
     return parsed.withColumns({**filled, "n_gaps": F.expr(" + ".join(f"int({gap})" for gap in gaps.values()))})

@@ -1,21 +1,15 @@
-"""The data behind evaluation charts: ROC curves, histograms and density estimates."""
+"""ROC curves and the area under them."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.literals import literal, mapped, one_of
+from tabrisk.frames import local_table, named
+from tabrisk.functions.literals import literal
 from tabrisk.operators.ordering import running_totals
-from tabrisk.operators.profiling import QUARTILES, Histogram, quantiles
-from tabrisk.session import local_table, union_all
 
-DENSITY_POINTS = 200
-# Values within 1/64 of the bandwidth are merged, and a kernel ends after 9 bandwidths: errors stay under 0.1%.
-_CELLS_PER_BANDWIDTH = 64
-_KERNEL_REACH = 9
 # Together these describe each class's scores to within 0.0005 in rank, and so the area to within 0.001.
 _SKETCH_POINTS = 2000
 _SKETCH_ACCURACY = 4000
@@ -28,7 +22,7 @@ def threshold_steps(
 
     Equal scores are counted together first, so ties cause neither bias nor skew. ``also`` adds aggregates.
     """
-    counts = (F.expr(f"count_if({is_positive}) AS positives"), F.expr(f"count_if(NOT {is_positive}) AS negatives"))
+    counts = named(positives=f"count_if({is_positive})", negatives=f"count_if(NOT {is_positive})")
     steps = scored.groupBy(*by, score).agg(*counts, *also)
     return running_totals(steps, by, [F.desc(score)], ["positives", "negatives"])
 
@@ -43,109 +37,27 @@ def roc_points(steps: DataFrame, score: str, n_positives: int, n_negatives: int)
     """The origin and every threshold, except those in the middle of two equal steps."""
     is_first = "running_positives = positives AND running_negatives = negatives"
     turns = "NOT (positives <=> next_positives AND negatives <=> next_negatives)"
-    points = steps.where(f"{is_first} OR {turns}").selectExpr(
-        "running_positives AS tp", "running_negatives AS fp", f"{score} AS threshold"
-    )
+    corners = steps.where(f"{is_first} OR {turns}")
+    points = corners.select(*named(tp="running_positives", fp="running_negatives", threshold=score))
     origin = local_table(steps.sparkSession, [(0, 0, None)], "tp BIGINT, fp BIGINT, threshold DOUBLE")
-    return origin.unionByName(points).selectExpr(
-        "*", f"try_divide(tp, {n_positives}) AS tpr", f"try_divide(fp, {n_negatives}) AS fpr"
-    )
+    rates = named(tpr=f"try_divide(tp, {n_positives})", fpr=f"try_divide(fp, {n_negatives})")
+    return origin.unionByName(points).select("*", *rates)
 
 
 def sketched_roc(scored: DataFrame, score: str, is_positive: str, steps: int = 100) -> DataFrame:
-    """A ROC curve at evenly spaced false-positive rates, from one scan that sketches each class's quantiles."""
+    """A ROC curve at evenly spaced false-positive rates; no rows if a class is absent.
+
+    One scan sketches evenly spaced quantiles of each class's scores, and these then stand in for the class.
+    """
     shares = literal((np.arange(_SKETCH_POINTS) + 0.5) / _SKETCH_POINTS)
     sketch = F.expr(f"percentile_approx({score}, {shares}, {_SKETCH_ACCURACY})")
-    scores = dict(scored.groupBy(F.expr(is_positive)).agg(sketch).collect())
+    quantiles = dict(scored.groupBy(F.expr(is_positive)).agg(sketch).collect())
     curve = []
-    if len(scores) == 2:
-        above, from_here = (1 - np.searchsorted(scores[True], scores[False], side) / _SKETCH_POINTS for side in ("right", "left"))
-        area = float((above + from_here).mean() / 2)
-        rates = [*above[::-1], 1.0]
+    if len(quantiles) == 2:
+        positives, falling_negatives = quantiles[True], quantiles[False][::-1]
+        above = 1 - np.searchsorted(positives, falling_negatives, "right") / _SKETCH_POINTS
+        at_or_above = 1 - np.searchsorted(positives, falling_negatives, "left") / _SKETCH_POINTS
+        area = (above + at_or_above).mean() / 2
+        rates = [*above, 1.0]
         curve = [(step, step / steps, rates[step * _SKETCH_POINTS // steps], area) for step in range(steps + 1)]
     return local_table(scored.sparkSession, curve, "step INT, fpr DOUBLE, tpr DOUBLE, auc DOUBLE")
-
-
-def _with_constants(rows: DataFrame, label: str, constants: Mapping[str, Mapping], names: Sequence[str]) -> DataFrame:
-    """Add the named per-class constants as columns."""
-    return rows.withColumns(
-        {name: mapped(label, {value: own[name] for value, own in constants.items()}, otherwise="1") for name in names}
-    )
-
-
-def _equal_bins(values: Histogram, spread: float) -> dict:
-    """The finer of the Sturges and the Freedman-Diaconis binning; ``spread`` is the interquartile range."""
-    low, high, count = values.bins[0].low, values.bins[-1].high, 1
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-    else:
-        by_spread = (high - low) * values.n ** (1 / 3) / (2 * spread) if spread > 0 else 0
-        # Doubles cannot tell the edges of more than 2**52 bins apart.
-        count = math.ceil(min(max(math.log2(values.n) + 1, by_spread), 2**52))
-    return {"_low": low, "_high": high, "_width": (high - low) / count, "_last": count - 1, "_total": values.n}
-
-
-def density_histogram(rows: DataFrame, score: str, label: str, values: Mapping[str, Histogram], empty_bins: bool) -> DataFrame:
-    """Equal-width bins per class, each class's area being 1.
-
-    A confident model has a tiny interquartile range and so billions of bins; leave ``empty_bins`` off for it.
-    """
-    quartiles = quantiles(list(values.values()), QUARTILES[::2])
-    layouts = {name: _equal_bins(h, upper - lower) for (name, h), (lower, upper) in zip(values.items(), quartiles)}
-    names = ("_low", "_high", "_width", "_last", "_total")
-    # The division can be off by one next to an edge; the edges as reported decide.
-    corrected = f"guess - int({score} < _low + guess * _width) + int({score} >= _low + (guess + 1) * _width)"
-    entries = (
-        _with_constants(rows, label, layouts, names)
-        .withColumn("guess", F.expr(f"floor(({score} - _low) / _width)"))
-        .selectExpr(label, f"least({corrected}, _last) AS bin", "1 AS n")
-    )
-    blanks = (
-        rows.sparkSession.range(layout["_last"] + 1).selectExpr(f"{literal(name)} AS {label}", "id AS bin", "0 AS n")
-        for name, layout in layouts.items()
-        if empty_bins
-    )
-    counts = union_all([entries, *blanks]).groupBy(label, "bin").agg(F.sum("n").alias("n"))
-    return _with_constants(counts, label, layouts, names).selectExpr(
-        label,
-        "bin",
-        "double(_low + bin * _width) AS bin_lo",
-        "double(if(bin = _last, _high, _low + (bin + 1) * _width)) AS bin_hi",
-        "n",
-        "n / (_total * _width) AS density",
-    )
-
-
-def kernel_density(rows: DataFrame, score: str, label: str, values: Mapping[str, Histogram]) -> DataFrame:
-    """A Gaussian density estimate per class with Scott's bandwidth, at evenly spaced points over its range.
-
-    Rows are first counted into narrow cells; a cell then contributes only to the points within its reach.
-    """
-    last, layouts = DENSITY_POINTS - 1, {}
-    for name, h in values.items():
-        low, high = h.bins[0].low, h.bins[-1].high
-        if low < high and (variance := h.moments()[1]) > 0:
-            bandwidth = math.sqrt(variance * h.n / (h.n - 1)) * h.n ** (-1 / 5)
-            layouts[name] = {"_low": low, "_high": high, "_step": (high - low) / last, "_h": bandwidth, "_total": h.n}
-    names = ("_low", "_high", "_step", "_h", "_total")
-
-    cells = (
-        _with_constants(rows.where(one_of(label, layouts)), label, layouts, names)
-        .groupBy(label, F.expr(f"floor(({score} - _low) / _h * {_CELLS_PER_BANDWIDTH})"))
-        .agg(F.count("*").alias("n"), F.avg(score).alias("centre"))
-    )
-    first_point = f"greatest(0, floor((centre - {_KERNEL_REACH} * _h - _low) / _step))"
-    last_point = f"least({last}, ceil((centre + {_KERNEL_REACH} * _h - _low) / _step))"
-    masses = (
-        _with_constants(cells, label, layouts, names)
-        .withColumn("point", F.expr(f"explode(sequence(int({first_point}), int({last_point})))"))
-        .selectExpr(label, "point", "n * exp(-pow((_low + point * _step - centre) / _h, 2) / 2) AS mass")
-    )
-    grid = [(name, point, 0.0) for name in layouts for point in range(DENSITY_POINTS)]
-    masses = masses.unionByName(local_table(rows.sparkSession, grid, f"{label} STRING, point INT, mass DOUBLE"))
-    return _with_constants(masses.groupBy(label, "point").agg(F.sum("mass").alias("mass")), label, layouts, names).selectExpr(
-        label,
-        "point",
-        f"double(if(point = {last}, _high, _low + point * _step)) AS x",
-        "mass / (_total * _h * sqrt(2 * pi())) AS density",
-    )

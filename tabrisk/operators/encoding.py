@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table, union_all
 from tabrisk.functions import arithmetic, cells
 from tabrisk.functions.literals import literal, position_in
+from tabrisk.operators import profiling
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.ordering import number_rows
-from tabrisk.operators.profiling import Histogram, ValueCounts, profile
+from tabrisk.operators.profiling import Histogram, ValueCounts
 from tabrisk.rules import MISSING_CATEGORY, FeatureSet
-from tabrisk.session import local_table, union_all
 
 UNDEFINED_CLASS = "Clase Indefinida"
 _SCALER_DIGITS = 11
@@ -94,6 +94,17 @@ def code_table(spark: SparkSession, encoders: Mapping[str, Encoder]) -> DataFram
     return union_all([local_table(spark, listed, "field STRING, value STRING, code INT, n BIGINT"), *tables])
 
 
+def encoders_from_table(codes: DataFrame, fields: Sequence[str]) -> dict[str, Encoder]:
+    """The encoders of a table that ``code_table`` made."""
+    first_codes = codes.where(F.col("code") <= profiling.HEAD_SIZE).select("code", "field", "value").collect()
+    encoders = {}
+    for name in fields:
+        classes = tuple(row.value for row in sorted(first_codes) if row.field == name)
+        own = codes.where(F.col("field") == name).drop("field")
+        encoders[name] = ListedEncoder(classes) if len(classes) <= profiling.HEAD_SIZE else TableEncoder(own)
+    return encoders
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Mean and population standard deviation. A deviation of 0 counts as 1."""
@@ -105,8 +116,7 @@ class Scaler:
     def fit(cls, values: Histogram) -> Scaler:
         if not values.n:
             return cls(0.0, 0.0)
-        mean, variance = values.moments()
-        std = math.sqrt(variance)
+        mean, std = values.mean, math.sqrt(values.variance)
         if not 0 < std < math.inf:
             return cls(mean, std)
         # The last digits of a distributed sum vary with the order of the rows; reruns must agree exactly.
@@ -116,6 +126,9 @@ class Scaler:
     def scale(self, column: str) -> Column:
         return F.expr(f"({column} - {literal(self.mean)}) / {literal(self.std or 1.0)}")
 
+    def unscale(self, column: str) -> Column:
+        return F.expr(f"{column} * {literal(self.std or 1.0)} + {literal(self.mean)}")
+
 
 def tidy_inputs(features: FeatureSet, prefix: str = "") -> dict[str, Column]:
     """Categories as standard text and the number as a finite double, with null for a gap."""
@@ -136,7 +149,7 @@ class Encoding:
     def fit(cls, rows: DataFrame, features: FeatureSet) -> Encoding:
         """Learn from tidy rows. A missing category is a class of its own; a missing number is the median."""
         fills = dict.fromkeys(features.categories, MISSING_CATEGORY)
-        found = profile(rows.fillna(fills), features.categories, [features.number])
+        found = profiling.profile(rows.fillna(fills), features.categories, [features.number])
         values = found.numbers[features.number]
         median = values.median()
         if median is not None:
@@ -155,34 +168,16 @@ class Encoding:
         for name, code in codes.items():
             rows = self.encoders[name].encode(rows, prefix + name, code)
         number = prefix + self.features.number
-        values = {prefix + name: F.expr(f"coalesce({codes.get(name, prefix + name)}, 0)") for name in self.features.names}
-        unknown = F.expr(" OR ".join(f"{code} IS NULL" for code in codes.values()) or "false")
-        scaled = rows.withColumn(number, self.scaler.scale(number))
-        return scaled.withColumns({**values, "was_unknown": unknown}).drop(*codes.values())
+        sources = {name: codes.get(name, prefix + name) for name in self.features.names}
+        return (
+            rows.withColumn(number, self.scaler.scale(number))
+            .withColumns({prefix + name: F.expr(f"coalesce({source}, 0)") for name, source in sources.items()})
+            .withColumn("was_unknown", F.expr(" OR ".join(f"{code} IS NULL" for code in codes.values()) or "false"))
+            .drop(*codes.values())
+        )
 
     @property
     def discrete_features(self) -> list[str]:
         """The whole-numbered features, those with the most classes first."""
         categories = sorted(self.features.categories, key=lambda name: -self.encoders[name].size)
         return [*categories, *self.features.flags]
-
-
-class OneHot:
-    """One indicator slot for every class of every encoder, numbered through from 0."""
-
-    def __init__(self, encoders: Mapping[str, Encoder]):
-        self.encoders = encoders
-        *starts, self.width = accumulate((encoder.size for encoder in encoders.values()), initial=0)
-        self._starts = dict(zip(encoders, starts))
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``hot_slots``, the slots in which a row of category values has a 1."""
-        for name in self.encoders:
-            rows = self.encoders[name].encode(rows, name, f"_code_{name}")
-        slots = ", ".join(f"{start} + _code_{name}" for name, start in self._starts.items())
-        return rows.withColumn("hot_slots", F.expr(f"array({slots})")).drop(*(f"_code_{name}" for name in self.encoders))
-
-    def slots(self, spark: SparkSession) -> DataFrame:
-        """What each slot stands for."""
-        codes = code_table(spark, self.encoders)
-        return codes.selectExpr(f"{literal(self._starts)}[field] + code AS slot", "field", "value")

@@ -1,14 +1,15 @@
 """The full evaluation of a two-level model on scored rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.frames import sums
 from tabrisk.functions.literals import literal, stacked
-from tabrisk.operators import curves
-from tabrisk.operators.metrics import MEASURES, Confusion
+from tabrisk.operators import curves, densities
+from tabrisk.operators.metrics import CONFUSION, MEASURES
 from tabrisk.operators.profiling import Histogram, class_histograms
 from tabrisk.rules import HIGH, LEVEL, LOW
 from tabrisk.session import concurrently
@@ -16,14 +17,21 @@ from tabrisk.sources.releases import Release
 
 IS_POSITIVE = f"{LEVEL} = '{LOW}'"
 SCORE = "p_bajo"
-CONFUSION = Confusion()
+REPORT_TABLES = (
+    "metrics",
+    "confusion_matrix",
+    "class_report",
+    "roc_curve",
+    "probability_histogram",
+    "probability_density",
+)
 
 
 def measure_groups(scored: DataFrame, by: Sequence[str], counted: Sequence[str] = ()) -> DataFrame:
     """Per group: the confusion counts, the exact ``auc``, and how often each ``counted`` column is true."""
     also = [*CONFUSION.counts(), *(F.count_if(name).alias(name) for name in counted)]
     steps = curves.threshold_steps(scored, SCORE, IS_POSITIVE, by, also)
-    return steps.groupBy(*by).agg(*CONFUSION.sums(), curves.auc(), *(F.sum(name).alias(name) for name in counted))
+    return steps.groupBy(*by).agg(*CONFUSION.sums(), curves.auc(), *sums(*counted))
 
 
 class Evaluation:
@@ -46,9 +54,9 @@ class Evaluation:
         return class_histograms(self._scored, SCORE, LEVEL)
 
     def metrics(self) -> DataFrame:
-        values = {"accuracy": CONFUSION.accuracy, **{name: CONFUSION.weighted(name) for name in MEASURES}, "auc": "auc"}
-        totals = self._steps.agg(*CONFUSION.sums(), curves.auc())
-        return totals.select(stacked([(literal(name), value) for name, value in values.items()], ["metric", "value"]))
+        weighted = ((literal(name), CONFUSION.weighted(name)) for name in MEASURES)
+        rows = [("'accuracy'", CONFUSION.accuracy), *weighted, ("'auc'", "auc")]
+        return self._steps.agg(*CONFUSION.sums(), curves.auc()).select(stacked(rows, ["metric", "value"]))
 
     def confusion_matrix(self) -> DataFrame:
         return CONFUSION.matrix(self._counts)
@@ -58,23 +66,20 @@ class Evaluation:
 
     def roc_curve(self) -> DataFrame:
         counts, steps = concurrently(self._spark, lambda: self._counts, lambda: self._steps)
-        return curves.roc_points(steps, SCORE, *counts.selectExpr(CONFUSION.support(LOW), CONFUSION.support(HIGH)).head())
+        n_positives, n_negatives = counts.selectExpr(CONFUSION.support(LOW), CONFUSION.support(HIGH)).head()
+        return curves.roc_points(steps, SCORE, n_positives, n_negatives)
 
     def probability_histogram(self, empty_bins: bool = False) -> DataFrame:
-        return curves.density_histogram(self._scored, SCORE, LEVEL, self._values, empty_bins)
+        return densities.density_histogram(self._scored, SCORE, LEVEL, self._values, empty_bins)
 
     def probability_density(self) -> DataFrame:
-        return curves.kernel_density(self._scored, SCORE, LEVEL, self._values)
+        return densities.kernel_density(self._scored, SCORE, LEVEL, self._values)
 
     def write_to(self, release: Release) -> None:
         """Write every table under the name of its method."""
+
+        def write(name: str) -> None:
+            release.write(**{name: getattr(self, name)()})
+
         concurrently(self._spark, lambda: self._counts, lambda: self._steps, lambda: self._values)
-        tables = (
-            self.metrics,
-            self.confusion_matrix,
-            self.class_report,
-            self.roc_curve,
-            self.probability_histogram,
-            self.probability_density,
-        )
-        concurrently(self._spark, *(lambda table=table: release.write(**{table.__name__: table()}) for table in tables))
+        concurrently(self._spark, *(partial(write, name) for name in REPORT_TABLES))

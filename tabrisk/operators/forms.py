@@ -29,13 +29,15 @@ def valid(forms: DataFrame, features: FeatureSet) -> DataFrame:
 
 def inputs(features: FeatureSet) -> dict[str, Column]:
     """The form's whole number and checkboxes as numbers."""
-    return {features.number: cells.whole_number(features.number), **{name: cells.ticked(name) for name in features.flags}}
+    checkboxes = {name: cells.ticked(name) for name in features.flags}
+    return {features.number: cells.whole_number(features.number), **checkboxes}
 
 
 def options(bundle: Bundle) -> dict[str, Encoder]:
     """The choices that the form offers: a category's classes, and '0' and '1' for a checkbox."""
     features, encoders = bundle.encoding.features, bundle.encoding.encoders
-    return {name: encoders[name] for name in features.categories} | dict.fromkeys(features.flags, ListedEncoder(("0", "1")))
+    checkboxes = dict.fromkeys(features.flags, ListedEncoder(("0", "1")))
+    return {name: encoders[name] for name in features.categories} | checkboxes
 
 
 def cleaned_as_in_training(forms: DataFrame, bundle: Bundle, rules: Rules) -> DataFrame:

@@ -1,19 +1,23 @@
 """From raw answers to cleaned, scored, levelled and encoded rows."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.errors import MissingFeatureError
+from tabrisk.frames import count_rows, sums
 from tabrisk.functions.literals import literal, stacked
 from tabrisk.operators import cleaning
 from tabrisk.operators.encoding import Encoder, Encoding, Scaler
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.ordering import medians, top_per_group
-from tabrisk.operators.profiling import Histogram, profile
+from tabrisk.operators.profiling import Histogram, Profile, profile
 from tabrisk.rules import HIGH, LEVEL, LOW, Category, FeatureSet, Rules
 from tabrisk.session import concurrently
 from tabrisk.sources.storage import stored
@@ -52,6 +56,7 @@ def level(score: str, cuts: Sequence[float | None], names: Sequence[str] = (LOW,
     return F.expr(f"CASE {branches} ELSE {literal(names[-1])} END")
 
 
+@dataclass(frozen=True)
 class Preparation:
     """Cleaning rules fitted to a whole table.
 
@@ -60,16 +65,22 @@ class Preparation:
     input. Rules for columns that the input lacks are skipped, and ``absent`` names those columns.
     """
 
-    def __init__(self, records: DataFrame, rules: Rules):
-        columns = records.columns
-        self.absent = [column for column in rules.columns if column not in columns]
-        self.rules = rules.restricted_to(columns)
-        self.parsed = cleaning.parse_answers(records, self.rules)
-        self.profile = profile(
-            with_possible_scores(self.parsed, self.rules),
-            texts=[rule.column for rule in self.rules.categories],
-            numbers=[*self.rules.numbers, "score", "raised_score"],
+    rules: Rules
+    absent: tuple[str, ...]
+    parsed: DataFrame
+    profile: Profile
+
+    @classmethod
+    def fit(cls, records: DataFrame, rules: Rules) -> Preparation:
+        absent = tuple(column for column in rules.columns if column not in records.columns)
+        rules = rules.restricted_to(records.columns)
+        parsed = cleaning.parse_answers(records, rules)
+        statistics = profile(
+            with_possible_scores(parsed, rules),
+            texts=[rule.column for rule in rules.categories],
+            numbers=[*rules.numbers, "score", "raised_score"],
         )
+        return cls(rules, absent, parsed, statistics)
 
     @cached_property
     def medians(self) -> dict[str, float | None]:
@@ -116,6 +127,7 @@ class Preparation:
 
 
 def _kept_within_groups(counts: DataFrame, group: str, rule: Category) -> Lookup:
+    """The values of one category that each group keeps."""
     kept = counts.where(f"field = {literal(rule.column)} AND n >= {rule.min_count}")
     if rule.keep_top is not None:
         kept = top_per_group(kept, [group], [F.desc("n"), "text"], rule.keep_top)
@@ -123,11 +135,12 @@ def _kept_within_groups(counts: DataFrame, group: str, rule: Category) -> Lookup
 
 
 def _cuts_within_groups(counts: DataFrame, group: str, rules: Rules) -> Lookup:
+    """Each group's median number, as ``_fill``, and its median score, as ``_cut``."""
     number = rules.threshold.column
     numbers = counts.where(f"field = {literal(number)}")
-    known = numbers.where("number IS NOT NULL").groupBy(group, "number").agg(F.sum("n").alias("n"))
+    known = numbers.where("number IS NOT NULL").groupBy(group, "number").agg(*sums("n"))
     # A handful of rows per group, so Spark's own exact percentile is safe here.
-    scores = numbers.groupBy(group, "score", "raised_score").agg(F.sum("n").alias("n"))
+    scores = numbers.groupBy(group, "score", "raised_score").agg(*sums("n"))
     score = f"if(_fill > {literal(rules.threshold.above)}, raised_score, score)"
     fills = medians(known, [group], "number").withColumnRenamed("median", "_fill")
     cuts = scores.join(fills, group, "left").groupBy(group, "_fill")
@@ -148,11 +161,11 @@ def label_within_groups(records: DataFrame, rules: Rules, group: str) -> DataFra
     entries = [(literal(rule.column), rule.column, "NULL", "NULL", "NULL") for rule in collapsing]
     entries.append((literal(number), "NULL", number, "score", "raised_score"))
     long = with_possible_scores(rows, rules).select(group, stacked(entries, measures))
-    counts = stored(long.groupBy(group, *measures).agg(F.count("*").alias("n")))
+    counts = stored(count_rows(long, group, *measures))
     cuts, *kept = concurrently(
         records.sparkSession,
-        lambda: _cuts_within_groups(counts, group, rules),
-        *(lambda rule=rule: _kept_within_groups(counts, group, rule) for rule in collapsing),
+        partial(_cuts_within_groups, counts, group, rules),
+        *(partial(_kept_within_groups, counts, group, rule) for rule in collapsing),
     )
 
     for rule, values in zip(collapsing, kept):

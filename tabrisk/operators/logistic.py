@@ -1,41 +1,39 @@
 """Fitting L1- and L2-penalised logistic regressions on Spark.
 
-MLlib fits one model per call, takes around a hundred passes over the data for it, and never penalises the
+MLlib fits one model per call, takes dozens of passes over the data for it, and never penalises the
 intercept. A grid search needs dozens of models with only a dozen weights each. So every pass here sums
-gradient and Hessian for all models at once, without a shuffle of the rows: five to twenty passes fit the
-whole grid to its exact optimum. Only models too wide for a Hessian go to MLlib.
+gradient and Hessian for all models at once, without a shuffle of the rows: five to twenty-five passes fit
+the whole grid to its exact optimum.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.frames import in_batches, local_table, union_all
 from tabrisk.functions import arithmetic
 from tabrisk.functions.literals import one_of, position_in
 from tabrisk.operators import newton
-from tabrisk.operators.encoding import OneHot
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.newton import Penalty
 from tabrisk.rules import LEVEL, LOW
-from tabrisk.session import in_batches, local_table, union_all
 from tabrisk.sources.storage import stored
 
 # A group of at most this many rows is fitted inside one task.
 TASK_ROWS = 20_000
-# Up to this many one-hot indicators are fitted with a dense Hessian.
-DENSE_INDICATORS = 120
+# However many tasks a pass has, at most this many partial sums per sample are collected.
+FAN_IN = 32
 _LARGE_GROUPS_AT_ONCE = 1000
-_FAN_IN = 32
-_CHUNKS = "group INT, numbers BINARY"
+_BLOCKS = "sample INT, numbers BINARY"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Problem(NamedTuple):
@@ -45,6 +43,13 @@ class Problem(NamedTuple):
     positive: str = f"{LEVEL} = '{LOW}'"
     among: str = "true"
 
+    def class_counts(self, weight: str) -> tuple[str, str]:
+        """SQL for how often a row counts as a positive example of this model, and how often as a negative."""
+        return (
+            f"if(({self.among}) AND ({self.positive}), {weight}, 0)",
+            f"if(({self.among}) AND NOT ({self.positive}), {weight}, 0)",
+        )
+
 
 class Fit(NamedTuple):
     weights: tuple[float, ...]
@@ -55,92 +60,82 @@ class Fit(NamedTuple):
         return arithmetic.linear(columns, self.weights, self.intercept)
 
 
-def _fit_of(descent: newton.Descent) -> Fit:
-    *weights, intercept = descent.weights.tolist()
-    return Fit(tuple(weights), intercept, float(descent.objective))
+def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in table.columns]).astype(float)
 
 
-def _numbers(table: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in table.columns]).astype(float)
+def _block(sample: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"sample": pa.array([sample], pa.int32()), "numbers": [numbers.tobytes()]})
 
 
-def _chunk(group: int, numbers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"group": pa.array([group], pa.int32()), "numbers": [numbers.tobytes()]})
+def _pack(batches: Batches) -> Batches:
+    """Turn rows into matrices once, so that the passes move whole blocks rather than convert row by row."""
+    for batch in batches:
+        rows = _matrix(batch)
+        for part in np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1):
+            yield _block(int(part[0, 0]), part[:, 1:])
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+def _unpack(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for group, numbers in zip(batch["group"].to_pylist(), batch["numbers"]):
-            yield group, np.frombuffer(numbers.as_buffer())
+        for sample, numbers in zip(batch["sample"].to_pylist(), batch["numbers"]):
+            yield sample, np.frombuffer(numbers.as_buffer())
 
 
-def _totals(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Batches) -> Batches:
     totals = defaultdict(float)
-    for group, sums in parts:
-        totals[group] = totals[group] + sums
-    return (_chunk(group, sums) for group, sums in totals.items())
+    for sample, numbers in _unpack(batches):
+        totals[sample] = totals[sample] + numbers
+    return (_block(sample, total) for sample, total in totals.items())
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows become matrices once, so that the passes move whole blocks rather than convert row by row."""
-    for batch in batches:
-        rows = _numbers(batch)
-        rows = rows[np.argsort(rows[:, 0], kind="stable")]
-        groups, starts = np.unique(rows[:, 0], return_index=True)
-        yield from (_chunk(int(group), part[:, 1:]) for group, part in zip(groups, np.split(rows, starts[1:])))
+def _one_pass(blocks: DataFrame, count_columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Every model's loss sums at its trial weights. ``count_columns`` locates each problem's class counts."""
+    width, row_width = trials.shape[1], count_columns.max() + 1
+    weights = trials.reshape(-1, len(count_columns), width)
 
+    def measure(batches: Batches) -> Batches:
+        for sample, numbers in _unpack(batches):
+            rows = numbers.reshape(-1, row_width)
+            positives, negatives = (rows[:, columns] for columns in count_columns.T)
+            yield _block(sample, newton.loss_sums(rows[:, :width], positives, negatives, weights[sample]))
 
-def fit_samples(
-    rows: DataFrame,
-    features: Sequence[str],
-    problems: Sequence[Problem],
-    sample: Column,
-    n_samples: int,
-    weight: str = "1",
-) -> list[list[Fit]]:
-    """Fit every problem on each of a few separate samples, which ``sample`` numbers from 0."""
-    targets = list(dict.fromkeys((problem.among, problem.positive) for problem in problems))
-    counts = [
-        f"if(({among}) AND {negation}({positive}), {weight}, 0)" for among, positive in targets for negation in ("", "NOT ")
-    ]
-    numbers = (F.expr(f"{sql} AS _{i}") for i, sql in enumerate([*features, "1", *counts]))
-    chunks = stored(rows.select(sample.alias("_sample"), *numbers).mapInArrow(_pack, _CHUNKS)).persist()
-    needs_tree = chunks.rdd.getNumPartitions() > _FAN_IN
-
-    width, row_width = len(features) + 1, len(features) + 1 + len(counts)
-    positives = np.array([width + 2 * targets.index((problem.among, problem.positive)) for problem in problems])
-
-    def sums_at(trials: np.ndarray) -> np.ndarray:
-        weights = trials.reshape(n_samples, len(problems), width)
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = ((group, numbers.reshape(-1, row_width)) for group, numbers in _unpacked(batches))
-            return _totals(
-                (group, newton.loss_sums(block[:, :width], block[:, positives], block[:, positives + 1], weights[group]))
-                for group, block in blocks
-            )
-
-        partial = chunks.mapInArrow(measure, _CHUNKS)
-        if needs_tree:
-            partial = partial.repartition(_FAN_IN).mapInArrow(lambda batches: _totals(_unpacked(batches)), _CHUNKS)
-        total = np.zeros((n_samples, len(problems) * (1 + width + width * width)))
-        for group, numbers in partial.collect():
-            total[group] += np.frombuffer(numbers)
-        return total.reshape(len(trials), -1)
+    partial_sums = blocks.mapInArrow(lambda batches: _add_up(measure(batches)), _BLOCKS)
+    if blocks.rdd.getNumPartitions() > FAN_IN:
+        salted = partial_sums.withColumn("salt", F.spark_partition_id() % FAN_IN)
+        partial_sums = salted.repartition("sample", "salt").mapInArrow(_add_up, _BLOCKS)
+    totals = np.zeros((len(weights), len(count_columns) * (1 + width + width * width)))
+    for sample, numbers in partial_sums.collect():
+        totals[sample] += np.frombuffer(numbers)
+    return totals.reshape(len(trials), -1)
 
+
+def fit_samples(
+    rows: DataFrame, features: Sequence[str], problems: Sequence[Problem], n_samples: int, weight: str = "1"
+) -> list[tuple[Fit, ...]]:
+    """Fit every problem on each of several separate samples, which the column ``sample`` numbers from 0."""
+    inputs = [*features, "1"]
+    class_counts = [problem.class_counts(weight) for problem in problems]
+    distinct_counts = list(dict.fromkeys(count for pair in class_counts for count in pair))
+    count_columns = len(inputs) + np.array([[distinct_counts.index(count) for count in pair] for pair in class_counts])
+
+    numbers = rows.selectExpr("sample", *(f"{sql} AS _{i}" for i, sql in enumerate(inputs + distinct_counts)))
+    if n_samples > 1:
+        numbers = numbers.sortWithinPartitions("sample")
+    blocks = stored(numbers.mapInArrow(_pack, _BLOCKS)).persist()
     try:
-        descents = newton.minimise(sums_at, [problem.penalty for problem in problems] * n_samples, width)
+        penalties = [problem.penalty for problem in problems] * n_samples
+        descents = newton.minimise(partial(_one_pass, blocks, count_columns), penalties, len(inputs))
     finally:
-        chunks.unpersist()
-    fits = map(_fit_of, descents)
-    return [[next(fits) for _ in problems] for _ in range(n_samples)]
+        blocks.unpersist()
+    return list(batched((Fit(*descent.result()) for descent in descents), len(problems)))
 
 
 def fit(
     rows: DataFrame, features: Sequence[str], problems: Sequence[Problem] = (Problem(),), weight: str = "1"
-) -> list[Fit]:
+) -> tuple[Fit, ...]:
     """Fit any number of models in shared passes, to non-null numeric features. A row counts ``weight`` times."""
-    return fit_samples(rows, features, problems, F.lit(0), 1, weight)[0]
+    return fit_samples(rows.withColumn("sample", F.lit(0)), features, problems, 1, weight)[0]
 
 
 def fit_each_group(
@@ -154,59 +149,20 @@ def fit_each_group(
     schema = f"{group} BIGINT, n BIGINT, weights ARRAY<DOUBLE>, intercept DOUBLE, objective DOUBLE"
     penalty, width = problem.penalty, len(features) + 1
 
-    def fit_in_task(table: pa.Table) -> pa.Table:
-        x, positive = np.hsplit(_numbers(table.drop_columns(group)), [width])
-        (descent,) = newton.minimise(lambda trial: newton.loss_sums(x, positive, 1 - positive, trial), [penalty], width)
-        *weights, intercept = descent.weights
-        model = {"n": [len(x)], "weights": [weights], "intercept": [intercept], "objective": [descent.objective]}
-        return pa.table({group: table[group][:1], **model})
-
-    small = Lookup(sizes.where(f"n <= {TASK_ROWS}").select(group, "n"), [group])
-    narrow = rows.selectExpr(group, *features, "1 AS _constant", f"int({problem.positive}) AS _positive")
-    models = [small.attach(narrow, "inner").groupBy(group).applyInArrow(fit_in_task, schema)]
-
-    for large in map(dict, in_batches(sizes.where(f"n > {TASK_ROWS}").select(group, "n"), _LARGE_GROUPS_AT_ONCE)):
-        fits = fit_samples(rows.where(one_of(group, large)), features, [problem], position_in(group, list(large)), len(large))
-        models.append(local_table(rows.sparkSession, [(*size, *own) for size, (own,) in zip(large.items(), fits)], schema))
+    def fit_in_task(key: tuple, table: pa.Table) -> pa.Table:
+        x, positives, negatives = np.hsplit(_matrix(table.drop_columns(group)), [width, width + 1])
+        (descent,) = newton.minimise(partial(newton.loss_sums, x, positives, negatives), [penalty], width)
+        model = (key[0].as_py(), len(x), *descent.result())
+        return pa.table([[value] for value in model], [group, "n", "weights", "intercept", "objective"])
+
+    small_groups = Lookup(sizes.where(F.col("n") <= TASK_ROWS).select(group, "n"), [group])
+    positives, negatives = problem.class_counts("1")
+    numbers = rows.selectExpr(group, *features, "1 AS _one", f"{positives} AS _pos", f"{negatives} AS _neg")
+    models = [small_groups.attach(numbers, "inner").groupBy(group).applyInArrow(fit_in_task, schema)]
+
+    for batch in in_batches(sizes.where(F.col("n") > TASK_ROWS).select(group, "n"), _LARGE_GROUPS_AT_ONCE):
+        keys = [row[group] for row in batch]
+        samples = rows.where(one_of(group, keys)).withColumn("sample", position_in(group, keys))
+        fits = fit_samples(samples, features, [problem], len(keys))
+        models.append(local_table(rows.sparkSession, [(*row, *own) for row, (own,) in zip(batch, fits)], schema))
     return union_all(models)
-
-
-def fit_one_hot(rows: DataFrame, one_hot: OneHot, others: Sequence[str], problem: Problem = Problem()) -> tuple[Fit, DataFrame]:
-    """Fit on one indicator per slot, then the ``others``. Returns the model and the rows with its ``margin``."""
-    if one_hot.width > DENSE_INDICATORS:
-        return _fit_sparse(rows, one_hot, others, problem)
-    indicators = [f"int({name} = {code})" for name, encoder in one_hot.encoders.items() for code in range(encoder.size)]
-    (model,) = fit(rows, [*indicators, *others], [problem])
-    return model, rows.withColumn("margin", model.margin([*indicators, *others]))
-
-
-def _fit_sparse(rows: DataFrame, one_hot: OneHot, others: Sequence[str], problem: Problem) -> tuple[Fit, DataFrame]:
-    names = list(one_hot.encoders)
-    vectors = [f"_hot_{name}" for name in names]
-    # One spare class, dropped again as the last, lets the encoder accept a category with a single class.
-    sizes = {name: {"ml_attr": {"type": "nominal", "num_vals": one_hot.encoders[name].size + 1}} for name in names}
-    described = rows.select("*", *(F.col(name).alias(f"_code_{name}", metadata=sizes[name]) for name in names))
-    encoder = OneHotEncoder(inputCols=[f"_code_{name}" for name in names], outputCols=vectors).fit(described)
-    assembler = VectorAssembler(inputCols=[*vectors, *others, "_constant"], outputCol="features")
-    assembled = assembler.transform(encoder.transform(described).withColumn("_constant", F.lit(1.0)))
-
-    # The intercept is the weight of a constant column, so that it is penalised. MLlib would drop a constant
-    # column; an all-zero row, whose loss no weight can change, makes it vary.
-    training = assembled.where(problem.among).selectExpr("features", f"double({problem.positive}) AS label", "1D AS weight")
-    n = training.count()
-    padding = rows.sparkSession.createDataFrame(
-        [(Vectors.sparse(one_hot.width + len(others) + 1, []), 0.0, float(n))], training.schema
-    )
-    model = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / (problem.penalty.c * 2 * n),
-        elasticNetParam=float(problem.penalty.kind == "l1"),
-        fitIntercept=False,
-        standardization=False,
-        maxIter=2000,
-        tol=1e-12,
-    ).fit(training.union(padding))
-    *weights, intercept = model.coefficients.toArray().tolist()
-    objective = problem.penalty.c * n * (2 * model.summary.objectiveHistory[-1] - np.log(2))
-    margins = model.transform(assembled).select(*rows.columns, vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
-    return Fit(tuple(weights), intercept, float(objective)), margins

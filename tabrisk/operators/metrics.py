@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table
 from tabrisk.functions.literals import literal, stacked
 from tabrisk.rules import LEVEL, LEVELS
-from tabrisk.session import local_table
 
 MEASURES = ("precision", "recall", "f1")
 
 
-def or_zero(ratio: str) -> str:
+def _or_zero(ratio: str) -> str:
     return f"coalesce({ratio}, 0D)"
 
 
@@ -90,8 +90,11 @@ class Confusion:
             for level in self.levels
         ]
         rows += [
-            ("'accuracy'", "NULL", "NULL", or_zero(self.accuracy), self.total),
+            ("'accuracy'", "NULL", "NULL", _or_zero(self.accuracy), self.total),
             ("'macro avg'", *map(self.macro, MEASURES), self.total),
-            ("'weighted avg'", *(or_zero(self.weighted(name)) for name in MEASURES), self.total),
+            ("'weighted avg'", *(_or_zero(self.weighted(name)) for name in MEASURES), self.total),
         ]
         return counts.select(stacked(rows, ["label", *MEASURES, "support"]))
+
+
+CONFUSION = Confusion()

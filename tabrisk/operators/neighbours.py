@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table, named
 from tabrisk.functions.literals import mapped
 from tabrisk.operators import boxes
 from tabrisk.operators.ordering import number_rows
-from tabrisk.session import local_table
 from tabrisk.sources.storage import stored
 
 NEIGHBOURS = 5
@@ -63,14 +63,21 @@ def _grouped(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData
     return rows.repartition(max(min(2 * n_groups - 1, tasks), 1), *keys).groupBy(*keys)
 
 
-def _block_boxes(points: DataFrame, dimensions: int) -> dict[int, tuple[np.ndarray, ...]]:
-    corners = (F.expr(f"array({', '.join(f'{end}(point[{i}])' for i in range(dimensions))}) AS {end}") for end in ("min", "max"))
-    table = points.groupBy("sample", "block").agg(*corners, F.count("*").alias("n")).toArrow().sort_by("block")
-    parts = {sample: table.filter(table["sample"].to_numpy() == sample) for sample in set(table["sample"].to_pylist())}
-    return {sample: (_matrix(part["min"]), _matrix(part["max"]), part["n"].to_numpy()) for sample, part in parts.items()}
+def _block_boxes(points: DataFrame, dimensions: int) -> dict[int, list[boxes.Boxes]]:
+    """Per sample, nested boxes whose innermost ones are those around its blocks."""
 
+    def corner(end: str) -> Column:
+        return F.expr(f"array({', '.join(f'{end}(point[{i}])' for i in range(dimensions))}) AS {end}")
 
-def _search_home_blocks(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    table = points.groupBy("sample", "block").agg(corner("min"), corner("max"), F.count("*").alias("n")).toArrow()
+    nested = {}
+    for sample in table["sample"].unique().to_pylist():
+        own = table.filter(table["sample"].to_numpy() == sample).sort_by("block")
+        nested[sample] = boxes.nest(_matrix(own["min"]), _matrix(own["max"]), own["n"].to_numpy())
+    return nested
+
+
+def _search_home_blocks(points: DataFrame, dimensions: int, n_blocks: int, k: int) -> DataFrame:
     """Add each point's ``neighbours`` in its own block, its squared ``reach``, and the blocks ``to_visit``."""
     block_boxes = points.sparkSession.sparkContext.broadcast(_block_boxes(points, dimensions))
 
@@ -83,7 +90,8 @@ def _search_home_blocks(points: DataFrame, dimensions: int, k: int) -> DataFrame
         # A neighbour nearer than 1 is at most k places away, so only a block's ends can have it elsewhere.
         place = np.arange(len(block))
         unsure = np.flatnonzero((reach > 1) | (place < k) | (place >= len(block) - k))
-        query, target, _ = boxes.BoxTree(*block_boxes.value[sample]).candidates(coordinates[unsure], reach[unsure], k + 1)
+        levels = block_boxes.value[sample]
+        query, target, _ = boxes.candidates(levels, coordinates[unsure], reach[unsure], k + 1)
         away = target != home
         to_visit = _ragged(np.bincount(unsure[query[away]], minlength=len(block)), target[away])
         added = {"neighbours": _lists(block, indexes, squared), "reach": reach, "to_visit": to_visit}
@@ -93,7 +101,6 @@ def _search_home_blocks(points: DataFrame, dimensions: int, k: int) -> DataFrame
         "sample INT, block BIGINT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, "
         f"neighbours {_LIST}, reach DOUBLE, to_visit ARRAY<BIGINT>"
     )
-    n_blocks = sum(len(counts) for _, _, counts in block_boxes.value.values())
     return _grouped(points, ["sample", "block"], n_blocks).applyInArrow(search, schema)
 
 
@@ -116,14 +123,16 @@ def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row
     hosts = hosts.toDF(*hosts.columns)
     schema = f"sample INT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, neighbours {_LIST}"
     n_parties = sum(count for _, _, count in counts)
-    return _grouped(guests, meeting, n_parties).cogroup(_grouped(hosts, meeting, n_parties)).applyInArrow(search, schema)
+    return _grouped(guests, meeting, n_parties).cogroup(
+        _grouped(hosts, meeting, n_parties)
+    ).applyInArrow(search, schema)
 
 
 def nearest_neighbours(
     rows: DataFrame,
     discrete: Sequence[str],
     continuous: str,
-    identity: Sequence[str],
+    tie_break: str,
     k: int = NEIGHBOURS,
     named_by: str = "position",
     sample: str | None = None,
@@ -132,17 +141,19 @@ def nearest_neighbours(
     """Find every row's ``k`` nearest others by Euclidean distance, or all others if there are fewer.
 
     The coordinates are whole-numbered ``discrete`` columns, best given widest first, and one ``continuous``
-    column. ``identity`` orders equal points, and ``named_by`` is the BIGINT column that names a neighbour.
+    column. ``tie_break`` orders equal points, and ``named_by`` is the BIGINT column that names a neighbour.
     With ``sample``, an INT column with few values, rows only have neighbours within their own sample.
 
     If at most ``tolerated_share`` of the rows might have nearer neighbours in other blocks, those blocks
     are not visited. All other rows still get their exact neighbours.
     """
     coordinates = [*discrete, continuous]
-    narrow = rows.selectExpr(f"{sample or 0} AS sample", *coordinates, *identity)
-    numbered, sizes = number_rows(narrow, [*coordinates, *identity], into="position", by="sample", start=0)
+    narrow = rows.selectExpr(f"{sample or 0} AS sample", *coordinates, tie_break)
+    numbered, sizes = number_rows(narrow, [*coordinates, tie_break], into="position", by="sample", start=0)
     block_points = max(BLOCK_POINTS, k + 1, math.ceil(sum(sizes.values()) / MAX_BLOCKS))
-    last_block = mapped("sample", {name: max(size // block_points - 1, 0) for name, size in sizes.items()}, "0")
+    # A sample's last block takes the remainder, so that no block has too few points to fill a list.
+    n_blocks = {name: max(size // block_points, 1) for name, size in sizes.items()}
+    last_block = mapped("sample", n_blocks, otherwise="1") - 1
     points = numbered.select(
         "sample",
         F.least(F.expr(f"position div {block_points}"), last_block).alias("block"),
@@ -151,9 +162,9 @@ def nearest_neighbours(
         F.expr(f"CAST(array({', '.join(coordinates)}) AS ARRAY<DOUBLE>) AS point"),
     )
 
-    searched = stored(_search_home_blocks(points, len(coordinates), k))
+    searched = stored(_search_home_blocks(points, len(coordinates), sum(n_blocks.values()), k))
     visits = searched.selectExpr(*_POINT, "reach", "posexplode(to_visit) AS (visit_no, block)")
-    tallies = (F.count("*").alias("visitors"), F.expr("count_if(visit_no = 0) AS first_visits"))
+    tallies = named(visitors="count(*)", first_visits="count_if(visit_no = 0)")
     visited = visits.groupBy("sample", "block").agg(*tallies).collect()
     lists = searched.select(*_POINT, "neighbours")
     if sum(row.first_visits for row in visited) > tolerated_share * sum(sizes.values()):

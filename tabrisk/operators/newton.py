@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 _MAX_PASSES = 200
 _ROWS_AT_ONCE = 1024
 
@@ -25,18 +27,23 @@ class Penalty(NamedTuple):
 
 
 def loss_sums(x: np.ndarray, positives: np.ndarray, negatives: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per model a row with loss, gradient and flattened Hessian, given each model's class counts per row of x."""
+    """Per model one row: the loss, its gradient and its flattened Hessian.
+
+    ``weights`` has a row per model. ``positives`` and ``negatives`` have a column per model, which says how
+    often each row of ``x`` counts for that class.
+    """
     models, width = weights.shape
     loss, gradient, hessian = np.zeros((models, 1)), np.zeros((models, width)), np.zeros((models, width, width))
     for start in range(0, len(x), _ROWS_AT_ONCE):
         rows, pos, neg = (part[start : start + _ROWS_AT_ONCE] for part in (x, positives, negatives))
         margin = rows @ weights.T
-        size, total, wrong = np.abs(margin), pos + neg, np.where(margin > 0, neg, pos)
-        odds = np.exp(-size)
-        doubt = total * odds / (1 + odds)
-        loss[:, 0] += (total * np.log1p(odds) + wrong * size).sum(axis=0)
-        gradient += np.where(margin > 0, wrong - doubt, doubt - wrong).T @ rows
-        curvature = (doubt / (1 + odds)).T
+        # All is put in terms of the less likely class, whose odds can neither overflow nor cancel.
+        confidence, total = np.abs(margin), pos + neg
+        odds = np.exp(-confidence)
+        observed, expected = np.where(margin > 0, neg, pos), total * odds / (1 + odds)
+        loss[:, 0] += (total * np.log1p(odds) + observed * confidence).sum(axis=0)
+        gradient += np.where(margin > 0, observed - expected, expected - observed).T @ rows
+        curvature = (expected / (1 + odds)).T
         for i in range(width):
             hessian[:, i, i:] += curvature @ (rows[:, i:] * rows[:, i : i + 1])
     hessian += np.triu(hessian, 1).transpose(0, 2, 1)
@@ -44,7 +51,12 @@ def loss_sums(x: np.ndarray, positives: np.ndarray, negatives: np.ndarray, weigh
 
 
 def _lasso_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """The exact minimiser of the quadratic model plus the L1 penalty, found by an active-set method."""
+    """The exact minimiser of the quadratic model plus the L1 penalty, by feature-sign search.
+
+    With the signs of the weights fixed, the problem is a linear system. A weight that would change its sign
+    is set to 0 instead, and a zero weight is freed if its slope outweighs the penalty. (Lee et al.,
+    "Efficient sparse coding algorithms", NIPS 2006.)
+    """
     # The small ridge decides between duplicate columns, which the L1 penalty alone does not.
     hessian = hessian + np.diag(1e-10 * hessian.diagonal() + 1e-12)
     target, signs = weights.copy(), np.sign(weights)
@@ -97,6 +109,11 @@ class Descent:
         if gain <= 1e-15 * objective or (gain <= 1e-7 * objective and np.abs(step).max() <= 1e-3):
             self.weights, self.objective, self.done = self.trial, objective - gain, True
 
+    def result(self) -> tuple[tuple[float, ...], float, float]:
+        """The features' weights, the intercept and the objective."""
+        *weights, intercept = self.weights.tolist()
+        return tuple(weights), intercept, float(self.objective)
+
 
 def minimise(sums_at: Callable[[np.ndarray], np.ndarray], penalties: Sequence[Penalty], width: int) -> list[Descent]:
     """Bring one model per penalty to its optimum. Each call of ``sums_at`` is one pass that serves them all."""
@@ -107,5 +124,5 @@ def minimise(sums_at: Callable[[np.ndarray], np.ndarray], penalties: Sequence[Pe
                 descent.update(sums)
         if all(descent.done for descent in descents):
             return descents
-    logging.getLogger(__name__).warning("a model is short of its optimum after %d passes", _MAX_PASSES)
+    logger.warning("a model is short of its optimum after %d passes", _MAX_PASSES)
     return descents

@@ -5,16 +5,16 @@ slices, each slice is worked on alone, and one summary per slice tells the follo
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table, named
 from tabrisk.functions.literals import literal, mapped
 from tabrisk.operators.lookup import Lookup
-from tabrisk.session import local_table
 from tabrisk.sources.storage import stored
 
 # monotonically_increasing_id counts a partition's rows in its lowest 33 bits.
@@ -74,23 +74,26 @@ def _slice_ends(slices: DataFrame, by: Sequence[str], counts: Sequence[str]) ->
     return sorted(ends.collect())
 
 
+def _links(ends: list[Row]) -> Iterator[tuple]:
+    """Per slice: what its first group has summed up before it, and how its last group goes on after it."""
+    open_group, open_totals = None, None
+    for (slice_no, head, tail), following in zip(ends, [*ends[1:], None]):
+        carried = open_totals if head.group == open_group else [0] * len(head.totals)
+        goes_on = following is not None and following.head.group == tail.group
+        yield slice_no, head.last_place, carried, tail.last_place, following.head.opening if goes_on else None
+        open_group = tail.group
+        open_totals = [a + b for a, b in zip(carried, tail.totals)] if head == tail else tail.totals
+
+
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts: Sequence[str]) -> DataFrame:
     """Add ``running_<count>``, the sum within the group up to this row, and ``next_<count>``, the next value.
 
-    There may be any number of groups, of any size.
+    There may be any number of groups, of any size. What is collected and broadcast is one row per slice.
     """
     slices = _sorted_slices(rows, [*by, *order])
-    ends = _slice_ends(slices, by, counts)
-
-    links, open_group, open_totals = [], None, None
-    for (slice_no, head, tail), following in zip(ends, [*ends[1:], None]):
-        carried = open_totals if head.group == open_group else [0] * len(counts)
-        continues = following is not None and following.head.group == tail.group
-        links.append((slice_no, head.last_place, carried, tail.last_place, following.head.opening if continues else None))
-        open_group = tail.group
-        open_totals = [a + b for a, b in zip(carried, tail.totals)] if head == tail else tail.totals
     schema = "_slice INT, _head_end BIGINT, _carried ARRAY<BIGINT>, _end BIGINT, _following ARRAY<BIGINT>"
-    linked = slices.join(F.broadcast(local_table(rows.sparkSession, links, schema)), "_slice")
+    links = local_table(rows.sparkSession, _links(_slice_ends(slices, by, counts)), schema)
+    linked = slices.join(F.broadcast(links), "_slice")
 
     window = f"PARTITION BY {', '.join(['_slice', *by])} ORDER BY _place"
     resumed, added = [], []
@@ -108,7 +111,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Order, counts: Seq
 
 def medians(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The exact interpolated ``median`` of every group, from rows that give each value's count ``n``."""
-    sizes = Lookup(counts.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("n").alias("_total")), by)
+    sizes = Lookup(counts.groupBy(*by).agg(*named(n="sum(n)", _total="sum(n)")), by)
     running = sizes.attach(running_totals(counts.select(*by, value, "n"), by, [value], ["n"]))
     middle = running.where("2 * running_n >= _total AND 2 * (running_n - n) <= _total")
     return middle.groupBy(*by).agg(F.expr(f"min({value}) / 2 + max({value}) / 2 AS median"))

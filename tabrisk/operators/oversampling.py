@@ -1,22 +1,31 @@
-"""Synthetic minority oversampling (SMOTE; Chawla et al., JAIR 16, 2002)."""
+"""Synthetic minority oversampling (SMOTE; Chawla et al., JAIR 16, 2002).
+
+A synthetic row lies a random ``gap`` along the way from a random minority row to one of that row's nearest
+neighbours. Whole-numbered features are truncated. Draws are hashes of the synthetic row's number, so a rerun
+or a retried task repeats them.
+"""
+
+from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import sums, union_all
 from tabrisk.functions.arithmetic import random_fraction, random_key
 from tabrisk.functions.literals import literal, mapped
 from tabrisk.operators.encoding import Encoding
 from tabrisk.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from tabrisk.operators.ordering import running_totals
 from tabrisk.rules import LEVEL, LEVELS, SEED
-from tabrisk.session import concurrently, union_all
+from tabrisk.session import concurrently
 
 logger = logging.getLogger(__name__)
 
+_DRAW = ("sample", "synthetic_no")
 _DRAWS_PER_TASK = 1_000_000
 
 
@@ -28,97 +37,101 @@ class Imbalance(NamedTuple):
     shortfall: int
 
     @classmethod
-    def of(cls, counts: Mapping[str, int]) -> "Imbalance":
+    def of(cls, counts: Mapping[str, int]) -> Imbalance:
         (size, level), (larger, _) = sorted((counts.get(level, 0), level) for level in LEVELS)
         return cls(level, size, larger - size if size >= 2 else 0)
 
-    def levelled(self, counts: Mapping[str, int]) -> dict[str, int]:
-        """The class counts after oversampling."""
-        return {**counts, self.level: self.size + self.shortfall}
+
+def _draw_bases(spark: SparkSession, sample: int, imbalance: Imbalance, seed: int) -> DataFrame:
+    """One row per synthetic row, with the ``position`` of its base among the minority rows."""
+    level, size, shortfall = imbalance
+    if size < 2:
+        logger.warning("nothing is oversampled: level %s has %d row(s)", level, size)
+    return (
+        spark.range(1, shortfall + 1, numPartitions=shortfall // _DRAWS_PER_TASK + 1)
+        .selectExpr(f"{sample} AS sample", "id AS synthetic_no", f"{literal(level)} AS {LEVEL}")
+        .withColumn("position", F.pmod(random_key(seed, "base", *_DRAW), size))
+    )
 
 
 def synthesise_samples(
     rows: DataFrame,
     encoding: Encoding,
     imbalances: Mapping[int, Imbalance],
-    identity: str,
+    tie_break: str,
     named_by: str = "position",
     seed: int = SEED,
 ) -> DataFrame:
-    """Balance several training sets at once, told apart by the column ``sample``; see ``synthesise``."""
-    spark, features = rows.sparkSession, encoding.features
-    for level, size, _ in imbalances.values():
-        if size < 2:
-            logger.warning("nothing is oversampled: level %s has %d row(s)", level, size)
+    """Balance several training sets at once, which the column ``sample`` tells apart.
 
+    ``tie_break`` orders rows with equal features; ``base_id`` and ``neighbour_id`` hold ``named_by``.
+    """
+    features, discrete = encoding.features, encoding.discrete_features
     minority = rows.where(F.col(LEVEL) == mapped("sample", {name: own.level for name, own in imbalances.items()}))
-    discrete = encoding.discrete_features
-    near = nearest_neighbours(minority, discrete, features.number, [identity], named_by=named_by, sample="sample")
-
-    draw = ("sample", "synthetic_no")
-    draws = union_all(
-        spark.range(1, own.shortfall + 1, numPartitions=own.shortfall // _DRAWS_PER_TASK + 1).selectExpr(
-            f"{sample} AS sample", "id AS synthetic_no", f"{literal(own.level)} AS {LEVEL}", f"{own.size}L AS _size"
-        )
-        for sample, own in imbalances.items()
-    ).withColumn("position", F.pmod(random_key(seed, "base", *draw), "_size"))
-    # Both sides grow with the data, and Spark underestimates their size; neither may be broadcast.
-    bases = near.lists.withColumnsRenamed({"id": "base_id", "point": "_base"}).hint("merge")
-    partners = near.points.selectExpr("sample", "id AS neighbour_id", "point AS _partner").hint("merge")
-    pick = F.pmod(random_key(seed, "neighbour", *draw), F.size("neighbours")).cast("int")
+    near = nearest_neighbours(minority, discrete, features.number, tie_break, named_by=named_by, sample="sample")
+
+    # Both grow with the data, and Spark underestimates their size; neither may be broadcast.
+    bases = near.lists.withColumnsRenamed({"id": "base_id", "point": "base"}).hint("merge")
+    partners = near.points.selectExpr("sample", "id AS neighbour_id", "point AS partner").hint("merge")
+    pick = F.pmod(random_key(seed, "neighbour", *_DRAW), F.size("neighbours")).cast("int")
 
     def between(name: str) -> str:
         i, sql_type = (discrete.index(name), "int") if name in discrete else (len(discrete), "double")
-        return f"{sql_type}(_base[{i}] + gap * (_partner[{i}] - _base[{i}])) AS {name}"
+        return f"{sql_type}(base[{i}] + gap * (partner[{i}] - base[{i}])) AS {name}"
 
     return (
-        draws.join(bases, ["sample", "position"])
+        union_all(_draw_bases(rows.sparkSession, sample, own, seed) for sample, own in imbalances.items())
+        .join(bases, ["sample", "position"])
         .withColumn("neighbour_id", F.get("neighbours", pick)["id"])
         .join(partners, ["sample", "neighbour_id"])
-        .withColumn("gap", random_fraction(seed, "gap", *draw))
-        .selectExpr(*draw, LEVEL, "base_id", "neighbour_id", "gap", *map(between, features.names))
+        .withColumn("gap", random_fraction(seed, "gap", *_DRAW))
+        .selectExpr(*_DRAW, LEVEL, "base_id", "neighbour_id", "gap", *map(between, features.names))
     )
 
 
 def synthesise(rows: DataFrame, encoding: Encoding, imbalance: Imbalance, key: str, seed: int = SEED) -> DataFrame:
-    """The synthetic rows that raise the smaller level of encoded ``rows`` to the size of the larger.
-
-    Each lies a random ``gap`` along the way from a random minority row to one of its nearest neighbours;
-    whole-numbered features are truncated. Draws are hashes of ``synthetic_no``, so a rerun repeats them.
-    ``base_id`` and ``neighbour_id`` hold the unique ``key`` of the two rows.
-    """
+    """The synthetic rows that balance encoded ``rows``. Each names its two parents by their unique ``key``."""
     one_sample = rows.withColumn("sample", F.lit(0))
     return synthesise_samples(one_sample, encoding, {0: imbalance}, key, named_by=key, seed=seed).drop("sample")
 
 
+def _share_out(patterns: DataFrame, order: Sequence[str], total: int, numbers: range, folds: int) -> DataFrame:
+    """Give each pattern a run of the ``numbers`` in proportion to its ``n``, and count the run per fold."""
+
+    def dealt_to_fold(rows_so_far: str) -> str:
+        next_number = f"{numbers.start} + CAST({rows_so_far} AS DECIMAL(19)) * {len(numbers)} div {total}"
+        return f"({next_number} + {folds - 1} - fold) div {folds}"
+
+    return (
+        running_totals(patterns, [], order, ["n"])
+        .withColumn("fold", F.expr(f"explode(sequence(0, {folds - 1}))"))
+        .withColumn("n", F.expr(f"{dealt_to_fold('running_n')} - {dealt_to_fold('running_n - n')}"))
+    )
+
+
 def synthesise_counted(
     patterns: DataFrame, encoding: Encoding, imbalance: Imbalance, folds: int, seed: int = SEED
 ) -> DataFrame:
-    """The same for rows that each stand for ``n`` equal ones. Returns counted rows, dealt in turn to ``folds``.
+    """Balance rows that each stand for ``n`` equal ones. The result is counted too, and dealt to the folds in turn.
 
     In a large survey nearly every row has so many copies that all its neighbours are copies, and whatever
     is drawn from it is one more copy. Such surplus rows get their share of the draws by arithmetic. Only
     the first few copies of each pattern go through the neighbour search, whose work thus stays small.
     """
+    level, size, shortfall = imbalance
     names, enough = encoding.features.names, NEIGHBOURS + 1
-    minority = patterns.where(F.col(LEVEL) == imbalance.level).groupBy(LEVEL, *names).agg(F.sum("n").alias("n"))
-    searched = minority.selectExpr("*", "0 AS sample", f"explode(sequence(1, least(n, {enough}))) AS _copy")
+    minority = patterns.where(F.col(LEVEL) == level).groupBy(LEVEL, *names).agg(*sums("n"))
+    searched = minority.selectExpr("*", "0 AS sample", f"explode(sequence(1, least(n, {enough}))) AS copy_no")
+    surplus = minority.withColumn("n", F.col("n") - enough).where("n > 0")
     n_searched = searched.count()
-    n_drawn = imbalance.shortfall * n_searched // max(imbalance.size, 1)
-
-    def drawn() -> DataFrame:
-        share = {0: Imbalance(imbalance.level, n_searched, n_drawn)}
-        rows = synthesise_samples(searched, encoding, share, "_copy", seed=seed)
-        return rows.selectExpr(LEVEL, *names, f"int(synthetic_no % {folds}) AS fold", "1L AS n")
-
-    def dealt_to_fold(surplus: str) -> str:
-        """How many synthetic rows a fold has once this many surplus rows have had their share."""
-        earned = f"CAST({surplus} AS DECIMAL(19)) * {imbalance.shortfall - n_drawn} div {imbalance.size - n_searched}"
-        return f"({n_drawn} + {earned} + {folds} - fold) div {folds}"
-
-    def copied() -> DataFrame:
-        surplus = minority.withColumn("n", F.col("n") - enough).where("n > 0")
-        runs = running_totals(surplus, [], names, ["n"]).withColumn("fold", F.expr(f"explode(sequence(0, {folds - 1}))"))
-        return runs.selectExpr(LEVEL, *names, "fold", f"{dealt_to_fold('running_n')} - {dealt_to_fold('running_n - n')} AS n")
-
-    return union_all(concurrently(patterns.sparkSession, drawn, copied))
+    n_drawn = shortfall * n_searched // max(size, 1)
+
+    drawn, copied = concurrently(
+        patterns.sparkSession,
+        lambda: synthesise_samples(
+            searched, encoding, {0: Imbalance(level, n_searched, n_drawn)}, "copy_no", seed=seed
+        ),
+        lambda: _share_out(surplus, names, size - n_searched, range(n_drawn + 1, shortfall + 1), folds),
+    )
+    drawn = drawn.selectExpr(LEVEL, *names, f"int(pmod(synthetic_no, {folds})) AS fold", "1L AS n")
+    return drawn.unionByName(copied.select(*drawn.columns))

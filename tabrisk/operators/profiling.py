@@ -76,10 +76,14 @@ class Histogram:
     def median(self) -> float | None:
         return self.quantiles(Fraction(1, 2))[0]
 
-    def moments(self) -> tuple[float, float]:
-        """Mean and population variance; for unweighted values only."""
-        whole = _merged(self.bins)
-        return whole.mean, whole.variance
+    @property
+    def mean(self) -> float:
+        return _merged(self.bins).mean
+
+    @property
+    def variance(self) -> float:
+        """The population variance. Like the mean, it is exact only for unweighted rows."""
+        return _merged(self.bins).variance
 
     def filled(self, fill: float | None) -> Histogram:
         """The histogram that the column would have with ``fill`` in place of its nulls, without another scan."""
@@ -134,24 +138,26 @@ def _collect_by(rows: DataFrame, key: str) -> dict[object, list[Row]]:
 
 def profile(rows: DataFrame, texts: Sequence[str] = (), numbers: Sequence[str] = ()) -> Profile:
     """Summarise any number of non-null text columns and of numeric columns in a single scan."""
-    no_text, no_number = "string(NULL)", "double(NULL)"
-    entries = [(str(i), text, no_number) for i, text in enumerate(texts)]
     # A histogram covers every row, so it also gives the total; a table without numbers gets a blank one.
-    entries += [(str(i), no_text, f"double({number})") for i, number in enumerate(numbers or ["NULL"], len(texts))]
-    long = rows.select(stacked(entries, ["field", "text", "number"]))
-    counts = long.groupBy("field", "text", _coarse_bin("number")).agg(*_bin_measures("number", "1"))
-    fields = _collect_by(top_per_group(counts, ["field", "bin"], [F.desc("n"), "text"], HEAD_SIZE), "field")
-
-    total = sum(row.n for row in fields[len(texts)])
-    heads = ({row.text: row.n for row in sorted(fields[i], key=lambda row: row.rank)} for i in range(len(texts)))
-    return Profile(
-        total,
-        {text: ValueCounts(rows, text, head, total) for text, head in zip(texts, heads)},
-        {
-            number: Histogram(rows, number, _bins(fields[i]), _nulls(fields[i]))
-            for i, number in enumerate(numbers, len(texts))
-        },
+    binned = numbers or ["NULL"]
+    entries = [(str(i), text, "double(NULL)") for i, text in enumerate(texts)]
+    entries += [(str(i), "string(NULL)", f"double({number})") for i, number in enumerate(binned, len(texts))]
+    summaries = (
+        rows.select(stacked(entries, ["field", "text", "number"]))
+        .groupBy("field", "text", _coarse_bin("number"))
+        .agg(*_bin_measures("number", "1"))
+        # This keeps the head of each text column, and every bin, since each bin is a group of its own.
+        .transform(top_per_group, ["field", "bin"], [F.desc("n"), "text"], HEAD_SIZE)
     )
+    fields = _collect_by(summaries, "field")
+
+    found = Profile(total=sum(row.n for row in fields[len(texts)]), texts={}, numbers={})
+    for i, name in enumerate(texts):
+        head = {row.text: row.n for row in sorted(fields[i], key=lambda row: row.rank)}
+        found.texts[name] = ValueCounts(rows, name, head, found.total)
+    for i, name in enumerate(numbers, len(texts)):
+        found.numbers[name] = Histogram(rows, name, _bins(fields[i]), _nulls(fields[i]))
+    return found
 
 
 def histogram(rows: DataFrame, column: str, weight: str = "1") -> Histogram:
@@ -177,6 +183,10 @@ class _Spot(NamedTuple):
     high: float
     rank: int
 
+    @property
+    def span(self) -> tuple:
+        return self.scope, self.low, self.high
+
 
 def _locate(scope: str, bins: Sequence[Bin], rank: int) -> _Spot:
     for bin_ in bins:
@@ -187,17 +197,22 @@ def _locate(scope: str, bins: Sequence[Bin], rank: int) -> _Spot:
 
 
 def _narrow(source: Histogram, spots: list[_Spot]) -> list[_Spot]:
+    """Count the spans that still hold several values into finer bins, all in one scan."""
     value = source.column
-    spans = sorted({spot[:3] for spot in spots if spot.low != spot.high})
+    spans = sorted({spot.span for spot in spots if spot.low != spot.high})
     branches = " ".join(
         f"WHEN {scope} AND {value} BETWEEN {literal(low)} AND {literal(high)} THEN named_struct('span', {i}, "
         f"'bin', int(({value} - {literal(low)}) / {literal(float(high - low))} * {_REFINEMENT}))"
         for i, (scope, low, high) in enumerate(spans)
     )
-    placed = source.rows.withColumn("_spot", F.expr(f"CASE {branches} END"))
-    finer = _collect_by(placed.groupBy("_spot.span", "_spot.bin").agg(*_bin_measures(value, source.weight)), "span")
+    measured = (
+        source.rows.withColumn("_spot", F.expr(f"CASE {branches} END"))
+        .groupBy("_spot.span", "_spot.bin")
+        .agg(*_bin_measures(value, source.weight))
+    )
+    finer = _collect_by(measured, "span")
     bins = {span: _bins(finer[i]) for i, span in enumerate(spans)}
-    return [_locate(spot.scope, bins[spot[:3]], spot.rank) if spot[:3] in bins else spot for spot in spots]
+    return [_locate(spot.scope, bins[spot.span], spot.rank) if spot.span in bins else spot for spot in spots]
 
 
 def order_statistics(histograms: Sequence[Histogram], ranks: Sequence[Sequence[int]]) -> list[list]:
@@ -209,15 +224,15 @@ def order_statistics(histograms: Sequence[Histogram], ranks: Sequence[Sequence[i
     return [[next(found).low for _ in wanted] for wanted in ranks]
 
 
+def _interpolated(below: float, above: float, place: Fraction) -> float:
+    return float(Fraction(below) + (Fraction(above) - Fraction(below)) * (place - math.floor(place)))
+
+
 def quantiles(histograms: Sequence[Histogram], shares: Sequence[Fraction]) -> list[list[float | None]]:
     """Exact quantiles, linearly interpolated between neighbouring ranks; None where there are no values."""
-    places = [[share * (h.n - 1) for share in shares] if h.n else [] for h in histograms]
-    ranks = [[rank for place in wanted for rank in (math.floor(place), math.ceil(place))] for wanted in places]
+    places = [[share * (values.n - 1) for share in shares] if values.n else [] for values in histograms]
+    ranks = [[rank for place in own for rank in (math.floor(place), math.ceil(place))] for own in places]
     return [
-        [
-            float(Fraction(below) + (Fraction(above) - Fraction(below)) * (place - math.floor(place)))
-            for place, below, above in zip(wanted, values[::2], values[1::2])
-        ]
-        or [None] * len(shares)
-        for wanted, values in zip(places, order_statistics(histograms, ranks))
+        list(map(_interpolated, found[::2], found[1::2], own)) if own else [None] * len(shares)
+        for own, found in zip(places, order_statistics(histograms, ranks))
     ]

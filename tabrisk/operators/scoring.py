@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.errors import UnusableBundleError
+from tabrisk.frames import computed_once
 from tabrisk.functions import arithmetic, cells
 from tabrisk.functions.literals import mapped
 from tabrisk.operators.encoding import Encoding, tidy_inputs
 from tabrisk.operators.logistic import Fit
 from tabrisk.rules import DISPLAY_CLASSES, HIGH, LOW, FeatureSet
-from tabrisk.session import computed_once
 
 VALUE_PREFIX = "_value_"
 
@@ -59,14 +59,13 @@ class Bundle:
 
 
 def _aligned(rows: DataFrame, features: FeatureSet, inputs: Mapping[str, Column] | None, prefix: str) -> DataFrame:
-    columns, types = rows.columns, dict.fromkeys(features.categories, "STRING")
-    aligned = rows.selectExpr(
-        "*",
-        *(
-            f"try_cast({name if name in columns else 'NULL'} AS {types.get(name, 'DOUBLE')}) AS {prefix}{name}"
-            for name in features.names
-        ),
-    )
+    """Add a tidy copy of every feature, of its proper type, under the prefix."""
+    copies = []
+    for name in features.names:
+        source = name if name in rows.columns else "NULL"
+        sql_type = "STRING" if name in features.categories else "DOUBLE"
+        copies.append(f"try_cast({source} AS {sql_type}) AS {prefix}{name}")
+    aligned = rows.selectExpr("*", *copies)
     if inputs:
         aligned = aligned.withColumns({prefix + name: value for name, value in inputs.items()})
     return aligned.withColumns(tidy_inputs(features, prefix))
@@ -83,9 +82,9 @@ def with_values(rows: DataFrame, bundle: Bundle, inputs: Mapping[str, Column] |
 def with_margins(rows: DataFrame, features: FeatureSet, bundles: Mapping[str, Bundle], *kept: str) -> DataFrame:
     """The ``kept`` columns and each bundle's margin, in the column that its key names. Text is tidied only once."""
     rows = _aligned(rows, features, None, "_tidy_").select(*kept, *(f"_tidy_{name}" for name in features.names))
+    copies = [f"_tidy_{name} AS {VALUE_PREFIX}{name}" for name in features.names]
     for column, bundle in bundles.items():
-        copied = computed_once(rows).selectExpr("*", *(f"_tidy_{name} AS {VALUE_PREFIX}{name}" for name in features.names))
-        values = bundle.encoding.apply(copied, VALUE_PREFIX)
+        values = bundle.encoding.apply(computed_once(rows).selectExpr("*", *copies), VALUE_PREFIX)
         rows = values.withColumn(column, bundle.margin()).drop("was_unknown", *bundle.value_columns)
     return rows.select(*kept, *bundles)
 

@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.frames import computed_once, union_all
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, stacked
 from tabrisk.operators.ordering import number_rows, top_per_group
-from tabrisk.session import computed_once, union_all
 from tabrisk.sources.storage import stored
 
 PAGE_SIZES = (10, 20, 30, 50, 100)
@@ -23,30 +23,47 @@ SHALLOW_ROWS = 1000
 class View:
     """One page of the rows that hold all the words, in the order of one column."""
 
-    words: tuple[str, ...] = ()
-    order_column: str | None = None
-    descending: bool = False
-    page_size: int = PAGE_SIZES[0]
-    page_no: int = 1
+    search_id: int
+    words: tuple[str, ...]
+    order_column: str | None
+    descending: bool
+    page_size: int
+    page_no: int
 
     @classmethod
-    def of(cls, search_text=None, order_column=None, descending=None, page_size=None, page_no=None) -> View:
+    def of(
+        cls,
+        search_text: str | None = None,
+        order_column: str | None = None,
+        descending: bool | None = None,
+        page_size: int | None = None,
+        page_no: int | None = None,
+        search_id: int = 0,
+    ) -> View:
         """Make sense of what a user asked for; anything absent or not on offer takes its default."""
+        words = tuple((search_text or "").split())
         size = page_size if page_size in PAGE_SIZES else PAGE_SIZES[0]
-        return cls(tuple((search_text or "").split()), order_column, bool(descending), size, max(page_no or 1, 1))
-
-    @property
-    def last_row(self) -> int:
-        return self.page_no * self.page_size
+        return cls(search_id, words, order_column, bool(descending), size, max(page_no or 1, 1))
 
     @property
     def first_row(self) -> int:
         return self.last_row - self.page_size + 1
 
+    @property
+    def last_row(self) -> int:
+        return self.page_no * self.page_size
+
     def matches_sql(self) -> str:
         return " AND ".join(f"contains(_text, lower({literal(word)}))" for word in self.words) or "true"
 
 
+def _with_settings(rows: DataFrame, views: Sequence[View]) -> DataFrame:
+    """Add the id and the page of the view whose place in ``views`` the column ``_view`` holds."""
+    settings = ("search_id", "page_size", "first_row", "last_row")
+    choices = {name: literal([getattr(view, name) for view in views]) for name in settings}
+    return rows.selectExpr("*", *(f"bigint({values}[_view]) AS {name}" for name, values in choices.items()))
+
+
 @dataclass(frozen=True)
 class Browser:
     """A table with a unique BIGINT ``key`` and text ``columns``, some of which sort ``as_number``."""
@@ -56,82 +73,80 @@ class Browser:
     columns: Sequence[str]
     as_number: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
-    def _searchable(self) -> DataFrame:
-        # Words hold no white space: none can span two cells, and padding needs no trimming.
-        shown = (f"if({cells.is_present_sql(name)}, lower({name}), NULL)" for name in self.columns)
-        return self.rows.selectExpr("*", f"concat_ws(' ', string({self.key}), {', '.join(shown)}) AS _text")
-
-    def displayed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        return rows.selectExpr(*extra, self.key, *(f"{cells.displayed_sql(name)} AS {name}" for name in self.columns))
-
     def search(self, text: str | None) -> DataFrame:
         """The rows in which every word occurs somewhere, ignoring case, as they are displayed."""
-        return self.displayed(computed_once(self._searchable()).where(View.of(text).matches_sql()))
-
-    def page_figures(self, views: Mapping[int, View], name: str) -> DataFrame:
-        """Match and page counts of many views, from a single scan. ``name`` is the column for the views' ids."""
-        counts = (f"count_if({view.matches_sql()}) AS _matches_{i}" for i, view in enumerate(views.values()))
-        figures = [
-            (f"bigint{literal(view_id)}", f"_matches_{i}", str(view.page_size), f"{view.first_row}L", f"{view.last_row}L")
-            for i, (view_id, view) in enumerate(views.items())
-        ]
+        return self._displayed(computed_once(self._searchable()).where(View.of(text).matches_sql()))
+
+    def page(self, view: View) -> DataFrame:
+        """The displayed rows of one page in order, with their ``position`` among the matches."""
+        one_page_of_keys = F.broadcast(stored(self.pages([view])))
+        return stored(self._displayed(self.rows.join(one_page_of_keys, self.key), "position")).orderBy("position")
+
+    def pages(self, views: Sequence[View]) -> DataFrame:
+        """The ``search_id``, ``position`` and key of the rows on each view's page."""
+        order = ["_number", "_rising_text", F.desc("_falling_text"), "_tie_break"]
+        ranked = []
+        if shallow := [view for view in views if view.last_row <= SHALLOW_ROWS]:
+            depth = max(view.last_row for view in shallow)
+            first_rows = top_per_group(self._sortable_matches(shallow), ["_view"], order, depth, into="position")
+            ranked.append(_with_settings(first_rows, shallow))
+        if deep := [view for view in views if view.last_row > SHALLOW_ROWS]:
+            all_rows = number_rows(stored(self._sortable_matches(deep)), order, into="position", by="_view").rows
+            ranked.append(_with_settings(all_rows, deep))
+        on_page = union_all(ranked).where("position BETWEEN first_row AND last_row")
+        return on_page.selectExpr("search_id", "bigint(position) AS position", self.key)
+
+    def page_figures(self, views: Sequence[View]) -> DataFrame:
+        """Each view's numbers of matches and pages, and the positions at which its page starts and ends."""
+        counts = ", ".join(f"count_if({view.matches_sql()})" for view in views)
         return (
             self._searchable()
-            .selectExpr("count(*) AS n_total", *counts)
-            .select("n_total", stacked(figures, [name, "n_matches", "_size", "_first", "_last"]))
+            .selectExpr("count(*) AS n_total", f"array({counts}) AS counts")
+            .selectExpr("n_total", "posexplode(counts) AS (_view, n_matches)")
+            .transform(_with_settings, views)
             .selectExpr(
-                *(name, "n_total", "n_matches"),
-                "(n_matches + _size - 1) div _size AS n_pages",
-                "if(_first <= n_matches, _first, 0) AS first_row",
-                "if(_first <= n_matches, least(_last, n_matches), 0) AS last_row",
+                "search_id",
+                "n_total",
+                "n_matches",
+                "(n_matches + page_size - 1) div page_size AS n_pages",
+                "if(first_row <= n_matches, first_row, 0) AS first_row",
+                "if(first_row <= n_matches, least(last_row, n_matches), 0) AS last_row",
             )
         )
 
+    def _searchable(self) -> DataFrame:
+        """Add the ``_text`` to search. Words hold no white space, so none can span two cells or match padding."""
+        texts = (f"if({cells.is_present_sql(name)}, lower({name}), NULL)" for name in self.columns)
+        return self.rows.selectExpr("*", f"concat_ws(' ', string({self.key}), {', '.join(texts)}) AS _text")
+
+    def _displayed(self, rows: DataFrame, *leading: str) -> DataFrame:
+        return rows.select(*leading, self.key, *(cells.displayed(name).alias(name) for name in self.columns))
+
+    def _own_sort_key(self, view: View) -> tuple[str, str]:
+        """Which of the shared sort keys a view uses, and its SQL."""
+        column = view.order_column
+        if column in self.as_number:
+            return "_number", f"{'-' if view.descending else ''}coalesce(_number_{column}, double('-inf'))"
+        if column in self.columns:
+            return "_falling_text" if view.descending else "_rising_text", f"lower({cells.displayed_sql(column)})"
+        return "_tie_break", f"~{self.key}" if view.descending else self.key
+
     def _sortable_matches(self, views: Sequence[View]) -> DataFrame:
-        """One narrow row per view and match, with sort keys of the same shape for every view."""
-        by_number, by_text, by_key = [], {False: [], True: []}, []
-        for i, view in enumerate(views):
-            column = view.order_column
-            if column in self.as_number:
-                by_number.append((i, f"{'-' if view.descending else ''}coalesce(_number_{column}, double('-inf'))"))
-            elif column in self.columns:
-                by_text[view.descending].append((i, f"lower({cells.displayed_sql(column)})"))
-            elif view.descending:
-                by_key.append((i, f"~{self.key}"))
-
-        def choice(branches: list[tuple[int, str]], otherwise: str) -> str:
-            cases = " ".join(f"WHEN {i} THEN {value}" for i, value in branches)
-            return f"CASE _view {cases} ELSE {otherwise} END" if branches else otherwise
+        """One narrow row per view and match. All views share four sort keys, so one window can order them."""
+        unused = {"_number": "0D", "_rising_text": "''", "_falling_text": "''", "_tie_break": self.key}
+        own_keys = [self._own_sort_key(view) for view in views]
+        sort_keys = []
+        for name, default in unused.items():
+            branches = " ".join(f"WHEN {i} THEN {sql}" for i, (used, sql) in enumerate(own_keys) if used == name)
+            sort_keys.append(
+                f"CASE _view {branches} ELSE {default} END AS {name}" if branches else f"{default} AS {name}"
+            )
 
         hits = stacked([(f"if({view.matches_sql()}, {i}, NULL)",) for i, view in enumerate(views)], ["_view"])
         return (
             self._searchable()
+            .withColumns({f"_number_{name}": read(name) for name, read in self.as_number.items()})
             .select("*", hits)
             .where("_view IS NOT NULL")
-            .withColumns({f"_number_{name}": read(name) for name, read in self.as_number.items()})
-            .selectExpr(
-                "_view",
-                self.key,
-                f"{choice(by_number, '0D')} AS _number",
-                f"{choice(by_text[False], literal(''))} AS _rising_text",
-                f"{choice(by_text[True], literal(''))} AS _falling_text",
-                f"{choice(by_key, self.key)} AS _tie_break",
-            )
+            .selectExpr("_view", self.key, *sort_keys)
         )
-
-    def pages(self, views: Mapping[int, View], name: str) -> DataFrame:
-        """The ``position`` and key of the rows on each view's page. ``name`` is the column for the views' ids."""
-        order = ["_number", "_rising_text", F.desc("_falling_text"), "_tie_break"]
-        shallow = {view_id: view for view_id, view in views.items() if view.last_row <= SHALLOW_ROWS}
-        deep = {view_id: view for view_id, view in views.items() if view_id not in shallow}
-        pages = []
-        for part in filter(None, (shallow, deep)):
-            matches = self._sortable_matches(list(part.values()))
-            first, last = zip(*((view.first_row, view.last_row) for view in part.values()))
-            if part is shallow:
-                ranked = top_per_group(matches, ["_view"], order, max(last), into="position")
-            else:
-                ranked = number_rows(stored(matches), order, into="position", by="_view").rows
-            on_page = ranked.where(f"position BETWEEN {literal(first)}[_view] AND {literal(last)}[_view]")
-            pages.append(on_page.selectExpr(f"bigint({literal(list(part))}[_view]) AS {name}", "bigint(position) AS position", self.key))
-        return union_all(pages)

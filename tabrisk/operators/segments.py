@@ -5,11 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.frames import computed_once
 from tabrisk.functions.literals import literal
 from tabrisk.operators.labelling import Preparation
 from tabrisk.operators.profiling import QUARTILES
 from tabrisk.rules import SEED, FeatureSet
-from tabrisk.session import computed_once
 from tabrisk.sources.storage import stored
 
 # A category's further values are too rare to found a segment; they share the all-zero coordinates.
@@ -39,6 +39,6 @@ def with_segments(prepared: Preparation, features: FeatureSet, k: int, seed: int
         return rows.withColumn("segment", F.lit(1))
     point = array_to_vector(F.expr(f"array({', '.join(_coordinates(prepared, features))})"))
     profiles = stored(rows.groupBy(*features.names).count().select(point.alias("_point"), "count"))
-    model = KMeans(featuresCol="_point", predictionCol="segment", weightCol="count", k=k, seed=seed, tol=0.01).fit(profiles)
-    placed = model.transform(computed_once(rows).withColumn("_point", point))
+    k_means = KMeans(featuresCol="_point", predictionCol="segment", weightCol="count", k=k, seed=seed, tol=0.01)
+    placed = k_means.fit(profiles).transform(computed_once(rows).withColumn("_point", point))
     return placed.drop("_point").withColumn("segment", F.col("segment") + 1)

@@ -10,15 +10,15 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.errors import ClassCountError
+from tabrisk.frames import named, sums, union_all
 from tabrisk.functions.arithmetic import random_key
 from tabrisk.functions.literals import literal
 from tabrisk.operators.profiling import Histogram, class_histograms, order_statistics
 from tabrisk.rules import LEVEL, LEVELS, SEED
-from tabrisk.session import local_table
 
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
@@ -31,10 +31,10 @@ def require_levels(counts: Mapping[str, int], levels: Sequence[str] = LEVELS, mi
         raise ClassCountError(found, minimum)
 
 
-def class_count_table(spark: SparkSession, **stages: Mapping[str, int]) -> DataFrame:
-    """The class counts at several stages of a job, as one table."""
-    rows = [(stage, *count) for stage, counts in stages.items() for count in sorted(counts.items())]
-    return local_table(spark, rows, f"stage STRING, {LEVEL} STRING, n BIGINT")
+def class_counts(stages: Mapping[str, DataFrame], weight: str = "1") -> DataFrame:
+    """Count the levels at several stages of a job, as one table of (stage, level, n)."""
+    entries = (rows.selectExpr(f"{literal(name)} AS stage", LEVEL, f"{weight} AS n") for name, rows in stages.items())
+    return union_all(entries).groupBy("stage", LEVEL).agg(*sums("n"))
 
 
 def training_quotas(counts: Mapping[str, int], test_share: Fraction = TEST_SHARE) -> dict[str, int]:
@@ -58,12 +58,12 @@ def fold_quotas(counts: Mapping[str, int], folds: int) -> dict[str, list[int]]:
 
 
 def _part(keys: Mapping[str, Histogram], quotas: Mapping[str, Sequence[int]]) -> Column:
-    """The 0-based part of a row, when each class fills its quotas in the order of its unique keys."""
-    starts = [[rank for rank in accumulate(quotas[level][:-1]) if rank < h.n] for level, h in keys.items()]
-    branches = [
-        f"WHEN {h.scope} THEN {' + '.join(['0', *(f'int({h.column} >= {literal(key)})' for key in first_keys)])}"
-        for h, first_keys in zip(keys.values(), order_statistics(list(keys.values()), starts))
-    ]
+    """How many quotas are full before a row, when each class fills its quotas in the order of its unique keys."""
+    borders = [[rank for rank in accumulate(quotas[level]) if rank < own.n] for level, own in keys.items()]
+    branches = []
+    for own, border_keys in zip(keys.values(), order_statistics(list(keys.values()), borders)):
+        passed = " + ".join(f"int({own.column} >= {literal(key)})" for key in border_keys)
+        branches.append(f"WHEN {own.scope} THEN {passed or 0}")
     return F.expr(f"CASE {' '.join(branches)} END" if branches else "0")
 
 
@@ -72,7 +72,6 @@ class Split:
     """Rows with ``split``, 'train' or 'test', and a ``fold`` for the training rows; and their class counts."""
 
     rows: DataFrame
-    test_counts: dict[str, int]
     fold_counts: dict[str, list[int]]
 
     @property
@@ -104,15 +103,13 @@ def random_split(
     """Hold out a share of every class at random. The draw depends only on the seed and ``identity``."""
     keyed = rows.withColumn("_draw", random_key(seed, "split", *identity))
     keys = class_histograms(keyed, "_draw", label)
-    counts = {level: h.n for level, h in keys.items()}
+    counts = {level: own.n for level, own in keys.items()}
     require_levels(counts, levels, minimum=2)
     fold_counts = fold_quotas(training_quotas(counts, test_share), folds)
-    test_counts = {level: n - sum(fold_counts[level]) for level, n in counts.items()}
-    part = _part(keys, {level: [*fold_counts[level], test_counts[level]] for level in counts})
-    placed = keyed.withColumn("_part", part).selectExpr(
-        *rows.columns, f"if(_part < {folds}, 'train', 'test') AS split", f"if(_part < {folds}, _part, NULL) AS fold"
+    placed = keyed.withColumn("_part", _part(keys, fold_counts)).select(
+        *rows.columns, *named(split=f"if(_part < {folds}, 'train', 'test')", fold=f"if(_part < {folds}, _part, NULL)")
     )
-    return Split(placed, test_counts, fold_counts)
+    return Split(placed, fold_counts)
 
 
 def ordered_folds(rows: DataFrame, key: str, folds: int = FOLDS, label: str = LEVEL) -> DataFrame:

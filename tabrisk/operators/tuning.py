@@ -3,18 +3,19 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import computed_once, local_table
 from tabrisk.operators import logistic
 from tabrisk.operators.logistic import Fit, Problem
-from tabrisk.operators.metrics import Confusion
+from tabrisk.operators.metrics import CONFUSION
 from tabrisk.operators.newton import Penalty
 from tabrisk.operators.scoring import prediction
 from tabrisk.operators.splitting import FOLDS
 from tabrisk.rules import LEVEL
-from tabrisk.session import computed_once, local_table
 
 GRID = tuple(Penalty(c, kind) for c in (0.1, 1.0, 10.0, 100.0) for kind in ("l1", "l2"))
 
@@ -23,9 +24,8 @@ GRID = tuple(Penalty(c, kind) for c in (0.1, 1.0, 10.0, 100.0) for kind in ("l1"
 class Candidate:
     """A penalty, its F1 on each validation fold, and its model on all the rows."""
 
-    number: int
     penalty: Penalty
-    fold_f1: tuple[float, ...]
+    fold_f1: Sequence[float]
     refit: Fit
 
     @property
@@ -43,46 +43,61 @@ class Search:
         return max(self.candidates, key=lambda candidate: candidate.mean_f1)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        means = [(own.number, *own.penalty, own.mean_f1, own is self.best) for own in self.candidates]
-        folds = [(own.number, *own.penalty, *score) for own in self.candidates for score in enumerate(own.fold_f1)]
-        candidate = "candidate INT, c DOUBLE, penalty STRING"
+        means, fold_scores = [], []
+        for number, candidate in enumerate(self.candidates, 1):
+            means.append((number, *candidate.penalty, candidate.mean_f1, candidate is self.best))
+            fold_scores += [(number, *candidate.penalty, fold, f1) for fold, f1 in enumerate(candidate.fold_f1)]
+        identity = "candidate INT, c DOUBLE, penalty STRING"
         return {
-            "candidates": local_table(spark, means, f"{candidate}, mean_f1 DOUBLE, is_best BOOLEAN"),
-            "fold_scores": local_table(spark, folds, f"{candidate}, fold INT, f1 DOUBLE"),
+            "candidates": local_table(spark, means, f"{identity}, mean_f1 DOUBLE, is_best BOOLEAN"),
+            "fold_scores": local_table(spark, fold_scores, f"{identity}, fold INT, f1 DOUBLE"),
         }
 
 
-def _compare(validation: DataFrame, features: Sequence[str], grid: Sequence[Penalty], fits: list[list[Fit]], weight: str = "1") -> Search:
-    """Rate all fold models in one scan. ``fits`` has a list of models per fold, and last the refits."""
-    *fold_fits, refits = fits
+def _validate(
+    rows: DataFrame, features: Sequence[str], fold_fits: Sequence[Sequence[Fit]], weight: str = "1"
+) -> list[list[float]]:
+    """Each candidate's F1 on each fold, from one scan. A fold without rows scores 0."""
     models = local_table(
-        validation.sparkSession,
-        [(fold, i, own.weights, own.intercept) for fold, owns in enumerate(fold_fits) for i, own in enumerate(owns)],
-        "fold INT, _candidate INT, _weights ARRAY<DOUBLE>, _intercept DOUBLE",
+        rows.sparkSession,
+        [(fold, i, fit.weights, fit.intercept) for fold, fits in enumerate(fold_fits) for i, fit in enumerate(fits)],
+        "fold INT, candidate INT, weights ARRAY<DOUBLE>, intercept DOUBLE",
     )
-    margin = " + ".join(["_intercept", *(f"_weights[{i}] * {name}" for i, name in enumerate(features))])
-    confusion = Confusion()
-    predicted = validation.join(F.broadcast(models), "fold").withColumn("prediction", prediction(margin))
-    rated = computed_once(predicted.selectExpr("_candidate", "fold", LEVEL, "prediction", f"{weight} AS n")).groupBy("_candidate", "fold").agg(*confusion.counts("n"))
-    f1 = {(i, fold): score for i, fold, score in rated.selectExpr("_candidate", "fold", confusion.weighted("f1")).collect()}
-    return Search(
-        tuple(
-            Candidate(i + 1, penalty, tuple(f1.get((i, fold)) or 0.0 for fold in range(len(fold_fits))), refit)
-            for i, (penalty, refit) in enumerate(zip(grid, refits))
-        )
+    margin = " + ".join(["intercept", *(f"weights[{i}] * {name}" for i, name in enumerate(features))])
+    rated = (
+        rows.join(F.broadcast(models), "fold")
+        .select("candidate", "fold", LEVEL, prediction(margin).alias("prediction"), F.expr(weight).alias("n"))
+        .transform(computed_once)
+        .groupBy("candidate", "fold")
+        .agg(*CONFUSION.counts("n"))
+        .selectExpr("candidate", "fold", CONFUSION.weighted("f1"))
     )
+    scores = [[0.0] * len(fold_fits) for _ in fold_fits[0]]
+    for candidate, fold, f1 in rated.collect():
+        scores[candidate][fold] = f1 or 0.0
+    return scores
 
 
-def grid_search(rows: DataFrame, features: Sequence[str], grid: Sequence[Penalty] = GRID, folds: int = FOLDS, weight: str = "1") -> Search:
+def grid_search(
+    rows: DataFrame, features: Sequence[str], grid: Sequence[Penalty] = GRID, folds: int = FOLDS, weight: str = "1"
+) -> Search:
     """Cross-validate on rows that carry their ``fold``. The refits ride along in the same passes."""
-    problems = [Problem(penalty, among=f"fold != {held_out}") for held_out in range(folds + 1) for penalty in grid]
-    fits = iter(logistic.fit(rows, features, problems, weight))
-    return _compare(rows, features, grid, [[next(fits) for _ in grid] for _ in range(folds + 1)], weight)
+    fitting_sides = [*(f"fold != {held_out}" for held_out in range(folds)), "true"]
+    problems = [Problem(penalty, among=side) for side in fitting_sides for penalty in grid]
+    *fold_fits, refits = batched(logistic.fit(rows, features, problems, weight), len(grid))
+    return Search(tuple(map(Candidate, grid, _validate(rows, features, fold_fits, weight), refits)))
 
 
 def grid_search_on_samples(
-    fitting: DataFrame, validation: DataFrame, features: Sequence[str], grid: Sequence[Penalty] = GRID, folds: int = FOLDS
+    fitting: DataFrame,
+    validation: DataFrame,
+    features: Sequence[str],
+    grid: Sequence[Penalty] = GRID,
+    folds: int = FOLDS,
 ) -> Search:
-    """Cross-validate where each fold has fitting rows of its own: ``sample`` is the fold, or ``folds`` for the refit."""
-    fits = logistic.fit_samples(fitting, features, [Problem(penalty) for penalty in grid], F.col("sample"), folds + 1)
-    return _compare(validation, features, grid, fits)
+    """Cross-validate where each fold has fitting rows of its own.
+
+    Their ``sample`` is the fold that they leave out, or ``folds`` for the rows of the refit.
+    """
+    *fold_fits, refits = logistic.fit_samples(fitting, features, [Problem(penalty) for penalty in grid], folds + 1)
+    return Search(tuple(map(Candidate, grid, _validate(validation, features, fold_fits), refits)))

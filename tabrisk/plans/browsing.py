@@ -1,17 +1,17 @@
 """The data behind table views: folders, search, ordering and pages."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import all_of_type, in_batches, local_table, union_all
 from tabrisk.functions import cells
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.search import PAGE_SIZES, Browser, View
 from tabrisk.sellers import ANSWERS, FILE_LAYOUT, MONTHS
-from tabrisk.session import in_batches, local_table, union_all
 from tabrisk.sources import deliveries
 from tabrisk.sources.releases import new_release
 from tabrisk.sources.storage import stored
@@ -31,15 +31,26 @@ def search_survey(spark: SparkSession, data_dir: str, text: str = "tamales Marzo
     return survey_browser(spark, data_dir).search(text)
 
 
+def survey_page(
+    spark: SparkSession,
+    data_dir: str,
+    text: str = "",
+    order_column: str = "mes_de_radicacion",
+    descending: bool = False,
+    page_size: int = PAGE_SIZES[0],
+    page_no: int = 1,
+) -> DataFrame:
+    """Show one page of the survey with all its cells, as a table view would: searched, ordered and tidied."""
+    return survey_browser(spark, data_dir).page(View.of(text, order_column, descending, page_size, page_no))
+
+
 def _for_saved_searches(
-    spark: SparkSession, data_dir: str, refresh: Callable[[Mapping[int, View], str], DataFrame], *columns: str
+    spark: SparkSession, data_dir: str, refresh: Callable[[list[View]], DataFrame], *columns: str
 ) -> DataFrame:
-    """Refresh the saved views many at a time, so that one scan of the survey serves them all."""
-    results = [
-        refresh({search_id: View.of(*settings) for search_id, *settings in batch}, "search_id")
-        for batch in in_batches(read_table(spark, data_dir, "saved_searches"), _VIEWS_PER_SCAN)
-    ]
-    return union_all(results or [local_table(spark, [], ", ".join(f"{name} BIGINT" for name in ("search_id", *columns)))])
+    """Refresh the saved views many at a time, so that they share their scans of the survey."""
+    batches = in_batches(read_table(spark, data_dir, "saved_searches"), _VIEWS_PER_SCAN)
+    results = [refresh([View.of(**row.asDict()) for row in batch]) for batch in batches]
+    return union_all(results or [local_table(spark, [], all_of_type("BIGINT", ("search_id", *columns)))])
 
 
 def saved_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +85,17 @@ def browse_data_folders(spark: SparkSession, data_dir: str, out_dir: str | None
     # Only the picked files are parsed. A folder without a CSV file picks any file, which is then skipped.
     picks = files.groupBy("municipio_id").agg(F.coalesce(first_csv, F.min("file_id")).alias("file_id"))
     picked = Lookup(picks.selectExpr("file_id", "1 AS n"), ["file_id"]).attach(files, "inner")
-    parsed = stored(deliveries.parse(picked, FILE_LAYOUT).select("municipio_id", "file_id", "status", "n_records", "grid"))
+    facts = ("municipio_id", "file_id", "n_records", "header")
+    parsed = stored(deliveries.parse(picked, FILE_LAYOUT).select(*facts, "status", "separator", "records"))
 
-    def displayed(row: str) -> str:
-        return f"transform(sequence(0, size(header) - 1), i -> {cells.displayed_sql(f'get({row}, i)')})"
-
-    parsed = parsed.withColumn("header", F.get("grid", 0))
+    displayed = f"zip_with(header, cells, (name, cell) -> {cells.displayed_sql('cell')}) AS cells"
+    rows = deliveries.explode_records(parsed, *facts).selectExpr(
+        "municipio_id", "bigint(record_no) AS record_no", "file_id", "n_records", displayed
+    )
     problem = "if(status = 'skipped', 'no_csv_file', status) AS problem"
     with new_release(spark, out_dir) as release:
         release.write(
-            column_names=parsed.where("status = 'ok'").selectExpr("municipio_id", "file_id", f"{displayed('header')} AS names"),
+            column_names=rows.where("record_no = 0").selectExpr("municipio_id", "file_id", "cells AS names"),
             problems=parsed.where("status != 'ok'").selectExpr("municipio_id", problem),
         )
-    records = deliveries.explode_records(parsed, "municipio_id", "file_id", "n_records", "header").where("record_no > 0")
-    return records.selectExpr("municipio_id", "bigint(record_no) AS record_no", "file_id", "n_records", f"{displayed('cells')} AS cells")
+    return rows.where("record_no > 0")

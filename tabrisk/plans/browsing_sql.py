@@ -8,7 +8,8 @@ _SORTED_AS_TEXT = [name for name in ANSWERS if name not in ("mes_de_radicacion",
 
 
 def _holds_all(words: str) -> str:
-    return f"len([word FOR word IN {words} IF NOT list_bool_or([contains(lower(cell), lower(word)) FOR cell IN {_CELLS}])]) = 0"
+    is_found = f"list_bool_or([contains(lower(cell), lower(word)) FOR cell IN {_CELLS}])"
+    return f"len([word FOR word IN {words} IF NOT {is_found}]) = 0"
 
 
 _MATCHES = f"""
@@ -22,6 +23,11 @@ _MATCHES = f"""
 
 SEARCH_SURVEY = f"""WITH {_SHOWN} SELECT * FROM shown WHERE {_holds_all("['tamales', 'Marzo']")}"""
 
+SURVEY_PAGE = f"""
+    WITH {_SHOWN}
+    SELECT row_number() OVER (ORDER BY {month_number("mes_de_radicacion")}, record_id) AS position, *
+    FROM shown QUALIFY position <= 10"""
+
 SAVED_SEARCH_PAGES = f"""
     WITH {_MATCHES},
     ranked AS (

@@ -16,7 +16,8 @@ _MEASURES = ("precision", "recall", "f1")
 _N_BAJO, _N_ALTO = (f"count(*) FILTER (nivel = '{level}')" for level in ("Bajo", "Alto"))
 # The Mann-Whitney form of the area under the ROC curve.
 _AUC = f"(sum(mid_rank) FILTER (nivel = 'Bajo') - {_N_BAJO} * ({_N_BAJO} + 1) / 2) / nullif({_N_BAJO} * {_N_ALTO}, 0)"
-_GROUP_MEASURES = f"count(nivel) AS n_cases, {ACCURACY} AS accuracy, {weighted_measure('f1')} AS weighted_f1, {_AUC} AS auc"
+_GROUP_MEASURES = f"""
+    count(nivel) AS n_cases, {ACCURACY} AS accuracy, {weighted_measure("f1")} AS weighted_f1, {_AUC} AS auc"""
 _GROUPS = {name: f"coalesce({standard(name)}, 'NAN')" for name in CATEGORIES} | {"municipio_id": "municipio_id"}
 
 
@@ -68,14 +69,16 @@ PROBABILITY_HISTOGRAM = f"""
         SELECT nivel, count(*) AS total, min(p_bajo) = max(p_bajo) AS is_flat,
                min(p_bajo) - is_flat::INT / 2 AS low, max(p_bajo) + is_flat::INT / 2 AS high,
                quantile_cont(p_bajo, 0.75) - quantile_cont(p_bajo, 0.25) AS iqr,
-               if(is_flat, 1, ceil(greatest(log2(total) + 1, (high - low) * total ^ (1 / 3) / nullif(2 * iqr, 0))))::INT AS bins,
+               (high - low) * total ^ (1 / 3) / nullif(2 * iqr, 0) AS by_spread,
+               if(is_flat, 1, ceil(greatest(log2(total) + 1, by_spread)))::INT AS bins,
                (high - low) / bins AS width
         FROM scored GROUP BY nivel),
     edges AS (
         SELECT *, low + bin * width AS bin_lo, if(bin = bins - 1, high, low + (bin + 1) * width) AS bin_hi
         FROM (SELECT *, unnest(range(bins))::INT AS bin FROM spans))
     SELECT edges.nivel, bin, bin_lo, bin_hi, count(case_id) AS n, n / any_value(total * width) AS density
-    FROM edges LEFT JOIN scored ON edges.nivel = scored.nivel AND p_bajo >= bin_lo AND p_bajo < if(bin = bins - 1, 2, bin_hi)
+    FROM edges LEFT JOIN scored
+      ON edges.nivel = scored.nivel AND p_bajo >= bin_lo AND p_bajo < if(bin = bins - 1, 2, bin_hi)
     GROUP BY edges.nivel, bin, bin_lo, bin_hi"""
 
 # The exact curve that the density job approximates.
@@ -91,18 +94,22 @@ EXACT_PROBABILITY_DENSITY = f"""
 METRICS_BY_GROUP = f"""
     WITH {SCORED_CASES}
     SELECT field, value, {_GROUP_MEASURES}
-    FROM {_with_mid_ranks(by_field("scored", _GROUPS, "nivel, prediction, p_bajo"), "field, value")} GROUP BY field, value"""
+    FROM {_with_mid_ranks(by_field("scored", _GROUPS, "nivel, prediction, p_bajo"), "field, value")}
+    GROUP BY field, value"""
 
 COMPARE_BUNDLES = f"""
     WITH {SCORED_CASES},
     rated AS (
-        SELECT own.*, scored.prediction AS served_prediction FROM {scored("cases", "usable")} own JOIN scored USING (case_id))
+        SELECT own.*, scored.prediction AS served_prediction
+        FROM {scored("cases", "usable")} own JOIN scored USING (case_id))
     SELECT bundle_name, {_GROUP_MEASURES}, count(*) FILTER (prediction != served_prediction) AS n_changed
     FROM usable LEFT JOIN {_with_mid_ranks("rated", "bundle_name")} USING (bundle_name) GROUP BY bundle_name"""
 
 FEATURE_IMPORTANCE = f"""
     WITH {USABLE_BUNDLES},
-    terms AS (SELECT unnest(features) AS feature, unnest(weights) AS weight, generate_subscripts(features, 1) AS i FROM served),
+    terms AS (
+        SELECT unnest(features) AS feature, unnest(weights) AS weight, generate_subscripts(features, 1) AS i
+        FROM served),
     spreads AS (SELECT i, stddev_pop(parts[i]) AS spread FROM {scored("reviewed_cases")}, terms GROUP BY i)
     SELECT feature, weight, row_number() OVER (ORDER BY abs(weight) DESC, i)::INT AS rank, spread
     FROM terms LEFT JOIN spreads USING (i)"""
@@ -113,5 +120,6 @@ SAVE_AND_RELOAD_BUNDLES = f"""
         SELECT bundle_name, usable.features, count(case_id) AS n_scored,
                count(*) FILTER (prediction = 'Alto') AS n_alto, avg(p_bajo) AS mean_p_bajo
         FROM usable LEFT JOIN {scored("reviewed_cases", "usable")} USING (bundle_name) GROUP BY ALL)
-    SELECT bundle_name, if(n_scored IS NULL, 'refused', 'saved') AS status, figures.features, n_scored, n_alto, mean_p_bajo
+    SELECT bundle_name, if(n_scored IS NULL, 'refused', 'saved') AS status,
+           figures.features, n_scored, n_alto, mean_p_bajo
     FROM model_bundles LEFT JOIN figures USING (bundle_name)"""

@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import computed_once, local_table, named
 from tabrisk.functions import arithmetic
 from tabrisk.operators import logistic, tuning
-from tabrisk.operators.encoding import OneHot
 from tabrisk.operators.logistic import Problem
 from tabrisk.operators.metrics import Confusion
 from tabrisk.operators.newton import Penalty
+from tabrisk.operators.one_hot import OneHot
 from tabrisk.operators.scoring import Bundle, with_verdict
 from tabrisk.operators.splitting import ordered_folds, require_levels
-from tabrisk.plans.inputs import encoded_cases
+from tabrisk.plans.inputs import cases, encoded_cases
 from tabrisk.rules import HIGH, LEVEL, LOW, MIDDLE
 from tabrisk.sellers import FEATURES
-from tabrisk.session import computed_once, local_table
 from tabrisk.sources.bundles import BundleStore
 from tabrisk.sources.releases import new_release
+from tabrisk.sources.storage import stored
 
 
 def _fitted_weights(spark: SparkSession, data_dir: str, penalty: Penalty) -> DataFrame:
     rows, _, counts = encoded_cases(spark, data_dir)
     require_levels(counts)
     (model,) = logistic.fit(rows, FEATURES.names, [Problem(penalty)])
-    terms = zip((*FEATURES.names, "intercept"), (*model.weights, model.intercept))
-    return local_table(spark, [(*term, model.objective) for term in terms], "term STRING, weight DOUBLE, objective DOUBLE")
+    weights = [*zip(FEATURES.names, model.weights), ("intercept", model.intercept)]
+    return local_table(spark, weights, "term STRING, weight DOUBLE").withColumn("objective", F.lit(model.objective))
 
 
 def fit_logistic_l2(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
@@ -61,14 +62,13 @@ def fit_three_level_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     require_levels(counts, levels)
     models = logistic.fit(rows, FEATURES.names, [Problem(positive=f"{label} = '{level}'") for level in levels])
 
-    columns = {level: f"p_{level.lower()}" for level in levels}
-    shares = ", ".join(columns.values())
-    winner = " ".join(f"WHEN {columns[level]} THEN '{level}'" for level in sorted(levels))
+    shares = [f"p_{level.lower()}" for level in levels]
+    winner = " ".join(f"WHEN {share} THEN '{level}'" for level, share in sorted(zip(levels, shares)))
     rated = (
-        rows.withColumns({column: model.margin(FEATURES.names) for column, model in zip(columns.values(), models)})
-        .withColumns({column: arithmetic.sigmoid(column) for column in columns.values()})
-        .selectExpr("case_id", label, *(f"{column} / ({' + '.join(columns.values())}) AS {column}" for column in columns.values()))
-        .withColumn("prediction", F.expr(f"CASE greatest({shares}) {winner} END"))
+        rows.withColumns({share: model.margin(FEATURES.names) for share, model in zip(shares, models)})
+        .withColumns({share: arithmetic.sigmoid(share) for share in shares})
+        .selectExpr("case_id", label, *(f"{share} / ({' + '.join(shares)}) AS {share}" for share in shares))
+        .withColumn("prediction", F.expr(f"CASE greatest({', '.join(shares)}) {winner} END"))
     )
     confusion = Confusion(levels, truth=label)
     counted = confusion.tally(computed_once(rated.select(label, "prediction")))
@@ -81,23 +81,23 @@ def fit_one_hot_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit on one indicator per category value, so that the order of codes plays no part. Writes ``weights``."""
     rows, encoding, _ = encoded_cases(spark, data_dir)
     one_hot, others = OneHot(encoding.encoders), [FEATURES.number, *FEATURES.flags]
-    model, with_margin = logistic.fit_one_hot(rows, one_hot, others)
+    model = one_hot.fit(rows, others)
 
     plain_terms = [(slot, name, None) for slot, name in enumerate([*others, "intercept"], one_hot.width)]
     terms = one_hot.slots(spark).unionByName(local_table(spark, plain_terms, "slot INT, field STRING, value STRING"))
-    weights = local_table(spark, enumerate([*model.weights, model.intercept]), "slot INT, weight DOUBLE")
+    weights = local_table(spark, enumerate(model.weights), "slot INT, weight DOUBLE")
     with new_release(spark, out_dir) as release:
         release.write(weights=terms.join(weights, "slot"))
-    return with_verdict(with_margin, F.col("margin")).select("case_id", LEVEL, "p_bajo", "prediction")
+    return with_verdict(model.rows, F.col("margin")).select("case_id", LEVEL, "p_bajo", "prediction")
 
 
 def fit_per_municipality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a model of its own for every municipality with two cases of each level. Writes the rest as ``skipped``."""
     rows = encoded_cases(spark, data_dir).rows
-    sizes = rows.groupBy("municipio_id").agg(
-        F.count("*").alias("n"), *(F.expr(f"count_if({LEVEL} = '{level}') AS n_{level.lower()}") for level in (HIGH, LOW))
-    )
-    enough = F.expr("least(n_alto, n_bajo) >= 2")
+    counts = named(n="count(*)", n_alto=f"count_if({LEVEL} = '{HIGH}')", n_bajo=f"count_if({LEVEL} = '{LOW}')")
+    sizes = stored(cases(spark, data_dir).groupBy("municipio_id").agg(*counts))
+    enough = F.least("n_alto", "n_bajo") >= 2
     with new_release(spark, out_dir) as release:
         release.write(skipped=sizes.where(~enough))
-    return logistic.fit_each_group(rows, FEATURES.names, "municipio_id", sizes.where(enough)).withColumnRenamed("n", "n_cases")
+    models = logistic.fit_each_group(rows, FEATURES.names, "municipio_id", sizes.where(enough))
+    return models.withColumnRenamed("n", "n_cases")

@@ -66,7 +66,9 @@ def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     all_cells = (
         deliveries.explode_records(parsed, "file_id", "header", "n_records")
         .selectExpr("*", "posexplode(cells) AS (i, cell)")
-        .selectExpr("file_id", "i + 1 AS position", "header[i] AS header", "n_records", "if(record_no > 0, cell, NULL) AS cell")
+        .selectExpr(
+            "file_id", "i + 1 AS position", "header[i] AS header", "n_records", "if(record_no > 0, cell, NULL) AS cell"
+        )
     )
     counts = all_cells.groupBy("file_id", "position", "header", "n_records").agg(
         F.count(cells.present("cell")).alias("n_present"),
@@ -84,7 +86,9 @@ def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_survey(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The merged survey in ``out_dir``: per municipality and record number, the last version delivered."""
-    return KeyedTable(spark, f"{out_dir}/survey", key=("municipio_id", "n"), version=("delivered_at", "file_id", "record_no"))
+    return KeyedTable(
+        spark, f"{out_dir}/survey", key=("municipio_id", "n"), version=("delivered_at", "file_id", "record_no")
+    )
 
 
 def merge_deliveries(files: DataFrame, out_dir: str) -> None:
@@ -99,7 +103,9 @@ def merge_deliveries(files: DataFrame, out_dir: str) -> None:
         )
 
 
-def upsert_survey_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None, periods: int = 2) -> DataFrame:
+def upsert_survey_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, periods: int = 2
+) -> DataFrame:
     """Merge all deliveries, period by period, into one current survey in which corrections replace records."""
     out_dir = output_folder(spark, out_dir)
     for files in in_periods(read_table(spark, data_dir, "survey_files"), "delivered_at", periods):

@@ -7,13 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import count_rows
 from tabrisk.functions.literals import literal, one_of
 from tabrisk.operators import cleaning, forms, scoring
 from tabrisk.operators.encoding import Encoding, tidy_inputs
 from tabrisk.operators.labelling import Preparation
 from tabrisk.operators.scoring import Bundle
 from tabrisk.rules import LEVEL, LEVELS
-from tabrisk.sellers import FEATURES, RULES
+from tabrisk.sellers import FEATURES, GENDER, RULES
 from tabrisk.session import concurrently
 from tabrisk.sources.bundles import find_bundle
 from tabrisk.sources.tables import read_table
@@ -21,17 +22,24 @@ from tabrisk.sources.tables import read_table
 
 def load_bundle(spark: SparkSession, data_dir: str, bundle: str | Bundle) -> Bundle:
     """Look a name up in the bundle table, and stop if it is absent or unusable. A loaded model passes through."""
-    return find_bundle(read_table(spark, data_dir, "model_bundles"), bundle, FEATURES) if isinstance(bundle, str) else bundle
+    if isinstance(bundle, Bundle):
+        return bundle
+    return find_bundle(read_table(spark, data_dir, "model_bundles"), bundle, FEATURES)
 
 
-def prepared_survey(spark: SparkSession, data_dir: str, *columns: str) -> Preparation:
-    """Fit the cleaning rules, reading only the columns that a job needs."""
-    return Preparation(read_table(spark, data_dir, "survey_records").selectExpr(*dict.fromkeys(columns)), RULES)
+def _survey(spark: SparkSession, data_dir: str, answers: Sequence[str]) -> DataFrame:
+    columns = dict.fromkeys(("record_id", "municipio_id", GENDER.column, *answers))
+    return read_table(spark, data_dir, "survey_records").selectExpr(*columns)
+
+
+def prepared_survey(spark: SparkSession, data_dir: str, *answers: str) -> Preparation:
+    """Fit the cleaning rules of the gender and of the further answers that a job needs."""
+    return Preparation.fit(_survey(spark, data_dir, answers), RULES)
 
 
 def kept_records(spark: SparkSession, data_dir: str, *answers: str) -> DataFrame:
-    """Municipality, gender and further parsed answers of the records that pass the gender filter."""
-    records = read_table(spark, data_dir, "survey_records").selectExpr(*dict.fromkeys(("municipio_id", "genero", *answers)))
+    """The records that pass the gender filter, with these answers parsed but neither collapsed nor imputed."""
+    records = _survey(spark, data_dir, answers)
     return cleaning.parse_answers(records, RULES.restricted_to(records.columns))
 
 
@@ -46,10 +54,12 @@ class EncodedCases(NamedTuple):
     counts: dict[str, int]
 
 
-def encoded_cases(spark: SparkSession, data_dir: str, label: str = LEVEL, levels: Sequence[str] = LEVELS) -> EncodedCases:
+def encoded_cases(
+    spark: SparkSession, data_dir: str, label: str = LEVEL, levels: Sequence[str] = LEVELS
+) -> EncodedCases:
     """The cases with numeric features, by an encoding fitted to all of them, and their class counts."""
     rows = cases(spark, data_dir, label, levels).withColumns(tidy_inputs(FEATURES))
-    encoding, counts = concurrently(spark, lambda: Encoding.fit(rows, FEATURES), rows.groupBy(label).count().collect)
+    encoding, counts = concurrently(spark, lambda: Encoding.fit(rows, FEATURES), count_rows(rows, label).collect)
     return EncodedCases(encoding.apply(rows), encoding, dict(counts))
 
 
@@ -63,8 +73,8 @@ def scored_requests(spark: SparkSession, data_dir: str, bundle: str | Bundle) ->
 
 
 def in_periods(rows: DataFrame, time: str, periods: int) -> Iterator[DataFrame]:
-    """Cut a backlog into equally long periods of a non-null time, so that a backfill commits as it goes."""
+    """Cut a whole backlog into equally long periods of a non-null time, so that a backfill commits as it goes."""
     first, last = rows.agg(F.min(time), F.max(time)).head()
-    inner = [literal(first + (last - first) * i / periods) for i in range(1, periods)] if first else []
-    for start, end in pairwise([None, *inner, None]):
+    borders = [literal(first + (last - first) * i / periods) for i in range(1, periods)] if first else []
+    for start, end in pairwise([None, *borders, None]):
         yield rows.where(f"{time} >= {start}" if start else "true").where(f"{time} < {end}" if end else "true")

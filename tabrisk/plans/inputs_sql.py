@@ -75,7 +75,10 @@ def month_number(cell: str) -> str:
 
 def by_field(table: str, values: dict[str, str], carried: str = "") -> str:
     """A subquery with one row of (field, value) per row of ``table`` and entry of ``values``."""
-    parts = (f"SELECT '{field}' AS field, ({value})::VARCHAR AS value, {carried} FROM {table}" for field, value in values.items())
+    parts = (
+        f"SELECT '{field}' AS field, ({value})::VARCHAR AS value, {carried} FROM {table}"
+        for field, value in values.items()
+    )
     return f"({' UNION ALL '.join(parts)})"
 
 
@@ -132,7 +135,8 @@ USABLE_BUNDLES = f"""
         FROM model_bundles
         WHERE len(features) > 0 AND len(features) = len(weights) AND list_count(features) = len(features)
           AND {" AND ".join(f"{_classes(name)} IS NOT NULL" for name in (*CATEGORIES, "nivel"))}
-          AND list_bool_and([coalesce(list_count(e.classes || [e.field]) = len(e.classes) + 1, false) FOR e IN encoders])
+          AND list_bool_and([coalesce(list_count(e.classes || [e.field]) = len(e.classes) + 1, false)
+                             FOR e IN encoders])
           AND list_bool_and([coalesce(isfinite(x), false) FOR x IN weights || [intercept, scaler.mean, scaler.std]])),
     served AS (SELECT * FROM usable WHERE bundle_name = 'current')"""
 
@@ -141,7 +145,9 @@ def scored(table: str, bundles: str = "served") -> str:
     """A subquery that scores the typed rows of ``table`` with each of the usable ``bundles``."""
     codes = {name: f"list_position({name}_classes, {standard(name)})" for name in CATEGORIES}
     values = {name: f"{code} - 1" for name, code in codes.items()} | {flag: flag for flag in FLAGS}
-    values["edad"] = "CASE WHEN isfinite(edad::DOUBLE) THEN (edad - scaler.mean) / coalesce(nullif(scaler.std, 0), 1) END"
+    values[
+        "edad"
+    ] = "CASE WHEN isfinite(edad::DOUBLE) THEN (edad - scaler.mean) / coalesce(nullif(scaler.std, 0), 1) END"
     return f"""(
         SELECT *, MAP {{{", ".join(f"'{name}': ({value})::DOUBLE" for name, value in values.items())}}} AS inputs,
                [weights[i] * coalesce(inputs[features[i]], 0) FOR i IN range(1, len(features) + 1)] AS parts,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import computed_once, count_rows, named
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, mapped, stacked
 from tabrisk.operators import cleaning, forms, scoring
@@ -19,7 +20,6 @@ from tabrisk.sources.tables import SCHEMAS, read_table
 
 # Retired models logged either a level or its displayed class.
 _LOGGED_LEVELS = {word.upper(): level for level, shown in DISPLAY_CLASSES.items() for word in (level, shown)}
-_COMPARED = RULES.columns
 
 
 def _with_logged_level(entries: DataFrame) -> DataFrame:
@@ -30,70 +30,80 @@ def _with_logged_level(entries: DataFrame) -> DataFrame:
 def load_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the old log into a typed table with one vocabulary and no exact copies. Writes it by date as ``log``."""
     raw = read_table(spark, data_dir, "prediction_log")
-    entries = _with_logged_level(raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
-    typed = cleaning.fold(entries, RULES.categories).withColumns(
-        {"edad": cells.number("edad"), "display_class": scoring.display_class(LEVEL)} | {flag: cells.yes(flag) for flag in FEATURES.flags}
+    typed = (
+        count_rows(raw, *raw.columns, into="copies")
+        .transform(_with_logged_level)
+        .transform(cleaning.fold, RULES.categories)
+        .withColumns({flag: cells.yes(flag) for flag in FEATURES.flags})
+        .withColumns({"edad": cells.number("edad"), "display_class": scoring.display_class(LEVEL)})
+        .select("logged_at", *FEATURES.names, LEVEL, "display_class", "copies", "log_date")
     )
-    columns = ["logged_at", *FEATURES.names, LEVEL, "display_class", "copies"]
     with new_release(spark, out_dir) as release:
-        release.write_partitioned("log", typed.select(*columns, "log_date").hint("rebalance", "log_date"), "log_date")
-    return release.read("log").select(*columns)
+        release.write_partitioned("log", typed.hint("rebalance", "log_date"), "log_date")
+    return release.read("log").drop("log_date")
 
 
 def _rescored_log(spark: SparkSession, data_dir: str, bundle: str | Bundle) -> DataFrame:
-    entries = _with_logged_level(read_table(spark, data_dir, "prediction_log"))
-    return scoring.score(entries, load_bundle(spark, data_dir, bundle), scoring.typed_in_inputs(FEATURES, entries.columns))
+    entries = read_table(spark, data_dir, "prediction_log")
+    inputs = scoring.typed_in_inputs(FEATURES, entries.columns)
+    return scoring.score(entries, load_bundle(spark, data_dir, bundle), inputs)
 
 
-def rescore_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
+def rescore_prediction_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED
+) -> DataFrame:
     """Score the old log again and count old against new verdicts. Writes each record with both as ``rescored``."""
-    rescored = _rescored_log(spark, data_dir, bundle).withColumn("logged_nivel", F.coalesce(LEVEL, F.lit("none")))
-    with new_release(spark, out_dir) as release:
-        release.write(rescored=rescored.drop(LEVEL, "log_date", "margin"))
-    return (
-        release.read("rescored")
-        .groupBy("logged_nivel", "prediction")
-        .agg(F.count("*").alias("n"), F.count_if("was_unknown").alias("n_unknown"), F.avg("p_alto").alias("mean_p_alto"))
+    rescored = (
+        computed_once(_rescored_log(spark, data_dir, bundle).drop("margin"))
+        .transform(_with_logged_level)
+        .fillna({LEVEL: "none"})
+        .withColumnRenamed(LEVEL, "logged_nivel")
     )
+    with new_release(spark, out_dir) as release:
+        release.write(rescored=rescored)
+    figures = named(n="count(*)", n_unknown="count_if(was_unknown)", mean_p_alto="avg(p_alto)")
+    return release.read("rescored").groupBy("logged_nivel", "prediction").agg(*figures)
 
 
 def monitor_prediction_log(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVED) -> DataFrame:
     """Track the old log's daily class mix, and how often it holds categories that the model does not know."""
-    days = _rescored_log(spark, data_dir, bundle).groupBy("log_date").agg(
-        F.count("*").alias("n"),
-        F.expr(f"count_if({LEVEL} = '{HIGH}') AS n_alto"),
-        F.expr(f"count_if({LEVEL} = '{LOW}') AS n_bajo"),
-        F.count_if("was_unknown").alias("n_unknown"),
+    figures = named(
+        n="count(*)",
+        n_alto=f"count_if({LEVEL} = '{HIGH}')",
+        n_bajo=f"count_if({LEVEL} = '{LOW}')",
+        alto_share=f"try_divide(count_if({LEVEL} = '{HIGH}'), count({LEVEL}))",
+        n_unknown="count_if(was_unknown)",
+        unknown_share="count_if(was_unknown) / count(*)",
     )
-    alto_share = "try_divide(n_alto, n_alto + n_bajo) AS alto_share"
-    return days.selectExpr("log_date", "n", "n_alto", "n_bajo", alto_share, "n_unknown", "n_unknown / n AS unknown_share")
+    return _with_logged_level(_rescored_log(spark, data_dir, bundle)).groupBy("log_date").agg(*figures)
 
 
 def unified_log(spark: SparkSession, out_dir: str) -> DatedLog:
     """The log in ``out_dir`` that holds the old entries and the scored forms, with their inputs as typed."""
-    schema = f"entry_id STRING, source STRING, {SCHEMAS['prediction_log']}, {LEVEL} STRING, p_bajo DOUBLE, log_date DATE"
+    inputs = SCHEMAS["prediction_log"]
+    schema = f"entry_id STRING, source STRING, {inputs}, {LEVEL} STRING, p_bajo DOUBLE, log_date DATE"
     return DatedLog(spark, f"{out_dir}/log", schema, key="entry_id", day="log_date")
 
 
 def merge_old_entries(log: DatedLog, old: DataFrame) -> None:
-    """Old entries have no key, so a digest of all their cells names them."""
-    named = old.withColumn("entry_id", F.expr("concat('legacy:', sha2(to_json(struct(*), map('timestampNTZFormat', 'y-M-d H:m:s.SSSSSS')), 256))"))
-    log.add(_with_logged_level(named).withColumn("source", F.lit("legacy")))
+    """Add the entries of the old log. They have no key, so a digest of all their cells names them."""
+    # As text, the time keeps its microseconds.
+    content = ("string(logged_at)" if name == "logged_at" else name for name in old.columns)
+    entry_id = f"concat('legacy:', sha2(to_json(array({', '.join(content)})), 256))"
+    log.add(_with_logged_level(old.select("*", *named(entry_id=entry_id, source="'legacy'"))))
 
 
 def merge_requests(log: DatedLog, requests: DataFrame, bundle: Bundle) -> None:
+    """Score a batch of requests, and add the valid ones that the log lacks."""
     scored = scoring.score(forms.valid(requests, FEATURES), bundle, forms.inputs(FEATURES))
-    log.add(
-        scored.selectExpr(
-            "concat('form:', request_id) AS entry_id",
-            "'form' AS source",
-            "submitted_at AS logged_at",
-            *FEATURES.names,
-            f"prediction AS {LEVEL}",
-            "p_bajo",
-            "to_date(submitted_at) AS log_date",
-        )
+    entry = named(
+        entry_id="concat('form:', request_id)",
+        source="'form'",
+        logged_at="submitted_at",
+        nivel="prediction",
+        log_date="to_date(submitted_at)",
     )
+    log.add(scored.select(*entry, *FEATURES.names, "p_bajo"))
 
 
 def merge_into_prediction_log(
@@ -105,30 +115,41 @@ def merge_into_prediction_log(
     merge_old_entries(log, read_table(spark, data_dir, "prediction_log"))
     for requests in in_periods(read_table(spark, data_dir, "form_requests"), "submitted_at", periods):
         merge_requests(log, requests, model)
-    return log.read().groupBy("source", "log_date", LEVEL).agg(F.count("*").alias("n"))
+    return count_rows(log.read(), "source", "log_date", LEVEL)
 
 
 def _value_counts(rows: DataFrame, into: str, *by: str) -> DataFrame:
-    """Count each compared field's values. Equal rows are merged before they are multiplied by the fields."""
-    patterns = rows.withColumn("edad", F.expr("floor(edad / 10)")).groupBy(*by, *_COMPARED).count()
-    values = stacked([(literal(name), f"string({name})") for name in _COMPARED], ["field", "value"])
-    return patterns.select(*by, "count", values).groupBy(*by, "field", "value").agg(F.sum("count").alias(into))
+    """Count the values of each cleaned answer, ages by decade. Equal rows are merged before they are unpivoted."""
+    values = stacked([(literal(name), f"string({name})") for name in RULES.columns], ["field", "value"])
+    return (
+        count_rows(rows.withColumn("edad", F.expr("floor(edad / 10)")), *by, *RULES.columns)
+        .select(*by, "n", values)
+        .groupBy(*by, "field", "value")
+        .agg(F.sum("n").alias(into))
+    )
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per month and field how far applicants differ from the surveyed sellers (total variation distance)."""
-    ages = histogram(kept_records(spark, data_dir, *_COMPARED), "edad")
-    n_sellers = ages.n + ages.nulls
-    surveyed = _value_counts(ages.filled(ages.median()).rows, "n_sellers")
-
-    requests = cleaning.fold(valid_requests(spark, data_dir).withColumns(forms.inputs(FEATURES)), RULES.categories)
-    once = requests.select("request_id", F.trunc("submitted_at", "month").alias("month_start"), *_COMPARED).distinct()
-    asked = _value_counts(once, "count", "month_start")
-    # One row per calendar month and field.
-    totals = F.broadcast(asked.groupBy("month_start", "field").agg(F.sum("count").alias("n_requests")))
-
-    # Both sides' shares sum to 1, so the distance is the sum of the requests' excesses; no other value matters.
-    excess = f"count / n_requests - try_divide(coalesce(n_sellers, 0), {n_sellers})"
-    shares = asked.join(surveyed, ["field", "value"], "left").join(totals, ["month_start", "field"]).withColumn("excess", F.expr(excess))
-    distances = shares.groupBy("month_start", "field", "n_requests").agg(F.expr("sum((excess + abs(excess)) / 2) AS distance"))
-    return distances.withColumn("distance", F.expr("if(distance > 1, 1, distance)"))
+    """Measure per month and answer how far applicants differ from the surveyed sellers, to tell when to retrain.
+
+    The measure is the total variation distance. Both sides' shares sum to 1, so it equals the sum of the
+    amounts by which a value's share of the requests exceeds its share of the sellers.
+    """
+    ages = histogram(kept_records(spark, data_dir, *RULES.columns), "edad")
+    sellers, n_sellers = ages.filled(ages.median()).rows, ages.n + ages.nulls
+    applicants = (
+        cleaning.fold(valid_requests(spark, data_dir).withColumns(forms.inputs(FEATURES)), RULES.categories)
+        .select("request_id", F.trunc("submitted_at", "month").alias("month_start"), *RULES.columns)
+        .distinct()
+    )
+    asked = _value_counts(applicants, "n_asking", "month_start")
+    # One row per calendar month and answer.
+    totals = F.broadcast(asked.groupBy("month_start", "field").agg(F.sum("n_asking").alias("n_requests")))
+    excess = f"greatest(n_asking / n_requests - coalesce(n_surveyed, 0) / {n_sellers}, 0)"
+    distance = f"least(sum({excess}), 1)" if n_sellers else "double(NULL)"
+    return (
+        asked.join(_value_counts(sellers, "n_surveyed").hint("merge"), ["field", "value"], "left")
+        .join(totals, ["month_start", "field"], "left")
+        .groupBy("month_start", "field", "n_requests")
+        .agg(*named(distance=distance))
+    )

@@ -24,11 +24,14 @@ _LOGGED_LEVEL = f"""CASE WHEN {standard("nivel_vulnerabilidad")} IN ('ALTO', 'VU
 _RESCORED = f"""
     {USABLE_BUNDLES},
     typed AS (
-        SELECT logged_at, {each(present, CATEGORIES)}, {number("edad")} AS edad, {each(yes, FLAGS)}, {_LOGGED_LEVEL} AS nivel
+        SELECT logged_at, {each(present, CATEGORIES)}, {number("edad")} AS edad, {each(yes, FLAGS)},
+               {_LOGGED_LEVEL} AS nivel
         FROM prediction_log),
     rescored AS {scored("typed")}"""
 
-_COMPARED = {name: name for name in (*CATEGORIES, *ASKED_FLAGS)} | {"edad": "coalesce(floor(edad / 10)::VARCHAR, 'none')"}
+_COMPARED = {name: name for name in (*CATEGORIES, *ASKED_FLAGS)} | {
+    "edad": "coalesce(floor(edad / 10)::VARCHAR, 'none')"
+}
 
 LOAD_PREDICTION_LOG = f"""
     SELECT logged_at, {folded("genero")} AS genero, {number("edad")} AS edad, {yes("adulto_mayor")} AS adulto_mayor,
@@ -57,9 +60,11 @@ MERGE_INTO_PREDICTION_LOG = f"""
 
 REQUEST_DRIFT = f"""
     WITH {SURVEY}, {REQUESTS},
-    sellers AS (SELECT * REPLACE (folded_product AS producto_que_vende, folded_nationality AS nacionalidad) FROM labelled),
+    sellers AS (
+        SELECT * REPLACE (folded_product AS producto_que_vende, folded_nationality AS nacionalidad) FROM labelled),
     applicants AS (
-        SELECT * REPLACE ({each(folded, CATEGORIES)}), date_trunc('month', submitted_at)::DATE AS month_start FROM requests),
+        SELECT * REPLACE ({each(folded, CATEGORIES)}), date_trunc('month', submitted_at)::DATE AS month_start
+        FROM requests),
     months AS (SELECT month_start, count(*) AS n_requests FROM applicants GROUP BY 1),
     shares AS (
         SELECT month_start, n_requests, field, value, count(*) / n_requests AS share

@@ -6,16 +6,18 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table
 from tabrisk.functions import cells
 from tabrisk.operators import cleaning
-from tabrisk.operators.encoding import ListedEncoder, OneHot, code_table
+from tabrisk.operators.encoding import ListedEncoder, Scaler, code_table, encoders_from_table
 from tabrisk.operators.labelling import Preparation, derived_flags, label_within_groups
+from tabrisk.operators.one_hot import OneHot
 from tabrisk.operators.splitting import require_levels
 from tabrisk.plans.inputs import prepared_survey
 from tabrisk.rules import HIGH, LEVEL, LOW, MIDDLE, Rules
 from tabrisk.sellers import ANSWERS, FEATURES, LEVEL_ANSWERS, RULES
-from tabrisk.session import local_table
-from tabrisk.sources.releases import new_release
+from tabrisk.sources.releases import latest_release, new_release
+from tabrisk.sources.storage import output_folder
 from tabrisk.sources.tables import read_table, read_table_as_stored
 
 logger = logging.getLogger(__name__)
@@ -26,15 +28,16 @@ def clean_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     Writes ``cleaned``, its categories' ``value_counts``, and ``warnings`` for columns that the input lacks.
     """
-    prepared = Preparation(read_table_as_stored(spark, data_dir, "survey_records"), rules)
+    prepared = Preparation.fit(read_table_as_stored(spark, data_dir, "survey_records"), rules)
     for column in prepared.absent:
         logger.warning("column %s is absent; its cleaning rule is skipped", column)
+    warnings = [(column, "absent_column") for column in prepared.absent]
     answers = [name for name in ANSWERS if name in prepared.rules.columns]
     with new_release(spark, out_dir) as release:
         release.write(
             cleaned=prepared.cleaned.select("record_id", "municipio_id", *answers),
             value_counts=code_table(spark, prepared.encoders).drop("code"),
-            warnings=local_table(spark, [(name, "absent_column") for name in prepared.absent], "field STRING, warning STRING"),
+            warnings=local_table(spark, warnings, "field STRING, warning STRING"),
         )
     return release.read("cleaned")
 
@@ -45,7 +48,7 @@ def label_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Writes ``labelled``, and ``levels`` with each level's count and the cut.
     """
     records = read_table_as_stored(spark, data_dir, "survey_records")
-    prepared = Preparation(records.drop("producto_que_vende"), rules)
+    prepared = Preparation.fit(records.drop("producto_que_vende"), rules)
     levels = [(*count, prepared.scores.median()) for count in prepared.level_counts.items()]
     with new_release(spark, out_dir) as release:
         release.write(
@@ -57,7 +60,7 @@ def label_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def label_three_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the vulnerability score at its terciles instead of its median."""
-    prepared = prepared_survey(spark, data_dir, "record_id", *LEVEL_ANSWERS)
+    prepared = prepared_survey(spark, data_dir, *LEVEL_ANSWERS)
     return prepared.labelled((LOW, MIDDLE, HIGH)).select("record_id", "score", LEVEL)
 
 
@@ -72,7 +75,7 @@ def encode_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Writes ``features`` and ``encoders``. The scaler and the feature order are in the release's notes.
     """
-    prepared = Preparation(read_table_as_stored(spark, data_dir, "survey_records"), rules)
+    prepared = Preparation.fit(read_table_as_stored(spark, data_dir, "survey_records"), rules)
     encoding = prepared.encoding(FEATURES)
     require_levels(prepared.level_counts)
     levels = ListedEncoder.fit(prepared.level_counts)
@@ -88,17 +91,34 @@ def encode_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return release.read("features")
 
 
+def decode_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the numeric training table back into readable values, using only what ``encode_survey`` wrote.
+
+    The survey is encoded first unless ``out_dir`` already holds that job's output.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if latest_release(spark, out_dir) is None:
+        encode_survey(spark, data_dir, out_dir)
+    release = latest_release(spark, out_dir)
+    rows = release.read("features").withColumnRenamed("label", LEVEL)
+    for name, encoder in encoders_from_table(release.read("encoders"), (*FEATURES.categories, LEVEL)).items():
+        rows = encoder.decode(rows.withColumnRenamed(name, "_code"), "_code", into=name).drop("_code")
+    years = Scaler(**release.notes["scaler"]).unscale(FEATURES.number)
+    return rows.withColumn(FEATURES.number, years).select("record_id", *FEATURES.names, LEVEL)
+
+
 def fit_encoders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every cleaned category value and each level its code. Writes the table as ``encoders``."""
     prepared = prepared_survey(spark, data_dir, *FEATURES.categories, *LEVEL_ANSWERS)
+    encoders = {**prepared.encoders, LEVEL: ListedEncoder.fit(prepared.level_counts)}
     with new_release(spark, out_dir) as release:
-        release.write(encoders=code_table(spark, {**prepared.encoders, LEVEL: ListedEncoder.fit(prepared.level_counts)}))
+        release.write(encoders=code_table(spark, encoders))
     return release.read("encoders")
 
 
 def one_hot_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-hot encode the cleaned categories, in sparse form. Writes what each slot stands for as ``slots``."""
-    prepared = prepared_survey(spark, data_dir, "record_id", *FEATURES.categories)
+    prepared = prepared_survey(spark, data_dir, *FEATURES.categories)
     one_hot = OneHot(prepared.encoders)
     with new_release(spark, out_dir) as release:
         release.write(slots=one_hot.slots(spark))
@@ -112,7 +132,8 @@ def drop_sparse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mean_and_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps with the mean age and with each category's most frequent value."""
-    filled = cleaning.fill_with_mean_and_mode(read_table(spark, data_dir, "survey_records"), RULES.categories, RULES.numbers)
+    records = read_table(spark, data_dir, "survey_records")
+    filled = cleaning.fill_with_mean_and_mode(records, RULES.categories, RULES.numbers)
     return filled.select("record_id", "genero", "edad", "nacionalidad", "producto_que_vende", "n_gaps")
 
 

@@ -53,6 +53,12 @@ ENCODE_SURVEY = f"""
            (nivel = 'Bajo')::INT AS label
     FROM labelled"""
 
+DECODE_SURVEY = f"""
+    WITH {SURVEY}
+    SELECT record_id, genero, edad, adulto_mayor, nacionalidad, producto_que_vende, {", ".join(ASKED_FLAGS)},
+           migrante_venezolano, nivel
+    FROM labelled"""
+
 FIT_ENCODERS = f"""
     WITH {SURVEY}
     SELECT field, value, (row_number() OVER (PARTITION BY field ORDER BY value) - 1)::INT AS code, count(*) AS n

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import count_rows, local_table, named
 from tabrisk.functions import cells
-from tabrisk.functions.literals import literal, one_of
+from tabrisk.functions.literals import one_of
 from tabrisk.operators import cleaning
 from tabrisk.operators.labelling import derived_flags
 from tabrisk.operators.ordering import number_rows
@@ -21,7 +22,7 @@ _TRACKED_ITEMS = 10_000
 def category_collapse_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every category value, and show what the top-five and rarity rules turn it into."""
     kept = kept_records(spark, data_dir, NATIONALITY.column, PRODUCT.column)
-    counts = kept.unpivot([], FEATURES.categories, "field", "value").groupBy("field", "value").agg(F.count("*").alias("n"))
+    counts = count_rows(kept.unpivot([], FEATURES.categories, "field", "value"), "field", "value")
     ranked = number_rows(counts, [F.desc("n"), "value"], into="rank", by="field").rows
     outcomes = (F.when(F.col("field") == rule.column, cleaning.collapsed_value(rule)) for rule in RULES.categories)
     return ranked.withColumn("cleaned", F.coalesce(*outcomes))
@@ -32,56 +33,51 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     encoders = prepared_survey(spark, data_dir, *FEATURES.categories).encoders
     rows = cleaning.fold(read_table(spark, data_dir, "survey_records"), RULES.categories)
     for rule in (PRODUCT, NATIONALITY):
-        rows = cleaning.collapse(rows.withColumn(f"folded_{rule.column}", F.col(rule.column)), rule, encoders[rule.column])
-    parsed = {"kept": one_of(GENDER.column, GENDER.allowed), "edad": cells.number("edad")}
+        rows = rows.withColumn(f"folded_{rule.column}", F.col(rule.column))
+        rows = cleaning.collapse(rows, rule, encoders[rule.column])
     changes = {
         "n_product_collapsed": f"int({PRODUCT.column} != folded_{PRODUCT.column})",
         "n_nationality_collapsed": f"int({NATIONALITY.column} != folded_{NATIONALITY.column})",
         "n_age_imputed": "int(edad IS NULL)",
         "n_flags_defaulted": " + ".join(f"int({flag} IS NULL)" for flag in ASKED_FLAGS),
     }
+    in_kept_rows = {name: f"sum(if(kept, {change}, 0))" for name, change in changes.items()}
     return (
-        rows.withColumns(parsed | {flag: cells.yes_or_no(flag) for flag in ASKED_FLAGS})
+        rows.withColumns({"kept": one_of(GENDER.column, GENDER.allowed), "edad": cells.number("edad")})
+        .withColumns({flag: cells.yes_or_no(flag) for flag in ASKED_FLAGS})
         .groupBy("municipio_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr("count_if(NOT kept) AS n_dropped"),
-            *(F.expr(f"sum(if(kept, {change}, 0)) AS {name}") for name, change in changes.items()),
-        )
+        .agg(*named(n_rows="count(*)", n_dropped="count_if(NOT kept)", **in_kept_rows))
     )
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each answer's gaps and variety, to decide what to impute and what to drop."""
     answers = read_table(spark, data_dir, "survey_records").unpivot([], ANSWERS, "field", "cell")
-    counts = answers.groupBy("field", cells.standard_or("cell", None).alias("value")).agg(F.count("*").alias("n"))
-    every_field = spark.range(1).selectExpr(f"explode({literal(ANSWERS)}) AS field", "NULL AS value", "0 AS n")
-    return (
-        counts.unionByName(every_field)
-        .groupBy("field")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.expr("sum(if(value IS NULL, n, 0)) AS n_missing"),
-            F.expr("sum(if(value = '', n, 0)) AS n_blank"),
-            F.expr("count_if(value != '') AS n_distinct"),
-            F.expr("min(if(value != '', struct(-n AS minus_n, value), NULL)) AS top"),
-        )
-        .selectExpr(
-            *("field", "n_rows", "n_missing", "n_blank"),
-            "try_divide(n_missing + n_blank, n_rows) AS missing_share",
-            "n_distinct",
-            "top.value AS top_value",
-            "coalesce(-top.minus_n, 0) AS top_count",
-        )
+    counts = count_rows(answers, "field", cells.standard_or("cell", None).alias("value"))
+    every_field = local_table(spark, [(name, None, 0) for name in ANSWERS], "field STRING, value STRING, n BIGINT")
+    top = "min(if(value != '', struct(-n AS minus_n, value), NULL))"
+    figures = named(
+        n_rows="sum(n)",
+        n_missing="sum(if(value IS NULL, n, 0))",
+        n_blank="sum(if(value = '', n, 0))",
+        missing_share="try_divide(sum(if(value != '', 0, n)), sum(n))",
+        n_distinct="count_if(value != '')",
+        top_value=f"{top}.value",
+        top_count=f"coalesce(-{top}.minus_n, 0)",
     )
+    return counts.unionByName(every_field).groupBy("field").agg(*figures)
 
 
 def older_adult_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records whose declared older-adult answer the age rule overwrites, and why."""
-    prepared = prepared_survey(spark, data_dir, "record_id", "municipio_id", "genero", "edad", "adulto_mayor")
-    reason = f"CASE WHEN edad IS NULL THEN 'age_imputed' WHEN edad = {RULES.threshold.above} THEN 'age_60' ELSE 'contradiction' END"
+    prepared = prepared_survey(spark, data_dir, "edad", "adulto_mayor")
+    reason = (
+        F.when(F.isnull("edad"), "age_imputed")
+        .when(F.col("edad") == RULES.threshold.above, "age_60")
+        .otherwise("contradiction")
+    )
     return (
-        prepared.parsed.withColumns({"reason": F.expr(reason), "declared": cells.yes_or_no("adulto_mayor")})
+        prepared.parsed.withColumns({"reason": reason, "declared": cells.yes_or_no("adulto_mayor")})
         .withColumn("edad", F.coalesce("edad", F.lit(prepared.medians["edad"])))
         .withColumn("derived", derived_flags(prepared.rules)["adulto_mayor"])
         .where("declared != derived")
@@ -97,7 +93,8 @@ def approx_distinct_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(cells.standard_or(column, None), _REGISTER_BITS)).alias(name)
         for name, column in columns.items()
     )
-    return read_table(spark, data_dir, "survey_records").groupBy("municipio_id").agg(F.count("*").alias("n_rows"), *estimates)
+    records = read_table(spark, data_dir, "survey_records")
+    return records.groupBy("municipio_id").agg(F.count("*").alias("n_rows"), *estimates)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:

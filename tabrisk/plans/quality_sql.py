@@ -36,7 +36,8 @@ MISSING_VALUE_PROFILE = f"""
 OLDER_ADULT_FLAG_AUDIT = f"""
     WITH {SURVEY}
     SELECT record_id, municipio_id, edad, declared, adulto_mayor AS derived,
-           CASE WHEN typed_age IS NULL THEN 'age_imputed' WHEN edad = 60 THEN 'age_60' ELSE 'contradiction' END AS reason
+           CASE WHEN typed_age IS NULL THEN 'age_imputed' WHEN edad = 60 THEN 'age_60'
+                ELSE 'contradiction' END AS reason
     FROM labelled WHERE declared != adulto_mayor"""
 
 # The exact figures that the two sketching jobs estimate.

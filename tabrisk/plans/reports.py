@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import all_of_type, count_rows, local_table, named, sums
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, stacked
 from tabrisk.operators import labelling
@@ -16,7 +17,6 @@ from tabrisk.operators.segments import with_segments
 from tabrisk.plans.inputs import kept_records, prepared_survey
 from tabrisk.rules import HIGH, LEVEL, LEVELS
 from tabrisk.sellers import FEATURES, GENDER, LEVEL_ANSWERS, MONTHS, PRODUCT, RULES
-from tabrisk.session import local_table
 from tabrisk.sources.releases import new_release
 from tabrisk.sources.tables import read_table
 
@@ -28,7 +28,7 @@ CHARTS = {
     "discapacidad": (0, 1),
 }
 
-_N_HIGH = f"count_if({LEVEL} = '{HIGH}') AS n_alto"
+_IS_HIGH = f"{LEVEL} = '{HIGH}'"
 
 
 def publish_survey_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,59 +36,62 @@ def publish_survey_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     prepared = prepared_survey(spark, data_dir, *LEVEL_ANSWERS, "pertenece_asociacion", "lgbtiq")
     bars = [(field, value) for field, values in CHARTS.items() for value in values]
     counts = prepared.labelled().selectExpr(*(f"count_if({field} = {literal(value)})" for field, value in bars)).head()
-    total = prepared.profile.total
-    rows = [(field, str(value), n, n / total if total else None) for (field, value), n in zip(bars, counts)]
-    schema = "field STRING, value STRING, n BIGINT, share DOUBLE"
+    rows = [(field, str(value), n) for (field, value), n in zip(bars, counts)]
+    report = local_table(spark, rows, "field STRING, value STRING, n BIGINT")
+    report = report.withColumn("share", F.try_divide("n", F.lit(prepared.profile.total)))
     with new_release(spark, out_dir) as release:
-        release.write(**{chart: local_table(spark, [row for row in rows if row[0] == chart], schema) for chart in CHARTS})
-    return local_table(spark, rows, schema)
+        release.write(**{chart: report.where(F.col("field") == chart) for chart in CHARTS})
+    return report
 
 
 def _description(values: Histogram) -> tuple:
     if not values.n:
         return (0, *[None] * 7)
-    mean, variance = values.moments()
-    std = math.sqrt(variance * values.n / (values.n - 1)) if values.n > 1 else None
-    return (values.n, mean, std, values.bins[0].low, *values.quantiles(*QUARTILES), values.bins[-1].high)
+    std = math.sqrt(values.variance * values.n / (values.n - 1)) if values.n > 1 else None
+    return (values.n, values.mean, std, values.bins[0].low, *values.quantiles(*QUARTILES), values.bins[-1].high)
 
 
 def describe_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the ages before and after the median fills the gaps."""
-    ages = kept_records(spark, data_dir, "edad")
-    raw = histogram(ages, "edad")
-    measures = ", ".join(f"{name} DOUBLE" for name in ("mean_age", "std_age", "min_age", "p25", "p50", "p75", "max_age"))
+    raw = histogram(kept_records(spark, data_dir, "edad"), "edad")
     stages = [("raw", *_description(raw)), ("imputed", *_description(raw.filled(raw.median())))]
+    measures = all_of_type("DOUBLE", ("mean_age", "std_age", "min_age", "p25", "p50", "p75", "max_age"))
     return local_table(spark, stages, f"stage STRING, n BIGINT, {measures}")
 
 
 def age_histogram(spark: SparkSession, data_dir: str, edges: range = range(0, 101, 10)) -> DataFrame:
     """Count sellers by age range; the first and the last range are open."""
-    ages = prepared_survey(spark, data_dir, "genero", "edad").cleaned
-    below = ages.selectExpr(f"array(0, {', '.join(f'count_if(edad < {edge})' for edge in edges)}, count(edad)) AS below")
+    counts_below = ", ".join(f"count_if(edad < {edge})" for edge in edges)
     bins = [
-        (str(i), literal(low), literal(high), f"below[{i + 1}] - below[{i}]", "element_at(below, -1)")
+        (str(i), literal(low), literal(high), f"below[{i + 1}] - below[{i}]")
         for i, (low, high) in enumerate(pairwise([None, *edges, None]))
     ]
-    counted = below.select(stacked(bins, ["bin", "bin_lo", "bin_hi", "n", "total"]))
-    return counted.withColumn("share", F.try_divide("n", "total")).drop("total")
+    return (
+        prepared_survey(spark, data_dir, "edad")
+        .cleaned.agg(*named(below=f"array(0, {counts_below}, count(edad))", total="count(edad)"))
+        .select(stacked(bins, ["bin", "bin_lo", "bin_hi", "n"]), "total")
+        .withColumn("share", F.try_divide("n", "total"))
+        .drop("total")
+    )
 
 
 def approx_age_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Estimate each municipality's age quartiles with a sketch, to within 1/``accuracy`` in rank."""
-    sketched = kept_records(spark, data_dir, "edad").groupBy("municipio_id").agg(
-        F.count("edad").alias("n"),
-        F.min("edad").alias("min_age"),
-        F.percentile_approx("edad", [float(share) for share in QUARTILES], accuracy).alias("q"),
-        F.max("edad").alias("max_age"),
+    sketch = f"percentile_approx(edad, array(0.25, 0.5, 0.75), {accuracy})"
+    return (
+        kept_records(spark, data_dir, "edad")
+        .groupBy("municipio_id")
+        .agg(*named(n="count(edad)", min_age="min(edad)", q=sketch, max_age="max(edad)"))
+        .where("n > 0")
+        .selectExpr("municipio_id", "n", "min_age", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75", "max_age")
     )
-    return sketched.where("n > 0").selectExpr("municipio_id", "n", "min_age", "q[0] AS p25", "q[1] AS p50", "q[2] AS p75", "max_age")
 
 
 def registrations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each municipality's registrations by month of filing; month 0 stands for an unreadable one."""
     month = cells.ordinal("mes_de_radicacion", MONTHS).alias("month_no")
-    counts = read_table(spark, data_dir, "survey_records").groupBy("municipio_id", month).agg(F.count("*").alias("n"))
-    return counts.selectExpr(
+    # At most thirteen rows per municipality reach the windows.
+    return count_rows(read_table(spark, data_dir, "survey_records"), "municipio_id", month).selectExpr(
         "*",
         "sum(n) OVER (PARTITION BY municipio_id ORDER BY month_no) AS running_n",
         "n / sum(n) OVER (PARTITION BY municipio_id) AS share",
@@ -97,55 +100,76 @@ def registrations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_municipality(spark: SparkSession, data_dir: str, k: int = PRODUCT.keep_top) -> DataFrame:
     """List the products that most of each municipality's sellers sell."""
-    counts = kept_records(spark, data_dir, PRODUCT.column).groupBy("municipio_id", PRODUCT.column).agg(F.count("*").alias("n"))
+    counts = count_rows(kept_records(spark, data_dir, PRODUCT.column), "municipio_id", PRODUCT.column)
     totals = counts.groupBy("municipio_id").agg(F.sum("n").alias("total"))
-    top = top_per_group(counts, ["municipio_id"], [F.desc("n"), PRODUCT.column], k)
-    return top.join(totals, "municipio_id").selectExpr("municipio_id", "rank", PRODUCT.column, "n", "n / total AS share")
+    return (
+        top_per_group(counts, ["municipio_id"], [F.desc("n"), PRODUCT.column], k)
+        .join(totals, "municipio_id")
+        .selectExpr("municipio_id", "rank", PRODUCT.column, "n", "n / total AS share")
+    )
 
 
 def vulnerability_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the vulnerability by municipality, by province and overall, to show where aid is needed most."""
-    labelled = prepared_survey(spark, data_dir, "municipio_id", *LEVEL_ANSWERS).labelled()
-    towns = labelled.groupBy("municipio_id").agg(F.count("*").alias("n"), F.expr(_N_HIGH), F.sum("score").alias("points"))
+    labelled = prepared_survey(spark, data_dir, *LEVEL_ANSWERS).labelled()
+    totals = named(n="count(*)", n_alto=f"count_if({_IS_HIGH})", points="sum(score)")
+    towns = labelled.groupBy("municipio_id").agg(*totals)
     # A blank row keeps the overall total in the result even when no record is kept.
-    towns = towns.unionByName(local_table(spark, [(None, 0, 0, 0)], "municipio_id BIGINT, n BIGINT, n_alto BIGINT, points BIGINT"))
+    blank = local_table(spark, [(None, 0, 0, 0)], all_of_type("BIGINT", towns.columns))
+    scope = F.expr("CASE grouping_id() WHEN 0 THEN 'municipio' WHEN 1 THEN 'provincia' ELSE 'all' END AS scope")
+    ratios = named(alto_share="try_divide(n_alto, n)", mean_score="try_divide(points, n)")
     return (
-        towns.join(read_table(spark, data_dir, "municipalities"), "municipio_id", "left")
+        towns.unionByName(blank)
+        .join(read_table(spark, data_dir, "municipalities"), "municipio_id", "left")
         .rollup("provincia", "municipio_id")
-        .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'municipio' WHEN 1 THEN 'provincia' ELSE 'all' END AS scope"),
-            *(F.sum(name).alias(name) for name in ("n", "n_alto", "points")),
-        )
+        .agg(scope, *sums("n", "n_alto", "points"))
         .where("n > 0 OR scope = 'all'")
-        .selectExpr(
-            *("scope", "provincia", "municipio_id", "n", "n_alto"),
-            "try_divide(n_alto, n) AS alto_share",
-            "try_divide(points, n) AS mean_score",
-        )
+        .select("scope", "provincia", "municipio_id", "n", "n_alto", *ratios)
     )
 
 
 def vulnerability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give size and vulnerability of every combination of gender, nationality and product, with all subtotals."""
     labelled = prepared_survey(spark, data_dir, *FEATURES.categories, *LEVEL_ANSWERS).labelled()
-    # The cube makes eight copies of its input, so it gets the finest totals rather than the rows.
-    finest = labelled.groupBy(*FEATURES.categories).agg(F.count("*").alias("n"), F.expr(_N_HIGH), F.sum("edad").alias("years"))
-    cube = finest.cube(*FEATURES.categories).agg(*(F.sum(name).alias(name) for name in ("n", "n_alto", "years")))
-    return cube.selectExpr(*FEATURES.categories, "n", "n_alto", "n_alto / n AS alto_share", "years / n AS mean_age")
+    # A cube makes eight copies of its input, so it gets the finest totals rather than the rows.
+    return (
+        labelled.groupBy(*FEATURES.categories)
+        .agg(*named(n="count(*)", n_alto=f"count_if({_IS_HIGH})", years="sum(edad)"))
+        .cube(*FEATURES.categories)
+        .agg(*sums("n", "n_alto", "years"))
+        .selectExpr(*FEATURES.categories, "n", "n_alto", "n_alto / n AS alto_share", "years / n AS mean_age")
+    )
 
 
 def compare_score_rules(spark: SparkSession, data_dir: str, extra_part: str = "lgbtiq") -> DataFrame:
     """Count the sellers who would change level if one more answer earned a point."""
     answers = (*LEVEL_ANSWERS, extra_part)
     rules = RULES.restricted_to(answers)
-    scores = ["score", "raised_score"]
-    rows = labelling.with_possible_scores(kept_records(spark, data_dir, *answers), rules)
-    rows = rows.selectExpr("*", *(f"{score} + {extra_part} AS wider_{score}" for score in scores))
-    found = profile(rows, numbers=["edad", *scores, *(f"wider_{score}" for score in scores)]).numbers
-    score = labelling.settled_score(rules, found["edad"].median())
-    levels = {prefix + LEVEL: labelling.level(prefix + score, [found[prefix + score].median()]) for prefix in ("", "wider_")}
-    changes = Confusion(prediction=f"wider_{LEVEL}")
-    return changes.matrix(rows.withColumns(levels).agg(*changes.counts()))
+    wider = named(wider_score=f"score + {extra_part}", wider_raised_score=f"raised_score + {extra_part}")
+    rows = labelling.with_possible_scores(kept_records(spark, data_dir, *answers), rules).select("*", *wider)
+    histograms = profile(rows, numbers=["edad", "score", "raised_score", "wider_score", "wider_raised_score"]).numbers
+
+    score = labelling.settled_score(rules, histograms["edad"].median())
+    for level, column in ((LEVEL, score), ("wider_nivel", f"wider_{score}")):
+        rows = rows.withColumn(level, labelling.level(column, [histograms[column].median()]))
+    changes = Confusion(prediction="wider_nivel")
+    return changes.matrix(rows.agg(*changes.counts()))
+
+
+def _describe_segments(sellers: DataFrame) -> DataFrame:
+    figures = sellers.groupBy("segment").agg(
+        *named(n="count(*)", alto_share=f"avg(int({_IS_HIGH}))", typical_age="percentile_approx(edad, 0.5)"),
+        *(F.avg(flag).alias(f"{flag}_share") for flag in FEATURES.flags),
+    )
+    most_frequent = (
+        sellers.unpivot("segment", FEATURES.categories, "field", "value")
+        .transform(count_rows, "segment", "field", "value")
+        .transform(top_per_group, ["segment", "field"], [F.desc("n"), "value"], 1)
+        .groupBy("segment")
+        .pivot("field", list(FEATURES.categories))
+        .agg(F.first("value"))
+    )
+    return figures.join(most_frequent, "segment")
 
 
 def segment_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 6) -> DataFrame:
@@ -153,19 +177,8 @@ def segment_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes the ``sellers``, and ``segments`` with each segment's size, typical values and flag rates.
     """
-    segmented = with_segments(prepared_survey(spark, data_dir, "record_id", "municipio_id", *RULES.columns), FEATURES, k)
-    columns = ["record_id", "municipio_id", "segment", *FEATURES.names, LEVEL]
+    segmented = with_segments(prepared_survey(spark, data_dir, *RULES.columns), FEATURES, k)
     with new_release(spark, out_dir) as release:
-        release.write(sellers=segmented.select(*columns))
-        sellers = release.read("sellers")
-        values = sellers.unpivot("segment", FEATURES.categories, "field", "value").groupBy("segment", "field", "value").count()
-        typical = top_per_group(values, ["segment", "field"], [F.desc("count"), "value"], 1)
-        figures = sellers.groupBy("segment").agg(
-            F.count("*").alias("n"),
-            F.expr(f"avg(int({LEVEL} = '{HIGH}')) AS alto_share"),
-            F.percentile_approx("edad", 0.5).alias("typical_age"),
-            *(F.avg(flag).alias(f"{flag}_share") for flag in FEATURES.flags),
-        )
-        typical = typical.groupBy("segment").pivot("field", list(FEATURES.categories)).agg(F.first("value"))
-        release.write(segments=figures.join(typical, "segment"))
-    return sellers
+        release.write(sellers=segmented.select("record_id", "municipio_id", "segment", *FEATURES.names, LEVEL))
+        release.write(segments=_describe_segments(release.read("sellers")))
+    return release.read("sellers")

@@ -28,7 +28,9 @@ DESCRIBE_AGE = f"WITH {SURVEY} {_description('raw', 'typed_age')} UNION ALL {_de
 
 AGE_HISTOGRAM = f"""
     WITH {SURVEY},
-    bins AS (SELECT i::INT AS bin, nullif(i * 10 - 10, -10)::INT AS bin_lo, nullif(i * 10, 110)::INT AS bin_hi FROM range(12) t(i))
+    bins AS (
+        SELECT i::INT AS bin, nullif(i * 10 - 10, -10)::INT AS bin_lo, nullif(i * 10, 110)::INT AS bin_hi
+        FROM range(12) t(i))
     SELECT bin, bin_lo, bin_hi, count(edad) AS n, n / nullif(sum(n) OVER (), 0) AS share
     FROM bins LEFT JOIN labelled ON edad >= coalesce(bin_lo, '-inf'::DOUBLE) AND edad < coalesce(bin_hi, 'inf'::DOUBLE)
     GROUP BY bin, bin_lo, bin_hi"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import count_rows
 from tabrisk.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from tabrisk.operators.oversampling import Imbalance, synthesise
-from tabrisk.operators.splitting import FOLDS, class_count_table, ordered_folds, random_split
+from tabrisk.operators.splitting import FOLDS, class_counts, ordered_folds, random_split
 from tabrisk.plans.inputs import cases, encoded_cases
 from tabrisk.rules import LEVEL, SEED
 from tabrisk.sellers import FEATURES
@@ -20,7 +21,7 @@ def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
     split = random_split(cases(spark, data_dir), ["case_id"], seed=seed)
     with new_release(spark, out_dir) as release:
         release.write_partitioned("cases", split.rows.drop("fold"), "split")
-        release.write(class_counts=class_count_table(spark, train=split.train_counts, test=split.test_counts))
+        release.write(class_counts=count_rows(release.read("cases"), "split", LEVEL))
     return release.read("cases").select("case_id", LEVEL, "split")
 
 
@@ -29,12 +30,20 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) ->
     return ordered_folds(cases(spark, data_dir).select("case_id", LEVEL), "case_id", folds)
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, tolerated_share: float = 0.0) -> DataFrame:
+def minority_neighbours(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, tolerated_share: float = 0.0
+) -> DataFrame:
     """Find each minority case's nearest cases of its own level, which oversampling builds on."""
     rows, encoding, counts = encoded_cases(spark, data_dir)
     minority = rows.where(F.col(LEVEL) == Imbalance.of(counts).level)
     near = nearest_neighbours(
-        minority, encoding.discrete_features, FEATURES.number, ["case_id"], k, "case_id", tolerated_share=tolerated_share
+        minority,
+        encoding.discrete_features,
+        FEATURES.number,
+        tie_break="case_id",
+        k=k,
+        named_by="case_id",
+        tolerated_share=tolerated_share,
     )
     pairs = near.lists.selectExpr("id AS case_id", "posexplode(neighbours) AS (place, neighbour)")
     return pairs.selectExpr("case_id", "place + 1 AS rank", "neighbour.id AS neighbour_id", "neighbour.distance")
@@ -53,9 +62,9 @@ def oversample_minority(spark: SparkSession, data_dir: str, out_dir: str | None
     rows, encoding, counts = encoded_cases(spark, data_dir)
     synthetic = synthesise(rows, encoding, Imbalance.of(counts), "case_id", seed)
     real = rows.selectExpr("case_id", "false AS is_synthetic", LEVEL, *FEATURES.names)
+    marked = synthetic.withColumn("is_synthetic", F.lit(True))
     with new_release(spark, out_dir) as release:
-        release.write(
-            balanced=real.unionByName(synthetic.withColumn("is_synthetic", F.lit(True)), allowMissingColumns=True),
-            class_counts=class_count_table(spark, before=counts, after=Imbalance.of(counts).levelled(counts)),
-        )
-    return release.read("balanced").where("is_synthetic").select(*synthetic.columns)
+        release.write(balanced=real.unionByName(marked, allowMissingColumns=True))
+        balanced = release.read("balanced")
+        release.write(class_counts=class_counts({"before": balanced.where("NOT is_synthetic"), "after": balanced}))
+    return balanced.where("is_synthetic").select(*synthetic.columns)

@@ -5,16 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import computed_once, count_rows, named
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, one_of, stacked
 from tabrisk.operators import forms, scoring
 from tabrisk.operators.encoding import code_table
 from tabrisk.operators.ordering import top_per_group
 from tabrisk.operators.scoring import Bundle
-from tabrisk.plans.inputs import load_bundle, scored_requests, valid_requests
-from tabrisk.rules import DISPLAY_CLASSES, HIGH
+from tabrisk.plans.inputs import load_bundle, prepared_survey, scored_requests, valid_requests
+from tabrisk.rules import DISPLAY_CLASSES, HIGH, LEVEL
 from tabrisk.sellers import FEATURES, FILE_LAYOUT, RULES
-from tabrisk.session import computed_once, concurrently
+from tabrisk.session import concurrently
 from tabrisk.sources.bundles import SERVED
 from tabrisk.sources.dated_log import DatedLog
 from tabrisk.sources.deliveries import Ingested
@@ -56,7 +57,9 @@ class RequestLog:
         return self.scored.read().select("request_id", *_RESULT)
 
 
-def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED
+) -> DataFrame:
     """Validate and score the submitted forms, add them to the ``RequestLog`` in ``out_dir``, and return the log."""
     log = RequestLog(spark, output_folder(spark, out_dir))
     log.take(read_table(spark, data_dir, "form_requests"), load_bundle(spark, data_dir, bundle))
@@ -65,9 +68,10 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def rejected_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the forms that cannot be scored, with the reason. Writes them in full as ``rejected``."""
-    faulty = forms.with_rejection_reason(read_table(spark, data_dir, "form_requests"), FEATURES).where("reason IS NOT NULL")
+    requests = read_table(spark, data_dir, "form_requests")
+    faulty = forms.with_rejection_reason(requests, FEATURES).where("reason IS NOT NULL")
     with new_release(spark, out_dir) as release:
-        release.write(rejected=faulty.groupBy(*faulty.columns).agg(F.count("*").alias("deliveries")))
+        release.write(rejected=count_rows(faulty, *faulty.columns, into="deliveries"))
     return release.read("rejected").select("request_id", "submitted_at", "edad", "reason", "deliveries")
 
 
@@ -77,15 +81,25 @@ def score_cases(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVE
     return scored.select("case_id", "prediction", "p_alto", "p_bajo", "was_unknown")
 
 
-def score_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
+def score_survey(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVED) -> DataFrame:
+    """Score the cleaned survey with a saved model, and set its verdict beside the level that the rules give."""
+    model = load_bundle(spark, data_dir, bundle)
+    scored = scoring.score(computed_once(prepared_survey(spark, data_dir, *RULES.columns).labelled()), model)
+    return scored.select("record_id", LEVEL, "prediction", "p_alto", "p_bajo", "was_unknown")
+
+
+def score_survey_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED
+) -> DataFrame:
     """Score the records of the delivered files, whatever columns each file has.
 
     A file without an age column is scored as of age 0; an unreadable age counts as the mean. Writes what
     ``ingest_survey_files`` writes, and ``scored``.
     """
     model = load_bundle(spark, data_dir, bundle)
+    files = read_table(spark, data_dir, "survey_files")
     with new_release(spark, out_dir) as release:
-        records = Ingested.of(read_table(spark, data_dir, "survey_files"), FILE_LAYOUT).write_to(release).records("absent_columns")
+        records = Ingested.of(files, FILE_LAYOUT).write_to(release).records("absent_columns")
         records = records.withColumn("edad", F.expr("if(array_contains(absent_columns, 'edad'), '0', edad)"))
         scored = scoring.score(records, model, scoring.typed_in_inputs(FEATURES, records.columns))
         release.write(scored=scored.select("file_id", "record_no", "p_bajo", "prediction", "was_unknown"))
@@ -95,37 +109,56 @@ def score_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def score_with_training_rules(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVED) -> DataFrame:
     """Score requests after cleaning them as the training data was cleaned, and flag the verdicts that change."""
     model = load_bundle(spark, data_dir, bundle)
-    plain = scored_requests(spark, data_dir, model).selectExpr("request_id", *FEATURES.names, "prediction AS plain_prediction")
-    scored = scoring.score(forms.cleaned_as_in_training(computed_once(plain), model, RULES), model)
-    verdicts = scored.select("request_id", "p_bajo", "prediction", "plain_prediction").distinct()
-    return verdicts.withColumn("changed", F.expr("prediction != plain_prediction"))
+    return (
+        scored_requests(spark, data_dir, model)
+        .selectExpr("request_id", *FEATURES.names, "prediction AS plain_prediction")
+        .transform(computed_once)
+        .transform(forms.cleaned_as_in_training, model, RULES)
+        .transform(scoring.score, model)
+        .select("request_id", "p_bajo", "prediction", "plain_prediction")
+        .distinct()
+        .withColumn("changed", F.expr("prediction != plain_prediction"))
+    )
 
 
 def request_advice(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVED) -> DataFrame:
     """Make each request's result sheet: the displayed class, both percentages and the follow-up actions."""
-    scored = scored_requests(spark, data_dir, bundle).select("request_id", "prediction", "p_alto", "p_bajo").distinct()
-    sheets = scored.withColumn("display_class", scoring.display_class("prediction")).selectExpr(
-        "request_id", "display_class", "bround(p_alto * 100, 2) AS pct_vulnerable", "bround(p_bajo * 100, 2) AS pct_no_vulnerable"
-    )
     # Display classes are unique in the table, so at most two rows are broadcast.
     advice = read_table(spark, data_dir, "advice_lists").where(one_of("display_class", DISPLAY_CLASSES.values()))
-    listed = sheets.join(F.broadcast(advice), "display_class", "left").selectExpr("*", "posexplode_outer(actions) AS (place, action)")
-    return listed.selectExpr(
-        "request_id", "coalesce(place + 1, 0) AS position", "display_class", "pct_vulnerable", "pct_no_vulnerable", "action"
+    return (
+        scored_requests(spark, data_dir, bundle)
+        .select("request_id", "prediction", "p_alto", "p_bajo")
+        .distinct()
+        .withColumn("display_class", scoring.display_class("prediction"))
+        .select("*", *named(pct_vulnerable="bround(p_alto * 100, 2)", pct_no_vulnerable="bround(p_bajo * 100, 2)"))
+        .join(F.broadcast(advice), "display_class", "left")
+        .selectExpr("*", "posexplode_outer(actions) AS (place, action)")
+        .withColumn("position", F.expr("coalesce(place + 1, 0)"))
+        .select("request_id", "position", "display_class", "pct_vulnerable", "pct_no_vulnerable", "action")
     )
 
 
 def priority_requests(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVED, k: int = 10) -> DataFrame:
     """Give each municipality its ``k`` most vulnerable applicants, to be attended first."""
-    scored = scored_requests(spark, data_dir, bundle).where("municipio_id IS NOT NULL")
-    verdicts = computed_once(scored.select("municipio_id", "request_id", "prediction", "margin", "p_alto"))
-    applicants = verdicts.where(f"prediction = '{HIGH}'").distinct()
-    return top_per_group(applicants, ["municipio_id"], ["margin", "request_id"], k).select("municipio_id", "rank", "request_id", "p_alto")
+    return (
+        scored_requests(spark, data_dir, bundle)
+        .where("municipio_id IS NOT NULL")
+        .select("municipio_id", "request_id", "prediction", "margin", "p_alto")
+        .transform(computed_once)
+        .where(F.col("prediction") == HIGH)
+        .distinct()
+        .transform(top_per_group, ["municipio_id"], ["margin", "request_id"], k)
+        .select("municipio_id", "rank", "request_id", "p_alto")
+    )
 
 
 def _coded_requests(spark: SparkSession, data_dir: str, model: Bundle) -> DataFrame:
-    """Valid requests with their categories as standard text, and beside each its code, null if unknown."""
-    requests = valid_requests(spark, data_dir).withColumns({name: cells.standard(name) for name in FEATURES.categories})
+    """Valid requests with their categories as standard text, and beside each choice its code, null if unknown."""
+    requests = (
+        valid_requests(spark, data_dir)
+        .withColumns({name: cells.standard(name) for name in FEATURES.categories})
+        .withColumns({f"{name}_code": cells.ticked(name) for name in FEATURES.flags})
+    )
     for name in FEATURES.categories:
         requests = model.encoding.encoders[name].encode(requests, name, f"{name}_code")
     return requests
@@ -135,21 +168,30 @@ def form_option_usage(spark: SparkSession, data_dir: str, bundle: str | Bundle =
     """List the options that the model lets the form offer, and how often each was chosen."""
     model = load_bundle(spark, data_dir, bundle)
     options = forms.options(model)
-    codes = [cells.ticked(name).alias(name) if name in FEATURES.flags else F.col(f"{name}_code").alias(name) for name in options]
-    choices = _coded_requests(spark, data_dir, model).select("request_id", *codes).distinct()
-    counts = choices.unpivot([], list(options), "field", "code").groupBy("field", "code").count()
-    offered = code_table(spark, options).join(counts, ["field", "code"], "left")
-    return offered.selectExpr("field", "value", "code", "coalesce(count, 0) AS n_requests")
+    chosen = (
+        _coded_requests(spark, data_dir, model)
+        .selectExpr("request_id", *(f"{name}_code AS {name}" for name in options))
+        .distinct()
+        .unpivot([], list(options), "field", "code")
+        .transform(count_rows, "field", "code", into="n_requests")
+    )
+    offered = code_table(spark, options).join(chosen, ["field", "code"], "left")
+    return offered.selectExpr("field", "value", "code", "coalesce(n_requests, 0) AS n_requests")
 
 
 def unknown_category_report(spark: SparkSession, data_dir: str, bundle: str | Bundle = SERVED) -> DataFrame:
     """Show the submitted category values that the model has never seen, and what it takes them for."""
     model = load_bundle(spark, data_dir, bundle)
-    unknown = stacked([(literal(name), f"if({name}_code IS NULL, {name}, NULL)") for name in FEATURES.categories], ["field", "value"])
-    sightings = _coded_requests(spark, data_dir, model).select("request_id", F.to_date("submitted_at").alias("day"), unknown)
-    counts = sightings.where("value IS NOT NULL").distinct().groupBy("field", "value").agg(
-        F.count("*").alias("n_requests"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    unknown = [(literal(name), f"if({name}_code IS NULL, {name}, NULL)") for name in FEATURES.categories]
+    # One row per category.
+    first_classes = F.broadcast(code_table(spark, model.encoding.encoders).where("code = 0"))
+    return (
+        _coded_requests(spark, data_dir, model)
+        .select("request_id", F.to_date("submitted_at").alias("day"), stacked(unknown, ["field", "value"]))
+        .where("value IS NOT NULL")
+        .distinct()
+        .groupBy("field", "value")
+        .agg(*named(n_requests="count(*)", first_date="min(day)", last_date="max(day)"))
+        .join(first_classes.selectExpr("field", "value AS treated_as"), "field", "left")
+        .select("field", "value", "treated_as", "n_requests", "first_date", "last_date")
     )
-    first_classes = code_table(spark, model.encoding.encoders).where("code = 0").selectExpr("field", "value AS treated_as")
-    report = counts.join(F.broadcast(first_classes), "field", "left")
-    return report.select("field", "value", "treated_as", "n_requests", "first_date", "last_date")

@@ -5,6 +5,7 @@ from tabrisk.plans.inputs_sql import (
     FLAGS,
     REQUESTS,
     SCORED_REQUESTS,
+    SURVEY,
     USABLE_BUNDLES,
     by_field,
     each,
@@ -15,7 +16,9 @@ from tabrisk.plans.inputs_sql import (
 
 _CLASSES = " UNION ALL ".join(f"SELECT '{name}' AS field, {name}_classes AS classes FROM served" for name in CATEGORIES)
 _CHOICES = by_field(
-    "requests", {name: standard(name) for name in CATEGORIES} | {flag: flag for flag in FLAGS}, "request_id, submitted_at"
+    "requests",
+    {name: standard(name) for name in CATEGORIES} | {flag: flag for flag in FLAGS},
+    "request_id, submitted_at",
 )
 
 SCORE_REQUESTS = f"""
@@ -29,12 +32,17 @@ REJECTED_REQUESTS = f"""
 SCORE_CASES = f"""
     WITH {USABLE_BUNDLES} SELECT case_id, prediction, p_alto, p_bajo, was_unknown FROM {scored("reviewed_cases")}"""
 
+SCORE_SURVEY = f"""
+    WITH {USABLE_BUNDLES}, {SURVEY}
+    SELECT record_id, nivel, prediction, p_alto, p_bajo, was_unknown FROM {scored("labelled")}"""
+
 SCORE_WITH_TRAINING_RULES = f"""
     WITH {SCORED_REQUESTS},
     folded AS (SELECT * REPLACE ({each(folded, CATEGORIES)}) FROM requests),
     collapsed AS (
         SELECT folded.* REPLACE (
-            if(list_contains(producto_que_vende_classes, producto_que_vende), producto_que_vende, 'OTROS') AS producto_que_vende,
+            if(list_contains(producto_que_vende_classes, producto_que_vende), producto_que_vende, 'OTROS')
+                AS producto_que_vende,
             if(list_contains(nacionalidad_classes, nacionalidad), nacionalidad, 'OTRA') AS nacionalidad)
         FROM folded, served),
     derived AS (
@@ -46,7 +54,8 @@ SCORE_WITH_TRAINING_RULES = f"""
 
 REQUEST_ADVICE = f"""
     WITH {SCORED_REQUESTS},
-    steps AS (SELECT display_class, generate_subscripts(actions, 1) AS place, unnest(actions) AS action FROM advice_lists)
+    steps AS (
+        SELECT display_class, generate_subscripts(actions, 1) AS place, unnest(actions) AS action FROM advice_lists)
     SELECT request_id, coalesce(place, 0)::INT AS position, display_class,
            round_even(p_alto * 100, 2) AS pct_vulnerable, round_even(p_bajo * 100, 2) AS pct_no_vulnerable, action
     FROM scored LEFT JOIN steps USING (display_class)"""

@@ -1,65 +1,59 @@
-"""Training from end to end: split, oversample, tune, refit, evaluate and save."""
+"""Training on the survey from end to end: label, split, oversample, tune, refit, evaluate and save."""
 
 from collections.abc import Sequence
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabrisk.functions import arithmetic
-from tabrisk.functions.literals import literal
-from tabrisk.operators import logistic, scoring, tuning
-from tabrisk.operators.encoding import Encoding, tidy_inputs
-from tabrisk.operators.evaluation import CONFUSION, Evaluation, measure_groups
+from tabrisk.frames import count_rows, local_table
+from tabrisk.operators import tuning
+from tabrisk.operators.evaluation import Evaluation
 from tabrisk.operators.labelling import Preparation
-from tabrisk.operators.logistic import Problem
 from tabrisk.operators.metrics import MEASURES
-from tabrisk.operators.oversampling import Imbalance, synthesise, synthesise_counted, synthesise_samples
+from tabrisk.operators.oversampling import Imbalance, synthesise_counted
 from tabrisk.operators.scoring import Bundle, with_verdict
-from tabrisk.operators.splitting import FOLDS, class_count_table, random_split, require_levels
-from tabrisk.plans.inputs import cases, encoded_cases, load_bundle
-from tabrisk.rules import HIGH, LEVEL, Rules
+from tabrisk.operators.splitting import FOLDS, class_counts, random_split, require_levels
+from tabrisk.operators.tuning import Candidate
+from tabrisk.rules import HIGH, LEVEL, LEVELS, Rules
 from tabrisk.sellers import FEATURES, FILE_LAYOUT, RULES
-from tabrisk.session import concurrently, local_table, union_all
-from tabrisk.sources.bundles import SERVED, BundleStore
+from tabrisk.session import concurrently
+from tabrisk.sources.bundles import BundleStore
 from tabrisk.sources.deliveries import Ingested
 from tabrisk.sources.releases import Release, new_release
-from tabrisk.sources.storage import output_folder, stored
+from tabrisk.sources.storage import stored
 from tabrisk.sources.tables import read_table, read_table_as_stored
 
-_RATING = (LEVEL, "split", "p_bajo", "prediction")
+_SUMMARY = (
+    "n_read BIGINT, n_kept BIGINT, n_alto BIGINT, n_test BIGINT, n_synthetic BIGINT, "
+    "best_c DOUBLE, best_penalty STRING, cv_f1 DOUBLE, "
+    "accuracy DOUBLE, weighted_precision DOUBLE, weighted_recall DOUBLE, weighted_f1 DOUBLE, auc DOUBLE"
+)
 
 
-class _Trained(NamedTuple):
-    bundle: Bundle
-    winner: tuning.Candidate
-    level_counts: dict[str, int]
-    n_test: int
-    n_synthetic: int
-
-
-def _train(records: DataFrame, identity: Sequence[str], rules: Rules, release: Release) -> _Trained:
-    """Train on raw survey records, and write the feature table, the ratings and all reports."""
+def _train(records: DataFrame, identity: Sequence[str], rules: Rules, release: Release) -> tuple[Bundle, Candidate]:
+    """Train on raw survey records and write all tables. Returns the model and the candidate that won."""
     spark = records.sparkSession
-    prepared = Preparation(records, rules)
+    prepared = Preparation.fit(records, rules)
     encoding = prepared.encoding(FEATURES)
     require_levels(prepared.level_counts, minimum=2)
     release.write(features=encoding.apply(prepared.labelled()).select(*identity, *FEATURES.names, LEVEL))
-
     split = random_split(release.read("features"), identity, FOLDS)
-    imbalance = Imbalance.of(split.train_counts)
-    # Whole-year ages and a few categories leave far fewer patterns than rows; training needs only their counts.
-    patterns = stored(split.train.groupBy(LEVEL, *FEATURES.names, "fold").agg(F.count("*").alias("n")))
-    synthetic = stored(synthesise_counted(patterns, encoding, imbalance, FOLDS))
-    search = tuning.grid_search(patterns.unionByName(synthetic), FEATURES.names, weight="n")
 
-    stages = {"train": split.train_counts, "test": split.test_counts, "oversampled": imbalance.levelled(split.train_counts)}
-    rated = with_verdict(split.rows, search.best.refit.margin(FEATURES.names)).select(*identity, *_RATING)
-    release.write(rated=rated, class_counts=class_count_table(spark, **stages), **search.tables(spark))
-    Evaluation(release.read("rated").where("split = 'test'")).write_to(release)
-    bundle = Bundle.of(encoding, search.best.refit)
-    return _Trained(bundle, search.best, prepared.level_counts, sum(split.test_counts.values()), imbalance.shortfall)
+    # Whole-year ages and a few categories leave far fewer patterns than rows; training needs only their counts.
+    patterns = stored(count_rows(split.rows, LEVEL, *FEATURES.names, "fold"))
+    train, test = patterns.where("fold IS NOT NULL"), patterns.where("fold IS NULL")
+    synthetic = stored(synthesise_counted(train, encoding, Imbalance.of(split.train_counts), FOLDS))
+    balanced = train.unionByName(synthetic)
+    search = tuning.grid_search(balanced, FEATURES.names, weight="n")
+
+    rated = with_verdict(split.rows, search.best.refit.margin(FEATURES.names))
+    tables = {
+        "rated": rated.select(*identity, LEVEL, "split", "p_bajo", "prediction"),
+        "class_counts": class_counts({"train": train, "test": test, "oversampled": balanced}, weight="n"),
+        **search.tables(spark),
+    }
+    evaluation = Evaluation(rated.where("split = 'test'"))
+    concurrently(spark, lambda: release.write(**tables), lambda: evaluation.write_to(release))
+    return Bundle.of(encoding, search.best.refit), search.best
 
 
 def train_on_survey(
@@ -71,129 +65,43 @@ def train_on_survey(
     the test rows. The level follows from four of the features, so near-perfect metrics prove little.
     """
     with new_release(spark, out_dir) as release:
-        trained = _train(read_table_as_stored(spark, data_dir, "survey_records"), ["record_id"], rules, release)
-    BundleStore(spark, release.folder).save(save_as, trained.bundle)
+        bundle, _ = _train(read_table_as_stored(spark, data_dir, "survey_records"), ["record_id"], rules, release)
+    BundleStore(spark, release.folder).save(save_as, bundle)
     return release.read("rated")
 
 
-def train_on_deliveries(files: DataFrame, out_dir: str | None = None, save_as: str = "survey", rules: Rules = RULES) -> DataFrame:
-    """Go from raw delimited files to a tuned, evaluated and saved model, and return a one-row summary.
+def _summary(release: Release, n_read: int, winner: Candidate) -> DataFrame:
+    counts = {(stage, level): n for stage, level, n in release.read("class_counts").collect()}
+    metrics = dict(release.read("metrics").collect())
+
+    def total(*stages: str, levels: Sequence[str] = LEVELS) -> int:
+        return sum(counts.get((stage, level), 0) for stage in stages for level in levels)
+
+    n_kept, n_alto = total("train", "test"), total("train", "test", levels=[HIGH])
+    sizes = (n_read, n_kept, n_alto, total("test"), total("oversampled") - total("train"))
+    quality = (metrics[name] for name in ("accuracy", *MEASURES, "auc"))
+    return local_table(release.spark, [(*sizes, *winner.penalty, winner.mean_f1, *quality)], _SUMMARY)
+
+
+def train_on_deliveries(
+    files: DataFrame, out_dir: str | None = None, save_as: str = "survey", rules: Rules = RULES
+) -> DataFrame:
+    """Go from a table of raw delimited files to a tuned, evaluated and saved model; returns a one-row summary.
 
-    Writes all that ``ingest_survey_files`` and ``train_on_survey`` write. If a stage fails, neither
-    the tables nor the model are published.
+    Writes all that ``ingest_survey_files`` and ``train_on_survey`` write, and ``summary``. If a stage
+    fails, neither the tables nor the model are published.
     """
-    spark = files.sparkSession
-    with new_release(spark, out_dir) as release:
+    with new_release(files.sparkSession, out_dir) as release:
         ingested = Ingested.of(files, FILE_LAYOUT).write_to(release)
-        supplied = (f"bool_or(NOT array_contains(absent_columns, '{column}'))" for column in rules.columns)
-        n_read, *present = ingested.files().where("status = 'ok'").selectExpr("sum(n_records)", *supplied).head()
-        records = ingested.records().drop(*(column for column, found in zip(rules.columns, present) if not found))
-        trained = _train(records, ["file_id", "record_no"], rules, release)
-
-        metrics = dict(release.read("metrics").collect())
-        summary = {
-            "n_read BIGINT": n_read,
-            "n_kept BIGINT": sum(trained.level_counts.values()),
-            "n_alto BIGINT": trained.level_counts[HIGH],
-            "n_test BIGINT": trained.n_test,
-            "n_synthetic BIGINT": trained.n_synthetic,
-            "best_c DOUBLE": trained.winner.penalty.c,
-            "best_penalty STRING": trained.winner.penalty.kind,
-            "cv_f1 DOUBLE": trained.winner.mean_f1,
-            "accuracy DOUBLE": metrics["accuracy"],
-            **{f"weighted_{name} DOUBLE": metrics[name] for name in MEASURES},
-            "auc DOUBLE": metrics["auc"],
-        }
-        release.write(summary=local_table(spark, [summary.values()], ", ".join(summary)))
-    BundleStore(spark, release.folder).save(save_as, trained.bundle)
+        n_read, in_no_file = ingested.overview()
+        bundle, winner = _train(ingested.records().drop(*in_no_file), ["file_id", "record_no"], rules, release)
+        release.write(summary=_summary(release, n_read, winner))
+    BundleStore(release.spark, release.folder).save(save_as, bundle)
     return release.read("summary")
 
 
-def train_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, save_as: str = "survey") -> DataFrame:
-    """Train the vulnerability model on all delivered survey files; see ``train_on_deliveries``."""
+def train_from_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_as: str = "survey"
+) -> DataFrame:
+    """Train, evaluate and save the vulnerability model on all delivered survey files, and summarise the run."""
     return train_on_deliveries(read_table(spark, data_dir, "survey_files"), out_dir, save_as)
-
-
-def train_without_leakage(spark: SparkSession, data_dir: str, out_dir: str | None = None, save_as: str = "cases") -> DataFrame:
-    """Tune on the cases so that no test or validation row shapes an encoding or a synthetic row.
-
-    Every fold, and the final refit, gets its own encoding and its own oversampling. The six training sets
-    still go through neighbour search and fitting together. Writes ``candidates`` and ``fold_scores``.
-    """
-    split = random_split(cases(spark, data_dir).withColumns(tidy_inputs(FEATURES)), ["case_id"], FOLDS)
-    train = stored(split.train.select("case_id", *FEATURES.names, LEVEL, "fold"))
-    samples = range(FOLDS + 1)
-    encodings = concurrently(spark, *(partial(Encoding.fit, train.where(f"fold != {i}"), FEATURES) for i in samples))
-    encoded = stored(union_all(encodings[i].apply(train).withColumn("sample", F.lit(i)) for i in samples))
-
-    real = encoded.where("fold != sample")
-    synthetic = synthesise_samples(real, encodings[FOLDS], {i: Imbalance.of(split.counts_without(i)) for i in samples}, "case_id")
-    fitting = real.unionByName(synthetic, allowMissingColumns=True)
-    search = tuning.grid_search_on_samples(fitting, encoded.where("fold = sample"), FEATURES.names)
-
-    bundle = Bundle.of(encodings[FOLDS], search.best.refit)
-    with new_release(spark, out_dir) as release:
-        release.write(**search.tables(spark))
-    BundleStore(spark, release.folder).save(save_as, bundle)
-    return with_verdict(bundle.encoding.apply(split.rows), search.best.refit.margin(FEATURES.names)).select("case_id", *_RATING)
-
-
-def oversampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with and without synthetic rows on one split, to show what oversampling gains and costs."""
-    rows, encoding, counts = encoded_cases(spark, data_dir)
-    split = random_split(rows, ["case_id"])
-    imbalance = Imbalance.of(split.train_counts)
-    synthetic = synthesise(split.train, encoding, imbalance, "case_id")
-    balanced = split.train.unionByName(synthetic, allowMissingColumns=True)
-    plain, oversampled = logistic.fit(balanced, FEATURES.names, [Problem(among="synthetic_no IS NULL"), Problem()])
-
-    n_real = sum(split.train_counts.values())
-    n_train = {"plain": n_real, "oversampled": n_real + imbalance.shortfall}
-    margins = split.test.withColumns({"plain": plain.margin(FEATURES.names), "oversampled": oversampled.margin(FEATURES.names)})
-    rated = with_verdict(margins.unpivot(LEVEL, list(n_train), "variant", "margin"), F.col("margin"))
-    minority = Imbalance.of(counts).level
-    return measure_groups(rated, ["variant"]).selectExpr(
-        "variant",
-        f"bigint({literal(n_train)}[variant]) AS n_train",
-        f"{CONFUSION.total} AS n_test",
-        f"{CONFUSION.measure('precision', minority)} AS minority_precision",
-        f"{CONFUSION.measure('recall', minority)} AS minority_recall",
-        f"{CONFUSION.weighted('f1')} AS weighted_f1",
-        "auc",
-    )
-
-
-def retrain_and_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
-    """Retrain on the cases, and serve the new model only if its F1 on held-out cases beats the served one's.
-
-    The served model is the one marked so in ``out_dir``, or ``bundle`` on the first run. Writes both models'
-    ``test_metrics`` and saves both under names of this run. The mark moves last and in one step, so it
-    always points to a complete model.
-    """
-    labelled = cases(spark, data_dir)
-    store = BundleStore(spark, output_folder(spark, out_dir))
-    served = store.served_name()
-    current = store.load(served) if served else load_bundle(spark, data_dir, bundle)
-    encoding, split = concurrently(
-        spark,
-        lambda: Encoding.fit(labelled.withColumns(tidy_inputs(FEATURES)), FEATURES),
-        lambda: random_split(labelled, ["case_id"]),
-    )
-    (model,) = logistic.fit(encoding.apply(split.train.withColumns(tidy_inputs(FEATURES))), FEATURES.names)
-    models = {"current": current, "new": Bundle.of(encoding, model)}
-    margins = scoring.with_margins(split.rows, FEATURES, models, "case_id", LEVEL, "split")
-
-    tested = margins.where("split = 'test'").unpivot(LEVEL, list(models), "model", "margin")
-    counted = tested.withColumn("prediction", scoring.prediction("margin")).groupBy("model").agg(*CONFUSION.counts())
-    weighted = (f"{CONFUSION.weighted(name)} AS weighted_{name}" for name in MEASURES)
-    with new_release(spark, store.folder) as release:
-        for name, saved in models.items():
-            store.save(f"{name}_{release.name}", saved)
-        if not served:
-            store.serve(f"current_{release.name}")
-        release.write(test_metrics=counted.selectExpr("*", f"{CONFUSION.accuracy} AS accuracy", *weighted))
-    f1 = dict(release.read("test_metrics").select("model", "weighted_f1").collect())
-    if promoted := f1["new"] > f1["current"]:
-        store.serve(f"new_{release.name}")
-    probabilities = (arithmetic.sigmoid(name).alias(f"p_bajo_{name}") for name in models)
-    return margins.select("case_id", LEVEL, "split", *probabilities, F.lit(promoted).alias("promoted"))

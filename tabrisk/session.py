@@ -1,28 +1,27 @@
-"""Spark session set-up, and the small helpers that every job needs from a session."""
+"""Starting a Spark session, and running several of its actions at once."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from itertools import islice
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
+# The jobs give the same results in any session; these settings only make them faster or tidier.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets a longer method, so Spark should rather split such a stage up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A training run alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, folders are listed fastest without a job and files are renamed fastest without a shell.
+# On one machine, files are cheap to open and to list, and are renamed fastest without starting a shell.
 _SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
@@ -47,34 +46,10 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return SparkSession.builder.appName("tabrisk").config(map=options).getOrCreate()
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Turn a few fitted values into a table. Going through Arrow keeps Python workers out of the plan."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
-def computed_once(rows: DataFrame) -> DataFrame:
-    """Pass rows through a one-row generator, which Catalyst does not look behind.
-
-    Without it, a later filter gets its own copy of each expensive expression that it mentions.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")
-
-
-def in_batches(table: DataFrame, size: int) -> Iterator[list[Row]]:
-    """Walk through a table of job parameters, ``size`` rows at a time."""
-    rows = table.toLocalIterator()
-    while batch := list(islice(rows, size)):
-        yield batch
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that the short ones fill the gaps of the long ones."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

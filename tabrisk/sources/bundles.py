@@ -1,6 +1,7 @@
 """Saved models: rows of a bundle table, and folders that training jobs write and scoring jobs load."""
 
 import hashlib
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.errors import BundleNotFoundError, UnusableBundleError
+from tabrisk.frames import in_batches
 from tabrisk.operators.encoding import Encoding, ListedEncoder, Scaler, TableEncoder
 from tabrisk.operators.scoring import Bundle
 from tabrisk.rules import LEVEL, LEVELS, FeatureSet
-from tabrisk.session import in_batches
 from tabrisk.sources.releases import latest_release, new_release
 
+logger = logging.getLogger(__name__)
+
 SERVED = "current"
 
 _PLAIN_NAME = re.compile(r"[a-z0-9][a-z0-9_-]{0,63}")
@@ -39,16 +42,17 @@ def find_bundle(bundles: DataFrame, name: str, features: FeatureSet) -> Bundle:
     return bundle_from_row(found, features)
 
 
-def all_bundles(bundles: DataFrame, features: FeatureSet, at_a_time: int = 16) -> Iterator[dict[str, Bundle | None]]:
-    """Every model of a bundle table by name, a few at a time; None stands for an unusable one."""
-
-    def usable(row: Row) -> Bundle | None:
-        try:
-            return bundle_from_row(row, features)
-        except UnusableBundleError:
-            return None
-
-    return ({row.bundle_name: usable(row) for row in rows} for rows in in_batches(bundles, at_a_time))
+def usable_bundles(bundles: DataFrame, features: FeatureSet, at_a_time: int = 16) -> Iterator[dict[str, Bundle]]:
+    """The usable models of a bundle table by name, a few at a time. The others are logged and left out."""
+    for rows in in_batches(bundles, at_a_time):
+        usable = {}
+        for row in rows:
+            try:
+                usable[row.bundle_name] = bundle_from_row(row, features)
+            except UnusableBundleError as error:
+                logger.warning("model %r is refused: %s", row.bundle_name, error)
+        if usable:
+            yield usable
 
 
 @dataclass(frozen=True)
@@ -68,9 +72,10 @@ class BundleStore:
 
     def save(self, name: str, bundle: Bundle) -> None:
         encoding = bundle.encoding
-        listed = {field: e.classes for field, e in encoding.encoders.items() if isinstance(e, ListedEncoder)}
+        tables = {field: own.codes for field, own in encoding.encoders.items() if isinstance(own, TableEncoder)}
+        listed = {field: own.classes for field, own in encoding.encoders.items() if field not in tables}
         with new_release(self.spark, self._folder_of(name)) as release:
-            release.write(**{field: e.codes for field, e in encoding.encoders.items() if field not in listed})
+            release.write(**tables)
             release.notes.update(
                 name=name,
                 features=bundle.terms,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabrisk.session import local_table
+from tabrisk.frames import local_table
 from tabrisk.sources.storage import Files
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -40,7 +40,7 @@ class DatedLog:
         files = Files(self.spark, self.path)
         days = entries.select(F.col(self.day).cast("string")).distinct().collect() if files.exists() else []
         partitions = (f"{self.day}={day or _NO_DAY}" for (day,) in days)
-        return self._read([f"{self.path}/{name}" for name in partitions if files.exists(name)])
+        return self._read([f"{self.path}/{partition}" for partition in partitions if files.exists(partition)])
 
     def add(self, entries: DataFrame) -> None:
         """Append the entries whose key the log lacks. Existing entries never change."""

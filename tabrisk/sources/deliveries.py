@@ -1,4 +1,10 @@
-"""Delivered files that lie in a table, one row of bytes each, with whatever separator and encoding."""
+"""Delivered files that lie in a table, one row of bytes each, with whatever separator and encoding.
+
+Files are parsed where they are read, without a shuffle. A file too large to be one row belongs on storage,
+where ``tabrisk.sources.exports`` shares it between tasks.
+"""
+
+from __future__ import annotations
 
 from dataclasses import dataclass
 
@@ -52,34 +58,31 @@ def with_header(rows: DataFrame, text: str, layout: FileLayout) -> DataFrame:
 
 
 def parse(files: DataFrame, layout: FileLayout) -> DataFrame:
-    """Add the dialect, the file's ``status`` and, if that is 'ok', ``n_records`` and ``grid``.
+    """Add the dialect, the file's ``status`` and, if that is 'ok', its ``records`` and ``n_records``.
 
-    The grid holds the cells of the header and then those of each record.
+    The records are still whole texts, and the first of them is the header.
     """
-    status = """CASE WHEN encoding IS NULL THEN 'skipped'
-                     WHEN separator IS NULL THEN 'no_header'
-                     WHEN _cut_off THEN 'open_quote'
-                     WHEN array_max(transform(grid, record -> size(record))) > size(header) THEN 'long_record'
-                     ELSE 'ok' END"""
+    status = (
+        F.when(F.isnull("encoding"), "skipped")
+        .when(F.isnull("separator"), "no_header")
+        .when(delimited.ends_inside_quote("try_element_at(records, -1)", "separator"), "open_quote")
+        .when(delimited.has_long_record("records", "separator", "size(header)"), "long_record")
+        .otherwise("ok")
+    )
     return (
         with_dialect(files, layout)
-        .withColumn("_records", delimited.records("text", "separator"))
-        .withColumns(
-            {
-                "grid": delimited.table_cells("_records", "separator"),
-                "_cut_off": delimited.ends_inside_quote("try_element_at(_records, -1)", "separator"),
-            }
-        )
-        .withColumn("status", F.expr(status))
-        .withColumn("grid", F.expr("if(status = 'ok', grid, NULL)"))
-        .withColumn("n_records", F.expr("bigint(array_size(grid) - 1)"))
-        .drop("text", "_records", "_cut_off")
+        .withColumn("records", delimited.records("text", "separator"))
+        .withColumn("status", status)
+        .withColumn("records", F.expr("if(status = 'ok', records, NULL)"))
+        .withColumn("n_records", F.expr("bigint(array_size(records) - 1)"))
+        .drop("text")
     )
 
 
 def explode_records(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row of ``cells`` per ``record_no``. The header is number 0; a file without cells has one null row."""
-    return parsed.selectExpr(*carried, "posexplode_outer(grid) AS (record_no, cells)")
+    """One row of ``cells`` per ``record_no``. The header is number 0; an unread file has one null row."""
+    records = parsed.selectExpr(*carried, "separator", "posexplode_outer(records) AS (record_no, record)")
+    return records.select(*carried, "record_no", delimited.record_cells("record", "separator").alias("cells"))
 
 
 def declared_columns(layout: FileLayout) -> list[Column]:
@@ -104,10 +107,12 @@ class Ingested:
     layout: FileLayout
 
     @classmethod
-    def of(cls, files: DataFrame, layout: FileLayout) -> "Ingested":
+    def of(cls, files: DataFrame, layout: FileLayout) -> Ingested:
         kept_bytes = f"if({IS_UNREADABLE}, content, NULL) AS content"
-        parsed = parse(files, layout).withColumns(
-            {"absent_columns": absent_columns(layout), "file": F.expr(f"struct({', '.join(_FILE_FACTS)}, {kept_bytes})")}
+        parsed = (
+            parse(files, layout)
+            .withColumn("absent_columns", absent_columns(layout))
+            .withColumn("file", F.expr(f"struct({', '.join(_FILE_FACTS)}, {kept_bytes})"))
         )
         origin = ("file_id", "municipio_id", "delivered_at", "absent_columns")
         rows = explode_records(parsed, *origin, "file", "slots").selectExpr(
@@ -120,7 +125,7 @@ class Ingested:
         )
         return cls(rows.select(*origin, "record_no", *declared_columns(layout), "file", "part"), layout)
 
-    def write_to(self, release: Release) -> "Ingested":
+    def write_to(self, release: Release) -> Ingested:
         """Write the parsed table, the quarantine and the warnings, and go on from the written table."""
         release.write_partitioned("ingested", self.table, "part")
         written = Ingested(release.read("ingested"), self.layout)
@@ -137,6 +142,12 @@ class Ingested:
         columns = ("file_id", "municipio_id", "delivered_at", "file.*", "absent_columns")
         return self.table.where("part = 'files'").selectExpr(*columns)
 
+    def overview(self) -> tuple[int, list[str]]:
+        """The number of records, and the declared columns that no readable file has."""
+        supplied = (f"bool_or(NOT array_contains(absent_columns, '{name}'))" for name in self.layout.columns)
+        n_records, *found = self.files().where("status = 'ok'").selectExpr("sum(n_records)", *supplied).head()
+        return n_records or 0, [name for name, is_found in zip(self.layout.columns, found) if not is_found]
+
     def quarantine(self) -> DataFrame:
         columns = ("file_id", "municipio_id", "file_name", "delivered_at", "status AS reason", "content")
         return self.files().where(IS_UNREADABLE).selectExpr(*columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabrisk.session import local_table
+from tabrisk.frames import local_table
 from tabrisk.sources.releases import latest_release, new_release
 
 

@@ -1,34 +1,28 @@
 """The input tables and their declared schemas. Table NAME is the Parquet file or folder NAME.parquet."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tabrisk.frames import all_of_type
 from tabrisk.sellers import ANSWERS, FEATURES
 
 # Bounds the micro-batches of a stream that starts on a long backlog.
 _BYTES_PER_BATCH = 256 * 2**30
 
-
-def _typed(names: Iterable[str], sql_type: str) -> str:
-    return ", ".join(f"{name} {sql_type}" for name in names)
-
-
 SCHEMAS = {
-    "survey_records": f"record_id BIGINT, municipio_id BIGINT, {_typed(ANSWERS, 'STRING')}",
+    "survey_records": f"record_id BIGINT, municipio_id BIGINT, {all_of_type('STRING', ANSWERS)}",
     "survey_files": (
         "file_id BIGINT, municipio_id BIGINT, file_name STRING, delivered_at TIMESTAMP_NTZ, content BINARY"
     ),
     "form_requests": (
-        f"request_id BIGINT, submitted_at TIMESTAMP_NTZ, municipio_id BIGINT, {_typed(FEATURES.names, 'STRING')}"
+        f"request_id BIGINT, submitted_at TIMESTAMP_NTZ, municipio_id BIGINT, {all_of_type('STRING', FEATURES.names)}"
     ),
     "prediction_log": (
-        f"logged_at TIMESTAMP_NTZ, {_typed(FEATURES.names, 'STRING')}, "
+        f"logged_at TIMESTAMP_NTZ, {all_of_type('STRING', FEATURES.names)}, "
         "detalle_del_producto STRING, nivel_vulnerabilidad STRING"
     ),
     "reviewed_cases": (
-        f"case_id BIGINT, municipio_id BIGINT, {_typed(FEATURES.categories, 'STRING')}, edad DOUBLE, "
-        f"{_typed(FEATURES.flags, 'INT')}, nivel STRING, nivel_tres STRING"
+        f"case_id BIGINT, municipio_id BIGINT, {all_of_type('STRING', FEATURES.categories)}, edad DOUBLE, "
+        f"{all_of_type('INT', FEATURES.flags)}, nivel STRING, nivel_tres STRING"
     ),
     "model_bundles": (
         "bundle_name STRING, saved_at TIMESTAMP_NTZ, features ARRAY<STRING>, weights ARRAY<DOUBLE>, "

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabrisk.frames import all_of_type, named, sums
 from tabrisk.sellers import FILE_LAYOUT
 from tabrisk.sources.deliveries import IS_UNREADABLE, Ingested
 from tabrisk.sources.releases import latest_release, new_release, published_releases
@@ -12,7 +13,22 @@ from tabrisk.sources.tables import stream_table
 from tabrisk.streaming.runner import batch_by_batch, catch_up, result_so_far
 
 _COUNTS = ("n_files", "n_skipped", "n_unreadable", "n_records")
-_ACCOUNTS = f"municipio_id BIGINT, {', '.join(f'{name} BIGINT' for name in _COUNTS)}, last_delivered_at TIMESTAMP_NTZ"
+_ACCOUNTS = f"municipio_id BIGINT, {all_of_type('BIGINT', _COUNTS)}, last_delivered_at TIMESTAMP_NTZ"
+
+
+def _updated(accounts: DataFrame, files: DataFrame) -> DataFrame:
+    entry = named(
+        n_files="1",
+        n_skipped="int(status = 'skipped')",
+        n_unreadable=f"int({IS_UNREADABLE})",
+        n_records="coalesce(n_records, 0)",
+        last_delivered_at="delivered_at",
+    )
+    return (
+        accounts.unionByName(files.select("municipio_id", *entry))
+        .groupBy("municipio_id")
+        .agg(*sums(*_COUNTS), F.max("last_delivered_at").alias("last_delivered_at"))
+    )
 
 
 def file_ingester(files: DataFrame, out_dir: str) -> DataStreamWriter:
@@ -24,17 +40,8 @@ def file_ingester(files: DataFrame, out_dir: str) -> DataStreamWriter:
         if previous and previous.notes["batch_id"] == batch_id:
             return
         with new_release(spark, out_dir) as release:
-            entries = Ingested.of(batch, FILE_LAYOUT).write_to(release).files().selectExpr(
-                "municipio_id",
-                "1 AS n_files",
-                "int(status = 'skipped') AS n_skipped",
-                f"int({IS_UNREADABLE}) AS n_unreadable",
-                "coalesce(n_records, 0) AS n_records",
-                "delivered_at AS last_delivered_at",
-            )
-            accounts = result_so_far(spark, out_dir, "accounts", _ACCOUNTS).unionByName(entries).groupBy("municipio_id")
-            totals = (F.sum(name).alias(name) for name in _COUNTS)
-            release.write(accounts=accounts.agg(*totals, F.max("last_delivered_at").alias("last_delivered_at")))
+            ingested = Ingested.of(batch, FILE_LAYOUT).write_to(release)
+            release.write(accounts=_updated(result_so_far(spark, out_dir, "accounts", _ACCOUNTS), ingested.files()))
             release.notes["batch_id"] = batch_id
 
     return batch_by_batch(files, out_dir, take)

@@ -5,9 +5,9 @@ These streams keep none: they look requests up in the day partitions of the log
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabrisk.frames import named
 from tabrisk.operators import forms, scoring
 from tabrisk.operators.scoring import Bundle
 from tabrisk.plans.inputs import load_bundle
@@ -30,48 +30,68 @@ _DAYS = (
 
 def request_scorer(requests: DataFrame, bundle: Bundle, out_dir: str) -> DataStreamWriter:
     """Add every arriving request, once, to the ``RequestLog`` in ``out_dir``."""
-    return batch_by_batch(requests, out_dir, lambda batch, _: RequestLog(batch.sparkSession, out_dir).take(batch, bundle))
 
+    def take(batch: DataFrame, _: int) -> None:
+        RequestLog(batch.sparkSession, out_dir).take(batch, bundle)
+
+    return batch_by_batch(requests, out_dir, take)
 
-def score_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
+
+def score_requests_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED
+) -> DataFrame:
     """Score the forms that have arrived since the last run, and return the whole log."""
     out_dir = output_folder(spark, out_dir)
-    catch_up(request_scorer(stream_table(spark, data_dir, "form_requests"), load_bundle(spark, data_dir, bundle), out_dir))
+    catch_up(
+        request_scorer(stream_table(spark, data_dir, "form_requests"), load_bundle(spark, data_dir, bundle), out_dir)
+    )
     return RequestLog(spark, out_dir).results()
 
 
 def _daily_figures(outcomes: DataFrame) -> DataFrame:
-    counts = outcomes.groupBy("request_date").agg(
-        F.count("*").alias("n_requests"),
-        F.expr("count_if(prediction IS NULL) AS n_rejected"),
-        F.expr(f"count_if(prediction = '{HIGH}') AS n_alto"),
-        F.expr(f"count_if(prediction = '{LOW}') AS n_bajo"),
-        F.expr("count_if(prediction IS NOT NULL AND was_unknown) AS n_unknown"),
+    figures = named(
+        n_requests="count(*)",
+        n_rejected="count_if(prediction IS NULL)",
+        n_alto=f"count_if(prediction = '{HIGH}')",
+        n_bajo=f"count_if(prediction = '{LOW}')",
+        n_unknown="count_if(was_unknown)",
+        alto_share=f"avg(int(prediction = '{HIGH}'))",
+        unknown_share="avg(int(was_unknown))",
+    )
+    return outcomes.groupBy("request_date").agg(*figures)
+
+
+def _outcomes(requests: DataFrame, bundle: Bundle) -> DataFrame:
+    """The verdict on each request; null for a rejected one."""
+    return scoring.score(forms.with_rejection_reason(requests, FEATURES), bundle, forms.inputs(FEATURES)).selectExpr(
+        "request_id",
+        "if(reason IS NULL, prediction, NULL) AS prediction",
+        "if(reason IS NULL, was_unknown, NULL) AS was_unknown",
+        "to_date(submitted_at) AS request_date",
     )
-    return counts.selectExpr("*", *(f"try_divide(n_{name}, n_alto + n_bajo) AS {name}_share" for name in ("alto", "unknown")))
 
 
 def request_monitor(requests: DataFrame, bundle: Bundle, out_dir: str) -> DataStreamWriter:
     """Keep the table ``days`` current. A batch recounts the days that it touches, and only those."""
 
     def take(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        outcomes = DatedLog(spark, f"{out_dir}/outcomes", _OUTCOMES, key="request_id", day="request_date")
-        scored = scoring.score(forms.with_rejection_reason(batch, FEATURES), bundle, forms.inputs(FEATURES))
-        arrived = scored.withColumns(
-            {"prediction": F.expr("if(reason IS NULL, prediction, NULL)"), "request_date": F.to_date("submitted_at")}
-        )
-        outcomes.add(arrived)
-        recounted = _daily_figures(outcomes.read_days_of(arrived))
-        untouched = result_so_far(spark, out_dir, "days", _DAYS).join(arrived.select("request_date").distinct(), "request_date", "left_anti")
+        spark, arrived = batch.sparkSession, _outcomes(batch, bundle)
+        log = DatedLog(spark, f"{out_dir}/outcomes", _OUTCOMES, key="request_id", day="request_date")
+        log.add(arrived)
+        touched = arrived.select("request_date").distinct()
+        untouched = result_so_far(spark, out_dir, "days", _DAYS).join(touched, "request_date", "left_anti")
         with new_release(spark, out_dir) as release:
-            release.write(days=recounted.unionByName(untouched))
+            release.write(days=_daily_figures(log.read_days_of(arrived)).unionByName(untouched))
 
     return batch_by_batch(requests, out_dir, take)
 
 
-def monitor_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
+def monitor_requests_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED
+) -> DataFrame:
     """Bring the daily volume, rejections, class mix and unknown-category rate up to date, and return them."""
     out_dir = output_folder(spark, out_dir)
-    catch_up(request_monitor(stream_table(spark, data_dir, "form_requests"), load_bundle(spark, data_dir, bundle), out_dir))
+    catch_up(
+        request_monitor(stream_table(spark, data_dir, "form_requests"), load_bundle(spark, data_dir, bundle), out_dir)
+    )
     return result_so_far(spark, out_dir, "days", _DAYS)

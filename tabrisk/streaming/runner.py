@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabrisk.session import local_table
+from tabrisk.frames import local_table
 from tabrisk.sources.releases import latest_release
 
 

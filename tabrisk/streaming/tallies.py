@@ -1,12 +1,12 @@
 """Running figures per municipality. Spark's state holds counts only, never the rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabrisk.frames import all_of_type, count_rows, named
 from tabrisk.functions.literals import literal, one_of, stacked
 from tabrisk.operators import cleaning, labelling, scoring
-from tabrisk.operators.evaluation import CONFUSION
+from tabrisk.operators.metrics import CONFUSION
 from tabrisk.operators.profiling import histogram
 from tabrisk.operators.scoring import Bundle
 from tabrisk.plans.inputs import load_bundle
@@ -19,7 +19,16 @@ from tabrisk.sources.tables import stream_table
 from tabrisk.streaming.runner import batch_by_batch, catch_up, result_so_far
 
 _LEVELS = "municipio_id BIGINT, n BIGINT, n_alto BIGINT, median_score DOUBLE"
-_ACCURACY = f"municipio_id BIGINT, {', '.join(f'{cell} BIGINT' for cell in CONFUSION.cells)}, accuracy DOUBLE, weighted_f1 DOUBLE"
+_ACCURACY = f"municipio_id BIGINT, {all_of_type('BIGINT', CONFUSION.cells)}, accuracy DOUBLE, weighted_f1 DOUBLE"
+_LEVEL_RULES = RULES.restricted_to(LEVEL_ANSWERS)
+
+
+def _levels(counts: DataFrame) -> DataFrame:
+    ages, scores = counts.where("is_age"), counts.where("NOT is_age")
+    score = labelling.settled_score(_LEVEL_RULES, histogram(ages, "edad", weight="n").median())
+    cut = literal(histogram(scores, score, weight="n").median())
+    figures = named(n="sum(n)", n_alto=f"sum(if({score} > {cut}, n, 0))", median_score=f"double({cut})")
+    return scores.groupBy("municipio_id").agg(*figures)
 
 
 def level_counter(records: DataFrame, out_dir: str) -> DataStreamWriter:
@@ -28,21 +37,22 @@ def level_counter(records: DataFrame, out_dir: str) -> DataStreamWriter:
     New records move the medians, which can change the level of old ones. So the state counts ages, and each
     municipality's possible scores, and every batch cuts those counts afresh.
     """
-    rules = RULES.restricted_to(LEVEL_ANSWERS)
-    keys = ["is_age", "edad", "municipio_id", "score", "raised_score"]
-    entries = stacked([("true", "edad", "NULL", "NULL", "NULL"), ("false", "NULL", "municipio_id", "score", "raised_score")], keys)
-    scored = labelling.with_possible_scores(cleaning.parse_answers(records, rules), rules)
+    keys = ("is_age", "edad", "municipio_id", "score", "raised_score")
+    age_entry = ("true", "edad", "NULL", "NULL", "NULL")
+    score_entry = ("false", "NULL", "municipio_id", "score", "raised_score")
+    counts = (
+        cleaning.parse_answers(records, _LEVEL_RULES)
+        .transform(labelling.with_possible_scores, _LEVEL_RULES)
+        .select(stacked([age_entry, score_entry], keys))
+        .transform(count_rows, *keys)
+    )
 
     def publish(state: DataFrame, _: int) -> None:
         with new_release(state.sparkSession, out_dir) as release:
             release.write(counts=state)
-            ages, scores = (release.read("counts").where(part) for part in ("is_age", "NOT is_age"))
-            score = labelling.settled_score(rules, histogram(ages, "edad", weight="count").median())
-            cut = literal(histogram(scores, score, weight="count").median())
-            measures = ("sum(count) AS n", f"sum(if({score} > {cut}, count, 0)) AS n_alto", f"double({cut}) AS median_score")
-            release.write(levels=scores.groupBy("municipio_id").agg(*map(F.expr, measures)))
+            release.write(levels=_levels(release.read("counts")))
 
-    return batch_by_batch(scored.select(entries).groupBy(*keys).count(), out_dir, publish, mode="complete")
+    return batch_by_batch(counts, out_dir, publish, mode="complete")
 
 
 def survey_levels_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,13 +68,18 @@ def case_evaluator(visits: DataFrame, bundle: Bundle, out_dir: str) -> DataStrea
 
     def publish(state: DataFrame, _: int) -> None:
         with new_release(state.sparkSession, out_dir) as release:
-            release.write(accuracy=state.selectExpr("*", f"{CONFUSION.accuracy} AS accuracy", f"{CONFUSION.weighted('f1')} AS weighted_f1"))
+            measures = named(accuracy=CONFUSION.accuracy, weighted_f1=CONFUSION.weighted("f1"))
+            release.write(accuracy=state.select("*", *measures))
 
     return batch_by_batch(counts, out_dir, publish, mode="complete")
 
 
-def evaluate_cases_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED) -> DataFrame:
+def evaluate_cases_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED
+) -> DataFrame:
     """Bring the model's accuracy per municipality up to date with new verdicts, and return it."""
     out_dir = output_folder(spark, out_dir)
-    catch_up(case_evaluator(stream_table(spark, data_dir, "reviewed_cases"), load_bundle(spark, data_dir, bundle), out_dir))
+    catch_up(
+        case_evaluator(stream_table(spark, data_dir, "reviewed_cases"), load_bundle(spark, data_dir, bundle), out_dir)
+    )
     return result_so_far(spark, out_dir, "accuracy", _ACCURACY)

@@ -179,4 +179,7 @@ def auc(y: np.ndarray, scores: np.ndarray) -> float:
 
 
 def weighted_f1(y: np.ndarray, predicted: np.ndarray) -> float:
-    return sum(true.mean() * 2 * (true & said).sum() / max(true.sum() + said.sum(), 1) for true, said in ((y, predicted), (~y, ~predicted)))
+    return sum(
+        true.mean() * 2 * (true & said).sum() / max(true.sum() + said.sum(), 1)
+        for true, said in ((y, predicted), (~y, ~predicted))
+    )

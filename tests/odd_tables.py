@@ -103,7 +103,9 @@ def delimited_file(rng: random.Random, n_records: int, faulty: bool = True) -> b
 
     def quoted(cell: str) -> str:
         needs_quotes = cell.startswith('"') or any(mark in cell for mark in (sep, "\n"))
-        return '"' + cell.replace('"', '""') + rng.choice(['"'] * 9 + ['" tail"']) if needs_quotes or rng.random() < 0.1 else cell
+        return '"' + cell.replace('"', '""') + rng.choice(
+            ['"'] * 9 + ['" tail"']
+        ) if needs_quotes or rng.random() < 0.1 else cell
 
     def cell(name: str) -> str:
         column = FILE_LAYOUT.headers.get(name, name)
@@ -115,7 +117,9 @@ def delimited_file(rng: random.Random, n_records: int, faulty: bool = True) -> b
         lines.append([cell(name) for name in names][: rng.choice([None] * 8 + [0, 3])])
     if faulty and rng.random() < 0.1:
         lines.append([""] * (len(names) + 1))
-    text = rng.choice(["", "", "\r\n\n"]) + "".join(sep.join(map(quoted, line)) + rng.choice(["\n", "\r\n"]) for line in lines)
+    text = rng.choice(["", "", "\r\n\n"]) + "".join(
+        sep.join(map(quoted, line)) + rng.choice(["\n", "\r\n"]) for line in lines
+    )
     text = rng.choice([text, text.removesuffix("\n").removesuffix("\r")] * 4 + [text + '"cut off'] * faulty)
     return text.encode(rng.choice(["utf-8", "utf-8-sig", "latin1"]), errors="replace")
 
@@ -158,11 +162,16 @@ def case_rows(rng: random.Random, size: int) -> list[dict]:
 def make(seed: int, size: int = 300) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     records = [
-        {"municipio_id": rng.choice([*_TOWNS, 100 + rng.randrange(20)]), **{name: _cell(rng, name, gaps) for name in ANSWERS}}
+        {
+            "municipio_id": rng.choice([*_TOWNS, 100 + rng.randrange(20)]),
+            **{name: _cell(rng, name, gaps) for name in ANSWERS},
+        }
         for gaps in rng.choices([0.15, 0.7], [9, 1], k=size)
     ]
     contents = [delimited_file(rng, rng.choice([0, 1, 8, 30])) for _ in range(size // 4)]
-    contents += [b"", b"\xef\xbb\xbf", b"\n\n", b'EDAD,"GENERO', b"N\n \n\r", b"\xef\xbb\xbfN;EDAD\n1;\xff"] * bool(size)
+    contents += [
+        b"", b"\xef\xbb\xbf", b"\n\n", b'EDAD,"GENERO', b"N\n \n\r", b"\xef\xbb\xbfN;EDAD\n1;\xff"
+    ] * bool(size)
     files = [
         {
             "municipio_id": rng.choice([*_TOWNS, *range(100, 112)]),
@@ -194,7 +203,9 @@ def make(seed: int, size: int = 300) -> dict[str, list[dict]]:
     searches = [
         {
             "search_id": i,
-            "search_text": rng.choice([None, " ", "TAMALES\u00a0marzo", "PIÑA", "%_", "${env:home} o'neil", "null", "7 a", "zzz"]),
+            "search_text": rng.choice(
+                [None, " ", "TAMALES\u00a0marzo", "PIÑA", "%_", "${env:home} o'neil", "null", "7 a", "zzz"]
+            ),
             "order_column": rng.choice([*ANSWERS[:7], "record_id", "EDAD", None]),
             "descending": rng.choice([True, False, None]),
             "page_size": rng.choice([None, 0, 10, 20, 25, 100]),

@@ -27,7 +27,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    return [repr(value) for value in row if not isinstance(value, float)], [value for value in row if isinstance(value, float)]
+    return [repr(value) for value in row if not isinstance(value, float)], [
+        value for value in row if isinstance(value, float)
+    ]
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
@@ -35,7 +37,10 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            close = (pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value for value in wanted)
+            close = (
+                pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value
+                for value in wanted
+            )
             assert found == tuple(close), f"{found} differs from {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 

@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, mapped, one_of, position_in
 from tabrisk.sellers import MONTHS
-from tabrisk.session import local_table
 from tests import brute_force
 from tests.odd_tables import HOSTILE
 
@@ -18,7 +18,9 @@ def _evaluate(spark, texts, column):
 
 
 def test_constants_arrive_unchanged(spark):
-    values = [HOSTILE, "", "'", "\\", "a\nb\0", "🍍", "${spark.master}", "--", "/* x", None, True, -(2**63), 2**63 - 1, 0.1]
+    values = [
+        HOSTILE, "", "'", "\\", "a\nb\0", "🍍", "${spark.master}", "--", "/* x", None, True, -(2**63), 2**63 - 1, 0.1
+    ]
     values += [-5e-324, 1.7e308, float("-inf"), datetime(2025, 3, 30, 2, 30, 0, 7), ["a", "b'"], {"k": 1.5}]
     assert list(spark.range(1).selectExpr(*map(literal, values)).head()) == values
 
@@ -44,7 +46,9 @@ def test_numbers_are_read_strictly(spark):
 
 
 def test_missing_marks_count_only_as_written(spark):
-    assert _evaluate(spark, [None, "NA", " NA", "na", "\t"], cells.standard_or("cell", "?")) == ["?", "?", "NA", "NA", ""]
+    assert _evaluate(
+        spark, [None, "NA", " NA", "na", "\t"], cells.standard_or("cell", "?")
+    ) == ["?", "?", "NA", "NA", ""]
 
 
 def test_yes_and_no(spark):
@@ -54,4 +58,6 @@ def test_yes_and_no(spark):
 
 
 def test_only_upper_case_month_names_have_a_number(spark):
-    assert _evaluate(spark, ["ENERO", " DICIEMBRE ", "Marzo", "", None], cells.ordinal("cell", MONTHS)) == [1, 12, 0, 0, 0]
+    assert _evaluate(
+        spark, ["ENERO", " DICIEMBRE ", "Marzo", "", None], cells.ordinal("cell", MONTHS)
+    ) == [1, 12, 0, 0, 0]

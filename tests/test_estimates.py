@@ -42,7 +42,9 @@ def test_frequent_products(spark, data_dir):
 def test_frequent_products_in_a_tail_longer_than_the_sketch(spark, tmp_path):
     products = [f"rare {i}" for i in range(50_000)] + [f"size {n}" for n in range(150, 350, 10) for _ in range(n)]
     random.Random(1).shuffle(products)
-    _check_frequent_products(spark, odd_tables.write(tmp_path, survey_records=[{"genero": "F", "producto_que_vende": p} for p in products]))
+    _check_frequent_products(
+        spark, odd_tables.write(tmp_path, survey_records=[{"genero": "F", "producto_que_vende": p} for p in products])
+    )
 
 
 def test_distinct_answers(spark, data_dir):
@@ -87,9 +89,17 @@ def test_planted_segments_are_found_despite_mistyped_ages(spark, tmp_path):
     kinds = [
         {"genero": "F", "producto_que_vende": "FRUTA", "nacionalidad": "COLOMBIANA", "discapacidad": "SI"},
         {"genero": "M", "producto_que_vende": "ROPA", "nacionalidad": "VENEZOLANA", "lgbtiq": "SI"},
-        {"genero": "M", "producto_que_vende": "CAFÉ", "nacionalidad": "PERUANA", "victima_conflicto": "SI", "pertenece_asociacion": "SI"},
+        {
+            "genero": "M",
+            "producto_que_vende": "CAFÉ",
+            "nacionalidad": "PERUANA",
+            "victima_conflicto": "SI",
+            "pertenece_asociacion": "SI",
+        },
+    ]
+    records = [
+        kinds[i % 3] | {"record_id": i, "edad": str(-1971 if i == 7 else rng.randrange(30, 50))} for i in range(300)
     ]
-    records = [kinds[i % 3] | {"record_id": i, "edad": str(-1971 if i == 7 else rng.randrange(30, 50))} for i in range(300)]
     rows = reports.segment_sellers(spark, odd_tables.write(tmp_path, survey_records=records), k=3).collect()
     pairs = {(row.record_id % 3, row.segment) for row in rows}
     assert len(pairs) == len({segment for _, segment in pairs}) == 3

@@ -32,7 +32,9 @@ def test_dialects(spark, data_dir):
 
 
 def test_ingestion_with_quarantine_and_warnings(spark, data_dir, tmp_path):
-    assert_same_rows(ingestion.ingest_survey_files(spark, data_dir, tmp_path).collect(), brute_force.ingested_rows(data_dir))
+    assert_same_rows(
+        ingestion.ingest_survey_files(spark, data_dir, tmp_path).collect(), brute_force.ingested_rows(data_dir)
+    )
     files = brute_force.read_files(data_dir)
     assert_same_rows(
         read_output(spark, tmp_path, "quarantine").select("file_id", "reason", "content").collect(),
@@ -61,7 +63,9 @@ def test_random_noise_and_a_huge_cell(spark, tmp_path):
     rng = random.Random(6)
     contents = [_noise(rng, rng.randrange(40)) for _ in range(600)] + [b'N,EDAD\n1,"' + b'a""\n' * 100_000 + b'"']
     template = odd_tables.make(seed=1)["survey_files"][0] | {"file_name": "a.csv"}
-    data_dir = odd_tables.write(tmp_path, survey_files=[template | {"file_id": i, "content": c} for i, c in enumerate(contents)])
+    data_dir = odd_tables.write(
+        tmp_path, survey_files=[template | {"file_id": i, "content": c} for i, c in enumerate(contents)]
+    )
     assert_same_rows(ingestion.detect_file_dialects(spark, data_dir).collect(), _dialects(data_dir))
     assert_same_rows(ingestion.ingest_survey_files(spark, data_dir).collect(), brute_force.ingested_rows(data_dir))
 
@@ -78,13 +82,17 @@ def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, monkeypat
     for i, content in enumerate(contents):
         (tmp_path / "export" / f"part {i}.csv").write_bytes(content)
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    ):
         records = ingestion.ingest_export(spark, str(tmp_path / "export"), tmp_path / "out")
     files = [brute_force.read_file(".csv", content, drop_long_records=True) for content in contents]
     assert_same_rows(records.collect(), [record for file in files for record in file.declared()])
     statuses = read_output(spark, tmp_path / "out", "files").select("status").collect()
     assert Counter(status for (status,) in statuses) == Counter(file.status for file in files)
-    assert read_output(spark, tmp_path / "out", "records").where("status = 'long_record' AND endswith(string(raw.text), 'bbb\";')").count() == 1
+    assert read_output(spark, tmp_path / "out", "records").where(
+        "status = 'long_record' AND endswith(string(raw.text), 'bbb\";')"
+    ).count() == 1
 
 
 def test_header_check(spark, data_dir):
@@ -92,9 +100,18 @@ def test_header_check(spark, data_dir):
     for row, file in brute_force.read_files(data_dir):
         if file.header:
             columns = set(map(FILE_LAYOUT.headers.get, file.header))
-            columns |= {{"edad": "adulto_mayor", "nacionalidad": "migrante_venezolano"}.get(column) for column in columns}
+            columns |= {
+                {"edad": "adulto_mayor", "nacionalidad": "migrante_venezolano"}.get(column) for column in columns
+            }
             missing = [name for name in FEATURES.names if name not in columns]
-            expected.append((row["file_id"], missing, [name for name in file.header if name not in FILE_LAYOUT.headers], not missing))
+            expected.append(
+                (
+                    row["file_id"],
+                    missing,
+                    [name for name in file.header if name not in FILE_LAYOUT.headers],
+                    not missing,
+                )
+            )
     assert_same_rows(ingestion.check_file_columns(spark, data_dir).collect(), expected)
 
 
@@ -117,17 +134,30 @@ def test_column_types(spark, data_dir):
 
 
 def test_folder_view(spark, data_dir, tmp_path):
-    files = sorted(brute_force.read_files(data_dir), key=lambda pair: (pair[1].status == "skipped", pair[0]["file_name"], pair[0]["file_id"]))
+    files = sorted(
+        brute_force.read_files(data_dir),
+        key=lambda pair: (pair[1].status == "skipped", pair[0]["file_name"], pair[0]["file_id"]),
+    )
     picked = {row["municipio_id"]: (row["file_id"], file) for row, file in reversed(files)}
     assert_same_rows(
         browsing.browse_data_folders(spark, data_dir, tmp_path).collect(),
         [
-            (town, record_no, file_id, len(file.records), [(brute_force.present(cell) or "").strip() for cell in record])
+            (
+                town,
+                record_no,
+                file_id,
+                len(file.records),
+                [(brute_force.present(cell) or "").strip() for cell in record],
+            )
             for town, (file_id, file) in picked.items()
             for record_no, record in enumerate(file.records, 1)
         ],
     )
-    problems = [(town, file.status.replace("skipped", "no_csv_file")) for town, (_, file) in picked.items() if file.status != "ok"]
+    problems = [
+        (town, file.status.replace("skipped", "no_csv_file"))
+        for town, (_, file) in picked.items()
+        if file.status != "ok"
+    ]
     assert_same_rows(read_output(spark, tmp_path, "problems").collect(), problems)
     assert read_output(spark, tmp_path, "column_names").count() == len(picked) - len(problems)
 
@@ -142,8 +172,13 @@ def test_file_records_score_like_the_same_values_in_a_typed_table(spark, data_di
                 record[flag] = int((record.get(flag) or "").strip().upper() in ("SI", "SÍ", "VERDADERO", "TRUE", "1"))
             typed.append(record | {"case_id": len(keys)})
             keys.append((row["file_id"], record_no))
-    typed_dir = odd_tables.write(tmp_path, reviewed_cases=typed, model_bundles=brute_force.table_rows(data_dir, "model_bundles"))
-    expected = [(*keys[i], p_bajo, prediction, unknown) for i, prediction, _, p_bajo, unknown in run_sql(SCORE_CASES, typed_dir)[1]]
+    typed_dir = odd_tables.write(
+        tmp_path, reviewed_cases=typed, model_bundles=brute_force.table_rows(data_dir, "model_bundles")
+    )
+    expected = [
+        (*keys[i], p_bajo, prediction, unknown)
+        for i, prediction, _, p_bajo, unknown in run_sql(SCORE_CASES, typed_dir)[1]
+    ]
     assert_same_rows(serving.score_survey_files(spark, data_dir).collect(), expected)
 
 
@@ -151,7 +186,9 @@ def _current_records(data_dir):
     delivered = {row["file_id"]: row["delivered_at"] for row, _ in brute_force.read_files(data_dir)}
     oldest_first = sorted(brute_force.ingested_rows(data_dir), key=lambda row: (delivered[row[0]], row[0], row[2]))
     return {
-        (town, n): (town, n, file_id, delivered[file_id], *answers) for file_id, town, _, n, *answers in oldest_first if n is not None
+        (town, n): (town, n, file_id, delivered[file_id], *answers)
+        for file_id, town, _, n, *answers in oldest_first
+        if n is not None
     }.values()
 
 
@@ -178,4 +215,7 @@ def test_merges_may_come_late_repeat_and_fail(spark, odd_dir, tmp_path, monkeypa
 
     for batch in (early, late.where("municipio_id = 1")):
         ingestion.merge_deliveries(batch, tmp_path)
-    assert_same_rows(table.read().select("municipio_id", "n", "file_id", "delivered_at", *ANSWERS).collect(), _current_records(odd_dir))
+    assert_same_rows(
+        table.read().select("municipio_id", "n", "file_id", "delivered_at", *ANSWERS).collect(),
+        _current_records(odd_dir),
+    )

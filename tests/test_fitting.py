@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabrisk.errors import ClassCountError
-from tabrisk.operators import logistic, newton, tuning
+from tabrisk.operators import logistic, newton, one_hot, tuning
 from tabrisk.plans import fitting, sampling, serving
 from tabrisk.sellers import FEATURES
 from tabrisk.sources.bundles import BundleStore
@@ -23,11 +23,15 @@ def test_the_solver_copes_with_separable_duplicate_and_constant_columns(seed, ca
     rng = np.random.default_rng(seed)
     n, copies = rng.choice([3, 40, 400]), rng.choice([1, 10**4, 10**8])
     flags = rng.random((n, 3)) < 0.25
-    x = np.column_stack([flags, flags[:, 0], np.zeros(n), np.ones(n), rng.normal(size=n), rng.integers(rng.choice([3, 3000]), size=n)])
+    x = np.column_stack(
+        [flags, flags[:, 0], np.zeros(n), np.ones(n), rng.normal(size=n), rng.integers(rng.choice([3, 3000]), size=n)]
+    )
     y = flags.any(axis=1) ^ (rng.random(n) < rng.choice([0, 0.01, 0.3]))
     inputs, counts = np.column_stack([x, np.ones(n)]), copies * y[:, None]
 
-    descents = newton.minimise(lambda trials: newton.loss_sums(inputs, counts, copies - counts, trials), tuning.GRID, inputs.shape[1])
+    descents = newton.minimise(
+        lambda trials: newton.loss_sums(inputs, counts, copies - counts, trials), tuning.GRID, inputs.shape[1]
+    )
     assert not caplog.records
     for (c, kind), descent in zip(tuning.GRID, descents):
         best = brute_force.objective(x, y, descent.weights, c * copies, kind)
@@ -36,7 +40,9 @@ def test_the_solver_copes_with_separable_duplicate_and_constant_columns(seed, ca
             assert brute_force.objective(x, y, descent.weights + nudge, c * copies, kind) >= best * (1 - 1e-9)
 
 
-@pytest.mark.parametrize(("job", "c", "kind"), [(fitting.fit_logistic_l2, 1, "l2"), (fitting.fit_logistic_l1, 0.1, "l1")])
+@pytest.mark.parametrize(
+    ("job", "c", "kind"), [(fitting.fit_logistic_l2, 1, "l2"), (fitting.fit_logistic_l1, 0.1, "l1")]
+)
 def test_fitted_weights_are_optimal(spark, data_dir, job, c, kind):
     cases = brute_force.encoded_cases(data_dir)
     rows = job(spark, data_dir).collect()
@@ -52,12 +58,14 @@ def test_a_strong_l1_penalty_drops_features_exactly(spark, odd_dir):
 
 def test_summing_in_two_stages_changes_nothing(spark, odd_dir, monkeypatch):
     direct = [row.weight for row in fitting.fit_logistic_l2(spark, odd_dir).collect()]
-    monkeypatch.setattr(logistic, "_FAN_IN", 2)
+    monkeypatch.setattr(logistic, "FAN_IN", 2)
     assert [row.weight for row in fitting.fit_logistic_l2(spark, odd_dir).collect()] == pytest.approx(direct)
 
 
 def test_one_level_is_refused(spark, odd_dir, tmp_path):
-    data_dir = odd_tables.write(tmp_path, reviewed_cases=[row | {"nivel": "Bajo"} for row in table_rows(odd_dir, "reviewed_cases")[:9]])
+    data_dir = odd_tables.write(
+        tmp_path, reviewed_cases=[row | {"nivel": "Bajo"} for row in table_rows(odd_dir, "reviewed_cases")[:9]]
+    )
     with pytest.raises(ClassCountError, match="'Alto': 0, 'Bajo': 9"):
         fitting.fit_logistic_l2(spark, data_dir)
 
@@ -70,7 +78,9 @@ def test_grid_search_rates_candidates_and_saves_the_refitted_winner(spark, data_
     assert [(row.c, row.penalty) for row in rows] == [(c, kind) for c in (0.1, 1, 10, 100) for kind in ("l1", "l2")]
     for row in rows[1::2]:
         scores = [
-            brute_force.weighted_f1(y[held], brute_force.probability(x[held], brute_force.fit_l2(x[~held], y[~held], row.c)) > 0.5)
+            brute_force.weighted_f1(
+                y[held], brute_force.probability(x[held], brute_force.fit_l2(x[~held], y[~held], row.c)) > 0.5
+            )
             for held in (folds == fold for fold in range(5))
         ]
         assert row.mean_f1 == pytest.approx(np.mean(scores), abs=1e-12)
@@ -81,28 +91,44 @@ def test_grid_search_rates_candidates_and_saves_the_refitted_winner(spark, data_
     bundle = BundleStore(spark, str(tmp_path)).load("tuned")
     weights = np.array([*bundle.weights, bundle.intercept])
     assert brute_force.optimality_gap(x, y, weights, winner.c, winner.penalty) < 1e-3 * max(winner.c, 1)
-    served = cases.in_order([row for row in serving.score_cases(spark, data_dir, bundle).collect() if row.case_id in set(cases.ids)], "p_bajo")
+    served = cases.in_order(
+        [row for row in serving.score_cases(spark, data_dir, bundle).collect() if row.case_id in set(cases.ids)],
+        "p_bajo",
+    )
     assert served == pytest.approx(brute_force.probability(x, weights), abs=1e-9)
 
 
 def test_three_levels_are_fitted_one_against_the_rest(spark, data_dir, tmp_path):
     levels = ("Alto", "Bajo", "Medio")
     cases = brute_force.encoded_cases(data_dir, "nivel_tres", levels)
-    shares = np.array([brute_force.probability(cases.x, brute_force.fit_l2(cases.x, cases.labels == level)) for level in levels])
+    shares = np.array(
+        [brute_force.probability(cases.x, brute_force.fit_l2(cases.x, cases.labels == level)) for level in levels]
+    )
     rows = fitting.fit_three_level_model(spark, data_dir, tmp_path).collect()
-    assert np.array([cases.in_order(rows, f"p_{level.lower()}") for level in levels]) == pytest.approx(shares / shares.sum(0), abs=1e-6)
+    assert np.array(
+        [cases.in_order(rows, f"p_{level.lower()}") for level in levels]
+    ) == pytest.approx(shares / shares.sum(0), abs=1e-6)
     assert (cases.in_order(rows, "prediction") == np.array(levels)[shares.argmax(0)]).all()
     matrix = read_output(spark, tmp_path, "confusion_matrix").collect()
     assert len(matrix) == 9 and sum(row.n for row in matrix) == len(rows)
 
 
 @pytest.mark.parametrize(("dense_limit", "tolerance"), [(1000, 1e-6), (0, 1e-4)])
-def test_one_hot_model_is_optimal_whether_dense_or_sparse(spark, odd_dir, tmp_path, monkeypatch, dense_limit, tolerance):
-    monkeypatch.setattr(logistic, "DENSE_INDICATORS", dense_limit)
+def test_one_hot_model_is_optimal_whether_dense_or_sparse(
+    spark, odd_dir, tmp_path, monkeypatch, dense_limit, tolerance
+):
+    monkeypatch.setattr(one_hot, "DENSE_INDICATORS", dense_limit)
     cases = brute_force.encoded_cases(odd_dir)
-    x = np.hstack([column[:, None] == np.unique(column) if name in FEATURES.categories else column[:, None] for name, column in zip(FEATURES.names, cases.x.T)])
+    x = np.hstack(
+        [
+            column[:, None] == np.unique(column) if name in FEATURES.categories else column[:, None]
+            for name, column in zip(FEATURES.names, cases.x.T)
+        ]
+    )
     rows = fitting.fit_one_hot_model(spark, odd_dir, tmp_path).collect()
-    assert cases.in_order(rows, "p_bajo") == pytest.approx(brute_force.probability(x, brute_force.fit_l2(x, cases.labels == "Bajo")), abs=tolerance)
+    assert cases.in_order(rows, "p_bajo") == pytest.approx(
+        brute_force.probability(x, brute_force.fit_l2(x, cases.labels == "Bajo")), abs=tolerance
+    )
     assert read_output(spark, tmp_path, "weights").count() == x.shape[1] + 1
 
 

@@ -25,7 +25,7 @@ JOBS = {name: (job, sql) for name, job in all_jobs().items() if (sql := _sql_of(
 def test_job_matches_its_sql(spark, request, name, tables):
     job, sql = JOBS[name]
     data_dir = request.getfixturevalue(tables)
-    if (name, tables) == ("encode_survey", "empty_dir"):
+    if name in ("encode_survey", "decode_survey") and tables == "empty_dir":
         with pytest.raises(ClassCountError):
             job(spark, data_dir)
     else:
@@ -34,7 +34,16 @@ def test_job_matches_its_sql(spark, request, name, tables):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
 @pytest.mark.parametrize(
-    "name", ["encode_survey", "fit_encoders", "one_hot_survey", "cleaning_audit", "label_per_municipality", "saved_search_pages"]
+    "name",
+    [
+        "encode_survey",
+        "decode_survey",
+        "fit_encoders",
+        "one_hot_survey",
+        "cleaning_audit",
+        "label_per_municipality",
+        "saved_search_pages",
+    ],
 )
 def test_result_is_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch, name, broadcast_bytes):
     monkeypatch.setattr(profiling, "HEAD_SIZE", 3)

@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table
 from tabrisk.operators import lookup, profiling
 from tabrisk.operators.encoding import UNDEFINED_CLASS, ListedEncoder, TableEncoder, fit_encoder
 from tabrisk.operators.ordering import medians, number_rows, running_totals
-from tabrisk.session import local_table
 from tests.support import assert_same_rows, settings
 
 SHARES = (Fraction(0), Fraction(1, 100), Fraction(1, 3), Fraction(1, 2), Fraction(1))
@@ -22,7 +22,9 @@ SHARES = (Fraction(0), Fraction(1, 100), Fraction(1, 3), Fraction(1, 2), Fractio
 def skewed(spark):
     """Groups of very unequal size, one of which spans many slices."""
     rng = random.Random(5)
-    rows = sorted((rng.choice(["hot"] * 20 + list("abxyz") + [f"one{i}"]), float(i), rng.randrange(1, 5)) for i in range(400))
+    rows = sorted(
+        (rng.choice(["hot"] * 20 + list("abxyz") + [f"one{i}"]), float(i), rng.randrange(1, 5)) for i in range(400)
+    )
     with settings(spark, {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield rows, local_table(spark, rng.sample(rows, len(rows)), "key STRING, value DOUBLE, n BIGINT")
 
@@ -34,7 +36,9 @@ def _groups(rows):
 def test_numbers_restart_in_each_group(skewed):
     rows, table = skewed
     numbered = number_rows(table, [F.desc("value")], into="place", by="key")
-    assert_same_rows(numbered.rows.collect(), [(*row, i) for group in _groups(rows) for i, row in enumerate(group[::-1], 1)])
+    assert_same_rows(
+        numbered.rows.collect(), [(*row, i) for group in _groups(rows) for i, row in enumerate(group[::-1], 1)]
+    )
     assert numbered.group_sizes == Counter(key for key, _, _ in rows)
 
 
@@ -49,7 +53,9 @@ def test_running_totals_carry_across_slices(skewed):
 
 def test_grouped_medians_are_exact(skewed):
     rows, table = skewed
-    expected = [(group[0][0], float(np.median([value for _, value, n in group for _ in range(n)]))) for group in _groups(rows)]
+    expected = [
+        (group[0][0], float(np.median([value for _, value, n in group for _ in range(n)]))) for group in _groups(rows)
+    ]
     assert_same_rows(medians(table, ["key"], "value").collect(), expected)
 
 
@@ -74,7 +80,7 @@ def test_filling_a_histogram_equals_filling_the_column(spark):
     values = np.random.default_rng(3).normal(45, 0.5, 500).tolist()
     raw = profiling.histogram(local_table(spark, zip(values + [None] * 40), "x DOUBLE"), "x")
     filled, expected = raw.filled(raw.median()), values + [np.median(values)] * 40
-    assert filled.moments() == pytest.approx((np.mean(expected), np.var(expected)), rel=1e-12)
+    assert (filled.mean, filled.variance) == pytest.approx((np.mean(expected), np.var(expected)), rel=1e-12)
     assert filled.quantiles(*SHARES) == pytest.approx(np.quantile(expected, list(map(float, SHARES))), rel=1e-13)
 
 
@@ -84,7 +90,9 @@ def test_a_lookup_too_large_to_broadcast_loses_no_row(spark, monkeypatch, how):
     monkeypatch.setattr(lookup, "HEAVY_KEYS", 1)
     rows = local_table(spark, zip(["hot"] * 5 + ["a", "b", "unlisted", None]), "key STRING")
     facts = local_table(spark, [("a", 1, 1), ("hot", 2, 5), ("b", 3, 1)], "key STRING, fact INT, n BIGINT")
-    assert_same_rows(lookup.Lookup(facts, ["key"]).attach(rows, how).collect(), rows.join(facts.drop("n"), "key", how).collect())
+    assert_same_rows(
+        lookup.Lookup(facts, ["key"]).attach(rows, how).collect(), rows.join(facts.drop("n"), "key", how).collect()
+    )
 
 
 @pytest.mark.parametrize(("head_size", "kind"), [(100, ListedEncoder), (2, TableEncoder)])

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tabrisk.errors import ClassCountError
+from tabrisk.frames import local_table
 from tabrisk.operators import boxes, neighbours
 from tabrisk.operators.encoding import Encoding, Scaler
 from tabrisk.operators.oversampling import Imbalance, synthesise_counted
@@ -15,7 +16,6 @@ from tabrisk.operators.splitting import fold_quotas, random_split, training_quot
 from tabrisk.plans import sampling
 from tabrisk.rules import FeatureSet
 from tabrisk.sellers import FEATURES
-from tabrisk.session import local_table
 from tabrisk.sources.releases import read_output
 from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, settings, table_rows
@@ -23,7 +23,9 @@ from tests.support import assert_same_rows, settings, table_rows
 
 def _cases_with(tmp_path, levels: list[str]) -> str:
     rows = odd_tables.case_rows(random.Random(2), len(levels))
-    return odd_tables.write(tmp_path / "data", reviewed_cases=[row | {"nivel": level} for row, level in zip(rows, levels)])
+    return odd_tables.write(
+        tmp_path / "data", reviewed_cases=[row | {"nivel": level} for row, level in zip(rows, levels)]
+    )
 
 
 def test_quotas():
@@ -42,7 +44,9 @@ def test_split_has_exact_quotas_and_ignores_row_order(spark, request, tmp_path,
     assert abs(held_out[cases.labels == "Alto"].sum() - held_out.sum() * (cases.labels == "Alto").mean()) <= 0.5
     assert abs(brute_force.auc(held_out, np.array(cases.ids, dtype=float)) - 0.5) < 3 / math.sqrt(len(rows))
     counts = Counter((row.split, row.nivel) for row in rows)
-    assert_same_rows(read_output(spark, tmp_path / "out", "class_counts").collect(), [(*key, n) for key, n in counts.items()])
+    assert_same_rows(
+        read_output(spark, tmp_path / "out", "class_counts").collect(), [(*key, n) for key, n in counts.items()]
+    )
 
     reversed_dir = odd_tables.write(tmp_path / "data", reviewed_cases=table_rows(data_dir, "reviewed_cases")[::-1])
     assert_same_rows(sampling.stratified_split(spark, reversed_dir).collect(), rows)
@@ -75,7 +79,9 @@ def test_search_within_a_block_is_exact(seed):
 
 def test_a_mass_of_copies_yields_few_candidates():
     points = np.zeros((20_000, 3))
-    query, _, _ = boxes.BoxTree(points, points, np.ones(len(points))).candidates(np.ones((1, 3)), np.array([np.inf]), 5)
+    query, _, _ = boxes.candidates(
+        boxes.nest(points, points, np.ones(len(points))), np.ones((1, 3)), np.array([np.inf]), 5
+    )
     assert 5 <= len(query) <= 16
 
 
@@ -97,7 +103,9 @@ def _checked_distances(rows, data_dir) -> tuple[np.ndarray, np.ndarray]:
     return found, np.sort(table)[:, :k]
 
 
-@pytest.mark.parametrize(("tables", "block_points"), [("odd_dir", 6), ("odd_dir", 4096), ("medium_dir", 40), ("medium_dir", 500)])
+@pytest.mark.parametrize(
+    ("tables", "block_points"), [("odd_dir", 6), ("odd_dir", 4096), ("medium_dir", 40), ("medium_dir", 500)]
+)
 def test_neighbours_are_exact_for_any_block_size(spark, request, monkeypatch, tables, block_points):
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", block_points)
     monkeypatch.setattr(neighbours, "PARTY_SIZE", block_points // 3)
@@ -110,7 +118,13 @@ def test_approximate_neighbours_are_exact_for_nine_in_ten(spark, tmp_path, monke
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", 200)
     rng = random.Random(8)
     rows = [
-        {"case_id": i, "municipio_id": 1, "genero": rng.choice("FM"), "edad": rng.gauss(45, 9), "nivel": "Bajo" if i % 3 else "Alto"}
+        {
+            "case_id": i,
+            "municipio_id": 1,
+            "genero": rng.choice("FM"),
+            "edad": rng.gauss(45, 9),
+            "nivel": "Bajo" if i % 3 else "Alto",
+        }
         for i in range(3000)
     ]
     data_dir = odd_tables.write(tmp_path, reviewed_cases=rows)
@@ -121,8 +135,10 @@ def test_approximate_neighbours_are_exact_for_nine_in_ten(spark, tmp_path, monke
 
 def test_samples_do_not_lend_each_other_neighbours(spark):
     rows = local_table(spark, [(i, i % 2, 0, i / 10) for i in range(7)], "id BIGINT, part INT, code INT, x DOUBLE")
-    lists = neighbours.nearest_neighbours(rows, ["code"], "x", ["id"], named_by="id", sample="part").lists.collect()
-    assert {row.id: {near.id for near in row.neighbours} for row in lists} == {i: set(range(i % 2, 7, 2)) - {i} for i in range(7)}
+    lists = neighbours.nearest_neighbours(rows, ["code"], "x", "id", named_by="id", sample="part").lists.collect()
+    assert {row.id: {near.id for near in row.neighbours} for row in lists} == {
+        i: set(range(i % 2, 7, 2)) - {i} for i in range(7)
+    }
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
@@ -141,14 +157,18 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, request, tmp_path, mo
     between = points[base] + gaps[:, None] * (points[partner] - points[base])
     expected = np.where(np.array(FEATURES.names) == "edad", between, np.trunc(between))
     assert np.array([[row[name] for name in FEATURES.names] for row in rows]) == pytest.approx(expected, abs=1e-9)
-    assert_same_rows(read_output(spark, tmp_path, "balanced").groupBy("nivel").count().collect(), [("Alto", n_majority), ("Bajo", n_majority)])
+    assert_same_rows(
+        read_output(spark, tmp_path, "balanced").groupBy("nivel").count().collect(),
+        [("Alto", n_majority), ("Bajo", n_majority)],
+    )
 
     with settings(spark, {"spark.sql.shuffle.partitions": 7}):
         assert_same_rows(sampling.oversample_minority(spark, data_dir).collect(), rows, tolerance=0)
 
 
 @pytest.mark.parametrize(
-    ("n_alto", "n_bajo", "n_pairs", "n_synthetic"), [(0, 0, 0, 0), (0, 4, 0, 0), (1, 6, 0, 0), (6, 2, 2, 4), (4, 4, 12, 0)]
+    ("n_alto", "n_bajo", "n_pairs", "n_synthetic"),
+    [(0, 0, 0, 0), (0, 4, 0, 0), (1, 6, 0, 0), (6, 2, 2, 4), (4, 4, 12, 0)],
 )
 def test_tiny_minorities(spark, tmp_path, caplog, n_alto, n_bajo, n_pairs, n_synthetic):
     data_dir = _cases_with(tmp_path, ["Alto"] * n_alto + ["Bajo"] * n_bajo)
@@ -160,7 +180,9 @@ def test_tiny_minorities(spark, tmp_path, caplog, n_alto, n_bajo, n_pairs, n_syn
 def test_counted_rows_get_their_share_of_the_draws_however_many_they_are(spark):
     encoding = Encoding(FeatureSet(("flag", "age"), (), "age"), {}, Scaler(0, 1))
     sizes = {1.0: 3 * 10**12, 2.0: 10**12, 50.0: 1, 51.0: 2, 52.0: 4}
-    patterns = local_table(spark, [("Alto", 0, *size) for size in sizes.items()], "nivel STRING, flag INT, age DOUBLE, n BIGINT")
+    patterns = local_table(
+        spark, [("Alto", 0, *size) for size in sizes.items()], "nivel STRING, flag INT, age DOUBLE, n BIGINT"
+    )
     imbalance = Imbalance.of({"Alto": sum(sizes.values()), "Bajo": 101 * sum(sizes.values()) + 3})
     rows = synthesise_counted(patterns, encoding, imbalance, folds=5).collect()
 

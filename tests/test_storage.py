@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from tabrisk.errors import BundleNotFoundError, TabriskError, UnusableBundleError
+from tabrisk.frames import local_table
 from tabrisk.operators import profiling
 from tabrisk.operators.encoding import TableEncoder
 from tabrisk.plans import monitoring, monitoring_sql, serving, serving_sql
 from tabrisk.plans.inputs import encoded_cases, load_bundle
-from tabrisk.session import local_table
 from tabrisk.sources.bundles import BundleStore
 from tabrisk.sources.dated_log import DatedLog
 from tabrisk.sources.releases import new_release, read_output
@@ -53,9 +53,13 @@ def test_a_log_holds_each_key_once_even_after_a_killed_write(spark, tmp_path):
 
 def test_scoring_again_logs_and_rejects_no_request_twice(spark, odd_dir, tmp_path):
     serving.score_requests(spark, odd_dir, tmp_path)
-    assert_matches_sql(serving.score_requests(spark, odd_dir, tmp_path, bundle="flat"), serving_sql.SCORE_REQUESTS, odd_dir)
+    assert_matches_sql(
+        serving.score_requests(spark, odd_dir, tmp_path, bundle="flat"), serving_sql.SCORE_REQUESTS, odd_dir
+    )
     rejected = serving.RequestLog(spark, str(tmp_path)).rejected.read().select("request_id", "reason")
-    assert_same_rows(rejected.collect(), [(row[0], row[3]) for row in run_sql(serving_sql.REJECTED_REQUESTS, odd_dir)[1]])
+    assert_same_rows(
+        rejected.collect(), [(row[0], row[3]) for row in run_sql(serving_sql.REJECTED_REQUESTS, odd_dir)[1]]
+    )
 
 
 def test_merging_the_log_again_changes_nothing(spark, odd_dir, tmp_path):

@@ -24,7 +24,9 @@ def run_in_three_deliveries(spark, odd_dir, tmp_path, monkeypatch):
 
     def run(module, job, table):
         rows = table_rows(odd_dir, table)
-        data_dir = odd_tables.write(tmp_path / "data", model_bundles=table_rows(odd_dir, "model_bundles"), **{table: rows[::3]})
+        data_dir = odd_tables.write(
+            tmp_path / "data", model_bundles=table_rows(odd_dir, "model_bundles"), **{table: rows[::3]}
+        )
         assert job(spark, data_dir, tmp_path / "out").count()
         odd_tables.write(tmp_path / "data", **{table: rows[1::3]})
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -54,7 +56,9 @@ def test_each_delivered_file_is_ingested_once(spark, run_in_three_deliveries, od
     accounts = run_in_three_deliveries(deliveries, deliveries.ingest_files_stream, "survey_files")
     entries = defaultdict(list)
     for row, file in brute_force.read_files(odd_dir):
-        entry = (1, file.status == "skipped", file.status not in ("ok", "skipped"), len(file.records), row["delivered_at"])
+        entry = (
+            1, file.status == "skipped", file.status not in ("ok", "skipped"), len(file.records), row["delivered_at"]
+        )
         entries[row["municipio_id"]].append(entry)
     columns = {town: list(zip(*own)) for town, own in entries.items()}
     assert_same_rows(accounts.collect(), [(town, *map(sum, own[:4]), max(own[4])) for town, own in columns.items()])
@@ -72,14 +76,18 @@ def test_the_monitor_keeps_days_that_a_batch_does_not_touch(spark, odd_dir, tmp_
 
 def test_levels_of_earlier_rows_follow_the_medians_while_the_stream_runs(spark, tmp_path):
     def arrive(town, *ages):
-        odd_tables.write(tmp_path / "data", survey_records=[{"municipio_id": town, "genero": "F", "edad": age} for age in ages])
+        odd_tables.write(
+            tmp_path / "data", survey_records=[{"municipio_id": town, "genero": "F", "edad": age} for age in ages]
+        )
 
     def levels():
         query.processAllAvailable()
         return sorted(runner.result_so_far(spark, tmp_path / "out", "levels", "").collect())
 
     arrive(1, "30", "31", "70", None)
-    query = tallies.level_counter(stream_table(spark, tmp_path / "data", "survey_records"), str(tmp_path / "out")).start()
+    query = tallies.level_counter(
+        stream_table(spark, tmp_path / "data", "survey_records"), str(tmp_path / "out")
+    ).start()
     try:
         assert levels() == [(1, 4, 1, 0.0)]
         arrive(2, "80", "81", "82")

@@ -9,7 +9,7 @@ import pytest
 
 from tabrisk.errors import BundleNotFoundError, ClassCountError, MissingFeatureError
 from tabrisk.operators.evaluation import Evaluation
-from tabrisk.plans import preparation, preparation_sql, training
+from tabrisk.plans import preparation, preparation_sql, retraining, training
 from tabrisk.sellers import ANSWERS
 from tabrisk.sources.bundles import BundleStore
 from tabrisk.sources.deliveries import read_folder
@@ -28,16 +28,22 @@ def test_training_on_the_survey(spark, request, tmp_path, tables, least_accuracy
     assert not rated and [row.nivel == "Bajo" for row in rows] == [record[-1] for record in encoded]
 
     bundle = BundleStore(spark, str(tmp_path)).load("survey")
-    p_bajo = brute_force.probability(np.array([record[1:-1] for record in encoded]), np.array([*bundle.weights, bundle.intercept]))
+    p_bajo = brute_force.probability(
+        np.array([record[1:-1] for record in encoded]), np.array([*bundle.weights, bundle.intercept])
+    )
     assert [row.p_bajo for row in rows] == pytest.approx(p_bajo, abs=1e-9)
 
     test, y = np.array([row.split == "test" for row in rows]), np.array([row.nivel == "Bajo" for row in rows])
     metrics = dict(read_output(spark, tmp_path, "metrics").collect())
     assert test.sum() == math.ceil(len(rows) / 5)
-    assert metrics["accuracy"] == pytest.approx(((p_bajo > 0.5) == y)[test].mean()) and metrics["accuracy"] >= least_accuracy
+    assert metrics["accuracy"] == pytest.approx(
+        ((p_bajo > 0.5) == y)[test].mean()
+    ) and metrics["accuracy"] >= least_accuracy
     counts = {(stage, level): n for stage, level, n in read_output(spark, tmp_path, "class_counts").collect()}
     assert counts["oversampled", "Alto"] == counts["oversampled", "Bajo"] == y[~test].sum()
-    reports = {"candidates", "class_report", "confusion_matrix", "roc_curve", "probability_histogram", "probability_density"}
+    reports = {
+        "candidates", "class_report", "confusion_matrix", "roc_curve", "probability_histogram", "probability_density"
+    }
     assert all(read_output(spark, tmp_path, table).count() for table in reports)
 
 
@@ -57,20 +63,28 @@ def test_training_from_one_small_file_on_storage(spark, tmp_path):
     rng = random.Random(9)
     # A made-up municipality with ninety sellers.
     header = "Nº;Género;Edad;Nacionalidad;Producto que vende;Persona en discapacidad;Identificado LGBTIQ+;"
-    header += "Certificado registro único de víctimas conflicto armado;Certificado resguardo indígena;Pertenece a alguna asociación"
-    lines = [f"{i};{rng.choice('FM')};{rng.randrange(20, 80)};Colombiano;Café;{'Sí' if i % 9 == 0 else 'No'};No;No;No;false" for i in range(90)]
+    header += "Certificado registro único de víctimas conflicto armado;"
+    header += "Certificado resguardo indígena;Pertenece a alguna asociación"
+    lines = [
+        f"{i};{rng.choice('FM')};{rng.randrange(20, 80)};Colombiano;Café;{'Sí' if i % 9 == 0 else 'No'};No;No;No;false"
+        for i in range(90)
+    ]
     (tmp_path / "data" / "sellers.csv").write_text("\n".join([header, *lines]), encoding="latin1")
     (summary,) = training.train_on_deliveries(read_folder(spark, str(tmp_path / "data"), municipio_id=1)).collect()
     assert (summary.n_kept, summary.n_test) == (90, 18) and summary.accuracy > 0.9
 
 
 def test_an_absent_column_stops_training_but_only_warns_cleaning(spark, odd_dir, tmp_path):
-    read_table(spark, odd_dir, "survey_records").drop("genero", "edad").write.parquet(str(tmp_path / "survey_records.parquet"))
+    read_table(spark, odd_dir, "survey_records").drop("genero", "edad").write.parquet(
+        str(tmp_path / "survey_records.parquet")
+    )
     with pytest.raises(MissingFeatureError) as error:
         training.train_on_survey(spark, str(tmp_path))
     assert error.value.missing == ["genero", "edad", "adulto_mayor"]
 
-    assert preparation.clean_survey(spark, str(tmp_path), tmp_path / "out").count() == len(table_rows(odd_dir, "survey_records"))
+    assert preparation.clean_survey(spark, str(tmp_path), tmp_path / "out").count() == len(
+        table_rows(odd_dir, "survey_records")
+    )
     assert {row.field for row in read_output(spark, tmp_path / "out", "warnings").collect()} == {"genero", "edad"}
 
 
@@ -81,7 +95,9 @@ def test_training_stops_if_no_file_supplies_a_feature(spark, tmp_path):
 
 
 def test_training_stops_on_a_single_level(spark, tmp_path):
-    data_dir = odd_tables.write(tmp_path, survey_records=[{"record_id": i, "genero": "F", "edad": "70"} for i in range(8)])
+    data_dir = odd_tables.write(
+        tmp_path, survey_records=[{"record_id": i, "genero": "F", "edad": "70"} for i in range(8)]
+    )
     with pytest.raises(ClassCountError, match="'Alto': 0, 'Bajo': 8"):
         training.train_on_survey(spark, data_dir)
 
@@ -97,14 +113,19 @@ def test_a_failed_stage_publishes_nothing(spark, small_dir, tmp_path, monkeypatc
 
 def test_test_cases_do_not_shape_the_leak_free_model(spark, medium_dir, tmp_path):
     cases = brute_force.encoded_cases(medium_dir)
-    rows = training.train_without_leakage(spark, medium_dir).collect()
+    rows = retraining.train_without_leakage(spark, medium_dir).collect()
     test, y = cases.in_order(rows, "split") == "test", cases.labels == "Bajo"
     plain = brute_force.probability(cases.x, brute_force.fit_l2(cases.x, y))
-    assert brute_force.auc(y[test], cases.in_order(rows, "p_bajo")[test]) >= brute_force.auc(y[test], plain[test]) - 0.03
+    assert brute_force.auc(
+        y[test], cases.in_order(rows, "p_bajo")[test]
+    ) >= brute_force.auc(y[test], plain[test]) - 0.03
 
     altered = {row.case_id for row in rows if row.split == "test"}
-    changed = [row | ({"edad": 500.0, "genero": "AAA"} if row["case_id"] in altered else {}) for row in table_rows(medium_dir, "reviewed_cases")]
-    again = training.train_without_leakage(spark, odd_tables.write(tmp_path, reviewed_cases=changed)).collect()
+    changed = [
+        row | ({"edad": 500.0, "genero": "AAA"} if row["case_id"] in altered else {})
+        for row in table_rows(medium_dir, "reviewed_cases")
+    ]
+    again = retraining.train_without_leakage(spark, odd_tables.write(tmp_path, reviewed_cases=changed)).collect()
     assert_same_rows(*([row for row in result if row.split == "train"] for result in (again, rows)))
 
 
@@ -112,7 +133,7 @@ def test_oversampling_buys_recall_for_the_minority(spark, medium_dir):
     cases = brute_force.encoded_cases(medium_dir)
     y = cases.labels == "Bajo"
     area = brute_force.auc(y, brute_force.probability(cases.x, brute_force.fit_l2(cases.x, y)))
-    oversampled, plain = sorted(training.oversampling_effect(spark, medium_dir).collect())
+    oversampled, plain = sorted(retraining.oversampling_effect(spark, medium_dir).collect())
     assert plain.n_train + plain.n_test == len(y) and oversampled.n_test == plain.n_test == math.ceil(len(y) / 5)
     assert oversampled.n_train == pytest.approx(2 * 0.8 * y.sum(), abs=3)
     assert oversampled.minority_recall > plain.minority_recall
@@ -121,15 +142,17 @@ def test_oversampling_buys_recall_for_the_minority(spark, medium_dir):
 
 def test_a_model_is_promoted_only_if_it_is_better(spark, odd_dir, tmp_path):
     cases = brute_force.encoded_cases(odd_dir)
-    rows = training.retrain_and_promote(spark, odd_dir, tmp_path).collect()
+    rows = retraining.retrain_and_promote(spark, odd_dir, tmp_path).collect()
     test, y = cases.in_order(rows, "split") == "test", cases.labels == "Bajo"
     new, current = (cases.in_order(rows, f"p_bajo_{name}") for name in ("new", "current"))
-    assert new == pytest.approx(brute_force.probability(cases.x, brute_force.fit_l2(cases.x[~test], y[~test])), abs=1e-6)
+    assert new == pytest.approx(
+        brute_force.probability(cases.x, brute_force.fit_l2(cases.x[~test], y[~test])), abs=1e-6
+    )
     assert brute_force.weighted_f1(y[test], new[test] > 0.5) > brute_force.weighted_f1(y[test], current[test] > 0.5)
     assert all(row.promoted for row in rows)
 
     store = BundleStore(spark, str(tmp_path))
     promoted = store.served_name()
-    rerun = training.retrain_and_promote(spark, odd_dir, tmp_path).collect()
+    rerun = retraining.retrain_and_promote(spark, odd_dir, tmp_path).collect()
     assert cases.in_order(rerun, "p_bajo_current") == pytest.approx(new)
     assert not rerun[0].promoted and store.served_name() == promoted
