@@ -65,6 +65,12 @@ def decoded(content: str, encoding_name: str) -> Column:
     )
 
 
+def opening(text: str) -> Column:
+    """A text with the same first record: its first line, unless that is empty or holds a quote."""
+    first_line = f"left({text}, instr({text}, char(10)))"
+    return F.expr(f"""if(length({first_line}) > 2 AND NOT contains({first_line}, '"'), {first_line}, {text})""")
+
+
 def header_candidates(text: str) -> Column:
     """The names in the first record under each separator, as standard text with underscores for spaces."""
     name = f"replace({cells.standard_sql('name')}, ' ', '_')"
@@ -107,11 +113,12 @@ def record_cells(record: str, separator: str) -> Column:
 
 
 def has_long_record(record_list: str, separator: str, width: str) -> Column:
-    """Whether a record has more cells than ``width``. Only records with that many separators are split."""
+    """Whether a record has more cells than ``width``. Only records with that many separators need a count."""
 
     def test(sep: str) -> str:
         separators = f"octet_length(record) - octet_length(replace(record, {literal(sep)}, ''))"
-        is_long = f"{separators} >= {width} AND size({_cells_sql('record', sep)}) > {width}"
+        n_cells = f"regexp_count(concat({literal(sep)}, record), {_pattern(_CELL, sep)})"
+        is_long = f"{separators} >= {width} AND {n_cells} > {width}"
         return f"exists({record_list}, record -> {is_long})"
 
     return for_separator(separator, test)

@@ -54,14 +54,28 @@ def candidates(levels: list[Boxes], queries: np.ndarray, reach: np.ndarray, k: i
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _compact_order(points: np.ndarray) -> np.ndarray:
+    """An order in which runs of points have small boxes: each run is halved across its widest coordinate."""
+    place = order = np.arange(len(points))
+    run_length = 2 ** (len(points) - 1).bit_length()
+    while run_length > _FAN_OUT:
+        ordered, starts, run = points[order], place[::run_length], place // run_length
+        widest = (np.maximum.reduceat(ordered, starts) - np.minimum.reduceat(ordered, starts)).argmax(axis=1)
+        order = order[np.lexsort((ordered[place, widest[run]], run))]
+        run_length //= 2
+    return order
+
+
 def nearest(points: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Indexes and distances of each query's ``k`` nearest points within its reach; infinity pads the rest."""
-    query, point, distance = candidates(nest(points, points, np.ones(len(points), int)), queries, reach, k)
+    compact = _compact_order(points)
+    levels = nest(points[compact], points[compact], np.ones(len(points), int))
+    query, point, distance = candidates(levels, queries, reach, k)
     order = np.lexsort((distance, query))
     rank = np.arange(len(query)) - np.searchsorted(query, query)
     best = rank < k
     indexes, distances = np.zeros((len(queries), k), int), np.full((len(queries), k), np.inf)
-    indexes[query[best], rank[best]] = point[order[best]]
+    indexes[query[best], rank[best]] = compact[point[order[best]]]
     distances[query[best], rank[best]] = distance[order[best]]
     return indexes, distances
 

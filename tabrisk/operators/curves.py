@@ -16,13 +16,18 @@ _SKETCH_ACCURACY = 4000
 
 
 def threshold_steps(
-    scored: DataFrame, score: str, is_positive: str, by: Sequence[str] = (), also: Sequence[Column] = ()
+    scored: DataFrame,
+    score: str,
+    is_positive: str,
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
+    weight: str = "1",
 ) -> DataFrame:
     """Per group and distinct score, from the highest down: ``positives``, ``negatives`` and their running sums.
 
     Equal scores are counted together first, so ties cause neither bias nor skew. ``also`` adds aggregates.
     """
-    counts = named(positives=f"count_if({is_positive})", negatives=f"count_if(NOT {is_positive})")
+    counts = named(positives=f"sum(if({is_positive}, {weight}, 0))", negatives=f"sum(if({is_positive}, 0, {weight}))")
     steps = scored.groupBy(*by, score).agg(*counts, *also)
     return running_totals(steps, by, [F.desc(score)], ["positives", "negatives"])
 

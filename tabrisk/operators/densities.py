@@ -56,7 +56,7 @@ def _binning(values: Histogram, interquartile_range: float) -> _Binning:
 
 
 def density_histogram(
-    rows: DataFrame, score: str, label: str, values: Mapping[str, Histogram], empty_bins: bool
+    rows: DataFrame, score: str, label: str, values: Mapping[str, Histogram], empty_bins: bool, weight: str = "1"
 ) -> DataFrame:
     """Equal-width bins per class, each class's area being 1.
 
@@ -71,7 +71,7 @@ def density_histogram(
     entries = [
         rows.withColumns(binning)
         .withColumn("guess", F.expr(f"floor(({score} - low) / width)"))
-        .selectExpr(label, f"least({corrected}, last_bin) AS bin", "1 AS n")
+        .selectExpr(label, f"least({corrected}, last_bin) AS bin", f"{weight} AS n")
     ]
     if empty_bins:
         entries += [
@@ -101,7 +101,9 @@ def _smoothing(values: Histogram) -> _Smoothing:
     return _Smoothing(low, high, (high - low) / (DENSITY_POINTS - 1), deviation * values.n ** (-1 / 5), values.n)
 
 
-def kernel_density(rows: DataFrame, score: str, label: str, values: Mapping[str, Histogram]) -> DataFrame:
+def kernel_density(
+    rows: DataFrame, score: str, label: str, values: Mapping[str, Histogram], weight: str = "1"
+) -> DataFrame:
     """A Gaussian density estimate at evenly spaced points, for each class whose scores vary.
 
     Rows are first counted into narrow cells; a cell then contributes only to the points within its reach.
@@ -109,16 +111,16 @@ def kernel_density(rows: DataFrame, score: str, label: str, values: Mapping[str,
     smoothings = {name: _smoothing(own) for name, own in values.items() if own.variance > 0}
     smoothing = _as_columns(_Smoothing, label, smoothings)
     last = DENSITY_POINTS - 1
-    first_point = f"greatest(0, floor((centre - {_KERNEL_REACH} * bandwidth - low) / step))"
-    last_point = f"least({last}, ceil((centre + {_KERNEL_REACH} * bandwidth - low) / step))"
+    first_point = f"greatest(0, floor((offset - {_KERNEL_REACH} * bandwidth) / step))"
+    last_point = f"least({last}, ceil((offset + {_KERNEL_REACH} * bandwidth) / step))"
     masses = (
         rows.where(one_of(label, smoothings))
         .withColumns(smoothing)
         .groupBy(label, F.expr(f"floor(({score} - low) / bandwidth * {_CELLS_PER_BANDWIDTH})"))
-        .agg(*named(n="count(*)", centre=f"avg({score})"))
+        .agg(*named(n=f"sum({weight})", offset=f"sum({weight} * ({score} - low)) / sum({weight})"))
         .withColumns(smoothing)
         .withColumn("point", F.expr(f"explode(sequence(int({first_point}), int({last_point})))"))
-        .selectExpr(label, "point", "n * exp(-pow((low + point * step - centre) / bandwidth, 2) / 2) AS mass")
+        .selectExpr(label, "point", "n * exp(-pow((point * step - offset) / bandwidth, 2) / 2) AS mass")
     )
     every_point = [(name, point, 0.0) for name in smoothings for point in range(DENSITY_POINTS)]
     return (

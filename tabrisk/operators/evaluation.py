@@ -35,23 +35,25 @@ def measure_groups(scored: DataFrame, by: Sequence[str], counted: Sequence[str]
 
 
 class Evaluation:
-    """Report tables for rows with a true level, a prediction and a probability. They share their groundwork."""
+    """Report tables for rows with a true level, a prediction and a probability; each counts ``weight`` times."""
 
-    def __init__(self, scored: DataFrame):
+    def __init__(self, scored: DataFrame, weight: str = "1"):
         self._scored = scored
+        self._weight = weight
         self._spark = scored.sparkSession
 
     @cached_property
     def _counts(self) -> DataFrame:
-        return CONFUSION.tally(self._scored)
+        return CONFUSION.tally(self._scored, self._weight)
 
     @cached_property
     def _steps(self) -> DataFrame:
-        return curves.threshold_steps(self._scored, SCORE, IS_POSITIVE, also=CONFUSION.counts())
+        cells = CONFUSION.counts(self._weight)
+        return curves.threshold_steps(self._scored, SCORE, IS_POSITIVE, also=cells, weight=self._weight)
 
     @cached_property
     def _values(self) -> dict[str, Histogram]:
-        return class_histograms(self._scored, SCORE, LEVEL)
+        return class_histograms(self._scored, SCORE, LEVEL, self._weight)
 
     def metrics(self) -> DataFrame:
         weighted = ((literal(name), CONFUSION.weighted(name)) for name in MEASURES)
@@ -70,10 +72,10 @@ class Evaluation:
         return curves.roc_points(steps, SCORE, n_positives, n_negatives)
 
     def probability_histogram(self, empty_bins: bool = False) -> DataFrame:
-        return densities.density_histogram(self._scored, SCORE, LEVEL, self._values, empty_bins)
+        return densities.density_histogram(self._scored, SCORE, LEVEL, self._values, empty_bins, self._weight)
 
     def probability_density(self) -> DataFrame:
-        return densities.kernel_density(self._scored, SCORE, LEVEL, self._values)
+        return densities.kernel_density(self._scored, SCORE, LEVEL, self._values, self._weight)
 
     def write_to(self, release: Release) -> None:
         """Write every table under the name of its method."""

@@ -49,9 +49,9 @@ class Confusion:
         """The aggregates that add up cells counted earlier."""
         return [F.expr(f"coalesce(sum({cell}), 0) AS {cell}") for cell in self.cells]
 
-    def tally(self, rows: DataFrame) -> DataFrame:
+    def tally(self, rows: DataFrame, weight: str = "1") -> DataFrame:
         """Count a whole table now, so that any number of reports can be made from the one row."""
-        counts = rows.agg(*self.counts())
+        counts = rows.agg(*self.counts(weight))
         return local_table(rows.sparkSession, counts.collect(), counts.schema)
 
     @property

@@ -67,7 +67,8 @@ class OneHot:
             rows = rows.withColumn(code, F.col(name)).withMetadata(code, classes)
         hot = OneHotEncoder(inputCols=codes, outputCols=vectors).fit(rows).transform(rows)
         assembler = VectorAssembler(inputCols=[*vectors, *others, "_one"], outputCol="features")
-        return assembler.transform(hot.withColumn("_one", F.lit(1.0)))
+        # MLlib's description of every single slot would otherwise travel with each task of each iteration.
+        return assembler.transform(hot.withColumn("_one", F.lit(1.0))).withMetadata("features", {})
 
     def _fit_sparse(self, rows: DataFrame, others: Sequence[str], problem: Problem) -> OneHotModel:
         """The intercept is the weight of the constant, so that MLlib penalises it like the rest.
@@ -89,7 +90,8 @@ class OneHot:
             maxIter=2000,
             tol=1e-12,
         )
-        model = estimator.fit(examples.union(rows.sparkSession.createDataFrame([zero_row], examples.schema)))
+        padding = rows.sparkSession.createDataFrame([zero_row], examples.schema).coalesce(1)
+        model = estimator.fit(examples.union(padding))
         margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
         rated = model.transform(vectors).select(*rows.columns, margin)
         return OneHotModel(model.coefficients.toArray().tolist(), rated)

@@ -13,11 +13,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tabrisk.frames import named
 from tabrisk.functions.literals import literal, stacked
 from tabrisk.operators.ordering import top_per_group
 
@@ -80,10 +82,13 @@ class Histogram:
     def mean(self) -> float:
         return _merged(self.bins).mean
 
-    @property
+    @cached_property
     def variance(self) -> float:
-        """The population variance. Like the mean, it is exact only for unweighted rows."""
-        return _merged(self.bins).variance
+        """The population variance. Spark's own knows no weights, so weighted rows take another scan."""
+        if self.weight == "1":
+            return _merged(self.bins).variance
+        squares = f"sum({self.weight} * pow({self.column} - {literal(self.mean)}, 2))"
+        return self.rows.where(self.scope).selectExpr(squares).head()[0] / self.n
 
     def filled(self, fill: float | None) -> Histogram:
         """The histogram that the column would have with ``fill`` in place of its nulls, without another scan."""
@@ -117,8 +122,8 @@ def _coarse_bin(value: str) -> Column:
 
 
 def _bin_measures(value: str, weight: str) -> list[Column]:
-    measures = (f"min({value})", f"max({value})", f"sum({weight})", f"avg({value})", f"var_pop({value})")
-    return [F.expr(f"{measure} AS {name}") for measure, name in zip(measures, Bin._fields)]
+    mean = f"sum(double({value}) * {weight}) / sum({weight})"
+    return named(low=f"min({value})", high=f"max({value})", n=f"sum({weight})", mean=mean, variance=f"var_pop({value})")
 
 
 def _bins(measured: Iterable[Row]) -> tuple[Bin, ...]:
@@ -166,11 +171,11 @@ def histogram(rows: DataFrame, column: str, weight: str = "1") -> Histogram:
     return Histogram(rows, column, _bins(measured), _nulls(measured), weight=weight)
 
 
-def class_histograms(rows: DataFrame, column: str, label: str) -> dict[str, Histogram]:
+def class_histograms(rows: DataFrame, column: str, label: str, weight: str = "1") -> dict[str, Histogram]:
     """Bin one column separately for each of the few values of ``label``."""
-    measured = rows.groupBy(label, _coarse_bin(column)).agg(*_bin_measures(column, "1"))
+    measured = rows.groupBy(label, _coarse_bin(column)).agg(*_bin_measures(column, weight))
     return {
-        value: Histogram(rows, column, _bins(part), _nulls(part), scope=f"{label} = {literal(value)}")
+        value: Histogram(rows, column, _bins(part), _nulls(part), f"{label} = {literal(value)}", weight)
         for value, part in sorted(_collect_by(measured, label).items())
     }
 

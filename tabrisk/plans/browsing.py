@@ -86,7 +86,7 @@ def browse_data_folders(spark: SparkSession, data_dir: str, out_dir: str | None
     picks = files.groupBy("municipio_id").agg(F.coalesce(first_csv, F.min("file_id")).alias("file_id"))
     picked = Lookup(picks.selectExpr("file_id", "1 AS n"), ["file_id"]).attach(files, "inner")
     facts = ("municipio_id", "file_id", "n_records", "header")
-    parsed = stored(deliveries.parse(picked, FILE_LAYOUT).select(*facts, "status", "separator", "records"))
+    parsed = stored(deliveries.parse(picked, FILE_LAYOUT).drop("content"))
 
     displayed = f"zip_with(header, cells, (name, cell) -> {cells.displayed_sql('cell')}) AS cells"
     rows = deliveries.explode_records(parsed, *facts).selectExpr(

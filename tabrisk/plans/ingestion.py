@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import named
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal
 from tabrisk.plans.inputs import in_periods
@@ -63,19 +64,20 @@ def check_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every readable file, to show where deliveries stray."""
     parsed = deliveries.parse(read_table(spark, data_dir, "survey_files"), FILE_LAYOUT)
-    all_cells = (
+    counts = (
         deliveries.explode_records(parsed, "file_id", "header", "n_records")
-        .selectExpr("*", "posexplode(cells) AS (i, cell)")
-        .selectExpr(
-            "file_id", "i + 1 AS position", "header[i] AS header", "n_records", "if(record_no > 0, cell, NULL) AS cell"
+        .selectExpr("*", "posexplode(cells) AS (i, text)")
+        .withColumn("cell", F.expr("if(record_no > 0, text, NULL)"))
+        # Most cells start with a letter, and so need no closer look to be no number.
+        .withColumn("maybe_number", F.expr("if(cell BETWEEN 'A' AND 'z', NULL, cell)"))
+        .groupBy("file_id", *named(position="i + 1", header="header[i]"), "n_records")
+        .agg(
+            F.count(cells.present("cell")).alias("n_present"),
+            F.count(cells.whole_number("maybe_number")).alias("n_whole"),
+            F.count(cells.number("maybe_number")).alias("n_numbers"),
+            F.expr("count_if(octet_length(cell) IN (4, 5) AND lower(cell) IN ('true', 'false')) AS n_booleans"),
         )
     )
-    counts = all_cells.groupBy("file_id", "position", "header", "n_records").agg(
-        F.count(cells.present("cell")).alias("n_present"),
-        F.count(cells.whole_number("cell")).alias("n_whole"),
-        F.count(cells.number("cell")).alias("n_numbers"),
-        F.count_if(F.col("cell").rlike(r"(?i)\A(?:true|false)\z")).alias("n_booleans"),
-    )
     column_type = """CASE WHEN n_records = 0 THEN 'string'
                           WHEN n_whole = n_records THEN 'long'
                           WHEN n_numbers = n_present THEN 'double'

@@ -89,12 +89,18 @@ def approx_distinct_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different products, nationalities and details each municipality reports."""
     columns = {"n_products": PRODUCT.column, "n_nationalities": NATIONALITY.column, "n_details": "detalle_del_producto"}
     # The sketch ignores the empty text, so blank cells count as little as missing ones.
-    estimates = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(cells.standard_or(column, None), _REGISTER_BITS)).alias(name)
+    sketches = (
+        F.hll_sketch_agg(cells.standard_or(column, None), _REGISTER_BITS).alias(name)
         for name, column in columns.items()
     )
-    records = read_table(spark, data_dir, "survey_records")
-    return records.groupBy("municipio_id").agg(F.count("*").alias("n_rows"), *estimates)
+    # A union makes the estimate depend only on which values were seen, not on their order.
+    estimates = named(**{name: f"hll_sketch_estimate(hll_union({name}, {name}))" for name in columns})
+    return (
+        read_table(spark, data_dir, "survey_records")
+        .groupBy("municipio_id")
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .select("municipio_id", "n_rows", *estimates)
+    )
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:

@@ -45,13 +45,13 @@ def _train(records: DataFrame, identity: Sequence[str], rules: Rules, release: R
     balanced = train.unionByName(synthetic)
     search = tuning.grid_search(balanced, FEATURES.names, weight="n")
 
-    rated = with_verdict(split.rows, search.best.refit.margin(FEATURES.names))
+    margin = search.best.refit.margin(FEATURES.names)
     tables = {
-        "rated": rated.select(*identity, LEVEL, "split", "p_bajo", "prediction"),
+        "rated": with_verdict(split.rows, margin).select(*identity, LEVEL, "split", "p_bajo", "prediction"),
         "class_counts": class_counts({"train": train, "test": test, "oversampled": balanced}, weight="n"),
         **search.tables(spark),
     }
-    evaluation = Evaluation(rated.where("split = 'test'"))
+    evaluation = Evaluation(with_verdict(test, margin), weight="n")
     concurrently(spark, lambda: release.write(**tables), lambda: evaluation.write_to(release))
     return Bundle.of(encoding, search.best.refit), search.best
 

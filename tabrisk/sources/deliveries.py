@@ -1,7 +1,8 @@
 """Delivered files that lie in a table, one row of bytes each, with whatever separator and encoding.
 
-Files are parsed where they are read, without a shuffle. A file too large to be one row belongs on storage,
-where ``tabrisk.sources.exports`` shares it between tasks.
+Files are parsed where they are read, without a shuffle. Only the records of a large file are spread over the
+cluster before they are cut into cells. A file too large to be one row at all belongs on storage, where
+``tabrisk.sources.exports`` reads it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from tabrisk.functions.literals import literal
 from tabrisk.rules import FileLayout
 from tabrisk.sources.releases import Release
 
+LARGE_FILE_BYTES = 4 * 2**20
+RECORDS_PER_CHUNK = 2000
 IS_CSV = "endswith(file_name, '.csv')"
 IS_UNREADABLE = "status NOT IN ('ok', 'skipped')"
 
@@ -49,7 +52,8 @@ def with_dialect(files: DataFrame, layout: FileLayout) -> DataFrame:
 def with_header(rows: DataFrame, text: str, layout: FileLayout) -> DataFrame:
     """Choose the separator under which the text's first record has the most known names."""
     return (
-        rows.withColumn("_candidates", delimited.header_candidates(text))
+        rows.withColumn("_opening", delimited.opening(text))
+        .withColumn("_candidates", delimited.header_candidates("_opening"))
         # A generator's output is computed once, however many later expressions and filters use it.
         .withColumn("_best", F.explode(F.array(delimited.best_header("_candidates", layout))))
         .select(*rows.columns, "_best.separator", "_best.header")
@@ -75,13 +79,25 @@ def parse(files: DataFrame, layout: FileLayout) -> DataFrame:
         .withColumn("status", status)
         .withColumn("records", F.expr("if(status = 'ok', records, NULL)"))
         .withColumn("n_records", F.expr("bigint(array_size(records) - 1)"))
+        .withColumn("is_large", F.expr(f"length(content) > {LARGE_FILE_BYTES}"))
         .drop("text")
     )
 
 
 def explode_records(parsed: DataFrame, *carried: str) -> DataFrame:
     """One row of ``cells`` per ``record_no``. The header is number 0; an unread file has one null row."""
-    records = parsed.selectExpr(*carried, "separator", "posexplode_outer(records) AS (record_no, record)")
+    kept = (*carried, "separator")
+    records = parsed.where("NOT is_large").selectExpr(*kept, "posexplode_outer(records) AS (record_no, record)")
+    large = parsed.where("is_large")
+    if not large.isEmpty():
+        starts = f"sequence(0, array_size(records) - 1, {RECORDS_PER_CHUNK})"
+        chunks = f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_CHUNK}))"
+        records = records.unionByName(
+            large.selectExpr(*kept, f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
+            .hint("rebalance")
+            .selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, record)")
+            .selectExpr(*kept, f"chunk_no * {RECORDS_PER_CHUNK} + place AS record_no", "record")
+        )
     return records.select(*carried, "record_no", delimited.record_cells("record", "separator").alias("cells"))
 
 

@@ -51,6 +51,8 @@ class Release:
         """Write a table with a folder for each value of some columns, or add to one that this run wrote."""
         mode = "append" if table in self.schemas else "errorifexists"
         writer = (rows.coalesce(1) if rows.isLocal() else rows).write.mode(mode)
+        # The manifest takes the place of Hadoop's marker file.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(self.path(table), partitionBy=list(partition_by) or None)
         self.schemas[table] = rows.schema.jsonValue()
 

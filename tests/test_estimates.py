@@ -54,6 +54,15 @@ def test_distinct_answers(spark, data_dir):
         assert all(abs(a - b) <= max(0.05 * b, 2 if b else 0) for a, b in zip(found[2:], wanted[2:]))
 
 
+def test_distinct_answers_ignore_order_and_repeats(spark, tmp_path):
+    rows = [{"municipio_id": n, "detalle_del_producto": f"item {i}"} for n in (5, 700, 800, 9000) for i in range(n)]
+    once = quality.approx_distinct_answers(spark, odd_tables.write(tmp_path / "once", survey_records=rows)).collect()
+    assert all(row.n_details == pytest.approx(row.n_rows, rel=0.05) for row in once)
+    for part in (rows[::-1], rows[::2]):
+        again = quality.approx_distinct_answers(spark, odd_tables.write(tmp_path / "again", survey_records=part))
+        assert_same_rows(again.drop("n_rows").collect(), [(row[0], *row[2:]) for row in once])
+
+
 def test_density(spark, data_dir):
     exact = sorted(run_sql(evaluation_sql.EXACT_PROBABILITY_DENSITY, data_dir)[1])
     rows = sorted(evaluation.probability_density(spark, data_dir).collect())

@@ -9,6 +9,7 @@ from tabrisk.operators import lookup
 from tabrisk.plans import browsing, ingestion, serving
 from tabrisk.plans.serving_sql import SCORE_CASES
 from tabrisk.sellers import ANSWERS, FEATURES, FILE_LAYOUT
+from tabrisk.sources import deliveries
 from tabrisk.sources.releases import Release, read_output
 from tabrisk.sources.tables import read_table
 from tests import brute_force, odd_tables
@@ -51,6 +52,14 @@ def test_ingestion_with_quarantine_and_warnings(spark, data_dir, tmp_path):
     )
 
 
+def test_spreading_the_records_of_large_files_changes_nothing(spark, odd_dir, monkeypatch):
+    types = ingestion.infer_file_column_types(spark, odd_dir).collect()
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(deliveries, "RECORDS_PER_CHUNK", 3)
+    assert_same_rows(ingestion.ingest_survey_files(spark, odd_dir).collect(), brute_force.ingested_rows(odd_dir))
+    assert_same_rows(ingestion.infer_file_column_types(spark, odd_dir).collect(), types)
+
+
 def _noise(rng: random.Random, length: int) -> bytes:
     """A header followed by a made-up jumble of everything that has a meaning in delimited text."""
     sep = rng.choice(",;\t")

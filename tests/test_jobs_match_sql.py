@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns what its DuckDB twin returns."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,6 +9,7 @@ import pytest
 from tabrisk.cli import all_jobs
 from tabrisk.errors import ClassCountError
 from tabrisk.operators import lookup, profiling, search
+from tabrisk.session import concurrently
 from tests.support import assert_matches_sql
 
 
@@ -20,16 +22,18 @@ def _sql_of(job) -> str | None:
 JOBS = {name: (job, sql) for name, job in all_jobs().items() if (sql := _sql_of(job))}
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
+def test_job_matches_its_sql(spark, medium_dir, odd_dir, empty_dir, name):
     job, sql = JOBS[name]
-    data_dir = request.getfixturevalue(tables)
-    if name in ("encode_survey", "decode_survey") and tables == "empty_dir":
-        with pytest.raises(ClassCountError):
-            job(spark, data_dir)
-    else:
-        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+    def check(data_dir):
+        if data_dir == empty_dir and name in ("encode_survey", "decode_survey"):
+            with pytest.raises(ClassCountError):
+                job(spark, data_dir)
+        else:
+            assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+    concurrently(spark, *(partial(check, data_dir) for data_dir in (medium_dir, odd_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
