@@ -5,22 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.errors import MissingFeatureError
-from tabrisk.frames import count_rows, sums
-from tabrisk.functions.literals import literal, stacked
+from tabrisk.functions.literals import literal
 from tabrisk.operators import cleaning
 from tabrisk.operators.encoding import Encoder, Encoding, Scaler
-from tabrisk.operators.lookup import Lookup
-from tabrisk.operators.ordering import medians, top_per_group
 from tabrisk.operators.profiling import Histogram, Profile, profile
-from tabrisk.rules import HIGH, LEVEL, LOW, Category, FeatureSet, Rules
-from tabrisk.session import concurrently
-from tabrisk.sources.storage import stored
+from tabrisk.rules import HIGH, LEVEL, LOW, FeatureSet, Rules
 
 
 def derived_flags(rules: Rules) -> dict[str, Column]:
@@ -124,52 +119,3 @@ class Preparation:
             raise MissingFeatureError(missing, self.parsed.columns)
         scaler = Scaler.fit(self.profile.numbers[features.number].filled(self.medians[features.number]))
         return Encoding(features, {name: self.encoders[name] for name in features.categories}, scaler)
-
-
-def _kept_within_groups(counts: DataFrame, group: str, rule: Category) -> Lookup:
-    """The values of one category that each group keeps."""
-    kept = counts.where(f"field = {literal(rule.column)} AND n >= {rule.min_count}")
-    if rule.keep_top is not None:
-        kept = top_per_group(kept, [group], [F.desc("n"), "text"], rule.keep_top)
-    return Lookup(kept.selectExpr(group, f"text AS {rule.column}", "true AS _kept", "n"), [group, rule.column])
-
-
-def _cuts_within_groups(counts: DataFrame, group: str, rules: Rules) -> Lookup:
-    """Each group's median number, as ``_fill``, and its median score, as ``_cut``."""
-    number = rules.threshold.column
-    numbers = counts.where(f"field = {literal(number)}")
-    known = numbers.where("number IS NOT NULL").groupBy(group, "number").agg(*sums("n"))
-    # A handful of rows per group, so Spark's own exact percentile is safe here.
-    scores = numbers.groupBy(group, "score", "raised_score").agg(*sums("n"))
-    score = f"if(_fill > {literal(rules.threshold.above)}, raised_score, score)"
-    fills = medians(known, [group], "number").withColumnRenamed("median", "_fill")
-    cuts = scores.join(fills, group, "left").groupBy(group, "_fill")
-    return Lookup(cuts.agg(F.expr(f"percentile({score}, 0.5, n) AS _cut"), F.sum("n").alias("n")), [group])
-
-
-def label_within_groups(records: DataFrame, rules: Rules, group: str) -> DataFrame:
-    """Clean and label every group as a table of its own, with its own top values and medians.
-
-    The statistics come from one aggregation and stay in tables. The rows are never shuffled by group.
-    """
-    rules = rules.restricted_to(records.columns)
-    number = rules.threshold.column
-    collapsing = [rule for rule in rules.categories if rule.other is not None]
-    rows = cleaning.parse_answers(records, rules)
-
-    measures = ["field", "text", "number", "score", "raised_score"]
-    entries = [(literal(rule.column), rule.column, "NULL", "NULL", "NULL") for rule in collapsing]
-    entries.append((literal(number), "NULL", number, "score", "raised_score"))
-    long = with_possible_scores(rows, rules).select(group, stacked(entries, measures))
-    counts = stored(count_rows(long, group, *measures))
-    cuts, *kept = concurrently(
-        records.sparkSession,
-        partial(_cuts_within_groups, counts, group, rules),
-        *(partial(_kept_within_groups, counts, group, rule) for rule in collapsing),
-    )
-
-    for rule, values in zip(collapsing, kept):
-        value = F.expr(f"if(_kept, {rule.column}, {literal(rule.other)})")
-        rows = values.attach(rows).withColumn(rule.column, value).drop("_kept")
-    scored = with_score(cuts.attach(rows).withColumn(number, F.coalesce(number, "_fill")), rules)
-    return scored.withColumn(LEVEL, F.expr(f"if(score > _cut, '{HIGH}', '{LOW}')")).drop("_fill", "_cut")

@@ -141,7 +141,7 @@ def fit(
 def fit_each_group(
     rows: DataFrame, features: Sequence[str], group: str, sizes: DataFrame, problem: Problem = Problem()
 ) -> DataFrame:
-    """A model for every BIGINT ``group`` that ``sizes`` lists with its row count ``n``.
+    """A model per BIGINT ``group``. ``sizes`` gives every group's row count ``n`` and whether it ``is_wanted``.
 
     Small groups are fitted side by side, each inside a task. The large ones stay spread over the cluster
     and share their passes.
@@ -155,12 +155,14 @@ def fit_each_group(
         model = (key[0].as_py(), len(x), *descent.result())
         return pa.table([[value] for value in model], [group, "n", "weights", "intercept", "objective"])
 
-    small_groups = Lookup(sizes.where(F.col("n") <= TASK_ROWS).select(group, "n"), [group])
+    kinds = Lookup(sizes.selectExpr(group, "n", f"is_wanted AND n <= {TASK_ROWS} AS _in_task"), [group])
     positives, negatives = problem.class_counts("1")
     numbers = rows.selectExpr(group, *features, "1 AS _one", f"{positives} AS _pos", f"{negatives} AS _neg")
-    models = [small_groups.attach(numbers, "inner").groupBy(group).applyInArrow(fit_in_task, schema)]
+    small_groups = kinds.attach(numbers).where("_in_task").drop("_in_task")
+    models = [small_groups.groupBy(group).applyInArrow(fit_in_task, schema)]
 
-    for batch in in_batches(sizes.where(F.col("n") > TASK_ROWS).select(group, "n"), _LARGE_GROUPS_AT_ONCE):
+    large_groups = sizes.where(f"is_wanted AND n > {TASK_ROWS}").select(group, "n")
+    for batch in in_batches(large_groups, _LARGE_GROUPS_AT_ONCE):
         keys = [row[group] for row in batch]
         samples = rows.where(one_of(group, keys)).withColumn("sample", position_in(group, keys))
         fits = fit_samples(samples, features, [problem], len(keys))

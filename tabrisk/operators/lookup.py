@@ -16,6 +16,7 @@ class Lookup:
 
     The table is broadcast if it measures at most ``BROADCAST_BYTES``. Otherwise only its ``HEAVY_KEYS``
     most frequent keys are, and the rest are shuffled: none of those holds over 1/HEAVY_KEYS of the rows.
+    A frequent key that the table does not list at all is left to Spark's adaptive skew join.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):

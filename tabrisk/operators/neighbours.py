@@ -63,6 +63,17 @@ def _grouped(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData
     return rows.repartition(max(min(2 * n_groups - 1, tasks), 1), *keys).groupBy(*keys)
 
 
+def _blocks(sizes: dict[int, int], k: int) -> tuple[Column, int]:
+    """A point's block within its sample, and the number of blocks in all samples.
+
+    A sample's last block takes the remainder, so that no block has too few points to fill a list.
+    """
+    block_points = max(BLOCK_POINTS, k + 1, math.ceil(sum(sizes.values()) / MAX_BLOCKS))
+    counts = {sample: max(size // block_points, 1) for sample, size in sizes.items()}
+    last_block = mapped("sample", counts, otherwise="1") - 1
+    return F.least(F.expr(f"position div {block_points}"), last_block), sum(counts.values())
+
+
 def _block_boxes(points: DataFrame, dimensions: int) -> dict[int, list[boxes.Boxes]]:
     """Per sample, nested boxes whose innermost ones are those around its blocks."""
 
@@ -114,6 +125,7 @@ def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row
         found = boxes.nearest(coordinates, queries, visitors["reach"].to_numpy(), k)
         return visitors.select(list(_POINT)).append_column("neighbours", _lists(block, *found))
 
+    # At most one row per block.
     counts = [(row.sample, row.block, math.ceil(row.visitors / PARTY_SIZE)) for row in visited]
     parties = F.broadcast(local_table(points.sparkSession, counts, "sample INT, block BIGINT, parties BIGINT"))
     block, meeting = ["sample", "block"], ["sample", "block", "party"]
@@ -123,9 +135,8 @@ def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row
     hosts = hosts.toDF(*hosts.columns)
     schema = f"sample INT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, neighbours {_LIST}"
     n_parties = sum(count for _, _, count in counts)
-    return _grouped(guests, meeting, n_parties).cogroup(
-        _grouped(hosts, meeting, n_parties)
-    ).applyInArrow(search, schema)
+    meetings = _grouped(guests, meeting, n_parties).cogroup(_grouped(hosts, meeting, n_parties))
+    return meetings.applyInArrow(search, schema)
 
 
 def nearest_neighbours(
@@ -150,19 +161,11 @@ def nearest_neighbours(
     coordinates = [*discrete, continuous]
     narrow = rows.selectExpr(f"{sample or 0} AS sample", *coordinates, tie_break)
     numbered, sizes = number_rows(narrow, [*coordinates, tie_break], into="position", by="sample", start=0)
-    block_points = max(BLOCK_POINTS, k + 1, math.ceil(sum(sizes.values()) / MAX_BLOCKS))
-    # A sample's last block takes the remainder, so that no block has too few points to fill a list.
-    n_blocks = {name: max(size // block_points, 1) for name, size in sizes.items()}
-    last_block = mapped("sample", n_blocks, otherwise="1") - 1
-    points = numbered.select(
-        "sample",
-        F.least(F.expr(f"position div {block_points}"), last_block).alias("block"),
-        "position",
-        F.col(named_by).alias("id"),
-        F.expr(f"CAST(array({', '.join(coordinates)}) AS ARRAY<DOUBLE>) AS point"),
-    )
+    block, n_blocks = _blocks(sizes, k)
+    point = f"CAST(array({', '.join(coordinates)}) AS ARRAY<DOUBLE>)"
+    points = numbered.select("sample", block.alias("block"), "position", *named(id=named_by, point=point))
 
-    searched = stored(_search_home_blocks(points, len(coordinates), sum(n_blocks.values()), k))
+    searched = stored(_search_home_blocks(points, len(coordinates), n_blocks, k))
     visits = searched.selectExpr(*_POINT, "reach", "posexplode(to_visit) AS (visit_no, block)")
     tallies = named(visitors="count(*)", first_visits="count_if(visit_no = 0)")
     visited = visits.groupBy("sample", "block").agg(*tallies).collect()

@@ -96,8 +96,8 @@ def fit_per_municipality(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = encoded_cases(spark, data_dir).rows
     counts = named(n="count(*)", n_alto=f"count_if({LEVEL} = '{HIGH}')", n_bajo=f"count_if({LEVEL} = '{LOW}')")
     sizes = stored(cases(spark, data_dir).groupBy("municipio_id").agg(*counts))
-    enough = F.least("n_alto", "n_bajo") >= 2
+    sizes = sizes.withColumn("is_wanted", F.least("n_alto", "n_bajo") >= 2)
     with new_release(spark, out_dir) as release:
-        release.write(skipped=sizes.where(~enough))
-    models = logistic.fit_each_group(rows, FEATURES.names, "municipio_id", sizes.where(enough))
+        release.write(skipped=sizes.where("NOT is_wanted").drop("is_wanted"))
+    models = logistic.fit_each_group(rows, FEATURES.names, "municipio_id", sizes)
     return models.withColumnRenamed("n", "n_cases")

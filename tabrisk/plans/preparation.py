@@ -10,7 +10,8 @@ from tabrisk.frames import local_table
 from tabrisk.functions import cells
 from tabrisk.operators import cleaning
 from tabrisk.operators.encoding import ListedEncoder, Scaler, code_table, encoders_from_table
-from tabrisk.operators.labelling import Preparation, derived_flags, label_within_groups
+from tabrisk.operators.grouped_labelling import label_within_groups
+from tabrisk.operators.labelling import Preparation, derived_flags
 from tabrisk.operators.one_hot import OneHot
 from tabrisk.operators.splitting import require_levels
 from tabrisk.plans.inputs import prepared_survey

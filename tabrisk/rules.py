@@ -63,6 +63,10 @@ class Rules:
     indicator: Indicator | None = None
     score_parts: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        if strays := set(self.score_parts) - {*self.flags, self.threshold and self.threshold.name}:
+            raise ValueError(f"only the flags and the threshold can earn points, not {sorted(strays)}")
+
     @property
     def columns(self) -> tuple[str, ...]:
         return (*(category.column for category in self.categories), *self.numbers, *self.flags)
