@@ -127,7 +127,10 @@ class Scaler:
         return F.expr(f"({column} - {literal(self.mean)}) / {literal(self.std or 1.0)}")
 
     def unscale(self, column: str) -> Column:
-        return F.expr(f"{column} * {literal(self.std or 1.0)} + {literal(self.mean)}")
+        """The number behind a z-score, without the noise that scaling leaves in its last digits."""
+        unit = 10.0 ** (_SCALER_DIGITS - math.floor(math.log10(max(abs(self.mean), self.std, 1))))
+        number = f"({column} * {literal(self.std or 1.0)} + {literal(self.mean)})"
+        return F.expr(f"rint({number} * {literal(unit)}) / {literal(unit)}")
 
 
 def tidy_inputs(features: FeatureSet, prefix: str = "") -> dict[str, Column]:

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.errors import MissingFeatureError
+from tabrisk.frames import count_rows
 from tabrisk.functions.literals import literal
 from tabrisk.operators import cleaning
 from tabrisk.operators.encoding import Encoder, Encoding, Scaler
 from tabrisk.operators.profiling import Histogram, Profile, profile
 from tabrisk.rules import HIGH, LEVEL, LOW, FeatureSet, Rules
+from tabrisk.sources.storage import stored
 
 
 def derived_flags(rules: Rules) -> dict[str, Column]:
@@ -66,14 +68,21 @@ class Preparation:
     profile: Profile
 
     @classmethod
-    def fit(cls, records: DataFrame, rules: Rules) -> Preparation:
+    def fit(cls, records: DataFrame, rules: Rules, counted: bool = False) -> Preparation:
+        """Fit the rules. If ``counted``, records that parse alike become one row with their number ``n``.
+
+        That suits reports, which need no single record: the input is then read only once in all.
+        """
         absent = tuple(column for column in rules.columns if column not in records.columns)
         rules = rules.restricted_to(records.columns)
         parsed = cleaning.parse_answers(records, rules)
+        if counted:
+            parsed = stored(count_rows(parsed, *parsed.columns))
         statistics = profile(
             with_possible_scores(parsed, rules),
             texts=[rule.column for rule in rules.categories],
             numbers=[*rules.numbers, "score", "raised_score"],
+            weight="n" if counted else "1",
         )
         return cls(rules, absent, parsed, statistics)
 
@@ -99,10 +108,15 @@ class Preparation:
         return {HIGH: n_high, LOW: self.profile.total - n_high}
 
     @cached_property
-    def cleaned(self) -> DataFrame:
-        """Kept rows with rare category values collapsed and the median in place of missing numbers."""
+    def imputed(self) -> DataFrame:
+        """Kept rows with the median in place of missing numbers."""
         fills = {name: F.expr(f"coalesce({name}, {literal(median)})") for name, median in self.medians.items()}
-        rows = self.parsed.withColumns(fills)
+        return self.parsed.withColumns(fills)
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        """Imputed rows with rare category values collapsed."""
+        rows = self.imputed
         for rule in self.rules.categories:
             rows = cleaning.collapse(rows, rule, self.encoders[rule.column])
         return rows

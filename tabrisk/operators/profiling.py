@@ -48,13 +48,14 @@ class ValueCounts:
     column: str
     head: dict[str, int]
     total: int
+    weight: str = "1"
 
     @property
     def is_complete(self) -> bool:
         return sum(self.head.values()) == self.total
 
     def table(self) -> DataFrame:
-        return self.rows.groupBy(F.col(self.column).alias("value")).agg(F.count("*").alias("n"))
+        return self.rows.groupBy(F.col(self.column).alias("value")).agg(*named(n=f"sum({self.weight})"))
 
 
 @dataclass(frozen=True)
@@ -141,16 +142,19 @@ def _collect_by(rows: DataFrame, key: str) -> dict[object, list[Row]]:
     return groups
 
 
-def profile(rows: DataFrame, texts: Sequence[str] = (), numbers: Sequence[str] = ()) -> Profile:
-    """Summarise any number of non-null text columns and of numeric columns in a single scan."""
+def profile(rows: DataFrame, texts: Sequence[str] = (), numbers: Sequence[str] = (), weight: str = "1") -> Profile:
+    """Summarise any number of non-null text columns and of numeric columns in a single scan.
+
+    A row counts ``weight`` times.
+    """
     # A histogram covers every row, so it also gives the total; a table without numbers gets a blank one.
     binned = numbers or ["NULL"]
     entries = [(str(i), text, "double(NULL)") for i, text in enumerate(texts)]
     entries += [(str(i), "string(NULL)", f"double({number})") for i, number in enumerate(binned, len(texts))]
     summaries = (
-        rows.select(stacked(entries, ["field", "text", "number"]))
+        rows.select(stacked(entries, ["field", "text", "number"]), *named(weight=weight))
         .groupBy("field", "text", _coarse_bin("number"))
-        .agg(*_bin_measures("number", "1"))
+        .agg(*_bin_measures("number", "weight"))
         # This keeps the head of each text column, and every bin, since each bin is a group of its own.
         .transform(top_per_group, ["field", "bin"], [F.desc("n"), "text"], HEAD_SIZE)
     )
@@ -159,9 +163,9 @@ def profile(rows: DataFrame, texts: Sequence[str] = (), numbers: Sequence[str] =
     found = Profile(total=sum(row.n for row in fields[len(texts)]), texts={}, numbers={})
     for i, name in enumerate(texts):
         head = {row.text: row.n for row in sorted(fields[i], key=lambda row: row.rank)}
-        found.texts[name] = ValueCounts(rows, name, head, found.total)
+        found.texts[name] = ValueCounts(rows, name, head, found.total, weight)
     for i, name in enumerate(numbers, len(texts)):
-        found.numbers[name] = Histogram(rows, name, _bins(fields[i]), _nulls(fields[i]))
+        found.numbers[name] = Histogram(rows, name, _bins(fields[i]), _nulls(fields[i]), weight=weight)
     return found
 
 

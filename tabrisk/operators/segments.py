@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.frames import computed_once
+from tabrisk.frames import computed_once, count_rows, sums
 from tabrisk.functions.literals import literal
 from tabrisk.operators.labelling import Preparation
 from tabrisk.operators.profiling import QUARTILES
@@ -30,15 +30,17 @@ def _coordinates(prepared: Preparation, features: FeatureSet) -> list[str]:
 
 
 def with_segments(prepared: Preparation, features: FeatureSet, k: int, seed: int = SEED) -> DataFrame:
-    """The labelled rows with their ``segment``, from 1.
+    """The labelled rows with their ``segment``, from 1 to at most ``k``.
 
     K-means runs on the distinct profiles, weighted by their counts, which are far fewer than the rows.
     """
     rows = prepared.labelled()
-    if not prepared.profile.total:
+    point = F.expr(f"array({', '.join(_coordinates(prepared, features))})")
+    profiles = count_rows(rows, *features.names).groupBy(point.alias("_point")).agg(*sums("n"))
+    profiles = stored(profiles.withColumn("_point", array_to_vector(F.col("_point"))))
+    k = min(k, profiles.count())
+    if k < 2:
         return rows.withColumn("segment", F.lit(1))
-    point = array_to_vector(F.expr(f"array({', '.join(_coordinates(prepared, features))})"))
-    profiles = stored(rows.groupBy(*features.names).count().select(point.alias("_point"), "count"))
-    k_means = KMeans(featuresCol="_point", predictionCol="segment", weightCol="count", k=k, seed=seed, tol=0.01)
-    placed = k_means.fit(profiles).transform(computed_once(rows).withColumn("_point", point))
+    k_means = KMeans(featuresCol="_point", predictionCol="segment", weightCol="n", k=k, seed=seed, tol=0.01)
+    placed = k_means.fit(profiles).transform(computed_once(rows).withColumn("_point", array_to_vector(point)))
     return placed.drop("_point").withColumn("segment", F.col("segment") + 1)

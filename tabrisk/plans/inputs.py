@@ -27,19 +27,23 @@ def load_bundle(spark: SparkSession, data_dir: str, bundle: str | Bundle) -> Bun
     return find_bundle(read_table(spark, data_dir, "model_bundles"), bundle, FEATURES)
 
 
-def _survey(spark: SparkSession, data_dir: str, answers: Sequence[str]) -> DataFrame:
-    columns = dict.fromkeys(("record_id", "municipio_id", GENDER.column, *answers))
-    return read_table(spark, data_dir, "survey_records").selectExpr(*columns)
+def _survey(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "survey_records").selectExpr(*dict.fromkeys((GENDER.column, *columns)))
 
 
 def prepared_survey(spark: SparkSession, data_dir: str, *answers: str) -> Preparation:
     """Fit the cleaning rules of the gender and of the further answers that a job needs."""
-    return Preparation.fit(_survey(spark, data_dir, answers), RULES)
+    return Preparation.fit(_survey(spark, data_dir, "record_id", "municipio_id", *answers), RULES)
+
+
+def counted_survey(spark: SparkSession, data_dir: str, *columns: str) -> Preparation:
+    """The same for a report: records that agree in these columns are one row, with their number ``n``."""
+    return Preparation.fit(_survey(spark, data_dir, *columns), RULES, counted=True)
 
 
 def kept_records(spark: SparkSession, data_dir: str, *answers: str) -> DataFrame:
     """The records that pass the gender filter, with these answers parsed but neither collapsed nor imputed."""
-    records = _survey(spark, data_dir, answers)
+    records = _survey(spark, data_dir, "municipio_id", *answers)
     return cleaning.parse_answers(records, RULES.restricted_to(records.columns))
 
 

@@ -7,9 +7,8 @@ from tabrisk.frames import computed_once, count_rows, named
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, mapped, stacked
 from tabrisk.operators import cleaning, forms, scoring
-from tabrisk.operators.profiling import histogram
 from tabrisk.operators.scoring import Bundle
-from tabrisk.plans.inputs import in_periods, kept_records, load_bundle, valid_requests
+from tabrisk.plans.inputs import counted_survey, in_periods, load_bundle, valid_requests
 from tabrisk.rules import DISPLAY_CLASSES, HIGH, LEVEL, LOW
 from tabrisk.sellers import FEATURES, RULES
 from tabrisk.sources.bundles import SERVED
@@ -118,11 +117,11 @@ def merge_into_prediction_log(
     return count_rows(log.read(), "source", "log_date", LEVEL)
 
 
-def _value_counts(rows: DataFrame, into: str, *by: str) -> DataFrame:
-    """Count the values of each cleaned answer, ages by decade. Equal rows are merged before they are unpivoted."""
+def _value_counts(counted: DataFrame, into: str, *by: str) -> DataFrame:
+    """How often each cleaned answer has each value, in rows that stand for ``n`` people. Ages go by decade."""
     values = stacked([(literal(name), f"string({name})") for name in RULES.columns], ["field", "value"])
     return (
-        count_rows(rows.withColumn("edad", F.expr("floor(edad / 10)")), *by, *RULES.columns)
+        counted.withColumn("edad", F.expr("floor(edad / 10)"))
         .select(*by, "n", values)
         .groupBy(*by, "field", "value")
         .agg(F.sum("n").alias(into))
@@ -135,12 +134,13 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The measure is the total variation distance. Both sides' shares sum to 1, so it equals the sum of the
     amounts by which a value's share of the requests exceeds its share of the sellers.
     """
-    ages = histogram(kept_records(spark, data_dir, *RULES.columns), "edad")
-    sellers, n_sellers = ages.filled(ages.median()).rows, ages.n + ages.nulls
+    prepared = counted_survey(spark, data_dir, *RULES.columns)
+    sellers, n_sellers = prepared.imputed, prepared.profile.total
     applicants = (
         cleaning.fold(valid_requests(spark, data_dir).withColumns(forms.inputs(FEATURES)), RULES.categories)
         .select("request_id", F.trunc("submitted_at", "month").alias("month_start"), *RULES.columns)
         .distinct()
+        .transform(count_rows, "month_start", *RULES.columns)
     )
     asked = _value_counts(applicants, "n_asking", "month_start")
     # One row per calendar month and answer.

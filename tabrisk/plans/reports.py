@@ -12,9 +12,9 @@ from tabrisk.functions.literals import literal, stacked
 from tabrisk.operators import labelling
 from tabrisk.operators.metrics import Confusion
 from tabrisk.operators.ordering import top_per_group
-from tabrisk.operators.profiling import QUARTILES, Histogram, histogram, profile
+from tabrisk.operators.profiling import QUARTILES, Histogram, histogram
 from tabrisk.operators.segments import with_segments
-from tabrisk.plans.inputs import kept_records, prepared_survey
+from tabrisk.plans.inputs import counted_survey, kept_records, prepared_survey
 from tabrisk.rules import HIGH, LEVEL, LEVELS
 from tabrisk.sellers import FEATURES, GENDER, LEVEL_ANSWERS, MONTHS, PRODUCT, RULES
 from tabrisk.sources.releases import new_release
@@ -31,11 +31,17 @@ CHARTS = {
 _IS_HIGH = f"{LEVEL} = '{HIGH}'"
 
 
+def _sellers_with(condition: str) -> str:
+    """An aggregate over counted rows."""
+    return f"coalesce(sum(if({condition}, n, 0)), 0)"
+
+
 def publish_survey_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count sellers by level, gender, association, LGBTIQ+ identity and disability. Writes one table per chart."""
-    prepared = prepared_survey(spark, data_dir, *LEVEL_ANSWERS, "pertenece_asociacion", "lgbtiq")
+    prepared = counted_survey(spark, data_dir, *LEVEL_ANSWERS, "pertenece_asociacion", "lgbtiq")
     bars = [(field, value) for field, values in CHARTS.items() for value in values]
-    counts = prepared.labelled().selectExpr(*(f"count_if({field} = {literal(value)})" for field, value in bars)).head()
+    heights = (_sellers_with(f"{field} = {literal(value)}") for field, value in bars)
+    counts = prepared.labelled().selectExpr(*heights).head()
     rows = [(field, str(value), n) for (field, value), n in zip(bars, counts)]
     report = local_table(spark, rows, "field STRING, value STRING, n BIGINT")
     report = report.withColumn("share", F.try_divide("n", F.lit(prepared.profile.total)))
@@ -61,14 +67,15 @@ def describe_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_histogram(spark: SparkSession, data_dir: str, edges: range = range(0, 101, 10)) -> DataFrame:
     """Count sellers by age range; the first and the last range are open."""
-    counts_below = ", ".join(f"count_if(edad < {edge})" for edge in edges)
+    counts_below = ", ".join(_sellers_with(f"edad < {edge}") for edge in edges)
+    total = _sellers_with("edad IS NOT NULL")
     bins = [
         (str(i), literal(low), literal(high), f"below[{i + 1}] - below[{i}]")
         for i, (low, high) in enumerate(pairwise([None, *edges, None]))
     ]
     return (
-        prepared_survey(spark, data_dir, "edad")
-        .cleaned.agg(*named(below=f"array(0, {counts_below}, count(edad))", total="count(edad)"))
+        counted_survey(spark, data_dir, "edad")
+        .cleaned.agg(*named(below=f"array(0, {counts_below}, {total})", total=total))
         .select(stacked(bins, ["bin", "bin_lo", "bin_hi", "n"]), "total")
         .withColumn("share", F.try_divide("n", "total"))
         .drop("total")
@@ -111,8 +118,8 @@ def top_products_by_municipality(spark: SparkSession, data_dir: str, k: int = PR
 
 def vulnerability_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the vulnerability by municipality, by province and overall, to show where aid is needed most."""
-    labelled = prepared_survey(spark, data_dir, *LEVEL_ANSWERS).labelled()
-    totals = named(n="count(*)", n_alto=f"count_if({_IS_HIGH})", points="sum(score)")
+    labelled = counted_survey(spark, data_dir, "municipio_id", *LEVEL_ANSWERS).labelled()
+    totals = named(n="sum(n)", n_alto=_sellers_with(_IS_HIGH), points="sum(n * score)")
     towns = labelled.groupBy("municipio_id").agg(*totals)
     # A blank row keeps the overall total in the result even when no record is kept.
     blank = local_table(spark, [(None, 0, 0, 0)], all_of_type("BIGINT", towns.columns))
@@ -130,11 +137,11 @@ def vulnerability_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vulnerability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give size and vulnerability of every combination of gender, nationality and product, with all subtotals."""
-    labelled = prepared_survey(spark, data_dir, *FEATURES.categories, *LEVEL_ANSWERS).labelled()
+    labelled = counted_survey(spark, data_dir, *FEATURES.categories, *LEVEL_ANSWERS).labelled()
     # A cube makes eight copies of its input, so it gets the finest totals rather than the rows.
     return (
         labelled.groupBy(*FEATURES.categories)
-        .agg(*named(n="count(*)", n_alto=f"count_if({_IS_HIGH})", years="sum(edad)"))
+        .agg(*named(n="sum(n)", n_alto=_sellers_with(_IS_HIGH), years="sum(n * edad)"))
         .cube(*FEATURES.categories)
         .agg(*sums("n", "n_alto", "years"))
         .selectExpr(*FEATURES.categories, "n", "n_alto", "n_alto / n AS alto_share", "years / n AS mean_age")
@@ -143,17 +150,12 @@ def vulnerability_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_score_rules(spark: SparkSession, data_dir: str, extra_part: str = "lgbtiq") -> DataFrame:
     """Count the sellers who would change level if one more answer earned a point."""
-    answers = (*LEVEL_ANSWERS, extra_part)
-    rules = RULES.restricted_to(answers)
-    wider = named(wider_score=f"score + {extra_part}", wider_raised_score=f"raised_score + {extra_part}")
-    rows = labelling.with_possible_scores(kept_records(spark, data_dir, *answers), rules).select("*", *wider)
-    histograms = profile(rows, numbers=["edad", "score", "raised_score", "wider_score", "wider_raised_score"]).numbers
-
-    score = labelling.settled_score(rules, histograms["edad"].median())
-    for level, column in ((LEVEL, score), ("wider_nivel", f"wider_{score}")):
-        rows = rows.withColumn(level, labelling.level(column, [histograms[column].median()]))
+    labelled = counted_survey(spark, data_dir, *LEVEL_ANSWERS, extra_part).labelled()
+    wider = labelled.withColumn("wider_score", F.col("score") + F.col(extra_part))
+    cut = histogram(wider, "wider_score", weight="n").median()
+    both_levels = wider.withColumn("wider_nivel", labelling.level("wider_score", [cut]))
     changes = Confusion(prediction="wider_nivel")
-    return changes.matrix(rows.agg(*changes.counts()))
+    return changes.matrix(both_levels.agg(*changes.counts("n")))
 
 
 def _describe_segments(sellers: DataFrame) -> DataFrame:

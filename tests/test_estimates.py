@@ -112,3 +112,9 @@ def test_planted_segments_are_found_despite_mistyped_ages(spark, tmp_path):
     rows = reports.segment_sellers(spark, odd_tables.write(tmp_path, survey_records=records), k=3).collect()
     pairs = {(row.record_id % 3, row.segment) for row in rows}
     assert len(pairs) == len({segment for _, segment in pairs}) == 3
+
+
+@pytest.mark.parametrize("genders", ["FFF", "FFM"])
+def test_there_are_no_more_segments_than_profiles(spark, tmp_path, genders):
+    data_dir = odd_tables.write(tmp_path, survey_records=[{"genero": gender} for gender in genders])
+    assert len({row.segment for row in reports.segment_sellers(spark, data_dir).collect()}) == len(set(genders))

@@ -45,6 +45,7 @@ def test_job_matches_its_sql(spark, medium_dir, odd_dir, empty_dir, name):
         "fit_encoders",
         "one_hot_survey",
         "cleaning_audit",
+        "vulnerability_profiles",
         "label_per_municipality",
         "saved_search_pages",
     ],

@@ -32,7 +32,7 @@ def test_row_by_row_results_need_no_shuffle_no_join_and_no_python(spark, small_d
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
-        (reports.age_histogram, {"genero", "edad"}),
+        (preparation.treat_age_outliers, {"record_id", "edad"}),
         (reports.registrations_by_month, {"municipio_id", "mes_de_radicacion"}),
         (sampling.stratified_folds, {"case_id", "nivel"}),
     ],
