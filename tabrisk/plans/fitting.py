@@ -63,15 +63,16 @@ def fit_three_level_model(spark: SparkSession, data_dir: str, out_dir: str | Non
     models = logistic.fit(rows, FEATURES.names, [Problem(positive=f"{label} = '{level}'") for level in levels])
 
     shares = [f"p_{level.lower()}" for level in levels]
+    margins = (model.margin(FEATURES.names).alias(share) for share, model in zip(shares, models))
     winner = " ".join(f"WHEN {share} THEN '{level}'" for level, share in sorted(zip(levels, shares)))
     rated = (
-        rows.withColumns({share: model.margin(FEATURES.names) for share, model in zip(shares, models)})
+        computed_once(rows.select("case_id", label, *margins))
         .withColumns({share: arithmetic.sigmoid(share) for share in shares})
         .selectExpr("case_id", label, *(f"{share} / ({' + '.join(shares)}) AS {share}" for share in shares))
         .withColumn("prediction", F.expr(f"CASE greatest({', '.join(shares)}) {winner} END"))
     )
     confusion = Confusion(levels, truth=label)
-    counted = confusion.tally(computed_once(rated.select(label, "prediction")))
+    counted = confusion.tally(rated)
     with new_release(spark, out_dir) as release:
         release.write(confusion_matrix=confusion.matrix(counted), class_report=confusion.report(counted))
     return rated

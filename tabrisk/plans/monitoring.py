@@ -14,7 +14,7 @@ from tabrisk.sellers import FEATURES, RULES
 from tabrisk.sources.bundles import SERVED
 from tabrisk.sources.dated_log import DatedLog
 from tabrisk.sources.releases import new_release
-from tabrisk.sources.storage import output_folder
+from tabrisk.sources.storage import output_folder, stored
 from tabrisk.sources.tables import SCHEMAS, read_table
 
 # Retired models logged either a level or its displayed class.
@@ -142,7 +142,7 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .transform(count_rows, "month_start", *RULES.columns)
     )
-    asked = _value_counts(applicants, "n_asking", "month_start")
+    asked = stored(_value_counts(applicants, "n_asking", "month_start"))
     # One row per calendar month and answer.
     totals = F.broadcast(asked.groupBy("month_start", "field").agg(F.sum("n_asking").alias("n_requests")))
     excess = f"greatest(n_asking / n_requests - coalesce(n_surveyed, 0) / {n_sellers}, 0)"
