@@ -2,7 +2,7 @@
 
 MLlib fits one model per call, takes dozens of passes over the data for it, and never penalises the
 intercept. A grid search needs dozens of models with only a dozen weights each. So every pass here sums
-gradient and Hessian for all models at once, without a shuffle of the rows: five to twenty-five passes fit
+gradient and Hessian for all models at once, without a shuffle of the rows: five to twenty passes fit
 the whole grid to its exact optimum.
 """
 

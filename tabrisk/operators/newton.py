@@ -14,6 +14,9 @@ logger = logging.getLogger(__name__)
 
 _MAX_PASSES = 200
 _ROWS_AT_ONCE = 1024
+# On nearly separable classes, steps keep gaining more than the quadratic model promised; then they are stretched.
+_TIMID = 1.15
+_STRETCH = 1.8
 
 
 class Penalty(NamedTuple):
@@ -85,7 +88,7 @@ class Descent:
     def __init__(self, penalty: Penalty, width: int):
         self.penalty = penalty
         self.weights = self.trial = np.zeros(width)
-        self.objective = np.inf
+        self.objective = self._expected_gain = np.inf
         self.done = False
 
     def update(self, sums: np.ndarray) -> None:
@@ -98,6 +101,7 @@ class Descent:
             self.trial = self.weights + (self.trial - self.weights) / 3
             return
 
+        is_timid = self.objective - objective > _TIMID * self._expected_gain
         self.weights, self.objective = self.trial, objective
         if penalty.kind == "l1":
             step = _lasso_step(self.weights, gradient, hessian)
@@ -108,6 +112,9 @@ class Descent:
         # The error left by a Newton step is about its square, so a step this small needs no further pass.
         if gain <= 1e-15 * objective or (gain <= 1e-7 * objective and np.abs(step).max() <= 1e-3):
             self.weights, self.objective, self.done = self.trial, objective - gain, True
+        elif is_timid:
+            self.trial = self.weights + _STRETCH * step
+        self._expected_gain = gain
 
     def result(self) -> tuple[tuple[float, ...], float, float]:
         """The features' weights, the intercept and the objective."""
