@@ -60,7 +60,7 @@ def density_histogram(
 ) -> DataFrame:
     """Equal-width bins per class, each class's area being 1.
 
-    A confident model has a tiny interquartile range and so billions of bins; leave ``empty_bins`` off for it.
+    A confident model has a tiny interquartile range and so any number of bins; leave ``empty_bins`` off for it.
     """
     quartiles = dict(zip(values, quantiles(list(values.values()), QUARTILES[::2])))
     binnings = {name: _binning(values[name], upper - lower) for name, (lower, upper) in quartiles.items()}

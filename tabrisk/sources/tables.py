@@ -48,8 +48,8 @@ def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataF
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table as files are added to it."""
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # The file source wants a folder or a glob; the braces make a glob that also matches a single file.
-    return spark.readStream.schema(SCHEMAS[name]).options(**pace).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -75,16 +75,13 @@ def test_training_from_one_small_file_on_storage(spark, tmp_path):
 
 
 def test_an_absent_column_stops_training_but_only_warns_cleaning(spark, odd_dir, tmp_path):
-    read_table(spark, odd_dir, "survey_records").drop("genero", "edad").write.parquet(
-        str(tmp_path / "survey_records.parquet")
-    )
+    records = read_table(spark, odd_dir, "survey_records").drop("genero", "edad")
+    records.write.parquet(str(tmp_path / "survey_records.parquet"))
     with pytest.raises(MissingFeatureError) as error:
         training.train_on_survey(spark, str(tmp_path))
     assert error.value.missing == ["genero", "edad", "adulto_mayor"]
 
-    assert preparation.clean_survey(spark, str(tmp_path), tmp_path / "out").count() == len(
-        table_rows(odd_dir, "survey_records")
-    )
+    assert preparation.clean_survey(spark, str(tmp_path), tmp_path / "out").count() == records.count()
     assert {row.field for row in read_output(spark, tmp_path / "out", "warnings").collect()} == {"genero", "edad"}
 
 
