@@ -30,7 +30,7 @@ _RESCORED = f"""
     rescored AS {scored("typed")}"""
 
 _COMPARED = {name: name for name in (*CATEGORIES, *ASKED_FLAGS)} | {
-    "edad": "coalesce(floor(edad / 10)::VARCHAR, 'none')"
+    "edad": "coalesce(if(edad = 0, 0, floor(edad / 10))::VARCHAR, 'none')"
 }
 
 LOAD_PREDICTION_LOG = f"""
