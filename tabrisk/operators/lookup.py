@@ -1,37 +1,88 @@
 """Joining a large table to per-key facts without sending a frequent key's rows to one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.frames import count_rows, local_table
 from tabrisk.sources.storage import stored
 
 BROADCAST_BYTES = 32 * 2**20
-HEAVY_KEYS = 10_000
+# A key is split once it fills a quarter of an average task, but never into pieces of fewer rows than this.
+SMALLEST_PIECE = 100
+_PIECES_PER_TASK = 4
+_FILTER_WORDS = 2**20
 
 
 class Lookup:
-    """A table with one row per key, whose column ``n`` tells how many rows of the large table have that key.
+    """A table with one row per key, whose column ``n`` tells how many rows had that key when it was made.
 
-    The table is broadcast if it measures at most ``BROADCAST_BYTES``. Otherwise only its ``HEAVY_KEYS``
-    most frequent keys are, and the rest are shuffled: none of those holds over 1/HEAVY_KEYS of the rows.
-    A frequent key that the table does not list at all is left to Spark's adaptive skew join.
+    The table is broadcast if it measures at most ``broadcast_bytes``, by default ``BROADCAST_BYTES``. Otherwise
+    both sides are shuffled and frequent keys are salted; all that is broadcast then is a few key hashes per task.
+    The frequent keys are counted on the joined rows themselves, so that null and unlisted keys are found too.
+    ``is_from_rows`` saves that pass, by promising that ``n`` was counted on the very rows that get joined.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], is_from_rows: bool = False, broadcast_bytes: int | None = None
+    ):
         self.table = stored(table)
         self.keys = list(keys)
-        measures = self.table.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").collect()
-        self.size, n_bytes = measures[0]
-        self.is_broadcast = (n_bytes or 0) <= BROADCAST_BYTES
+        self._is_from_rows = is_from_rows
+        measures = self.table.selectExpr("count(*)", "sum(n)", "max(n)", "sum(octet_length(to_json(struct(*))))")
+        self.size, self._total, self._most, n_bytes = (measure or 0 for measure in measures.collect()[0])
+        self.is_broadcast = n_bytes <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
 
     def attach(self, rows: DataFrame, how: str = "left", **renamed: str) -> DataFrame:
         """Join the facts to ``rows``; ``renamed`` gives the table's columns the names that ``rows`` uses."""
         keys = [renamed.get(key, key) for key in self.keys]
-        table = self.table.withColumnsRenamed(renamed)
+        facts = self.table.drop("n").withColumnsRenamed(renamed)
         if self.is_broadcast:
-            return rows.join(F.broadcast(table.drop("n")), keys, how)
-        heavy = F.broadcast(table.orderBy(F.desc("n"), *keys).limit(HEAVY_KEYS).drop("n"))
-        rest = rows.join(heavy, keys, "left_anti").join(table.drop("n").hint("merge"), keys, how)
-        return rows.join(heavy, keys).unionByName(rest)
+            return rows.join(F.broadcast(facts), keys, how)
+        heavy = self._heavy_keys(rows, keys)
+        if not heavy:
+            return rows.join(facts.hint("merge"), keys, how)
+
+        pieces = F.broadcast(local_table(rows.sparkSession, heavy, "_hash BIGINT, _pieces INT"))
+
+        def salted(side: DataFrame, salt: str) -> DataFrame:
+            marked = side.withColumn("_hash", self._hash(keys)).join(pieces, "_hash", "left")
+            return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
+
+        copies = salted(facts, "explode(sequence(0, ifnull(_pieces, 1) - 1))")
+        spread = salted(rows, "spark_partition_id() % ifnull(_pieces, 1)")
+        return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def _hash(self, columns: Sequence[str]) -> Column:
+        types = (self.table.schema[key].dataType for key in self.keys)
+        return F.xxhash64(*(F.col(column).cast(kind) for column, kind in zip(columns, types)))
+
+    def _heavy_keys(self, rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+        """The hash of each frequent key, and the number of pieces to split it into."""
+        if self._is_from_rows:
+            counts, total, most = self.table.select(self._hash(self.keys), "n"), self._total, self._most
+        else:
+            counts = stored(count_rows(rows, self._hash(keys).alias("hash")))
+            total, most = (measure or 0 for measure in counts.selectExpr("sum(n)", "max(n)").collect()[0])
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = max(SMALLEST_PIECE, math.ceil(total / (_PIECES_PER_TASK * tasks)))
+        if most <= piece:
+            return []
+        pieces = {key: math.ceil(n / piece) for key, n in sorted(counts.where(f"n > {piece}").collect())}
+        return list(pieces.items())
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join, drop without a shuffle most of the rows whose keys ``wanted`` lacks, and none that it has.
+
+    The wanted keys are hashed into a bitmap of 2**26 bits, so the broadcast is bounded however many they are.
+    The keys must have the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), _FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
