@@ -133,3 +133,14 @@ def minimise(sums_at: Callable[[np.ndarray], np.ndarray], penalties: Sequence[Pe
             return descents
     logger.warning("a model is short of its optimum after %d passes", _MAX_PASSES)
     return descents
+
+
+def fit_in_memory(
+    x: np.ndarray, positives: np.ndarray, negatives: np.ndarray, penalty: Penalty
+) -> tuple[tuple[float, ...], float]:
+    """The weights and the intercept for rows that are all at hand, each with its count in either class."""
+    rows = np.column_stack([x, np.ones(len(x))])
+    (descent,) = minimise(
+        lambda weights: loss_sums(rows, positives[:, None], negatives[:, None], weights), [penalty], rows.shape[1]
+    )
+    return descent.result()[:2]

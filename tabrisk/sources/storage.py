@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get(_CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
+            if not folder and context.master.partition("[")[0] != "local":
                 raise TabriskError(f"set {_CHECKPOINT_SETTING} to a folder that all executors can reach")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabrisk-"))
         return context.getCheckpointDir()
@@ -38,6 +38,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``stored``, but as Parquet: readers fetch only their columns, and the planner sees the true size."""
+    folder = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Files:
     """The few file operations for which Spark has no DataFrame call, relative to one folder."""
 
