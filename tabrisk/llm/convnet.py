@@ -72,11 +72,11 @@ class Network(NamedTuple):
         return sum(self.table.take(column, axis=0) for column in rows.T)
 
     def laid_out(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' embeddings in a line, with so many zeros after each that no filter reaches the next text."""
+        """All texts' embeddings in a line, with so many zeros before each that no filter reaches into the next."""
         reach = self.kernels.shape[1]
         starts = offsets_of(sizes + reach)
         line = np.zeros((starts[-1] + reach, words.shape[1]), words.dtype)
-        line[ranges(starts[:-1], sizes)] = words
+        line[ranges(starts[1:] - sizes, sizes)] = words
         return line, starts
 
     def responses(self, line: np.ndarray, start: int, stop: int) -> np.ndarray:
@@ -92,7 +92,7 @@ class Network(NamedTuple):
         """The probability of label 1 for each whole text."""
         hashed = HashedTexts.of(texts, len(self.table))
         line, starts = self.laid_out(self.embed(hashed.rows).take(hashed.codes, axis=0), hashed.sizes)
-        strongest = np.zeros((len(texts), len(self.biases)), np.float32)
+        strongest = np.zeros((len(texts), len(self.biases)), line.dtype)
         for start, stop in pairwise([*range(0, starts[-1], _POSITIONS_AT_ONCE), starts[-1]]):
             first, last = np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, stop)
             cuts = np.maximum(starts[first:last] - start, 0)
@@ -115,7 +115,7 @@ class Network(NamedTuple):
         at_kernels = np.einsum("tf,tfsd->fsd", at_feature, line[windows])
 
         word_at = np.full(len(line), -1)
-        word_at[ranges(starts[:-1], sizes)] = np.arange(len(rows))
+        word_at[ranges(starts[1:] - sizes, sizes)] = np.arange(len(rows))
         is_word = word_at[windows] >= 0
         at_words = (at_feature[:, :, None, None] * self.kernels)[is_word]
         touched, places = np.unique(rows[word_at[windows][is_word]], return_inverse=True)
