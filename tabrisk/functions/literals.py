@@ -1,7 +1,7 @@
 """Expressions over lists of constants.
 
 They are handed to Spark as one piece of SQL, because the Column API makes several calls into the JVM for
-every single constant. Wherever a function takes a ``column``, that is a column name or a SQL expression.
+every single constant. Wherever a function takes a ``column``, that is a SQL expression.
 """
 
 import datetime
@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 _PLAIN_TEXT = re.compile(r"[\w .,;:+/#<>-]*")
 
 
+def quoted(name: str) -> str:
+    """SQL for a column whose name comes from outside, such as ``IDENTIFICADO_LGBTIQ+``."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def literal(value) -> str:
     """SQL for a Python constant. Text is safe to pass whatever it holds: it is never interpreted."""
     if value is None:

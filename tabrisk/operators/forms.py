@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions import cells
+from tabrisk.functions.literals import literal, quoted
 from tabrisk.operators import cleaning
 from tabrisk.operators.encoding import Encoder, ListedEncoder
 from tabrisk.operators.labelling import derived_flags
@@ -16,10 +17,10 @@ def with_rejection_reason(forms: DataFrame, features: FeatureSet) -> DataFrame:
     faults = []
     for name in features.names:
         if name not in features.flags:
-            faults.append(f"WHEN {name} IS NULL THEN 'missing_{name}'")
+            faults.append(f"WHEN {quoted(name)} IS NULL THEN {literal(f'missing_{name}')}")
         if name == features.number:
-            faults.append(f"WHEN _whole IS NULL THEN 'bad_{name}'")
-    parsed = forms.withColumn("_whole", cells.whole_number(features.number))
+            faults.append(f"WHEN _whole IS NULL THEN {literal(f'bad_{name}')}")
+    parsed = forms.withColumn("_whole", cells.whole_number(quoted(features.number)))
     return parsed.withColumn("reason", F.expr(f"CASE {' '.join(faults)} END")).drop("_whole")
 
 
@@ -29,8 +30,8 @@ def valid(forms: DataFrame, features: FeatureSet) -> DataFrame:
 
 def inputs(features: FeatureSet) -> dict[str, Column]:
     """The form's whole number and checkboxes as numbers."""
-    checkboxes = {name: cells.ticked(name) for name in features.flags}
-    return {features.number: cells.whole_number(features.number), **checkboxes}
+    checkboxes = {name: cells.ticked(quoted(name)) for name in features.flags}
+    return {features.number: cells.whole_number(quoted(features.number)), **checkboxes}
 
 
 def options(bundle: Bundle) -> dict[str, Encoder]:
@@ -40,9 +41,15 @@ def options(bundle: Bundle) -> dict[str, Encoder]:
     return {name: encoders[name] for name in features.categories} | checkboxes
 
 
+def folded(forms: DataFrame, rules: Rules) -> DataFrame:
+    """Fold the categories. In a form only null is missing: the empty text and ``N/A`` are answers like any other."""
+    standard = forms.withColumns({rule.column: cells.standard(quoted(rule.column)) for rule in rules.categories})
+    return cleaning.replace_synonyms(standard, rules.categories)
+
+
 def cleaned_as_in_training(forms: DataFrame, bundle: Bundle, rules: Rules) -> DataFrame:
     """Fold the categories, collapse those that the bundle does not list, and derive the flags by rule."""
-    rows = cleaning.fold(forms.withColumns(inputs(bundle.encoding.features)), rules.categories)
+    rows = folded(forms.withColumns(inputs(bundle.encoding.features)), rules)
     for rule in rules.categories:
         rows = cleaning.collapse(rows, rule, bundle.encoding.encoders[rule.column])
     return rows.withColumns(derived_flags(rules))

@@ -63,9 +63,13 @@ def yes(cell: str) -> str:
     return f"coalesce({yes_or_no(cell)}, 0)"
 
 
-def folded(column: str) -> str:
+def folded_in_form(column: str) -> str:
     synonyms = " ".join(f"WHEN {standard(column)} IN ({words}) THEN '{to}'" for to, words in _SYNONYMS[column].items())
-    return f"CASE WHEN {missing(column)} THEN 'NAN' {synonyms} ELSE {standard(column)} END"
+    return f"CASE {synonyms} ELSE {standard(column)} END"
+
+
+def folded(column: str) -> str:
+    return f"if({missing(column)}, 'NAN', {folded_in_form(column)})"
 
 
 def month_number(cell: str) -> str:

@@ -137,7 +137,7 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = counted_survey(spark, data_dir, *RULES.columns)
     sellers, n_sellers = prepared.imputed, prepared.profile.total
     applicants = (
-        cleaning.fold(valid_requests(spark, data_dir).withColumns(forms.inputs(FEATURES)), RULES.categories)
+        forms.folded(valid_requests(spark, data_dir).withColumns(forms.inputs(FEATURES)), RULES)
         .select("request_id", F.trunc("submitted_at", "month").alias("month_start"), *RULES.columns)
         .distinct()
         .transform(count_rows, "month_start", *RULES.columns)

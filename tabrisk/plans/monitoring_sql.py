@@ -11,6 +11,7 @@ from tabrisk.plans.inputs_sql import (
     by_field,
     each,
     folded,
+    folded_in_form,
     number,
     present,
     scored,
@@ -63,7 +64,7 @@ REQUEST_DRIFT = f"""
     sellers AS (
         SELECT * REPLACE (folded_product AS producto_que_vende, folded_nationality AS nacionalidad) FROM labelled),
     applicants AS (
-        SELECT * REPLACE ({each(folded, CATEGORIES)}), date_trunc('month', submitted_at)::DATE AS month_start
+        SELECT * REPLACE ({each(folded_in_form, CATEGORIES)}), date_trunc('month', submitted_at)::DATE AS month_start
         FROM requests),
     months AS (SELECT month_start, count(*) AS n_requests FROM applicants GROUP BY 1),
     shares AS (

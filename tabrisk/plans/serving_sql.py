@@ -9,7 +9,7 @@ from tabrisk.plans.inputs_sql import (
     USABLE_BUNDLES,
     by_field,
     each,
-    folded,
+    folded_in_form,
     scored,
     standard,
 )
@@ -38,7 +38,7 @@ SCORE_SURVEY = f"""
 
 SCORE_WITH_TRAINING_RULES = f"""
     WITH {SCORED_REQUESTS},
-    folded AS (SELECT * REPLACE ({each(folded, CATEGORIES)}) FROM requests),
+    folded AS (SELECT * REPLACE ({each(folded_in_form, CATEGORIES)}) FROM requests),
     collapsed AS (
         SELECT folded.* REPLACE (
             if(list_contains(producto_que_vende_classes, producto_que_vende), producto_que_vende, 'OTROS')
