@@ -24,7 +24,7 @@ LOWEST_QUALITY = 0.01
 
 
 def sized_documents(documents: DataFrame) -> DataFrame:
-    """Per row its key ``doc``, its ``source``, its ``size`` in words, and a ``quality`` that junk of any kind lowers."""
+    """Per row its key ``doc``, its ``source``, its ``size`` in words, and a ``quality`` that any junk lowers."""
     counted = documents.select(document_key(), "source", text_counts("text").alias("counts"))
     quality = " * ".join(f"(1 - {share})" for share in SHARES.values())
     return counted.select("doc", "source", "counts.*").select("doc", "source", *named(size="n_words", quality=quality))

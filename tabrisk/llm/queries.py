@@ -90,10 +90,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and its language's certified cutoffs keep it."""
-    verdicts = QualityRules(read_table(spark, data_dir, "documents"), read_labels(spark, data_dir, "quality")).verdicts()
+    rules = QualityRules(read_table(spark, data_dir, "documents"), read_labels(spark, data_dir, "quality"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     broken = F.array_join("broken_rules", ", ").alias("broken_rules")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", broken, "false_rejection_bound")
+    return rules.verdicts().select("doc_id", *counts, "base_failed", "kept", broken, "false_rejection_bound")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

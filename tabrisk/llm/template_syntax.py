@@ -34,7 +34,8 @@ _STRING = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
 _TAG = re.compile(rf"""\{{#.*?#\}}|(\{{[{{%])(-?)((?:{_STRING}|[^'"])*?)(-?)([}}%]\}})""", re.DOTALL)
 _TOKEN = re.compile(rf"{_STRING}|[0-9]+|[A-Za-z_][\w.]*|[=!<>]=|\S", re.DOTALL)
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}
-_BINDING = {"or": 1, "and": 2, "==": 4, "!=": 4, "<": 4, "<=": 4, ">": 4, ">=": 4, "in": 4, "+": 5, "-": 5, "~": 6, "%": 7}
+# How tightly each operator binds.
+_BINDING = {"or": 1, "and": 2, **dict.fromkeys("== != < <= > >= in".split(), 4), "+": 5, "-": 5, "~": 6, "%": 7}
 _NOT_BINDING = 3
 
 

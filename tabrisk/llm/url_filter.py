@@ -104,7 +104,8 @@ def judge_urls(
     if examples.select("verdict").distinct().count() == 2:
         counts = stored(count_grams(examples.withColumnRenamed("url", "string"), order))
         is_held_out = F.col("part") >= _HELD_OUT
-        calibration = _calibration(examples.where(is_held_out), _log_ratio(counts.where(~is_held_out), order, max_grams))
+        unseen_ratio = _log_ratio(counts.where(~is_held_out), order, max_grams)
+        calibration = _calibration(examples.where(is_held_out), unseen_ratio)
         log_ratio = _log_ratio(counts, order, max_grams)
 
     scored = ruled.withColumn("log_ratio", log_ratio).withColumn("margin", linear(["log_ratio"], *calibration))

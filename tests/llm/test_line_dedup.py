@@ -64,9 +64,7 @@ def test_frequent_and_overlapping_runs_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(rows, "BROADCAST_BYTES", 0)
     draw = random.Random(2)
     lines = ["hot"] * 4 + ["b", "c", "a longer line", "", " "]
-    texts = [
-        "\n".join(draw.choice([*lines, f"once {draw.random()}"]) for _ in range(draw.randint(1, 14))) for _ in range(150)
-    ]
+    texts = ["\n".join(draw.choice([*lines, f"once {i}.{j}"]) for j in range(draw.randint(1, 14))) for i in range(150)]
     cut = remove_repeated_runs(documents(spark, texts), min_lines=5, min_chars=20)
     assert [row.text for row in cut.orderBy("doc_id").collect()] == without_copies(texts, 5, 20)
 

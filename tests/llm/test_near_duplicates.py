@@ -77,7 +77,8 @@ def test_a_group_over_many_tiles_loses_no_link(spark, monkeypatch, scouting_pass
 
 
 def test_short_and_odd_texts(spark):
-    assert_equals_brute_force(spark, [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two words", "one one", "É", "é"], Similarity(3, 85))
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two words", "one one", "É", "é"]
+    assert_equals_brute_force(spark, texts, Similarity(3, 85))
 
 
 def test_one_row_of_each_group_stays(spark):

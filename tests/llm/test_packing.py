@@ -80,7 +80,7 @@ def test_padding_spares_a_power_of_two(spark, n_documents, padded):
 
 def test_documents_on_one_topic_end_up_together(spark):
     draw = random.Random(2)
-    topics = ["red green blue yellow pink", "one two three four five", "cat dog bird fish horse", "north south east west"]
+    topics = ["red green blue yellow", "one two three four", "cat dog bird fish", "north south east west"]
     texts = [" ".join(draw.choices(topics[number % 4].split(), k=200)) for number in range(200)]
     pieces = in_stream_order(pack_pieces(documents(spark, texts), WORD_LEVEL, 1).collect(), 2048)
     assert sum(a.doc_id % 4 != b.doc_id % 4 for a, b in pairwise(pieces)) < 12

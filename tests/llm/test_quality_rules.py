@@ -44,8 +44,8 @@ def test_counts_equal_brute_force(spark):
     texts = [*ODD_TEXTS, *noise, "a b c d e", "a b c d e", "a " * 6, prose(draw, 400_000) + " x y z x y z x y z"]
     counted = documents(spark, texts).select("doc_id", text_counts("text").alias("n")).collect()
     for doc_id, n in counted:
-        found = words(texts[doc_id])
-        assert (n.n_words, n.word_chars, n.n_symbols, n.n_dup_lines, n.n_repeat_words) == base_figures(texts[doc_id])[:5]
+        found, expected = words(texts[doc_id]), base_figures(texts[doc_id])
+        assert (n.n_words, n.word_chars, n.n_symbols, n.n_dup_lines, n.n_repeat_words) == expected[:5]
         assert (n.n_distinct_words, n.n_echo_words) == (len(set(found)), sum(a == b for a, b in pairwise(found)))
 
 

@@ -91,7 +91,9 @@ def test_unruled_urls_follow_the_ruled_ones_that_they_resemble(spark):
     assert np.mean([abs(row.p_block - (row.verdict == BLOCK)) for row in found]) < 0.05
 
 
-@pytest.mark.parametrize("urls, rules", [([], URL_RULES), (["x://a.org/"], []), (["x://a.org/", "x://net/es/"], URL_RULES)])
+@pytest.mark.parametrize(
+    "urls, rules", [([], URL_RULES), (["x://a.org/"], []), (["x://a.org/", "x://net/es/"], URL_RULES)]
+)
 def test_without_both_kinds_of_example_unruled_urls_are_allowed(spark, urls, rules):
     found = _judge(spark, urls, rules)
     assert [(row.verdict, row.p_block) for row in found] == [(ALLOW, None), (BLOCK, None)][: len(urls)]
