@@ -28,8 +28,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in _JOB_PACKAGES:
         for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
-            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
-            jobs.update((name, function) for name, function in functions if _is_job(function))
+            if not module.name.endswith("_sql"):
+                functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+                jobs.update((name, function) for name, function in functions if _is_job(function))
     return jobs
 
 
@@ -42,6 +43,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument(flag, action=argparse.BooleanOptionalAction)
     elif isinstance(default, str | int | float):
         command.add_argument(flag, type=type(default), help=f"default: {default!r}")
+    elif isinstance(default, tuple):
+        command.add_argument(flag, nargs="+", help=f"default: {' '.join(default)}")
     if option.name == "bundle":
         command.add_argument("--store", help="load --bundle, or else the served model, from a training job's folder")
 

@@ -29,3 +29,14 @@ class BundleNotFoundError(TabriskError):
 
 class UnusableBundleError(TabriskError):
     """A model lacks a part that scoring needs."""
+
+
+class ConvergenceError(TabriskError):
+    """A fit ran out of passes before it reached its optimum."""
+
+    def __init__(self, passes: int):
+        super().__init__(f"a model is still short of its optimum after {passes} passes")
+
+
+class BinCountError(TabriskError):
+    """A histogram would have more bins than can be numbered."""

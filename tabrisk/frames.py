@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabrisk.functions.literals import quoted
+
 
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns with the given names, for ``select`` and ``agg``."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
 def all_of_type(sql_type: str, names: Iterable[str]) -> str:
     """The part of a schema that declares several columns of one type."""
-    return ", ".join(f"{name} {sql_type}" for name in names)
+    return ", ".join(f"{quoted(name)} {sql_type}" for name in names)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -34,7 +36,7 @@ def count_rows(rows: DataFrame, *by: str | Column, into: str = "n") -> DataFrame
 
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up columns under their own names."""
-    return named(**{column: f"sum({column})" for column in columns})
+    return named(**{column: f"sum({quoted(column)})" for column in columns})
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.frames import computed_once
 from tabrisk.functions import cells
-from tabrisk.functions.literals import literal, mapped, one_of
+from tabrisk.functions.literals import literal, mapped, one_of, quoted
 from tabrisk.operators.encoding import Encoder, ListedEncoder, TableEncoder
 from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.profiling import ValueCounts, histogram, profile
@@ -18,12 +18,13 @@ from tabrisk.rules import MISSING_CATEGORY, Category, Rules
 
 def fold(rows: DataFrame, categories: Sequence[Category], missing: str | None = MISSING_CATEGORY) -> DataFrame:
     """Give every spelling of a category value one form: standard text, with synonyms replaced."""
-    standard = rows.withColumns({rule.column: cells.standard_or(rule.column, missing) for rule in categories})
+    standard = rows.withColumns({rule.column: cells.standard_or(quoted(rule.column), missing) for rule in categories})
     return replace_synonyms(standard, categories)
 
 
 def replace_synonyms(rows: DataFrame, categories: Sequence[Category]) -> DataFrame:
-    return rows.withColumns({rule.column: mapped(rule.column, rule.synonyms, rule.column) for rule in categories})
+    meanings = {rule.column: mapped(quoted(rule.column), rule.synonyms, quoted(rule.column)) for rule in categories}
+    return rows.withColumns(meanings)
 
 
 def keep_allowed(rows: DataFrame, categories: Sequence[Category]) -> DataFrame:
@@ -31,14 +32,15 @@ def keep_allowed(rows: DataFrame, categories: Sequence[Category]) -> DataFrame:
     for rule in categories:
         if rule.allowed:
             spellings = [*rule.allowed, *(word for word, value in rule.synonyms.items() if value in rule.allowed)]
-            spelled = rows.withColumn("_spelling", cells.standard_or(rule.column, MISSING_CATEGORY))
+            spelled = rows.withColumn("_spelling", cells.standard_or(quoted(rule.column), MISSING_CATEGORY))
             rows = spelled.where(one_of("_spelling", spellings)).drop("_spelling")
     return rows
 
 
 def parse_answers(rows: DataFrame, rules: Rules) -> DataFrame:
     """Apply the rules that need no statistics: filter, fold, and read numbers and yes/no answers."""
-    parsed = {name: cells.number(name) for name in rules.numbers} | {name: cells.yes(name) for name in rules.flags}
+    readers = dict.fromkeys(rules.numbers, cells.number) | dict.fromkeys(rules.flags, cells.yes)
+    parsed = {name: read(quoted(name)) for name, read in readers.items()}
     return fold(keep_allowed(rows, rules.categories), rules.categories).withColumns(parsed)
 
 
@@ -69,7 +71,7 @@ def collapse(rows: DataFrame, rule: Category, kept: Encoder) -> DataFrame:
 
 def drop_sparse(rows: DataFrame, answers: Sequence[str], max_share: float = 0.5) -> DataFrame:
     """Add ``n_absent``, and drop rows in which more than ``max_share`` of the answers are missing or blank."""
-    absent = F.expr(" + ".join(f"if({cells.is_filled_sql(name)}, 0, 1)" for name in answers))
+    absent = F.expr(" + ".join(f"if({cells.is_filled_sql(quoted(name))}, 0, 1)" for name in answers))
     return computed_once(rows.withColumn("n_absent", absent)).where(F.col("n_absent") <= max_share * len(answers))
 
 
@@ -79,25 +81,27 @@ def drop_repeats(rows: DataFrame, key: str, scope: Sequence[str], answers: Seque
     ``copies`` is the size of the row's group. Every task merges its own repeats before the shuffle.
     """
     # Standard text has no lower-case letter, so one can separate the cells. The digest keeps sort keys short.
-    digest = F.unhex(F.sha2(F.concat_ws("x", *(cells.standard_or(name, "") for name in answers)), 256))
-    survivor = F.expr(f"min_by(struct({', '.join(rows.columns)}), {key}) AS survivor")
-    return rows.groupBy(digest, *scope).agg(survivor, F.count("*").alias("copies")).select("survivor.*", "copies")
+    digest = F.unhex(F.sha2(F.concat_ws("x", *(cells.standard_or(quoted(name), "") for name in answers)), 256))
+    survivor = F.expr(f"min_by(struct({', '.join(map(quoted, rows.columns))}), {quoted(key)}) AS survivor")
+    groups = rows.groupBy(digest, *map(quoted, scope))
+    return groups.agg(survivor, F.count("*").alias("copies")).select("survivor.*", "copies")
 
 
 def fill_with_mean_and_mode(rows: DataFrame, categories: Sequence[Category], numbers: Sequence[str]) -> DataFrame:
     """Fill gaps in raw columns with the mean or the most frequent folded value; ``n_gaps`` counts them."""
     names = [rule.column for rule in categories]
-    parsed = fold(rows, categories, missing="").withColumns({name: cells.number(name) for name in numbers})
+    parsed = fold(rows, categories, missing="").withColumns({name: cells.number(quoted(name)) for name in numbers})
     found = profile(parsed, names, numbers)
     fills = {name: next(filter(None, counts.head), None) for name, counts in found.texts.items()}
     fills |= {name: values.mean if values.n else None for name, values in found.numbers.items()}
-    gaps = {name: f"{name} = ''" for name in names} | {name: f"{name} IS NULL" for name in numbers}
-    filled = {name: F.expr(f"if({gap}, {literal(fills[name])}, {name})") for name, gap in gaps.items()}
+    gaps = {name: f"{quoted(name)} = ''" for name in names} | {name: f"{quoted(name)} IS NULL" for name in numbers}
+    filled = {name: F.expr(f"if({gap}, {literal(fills[name])}, {quoted(name)})") for name, gap in gaps.items()}
     return parsed.withColumns({**filled, "n_gaps": F.expr(" + ".join(f"int({gap})" for gap in gaps.values()))})
 
 
 def winsorise(rows: DataFrame, column: str, tail: Fraction = Fraction(1, 100)) -> DataFrame:
     """Add ``winsorised``, the number held between its exact tail quantiles, and ``is_outlier``."""
+    column = quoted(column)
     low, high = map(literal, histogram(rows, column).quantiles(tail, 1 - tail))
     return rows.selectExpr(
         "*",

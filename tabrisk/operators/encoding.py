@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.frames import local_table, union_all
 from tabrisk.functions import arithmetic, cells
-from tabrisk.functions.literals import literal, position_in
+from tabrisk.functions.literals import literal, position_in, quoted
 from tabrisk.operators import profiling
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.ordering import number_rows
@@ -39,16 +39,17 @@ class ListedEncoder:
 
     def encode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Add the code of ``column``, null for a value that is no class."""
-        return rows.withColumn(into, position_in(column, self.classes))
+        return rows.withColumn(into, position_in(quoted(column), self.classes))
 
     def restrict(self, rows: DataFrame, column: str, other: str) -> DataFrame:
         """Replace the values of ``column`` that are no class by ``other``."""
-        is_class = f"array_contains({literal([*self.classes, other])}, {column})"
-        return rows.withColumn(column, F.expr(f"if({is_class}, {column}, {literal(other)})"))
+        is_class = f"array_contains({literal([*self.classes, other])}, {quoted(column)})"
+        return rows.withColumn(column, F.expr(f"if({is_class}, {quoted(column)}, {literal(other)})"))
 
     def decode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         """Add the class that the code in ``column`` stands for."""
-        return rows.withColumn(into, F.expr(f"coalesce(get({literal(self.classes)}, {column}), '{UNDEFINED_CLASS}')"))
+        listed = f"get({literal(self.classes)}, {quoted(column)})"
+        return rows.withColumn(into, F.expr(f"coalesce({listed}, '{UNDEFINED_CLASS}')"))
 
 
 class TableEncoder:
@@ -64,15 +65,15 @@ class TableEncoder:
         return cls(numbered.selectExpr("value", "int(code) AS code", "n"))
 
     def encode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
-        return self._by_value.attach(rows, value=column, code=into).select(*rows.columns, into)
+        return self._by_value.attach(rows, value=column, code=into).select(*map(quoted, [*rows.columns, into]))
 
     def restrict(self, rows: DataFrame, column: str, other: str) -> DataFrame:
-        value = F.expr(f"if(_class IS NULL, {literal(other)}, {column})")
+        value = F.expr(f"if(_class IS NULL, {literal(other)}, {quoted(column)})")
         return self.encode(rows, column, "_class").withColumn(column, value).drop("_class")
 
     def decode(self, rows: DataFrame, column: str, into: str) -> DataFrame:
         decoded = Lookup(self.codes, ["code"]).attach(rows, code=column, value=into)
-        return decoded.select(*rows.columns, into).fillna(UNDEFINED_CLASS, [into])
+        return decoded.select(*map(quoted, [*rows.columns, into])).fillna(UNDEFINED_CLASS, [quoted(into)])
 
 
 Encoder = ListedEncoder | TableEncoder
@@ -124,19 +125,19 @@ class Scaler:
         return cls(round(mean, digits), round(std, digits))
 
     def scale(self, column: str) -> Column:
-        return F.expr(f"({column} - {literal(self.mean)}) / {literal(self.std or 1.0)}")
+        return F.expr(f"({quoted(column)} - {literal(self.mean)}) / {literal(self.std or 1.0)}")
 
     def unscale(self, column: str) -> Column:
         """The number behind a z-score, without the noise that scaling leaves in its last digits."""
         unit = 10.0 ** (_SCALER_DIGITS - math.floor(math.log10(max(abs(self.mean), self.std, 1))))
-        number = f"({column} * {literal(self.std or 1.0)} + {literal(self.mean)})"
+        number = f"({quoted(column)} * {literal(self.std or 1.0)} + {literal(self.mean)})"
         return F.expr(f"rint({number} * {literal(unit)}) / {literal(unit)}")
 
 
 def tidy_inputs(features: FeatureSet, prefix: str = "") -> dict[str, Column]:
     """Categories as standard text and the number as a finite double, with null for a gap."""
-    tidied = {prefix + name: cells.standard(prefix + name) for name in features.categories}
-    return {**tidied, prefix + features.number: arithmetic.finite(prefix + features.number)}
+    readers = dict.fromkeys(features.categories, cells.standard) | dict.fromkeys(features.numbers, arithmetic.finite)
+    return {prefix + name: read(quoted(prefix + name)) for name, read in readers.items()}
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,8 @@ class Encoding:
     def fit(cls, rows: DataFrame, features: FeatureSet) -> Encoding:
         """Learn from tidy rows. A missing category is a class of its own; a missing number is the median."""
         fills = dict.fromkeys(features.categories, MISSING_CATEGORY)
-        found = profiling.profile(rows.fillna(fills), features.categories, [features.number])
+        filled = rows.fillna(MISSING_CATEGORY, list(map(quoted, fills)))
+        found = profiling.profile(filled, features.categories, [features.number])
         values = found.numbers[features.number]
         median = values.median()
         if median is not None:
@@ -166,14 +168,13 @@ class Encoding:
         A category that is no class, and any gap without a stand-in, becomes 0.
         """
         if self.fills:
-            rows = rows.fillna({prefix + name: value for name, value in self.fills.items()})
-        codes = {name: f"_code_{name}" for name in self.features.categories}
+            rows = rows.fillna({quoted(prefix + name): value for name, value in self.fills.items()})
+        codes = {name: f"_code_{i}" for i, name in enumerate(self.features.categories)}
         for name, code in codes.items():
             rows = self.encoders[name].encode(rows, prefix + name, code)
-        number = prefix + self.features.number
-        sources = {name: codes.get(name, prefix + name) for name in self.features.names}
+        sources = {name: codes.get(name, quoted(prefix + name)) for name in self.features.names}
         return (
-            rows.withColumn(number, self.scaler.scale(number))
+            rows.withColumns({prefix + name: self.scaler.scale(prefix + name) for name in self.features.numbers})
             .withColumns({prefix + name: F.expr(f"coalesce({source}, 0)") for name, source in sources.items()})
             .withColumn("was_unknown", F.expr(" OR ".join(f"{code} IS NULL" for code in codes.values()) or "false"))
             .drop(*codes.values())
@@ -184,3 +185,8 @@ class Encoding:
         """The whole-numbered features, those with the most classes first."""
         categories = sorted(self.features.categories, key=lambda name: -self.encoders[name].size)
         return [*categories, *self.features.flags]
+
+    @property
+    def coordinates(self) -> tuple[list[str], str]:
+        """SQL for an encoded row as a point: its discrete features, and its number or else 0."""
+        return list(map(quoted, self.discrete_features)), quoted(self.features.number) if self.features.number else "0D"

@@ -31,7 +31,7 @@ def valid(forms: DataFrame, features: FeatureSet) -> DataFrame:
 def inputs(features: FeatureSet) -> dict[str, Column]:
     """The form's whole number and checkboxes as numbers."""
     checkboxes = {name: cells.ticked(quoted(name)) for name in features.flags}
-    return {features.number: cells.whole_number(quoted(features.number)), **checkboxes}
+    return {name: cells.whole_number(quoted(name)) for name in features.numbers} | checkboxes
 
 
 def options(bundle: Bundle) -> dict[str, Encoder]:

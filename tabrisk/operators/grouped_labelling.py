@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.frames import count_rows, named, sums
-from tabrisk.functions.literals import literal, stacked
+from tabrisk.functions.literals import literal, quoted, stacked
 from tabrisk.operators import cleaning
 from tabrisk.operators.labelling import with_possible_scores, with_score
 from tabrisk.operators.lookup import Lookup
@@ -24,8 +24,9 @@ def _count_values(parsed: DataFrame, rules: Rules, group: str) -> DataFrame:
     """Per group, the counts of each collapsing category's values, and of the number with its possible scores."""
     number = rules.threshold.column
     columns = ["field", "text", "number", "score", "raised_score"]
-    entries = [(literal(rule.column), rule.column, "NULL", "NULL", "NULL") for rule in rules.categories if rule.other]
-    entries.append((literal(number), "NULL", number, "score", "raised_score"))
+    collapsing = (rule.column for rule in rules.categories if rule.other)
+    entries = [(literal(name), quoted(name), "NULL", "NULL", "NULL") for name in collapsing]
+    entries.append((literal(number), "NULL", quoted(number), "score", "raised_score"))
     return count_rows(with_possible_scores(parsed, rules).select(group, stacked(entries, columns)), group, *columns)
 
 
@@ -57,11 +58,11 @@ def _group_facts(counts: DataFrame, rules: Rules, group: str) -> Lookup:
 
 def _frequent_values(counts: DataFrame, rule: Category, group: str) -> Lookup:
     frequent = _of_field(counts, rule.column).where(F.col("n") >= rule.min_count)
-    return Lookup(frequent.selectExpr(group, f"text AS {rule.column}", "true AS _frequent", "n"), [group, rule.column])
+    return Lookup(frequent.select(group, *named(**{rule.column: "text"}, _frequent="true"), "n"), [group, rule.column])
 
 
 def _collapse_unless(rows: DataFrame, rule: Category, stays: str) -> DataFrame:
-    return rows.withColumn(rule.column, F.expr(f"if({stays}, {rule.column}, {literal(rule.other)})"))
+    return rows.withColumn(rule.column, F.expr(f"if({stays}, {quoted(rule.column)}, {literal(rule.other)})"))
 
 
 def label_within_groups(records: DataFrame, rules: Rules, group: str) -> DataFrame:
@@ -81,10 +82,11 @@ def label_within_groups(records: DataFrame, rules: Rules, group: str) -> DataFra
     rows = facts.attach(rows)
     for rule in rules.categories:
         if rule.keep_top is not None:
-            rows = _collapse_unless(rows, rule, f"array_contains(_top_{rule.column}, {rule.column})")
+            top = quoted(f"_top_{rule.column}")
+            rows = _collapse_unless(rows, rule, f"array_contains({top}, {quoted(rule.column)})")
     number = rules.threshold.column
     return (
-        with_score(rows.withColumn(number, F.coalesce(number, "_fill")), rules)
+        with_score(rows.withColumn(number, F.coalesce(quoted(number), "_fill")), rules)
         .withColumn(LEVEL, F.expr(f"if(score > _cut, '{HIGH}', '{LOW}')"))
         .drop("_fill", "_cut", *(f"_top_{rule.column}" for rule in rules.categories))
     )

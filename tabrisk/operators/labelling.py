@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.errors import MissingFeatureError
 from tabrisk.frames import count_rows
-from tabrisk.functions.literals import literal
+from tabrisk.functions.literals import literal, quoted
 from tabrisk.operators import cleaning
 from tabrisk.operators.encoding import Encoder, Encoding, Scaler
 from tabrisk.operators.profiling import Histogram, Profile, profile
@@ -24,21 +24,22 @@ def derived_flags(rules: Rules) -> dict[str, Column]:
     """The flags that follow from cleaned answers; they overwrite whatever was declared."""
     tests = {}
     if rules.threshold:
-        tests[rules.threshold.name] = f"{rules.threshold.column} > {literal(rules.threshold.above)}"
+        tests[rules.threshold.name] = f"{quoted(rules.threshold.column)} > {literal(rules.threshold.above)}"
     if rules.indicator:
-        tests[rules.indicator.name] = f"{rules.indicator.column} = {literal(rules.indicator.value)}"
+        tests[rules.indicator.name] = f"{quoted(rules.indicator.column)} = {literal(rules.indicator.value)}"
     return {name: F.expr(f"if({test}, 1, 0)") for name, test in tests.items()}
 
 
 def with_score(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add the derived flags and ``score``, one point for each part that applies."""
-    return rows.withColumns(derived_flags(rules)).withColumn("score", F.expr(" + ".join(("0", *rules.score_parts))))
+    points = " + ".join(("0", *map(quoted, rules.score_parts)))
+    return rows.withColumns(derived_flags(rules)).withColumn("score", F.expr(points))
 
 
 def with_possible_scores(parsed: DataFrame, rules: Rules) -> DataFrame:
     """Score rows whose gaps are still open: ``score`` if a gap earns no point, ``raised_score`` if it does."""
     counts = rules.threshold and rules.threshold.name in rules.score_parts
-    gap = f"int({rules.threshold.column} IS NULL)" if counts else "0"
+    gap = f"int({quoted(rules.threshold.column)} IS NULL)" if counts else "0"
     return with_score(parsed, rules).withColumn("raised_score", F.expr(f"score + {gap}"))
 
 
@@ -68,10 +69,11 @@ class Preparation:
     profile: Profile
 
     @classmethod
-    def fit(cls, records: DataFrame, rules: Rules, counted: bool = False) -> Preparation:
+    def fit(cls, records: DataFrame, rules: Rules, counted: bool = False, levelled: bool = True) -> Preparation:
         """Fit the rules. If ``counted``, records that parse alike become one row with their number ``n``.
 
-        That suits reports, which need no single record: the input is then read only once in all.
+        That suits reports, which need no single record: the input is then read only once in all. Jobs that
+        only clean turn ``levelled`` off, and save counting the scores.
         """
         absent = tuple(column for column in rules.columns if column not in records.columns)
         rules = rules.restricted_to(records.columns)
@@ -81,7 +83,7 @@ class Preparation:
         statistics = profile(
             with_possible_scores(parsed, rules),
             texts=[rule.column for rule in rules.categories],
-            numbers=[*rules.numbers, "score", "raised_score"],
+            numbers=[*rules.numbers, "score", "raised_score"] if levelled else rules.numbers,
             weight="n" if counted else "1",
         )
         return cls(rules, absent, parsed, statistics)
@@ -110,7 +112,7 @@ class Preparation:
     @cached_property
     def imputed(self) -> DataFrame:
         """Kept rows with the median in place of missing numbers."""
-        fills = {name: F.expr(f"coalesce({name}, {literal(median)})") for name, median in self.medians.items()}
+        fills = {name: F.expr(f"coalesce({quoted(name)}, {literal(fill)})") for name, fill in self.medians.items()}
         return self.parsed.withColumns(fills)
 
     @cached_property
@@ -131,5 +133,7 @@ class Preparation:
         supplied = (*self.rules.columns, *derived_flags(self.rules))
         if missing := [name for name in features.names if name not in supplied]:
             raise MissingFeatureError(missing, self.parsed.columns)
-        scaler = Scaler.fit(self.profile.numbers[features.number].filled(self.medians[features.number]))
+        scaler = Scaler(0.0, 1.0)
+        if features.number:
+            scaler = Scaler.fit(self.profile.numbers[features.number].filled(self.medians[features.number]))
         return Encoding(features, {name: self.encoders[name] for name in features.categories}, scaler)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabrisk.frames import named
-from tabrisk.functions.literals import literal, stacked
+from tabrisk.functions.literals import literal, quoted, stacked
 from tabrisk.operators.ordering import top_per_group
 
 HEAD_SIZE = 1000
@@ -148,8 +148,8 @@ def profile(rows: DataFrame, texts: Sequence[str] = (), numbers: Sequence[str] =
     A row counts ``weight`` times.
     """
     # A histogram covers every row, so it also gives the total; a table without numbers gets a blank one.
-    binned = numbers or ["NULL"]
-    entries = [(str(i), text, "double(NULL)") for i, text in enumerate(texts)]
+    binned = list(map(quoted, numbers)) or ["NULL"]
+    entries = [(str(i), quoted(text), "double(NULL)") for i, text in enumerate(texts)]
     entries += [(str(i), "string(NULL)", f"double({number})") for i, number in enumerate(binned, len(texts))]
     summaries = (
         rows.select(stacked(entries, ["field", "text", "number"]), *named(weight=weight))
@@ -163,9 +163,9 @@ def profile(rows: DataFrame, texts: Sequence[str] = (), numbers: Sequence[str] =
     found = Profile(total=sum(row.n for row in fields[len(texts)]), texts={}, numbers={})
     for i, name in enumerate(texts):
         head = {row.text: row.n for row in sorted(fields[i], key=lambda row: row.rank)}
-        found.texts[name] = ValueCounts(rows, name, head, found.total, weight)
+        found.texts[name] = ValueCounts(rows, quoted(name), head, found.total, weight)
     for i, name in enumerate(numbers, len(texts)):
-        found.numbers[name] = Histogram(rows, name, _bins(fields[i]), _nulls(fields[i]), weight=weight)
+        found.numbers[name] = Histogram(rows, quoted(name), _bins(fields[i]), _nulls(fields[i]), weight=weight)
     return found
 
 

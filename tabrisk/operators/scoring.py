@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabrisk.errors import UnusableBundleError
 from tabrisk.frames import computed_once
 from tabrisk.functions import arithmetic, cells
-from tabrisk.functions.literals import mapped
+from tabrisk.functions.literals import mapped, quoted
 from tabrisk.operators.encoding import Encoding, tidy_inputs
 from tabrisk.operators.logistic import Fit
 from tabrisk.rules import DISPLAY_CLASSES, HIGH, LOW, FeatureSet
@@ -48,7 +48,7 @@ class Bundle:
     @property
     def term_values(self) -> list[str]:
         """SQL for each term's value in the output of ``with_values``. A term that no record has counts 0."""
-        return [VALUE_PREFIX + term if term in self.encoding.features.names else "0" for term in self.terms]
+        return [quoted(VALUE_PREFIX + term) if term in self.encoding.features.names else "0" for term in self.terms]
 
     @property
     def value_columns(self) -> list[str]:
@@ -62,9 +62,9 @@ def _aligned(rows: DataFrame, features: FeatureSet, inputs: Mapping[str, Column]
     """Add a tidy copy of every feature, of its proper type, under the prefix."""
     copies = []
     for name in features.names:
-        source = name if name in rows.columns else "NULL"
+        source = quoted(name) if name in rows.columns else "NULL"
         sql_type = "STRING" if name in features.categories else "DOUBLE"
-        copies.append(f"try_cast({source} AS {sql_type}) AS {prefix}{name}")
+        copies.append(f"try_cast({source} AS {sql_type}) AS {quoted(prefix + name)}")
     aligned = rows.selectExpr("*", *copies)
     if inputs:
         aligned = aligned.withColumns({prefix + name: value for name, value in inputs.items()})
@@ -81,8 +81,9 @@ def with_values(rows: DataFrame, bundle: Bundle, inputs: Mapping[str, Column] |
 
 def with_margins(rows: DataFrame, features: FeatureSet, bundles: Mapping[str, Bundle], *kept: str) -> DataFrame:
     """The ``kept`` columns and each bundle's margin, in the column that its key names. Text is tidied only once."""
-    rows = _aligned(rows, features, None, "_tidy_").select(*kept, *(f"_tidy_{name}" for name in features.names))
-    copies = [f"_tidy_{name} AS {VALUE_PREFIX}{name}" for name in features.names]
+    tidy = {name: quoted(f"_tidy_{name}") for name in features.names}
+    rows = _aligned(rows, features, None, "_tidy_").select(*kept, *tidy.values())
+    copies = [f"{column} AS {quoted(VALUE_PREFIX + name)}" for name, column in tidy.items()]
     for column, bundle in bundles.items():
         values = bundle.encoding.apply(computed_once(rows).selectExpr("*", *copies), VALUE_PREFIX)
         rows = values.withColumn(column, bundle.margin()).drop("was_unknown", *bundle.value_columns)
@@ -112,4 +113,4 @@ def display_class(level: str) -> Column:
 def typed_in_inputs(features: FeatureSet, columns: list[str]) -> dict[str, Column]:
     """How to read features from text cells, as survey files and old logs hold them."""
     readers = {**dict.fromkeys(features.categories, cells.present), features.number: cells.number}
-    return {name: readers.get(name, cells.yes)(name) for name in features.names if name in columns}
+    return {name: readers.get(name, cells.yes)(quoted(name)) for name in features.names if name in columns}

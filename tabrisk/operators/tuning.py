@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.frames import computed_once, local_table
+from tabrisk.functions.literals import quoted
 from tabrisk.operators import logistic
 from tabrisk.operators.logistic import Fit, Problem
 from tabrisk.operators.metrics import CONFUSION
@@ -63,7 +64,7 @@ def _validate(
         [(fold, i, fit.weights, fit.intercept) for fold, fits in enumerate(fold_fits) for i, fit in enumerate(fits)],
         "fold INT, candidate INT, weights ARRAY<DOUBLE>, intercept DOUBLE",
     )
-    margin = " + ".join(["intercept", *(f"weights[{i}] * {name}" for i, name in enumerate(features))])
+    margin = " + ".join(["intercept", *(f"weights[{i}] * {quoted(name)}" for i, name in enumerate(features))])
     rated = (
         rows.join(F.broadcast(models), "fold")
         .select("candidate", "fold", LEVEL, prediction(margin).alias("prediction"), F.expr(weight).alias("n"))

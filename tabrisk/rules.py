@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 LEVEL = "nivel"
@@ -91,16 +91,27 @@ class Rules:
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """A model's input columns in order: some categories, one number, and 0/1 flags for the rest."""
+    """A model's input columns in order: some categories, at most one number, and 0/1 flags for the rest."""
 
     names: tuple[str, ...]
     categories: tuple[str, ...]
-    number: str
+    number: str | None
 
     @property
     def flags(self) -> tuple[str, ...]:
         return tuple(name for name in self.names if name not in (*self.categories, self.number))
 
+    @property
+    def numbers(self) -> tuple[str, ...]:
+        return (self.number,) if self.number else ()
+
+    def chosen(self, names: Sequence[str]) -> FeatureSet:
+        """These features in this order. A name that this set does not know counts as a flag."""
+        if not names or len(set(names)) < len(names):
+            raise ValueError(f"choose one feature or more, each once: {list(names)}")
+        categories = tuple(name for name in self.categories if name in names)
+        return FeatureSet(tuple(names), categories, self.number if self.number in names else None)
+
 
 @dataclass(frozen=True)
 class FileLayout:

@@ -1,5 +1,6 @@
 """Reading tables without Spark, and comparing results."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -59,3 +60,20 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``bytes_read``, ``rows_shuffled`` and ``rows_written`` of the stages that a block runs."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(
+                bytes_read=stage.inputBytes(),
+                rows_shuffled=stage.shuffleWriteRecords(),
+                rows_written=stage.outputRecords(),
+            )
