@@ -7,7 +7,8 @@ the whole grid to its exact optimum.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -17,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.frames import in_batches, local_table, union_all
+from tabrisk.frames import in_batches, local_table, named, union_all
 from tabrisk.functions import arithmetic
-from tabrisk.functions.literals import one_of, position_in
+from tabrisk.functions.literals import one_of, position_in, quoted
 from tabrisk.operators import newton
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.newton import Penalty
@@ -57,7 +58,7 @@ class Fit(NamedTuple):
     objective: float
 
     def margin(self, columns: Sequence[str]) -> Column:
-        return arithmetic.linear(columns, self.weights, self.intercept)
+        return arithmetic.linear(list(map(quoted, columns)), self.weights, self.intercept)
 
 
 def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -89,32 +90,51 @@ def _add_up(batches: Batches) -> Batches:
     return (_block(sample, total) for sample, total in totals.items())
 
 
-def _one_pass(blocks: DataFrame, count_columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """Every model's loss sums at its trial weights. ``count_columns`` locates each problem's class counts."""
-    width, row_width = trials.shape[1], count_columns.max() + 1
-    weights = trials.reshape(-1, len(count_columns), width)
+@contextmanager
+def packed(numbers: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of a ``sample`` and further numeric columns at hand, as blocks, for any number of passes."""
+    blocks = stored(numbers.mapInArrow(_pack, _BLOCKS)).persist()
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
+
 
-    def measure(batches: Batches) -> Batches:
-        for sample, numbers in _unpack(batches):
-            rows = numbers.reshape(-1, row_width)
-            positives, negatives = (rows[:, columns] for columns in count_columns.T)
-            yield _block(sample, newton.loss_sums(rows[:, :width], positives, negatives, weights[sample]))
+def sum_over(blocks: DataFrame, measure: Callable[[int, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """One pass: for each sample, add up what ``measure`` makes of the flat numbers of each of its blocks."""
 
-    partial_sums = blocks.mapInArrow(lambda batches: _add_up(measure(batches)), _BLOCKS)
+    def measured(batches: Batches) -> Batches:
+        return _add_up(_block(sample, measure(sample, numbers)) for sample, numbers in _unpack(batches))
+
+    partial_sums = blocks.mapInArrow(measured, _BLOCKS)
     if blocks.rdd.getNumPartitions() > FAN_IN:
         salted = partial_sums.withColumn("salt", F.spark_partition_id() % FAN_IN)
         partial_sums = salted.repartition("sample", "salt").mapInArrow(_add_up, _BLOCKS)
-    totals = np.zeros((len(weights), len(count_columns) * (1 + width + width * width)))
+    totals = np.zeros(shape)
     for sample, numbers in partial_sums.collect():
         totals[sample] += np.frombuffer(numbers)
-    return totals.reshape(len(trials), -1)
+    return totals
+
+
+def _one_pass(blocks: DataFrame, count_columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Every model's loss sums at its trial weights. ``count_columns`` locates each problem's class counts."""
+    width, row_width = trials.shape[1], count_columns.max() + 1
+    weights = trials.reshape(-1, len(count_columns), width)
+
+    def measure(sample: int, numbers: np.ndarray) -> np.ndarray:
+        rows = numbers.reshape(-1, row_width)
+        positives, negatives = (rows[:, columns] for columns in count_columns.T)
+        return newton.loss_sums(rows[:, :width], positives, negatives, weights[sample])
+
+    shape = (len(weights), len(count_columns) * (1 + width + width * width))
+    return sum_over(blocks, measure, shape).reshape(len(trials), -1)
 
 
 def fit_samples(
     rows: DataFrame, features: Sequence[str], problems: Sequence[Problem], n_samples: int, weight: str = "1"
 ) -> list[tuple[Fit, ...]]:
     """Fit every problem on each of several separate samples, which the column ``sample`` numbers from 0."""
-    inputs = [*features, "1"]
+    inputs = [*map(quoted, features), "1"]
     class_counts = [problem.class_counts(weight) for problem in problems]
     distinct_counts = list(dict.fromkeys(count for pair in class_counts for count in pair))
     count_columns = len(inputs) + np.array([[distinct_counts.index(count) for count in pair] for pair in class_counts])
@@ -122,12 +142,9 @@ def fit_samples(
     numbers = rows.selectExpr("sample", *(f"{sql} AS _{i}" for i, sql in enumerate(inputs + distinct_counts)))
     if n_samples > 1:
         numbers = numbers.sortWithinPartitions("sample")
-    blocks = stored(numbers.mapInArrow(_pack, _BLOCKS)).persist()
-    try:
-        penalties = [problem.penalty for problem in problems] * n_samples
+    penalties = [problem.penalty for problem in problems] * n_samples
+    with packed(numbers) as blocks:
         descents = newton.minimise(partial(_one_pass, blocks, count_columns), penalties, len(inputs))
-    finally:
-        blocks.unpersist()
     return list(batched((Fit(*descent.result()) for descent in descents), len(problems)))
 
 
@@ -157,7 +174,7 @@ def fit_each_group(
 
     kinds = Lookup(sizes.selectExpr(group, "n", f"is_wanted AND n <= {TASK_ROWS} AS _in_task"), [group])
     positives, negatives = problem.class_counts("1")
-    numbers = rows.selectExpr(group, *features, "1 AS _one", f"{positives} AS _pos", f"{negatives} AS _neg")
+    numbers = rows.select(group, *map(quoted, features), *named(_one="1", _pos=positives, _neg=negatives))
     small_groups = kinds.attach(numbers).where("_in_task").drop("_in_task")
     models = [small_groups.groupBy(group).applyInArrow(fit_in_task, schema)]
 

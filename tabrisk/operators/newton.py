@@ -4,15 +4,14 @@ A model's objective is its penalty, which covers the intercept too, plus ``c`` t
 loss. The data enter only through sums of the loss and its two derivatives, which Spark adds up.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-logger = logging.getLogger(__name__)
+from tabrisk.errors import ConvergenceError
 
-_MAX_PASSES = 200
+MAX_PASSES = 200
 _ROWS_AT_ONCE = 1024
 # On nearly separable classes, steps keep gaining more than the quadratic model promised; then they are stretched.
 _TIMID = 1.15
@@ -33,8 +32,17 @@ def loss_sums(x: np.ndarray, positives: np.ndarray, negatives: np.ndarray, weigh
     """Per model one row: the loss, its gradient and its flattened Hessian.
 
     ``weights`` has a row per model. ``positives`` and ``negatives`` have a column per model, which says how
-    often each row of ``x`` counts for that class.
+    often each row of ``x`` counts for that class. Models whose weights are NaN are skipped, and get zeros.
     """
+    is_wanted = ~np.isnan(weights[:, 0])
+    sums = np.zeros((len(weights), 1 + x.shape[1] + x.shape[1] ** 2))
+    if is_wanted.any():
+        counts = (np.broadcast_to(own, (len(x), len(weights)))[:, is_wanted] for own in (positives, negatives))
+        sums[is_wanted] = _loss_sums(x, *counts, weights[is_wanted])
+    return sums
+
+
+def _loss_sums(x: np.ndarray, positives: np.ndarray, negatives: np.ndarray, weights: np.ndarray) -> np.ndarray:
     models, width = weights.shape
     loss, gradient, hessian = np.zeros((models, 1)), np.zeros((models, width)), np.zeros((models, width, width))
     for start in range(0, len(x), _ROWS_AT_ONCE):
@@ -123,16 +131,19 @@ class Descent:
 
 
 def minimise(sums_at: Callable[[np.ndarray], np.ndarray], penalties: Sequence[Penalty], width: int) -> list[Descent]:
-    """Bring one model per penalty to its optimum. Each call of ``sums_at`` is one pass that serves them all."""
-    descents = [Descent(penalty, width) for penalty in penalties]
-    for _ in range(_MAX_PASSES):
-        for descent, sums in zip(descents, sums_at(np.array([descent.trial for descent in descents]))):
+    """Bring one model per penalty to its optimum, or raise.
+
+    Each call of ``sums_at`` is one pass that serves them all. It gets NaN for the models that are finished.
+    """
+    descents, finished = [Descent(penalty, width) for penalty in penalties], np.full(width, np.nan)
+    for _ in range(MAX_PASSES):
+        trials = np.array([finished if descent.done else descent.trial for descent in descents])
+        for descent, sums in zip(descents, sums_at(trials)):
             if not descent.done:
                 descent.update(sums)
         if all(descent.done for descent in descents):
             return descents
-    logger.warning("a model is short of its optimum after %d passes", _MAX_PASSES)
-    return descents
+    raise ConvergenceError(MAX_PASSES)
 
 
 def fit_in_memory(

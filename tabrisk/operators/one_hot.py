@@ -4,27 +4,27 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.literals import literal
-from tabrisk.operators import logistic
+from tabrisk.frames import local_table, named
+from tabrisk.functions.arithmetic import linear
+from tabrisk.functions.literals import literal, quoted
+from tabrisk.operators import sparse_logistic
 from tabrisk.operators.encoding import Encoder, code_table
 from tabrisk.operators.logistic import Problem
-from tabrisk.sources.storage import stored
+from tabrisk.operators.lookup import Lookup
 
-# Up to this many indicators, Newton's method on dense rows is fastest; beyond it, MLlib on sparse vectors.
-DENSE_INDICATORS = 120
+_WEIGHTS = "slot INT, field STRING, value STRING, weight DOUBLE"
 
 
 class OneHotModel(NamedTuple):
-    """The weights of the slots, of the other features and of the intercept; and the rows with their ``margin``."""
+    """The ``weights`` of the slots, the other features and the intercept; and the rows with their ``margin``."""
 
-    weights: list[float]
+    weights: DataFrame
     rows: DataFrame
 
 
@@ -35,6 +35,7 @@ class OneHot:
         self.encoders = encoders
         *starts, self.width = accumulate((encoder.size for encoder in encoders.values()), initial=0)
         self._starts = dict(zip(encoders, starts))
+        self._codes = [f"_code_{i}" for i in range(len(encoders))]
 
     def slots(self, spark: SparkSession) -> DataFrame:
         """What each slot stands for."""
@@ -43,55 +44,43 @@ class OneHot:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``hot_slots``, the slots in which a row of category values has a 1."""
-        coded = rows
-        for name, encoder in self.encoders.items():
-            coded = encoder.encode(coded, name, f"_code_{name}")
-        slots = ", ".join(f"{start} + _code_{name}" for name, start in self._starts.items())
-        return coded.selectExpr(*rows.columns, f"array({slots}) AS hot_slots")
-
-    def fit(self, rows: DataFrame, others: Sequence[str], problem: Problem = Problem()) -> OneHotModel:
-        """Fit a model to encoded rows, on the indicators and the ``others``."""
-        if self.width > DENSE_INDICATORS:
-            return self._fit_sparse(rows, others, problem)
-        indicators = [f"int({name} = {code})" for name, own in self.encoders.items() for code in range(own.size)]
-        features = [*indicators, *others]
-        (model,) = logistic.fit(rows, features, [problem])
-        return OneHotModel([*model.weights, model.intercept], rows.withColumn("margin", model.margin(features)))
-
-    def _with_vectors(self, rows: DataFrame, others: Sequence[str]) -> DataFrame:
-        """Add ``features``: a sparse vector of the indicators, the others and a constant 1."""
-        codes, vectors = ([f"_{kind}_{name}" for name in self.encoders] for kind in ("code", "hot"))
-        for code, (name, encoder) in zip(codes, self.encoders.items()):
+        coded = self._with_codes(rows)
+        slots = ", ".join(f"{start} + {code}" for start, code in zip(self._starts.values(), self._codes))
+        return coded.withColumn("hot_slots", F.expr(f"array({slots})")).drop(*self._codes)
+
+    def with_vectors(self, rows: DataFrame, others: Sequence[str], into: str) -> DataFrame:
+        """Add a sparse MLlib vector of the indicators of a row of category values, followed by the ``others``."""
+        coded, vectors = self._with_codes(rows), [f"{code}_hot" for code in self._codes]
+        for code, encoder in zip(self._codes, self.encoders.values()):
             # MLlib leaves a category's last class out, so it is told of one more than there are.
-            classes = {"ml_attr": {"type": "nominal", "num_vals": encoder.size + 1}}
-            rows = rows.withColumn(code, F.col(name)).withMetadata(code, classes)
-        hot = OneHotEncoder(inputCols=codes, outputCols=vectors).fit(rows).transform(rows)
-        assembler = VectorAssembler(inputCols=[*vectors, *others, "_one"], outputCol="features")
+            coded = coded.withMetadata(code, {"ml_attr": {"type": "nominal", "num_vals": max(encoder.size, 1) + 1}})
+        hot = OneHotEncoder(inputCols=self._codes, outputCols=vectors).fit(coded).transform(coded)
+        numbers = {f"_other_{i}": F.expr(sql) for i, sql in enumerate(others)}
+        assembled = VectorAssembler(inputCols=[*vectors, *numbers], outputCol=into).transform(hot.withColumns(numbers))
         # MLlib's description of every single slot would otherwise travel with each task of each iteration.
-        return assembler.transform(hot.withColumn("_one", F.lit(1.0))).withMetadata("features", {})
-
-    def _fit_sparse(self, rows: DataFrame, others: Sequence[str], problem: Problem) -> OneHotModel:
-        """The intercept is the weight of the constant, so that MLlib penalises it like the rest.
-
-        MLlib ignores a feature that never varies. An all-zero row, whose loss no weight can change, makes
-        the constant vary.
-        """
-        vectors = self._with_vectors(rows, others)
-        examples = vectors.where(problem.among).selectExpr("features", f"double({problem.positive}) AS label")
-        examples = stored(examples.withColumn("weight", F.lit(1.0)))
-        n = examples.count()
-        zero_row = (Vectors.sparse(self.width + len(others) + 1, []), 0.0, float(n))
-        estimator = LogisticRegression(
-            weightCol="weight",
-            regParam=1 / (problem.penalty.c * 2 * n),
-            elasticNetParam=float(problem.penalty.kind == "l1"),
-            fitIntercept=False,
-            standardization=False,
-            maxIter=2000,
-            tol=1e-12,
-        )
-        padding = rows.sparkSession.createDataFrame([zero_row], examples.schema).coalesce(1)
-        model = estimator.fit(examples.union(padding))
-        margin = vector_to_array(F.col("rawPrediction"))[1].alias("margin")
-        rated = model.transform(vectors).select(*rows.columns, margin)
-        return OneHotModel(model.coefficients.toArray().tolist(), rated)
+        return assembled.drop(*self._codes, *vectors, *numbers).withMetadata(into, {})
+
+    def fit(self, rows: DataFrame, others: Sequence[str], c: float = 1.0) -> OneHotModel:
+        """Fit an L2-penalised model to encoded rows, on the indicators and the ``others``. Equal rows are counted."""
+        slots = [f"{start} + {quoted(name)}" for name, start in self._starts.items()]
+        dense, (positives, negatives) = list(map(quoted, others)), Problem().class_counts("1")
+        patterns = rows.groupBy(*map(quoted, self.encoders), *dense)
+        counted = patterns.agg(*named(positives=f"sum({positives})", negatives=f"sum({negatives})"))
+        weights = sparse_logistic.fit(counted, [*dense, "1"], slots, self.width, c)
+        of_dense, of_slots = weights[: len(dense) + 1].tolist(), weights[len(dense) + 1 :]
+
+        spark = rows.sparkSession
+        by_slot = spark.createDataFrame(pa.table({"slot": np.arange(self.width, dtype=np.int32), "weight": of_slots}))
+        lookup, rated = Lookup(by_slot.withColumn("n", F.lit(1)), ["slot"]), rows
+        for slot, column in zip(slots, self._codes):
+            rated = lookup.attach(rated.withColumn("_slot", F.expr(slot)), slot="_slot", weight=column).drop("_slot")
+        margin = sum(map(F.col, self._codes), linear(dense, of_dense[:-1], of_dense[-1]))
+
+        plain = [(self.width + i, name, None, of_dense[i]) for i, name in enumerate([*others, "intercept"])]
+        table = self.slots(spark).join(lookup.table.drop("n"), "slot").unionByName(local_table(spark, plain, _WEIGHTS))
+        return OneHotModel(table, rated.withColumn("margin", margin).drop(*self._codes))
+
+    def _with_codes(self, rows: DataFrame) -> DataFrame:
+        for code, (name, encoder) in zip(self._codes, self.encoders.items()):
+            rows = encoder.encode(rows, name, code)
+        return rows

@@ -81,14 +81,9 @@ def fit_three_level_model(spark: SparkSession, data_dir: str, out_dir: str | Non
 def fit_one_hot_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit on one indicator per category value, so that the order of codes plays no part. Writes ``weights``."""
     rows, encoding, _ = encoded_cases(spark, data_dir)
-    one_hot, others = OneHot(encoding.encoders), [FEATURES.number, *FEATURES.flags]
-    model = one_hot.fit(rows, others)
-
-    plain_terms = [(slot, name, None) for slot, name in enumerate([*others, "intercept"], one_hot.width)]
-    terms = one_hot.slots(spark).unionByName(local_table(spark, plain_terms, "slot INT, field STRING, value STRING"))
-    weights = local_table(spark, enumerate(model.weights), "slot INT, weight DOUBLE")
+    model = OneHot(encoding.encoders).fit(rows, [FEATURES.number, *FEATURES.flags])
     with new_release(spark, out_dir) as release:
-        release.write(weights=terms.join(weights, "slot"))
+        release.write(weights=model.weights)
     return with_verdict(model.rows, F.col("margin")).select("case_id", LEVEL, "p_bajo", "prediction")
 
 

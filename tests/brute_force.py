@@ -174,6 +174,20 @@ def fit_l2(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> np.ndarray:
     return weights
 
 
+def fit_l1(x: np.ndarray, y: np.ndarray, c: float) -> np.ndarray:
+    """Coordinate descent on one quadratic model after another, until the optimum is proved."""
+    inputs, weights = _with_ones(x), np.zeros(x.shape[1] + 1)
+    while optimality_gap(x, y, weights, c, "l1") > 1e-6 * c:
+        p = probability(x, weights)
+        slope, curvature = c * inputs.T @ (p - y), c * (inputs.T * p * (1 - p)) @ inputs
+        for i in list(np.flatnonzero(curvature.diagonal())) * 30:
+            pull = curvature[i, i] * weights[i] - slope[i]
+            moved = np.sign(pull) * max(abs(pull) - 1, 0) / curvature[i, i]
+            slope += curvature[i] * (moved - weights[i])
+            weights[i] = moved
+    return weights
+
+
 def auc(y: np.ndarray, scores: np.ndarray) -> float:
     return (np.sign(scores[y][:, None] - scores[~y]).mean() + 1) / 2
 

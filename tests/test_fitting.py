@@ -1,10 +1,12 @@
 """Fitted models against the conditions that only an optimum meets."""
 
+import random
+
 import numpy as np
 import pytest
 
-from tabrisk.errors import ClassCountError
-from tabrisk.operators import logistic, newton, one_hot, tuning
+from tabrisk.errors import ClassCountError, ConvergenceError
+from tabrisk.operators import logistic, newton, profiling, sparse_logistic, tuning
 from tabrisk.plans import fitting, sampling, serving
 from tabrisk.sellers import FEATURES
 from tabrisk.sources.bundles import BundleStore
@@ -19,7 +21,7 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize("seed", range(30))
-def test_the_solver_copes_with_separable_duplicate_and_constant_columns(seed, caplog):
+def test_the_solver_copes_with_separable_duplicate_and_constant_columns(seed):
     rng = np.random.default_rng(seed)
     n, copies = rng.choice([3, 40, 400]), rng.choice([1, 10**4, 10**8])
     flags = rng.random((n, 3)) < 0.25
@@ -32,7 +34,6 @@ def test_the_solver_copes_with_separable_duplicate_and_constant_columns(seed, ca
     descents = newton.minimise(
         lambda trials: newton.loss_sums(inputs, counts, copies - counts, trials), tuning.GRID, inputs.shape[1]
     )
-    assert not caplog.records
     for (c, kind), descent in zip(tuning.GRID, descents):
         best = brute_force.objective(x, y, descent.weights, c * copies, kind)
         assert descent.objective == pytest.approx(best, rel=1e-8)
@@ -76,11 +77,10 @@ def test_grid_search_rates_candidates_and_saves_the_refitted_winner(spark, data_
     folds = cases.in_order(sampling.stratified_folds(spark, data_dir).collect(), "fold")
     rows = sorted(fitting.grid_search_cv(spark, data_dir, tmp_path).collect())
     assert [(row.c, row.penalty) for row in rows] == [(c, kind) for c in (0.1, 1, 10, 100) for kind in ("l1", "l2")]
-    for row in rows[1::2]:
+    for row in rows:
+        fit = brute_force.fit_l1 if row.penalty == "l1" else brute_force.fit_l2
         scores = [
-            brute_force.weighted_f1(
-                y[held], brute_force.probability(x[held], brute_force.fit_l2(x[~held], y[~held], row.c)) > 0.5
-            )
+            brute_force.weighted_f1(y[held], brute_force.probability(x[held], fit(x[~held], y[~held], row.c)) > 0.5)
             for held in (folds == fold for fold in range(5))
         ]
         assert row.mean_f1 == pytest.approx(np.mean(scores), abs=1e-12)
@@ -113,23 +113,35 @@ def test_three_levels_are_fitted_one_against_the_rest(spark, data_dir, tmp_path)
     assert len(matrix) == 9 and sum(row.n for row in matrix) == len(rows)
 
 
-@pytest.mark.parametrize(("dense_limit", "tolerance"), [(1000, 1e-6), (0, 1e-4)])
-def test_one_hot_model_is_optimal_whether_dense_or_sparse(
-    spark, odd_dir, tmp_path, monkeypatch, dense_limit, tolerance
-):
-    monkeypatch.setattr(one_hot, "DENSE_INDICATORS", dense_limit)
-    cases = brute_force.encoded_cases(odd_dir)
+@pytest.mark.parametrize(
+    ("job", "solver"), [(fitting.grid_search_cv, newton), (fitting.fit_one_hot_model, sparse_logistic)]
+)
+def test_a_fit_that_does_not_converge_saves_nothing(spark, odd_dir, tmp_path, monkeypatch, job, solver):
+    monkeypatch.setattr(solver, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        job(spark, odd_dir, tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("n_products", [0, 600])
+def test_one_hot_model_is_optimal_at_any_width(spark, tmp_path, monkeypatch, n_products):
+    monkeypatch.setattr(profiling, "HEAD_SIZE", 100)
+    rows = odd_tables.case_rows(random.Random(1), 1200)
+    for i, row in enumerate(rows[: 2 * n_products]):
+        row["producto_que_vende"] = f"P{i // 2}"
+    data_dir = odd_tables.write(tmp_path / "data", reviewed_cases=rows)
+    cases = brute_force.encoded_cases(data_dir)
     x = np.hstack(
         [
             column[:, None] == np.unique(column) if name in FEATURES.categories else column[:, None]
             for name, column in zip(FEATURES.names, cases.x.T)
         ]
     )
-    rows = fitting.fit_one_hot_model(spark, odd_dir, tmp_path).collect()
+    rows = fitting.fit_one_hot_model(spark, data_dir, tmp_path).collect()
     assert cases.in_order(rows, "p_bajo") == pytest.approx(
-        brute_force.probability(x, brute_force.fit_l2(x, cases.labels == "Bajo")), abs=tolerance
+        brute_force.probability(x, brute_force.fit_l2(x, cases.labels == "Bajo")), abs=1e-6
     )
-    assert read_output(spark, tmp_path, "weights").count() == x.shape[1] + 1
+    assert read_output(spark, tmp_path, "weights").count() == x.shape[1] + 1 > n_products
 
 
 @pytest.mark.parametrize("task_rows", [40, logistic.TASK_ROWS])
