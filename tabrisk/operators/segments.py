@@ -1,46 +1,42 @@
 """Grouping labelled rows into segments of similar profile, with k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.frames import computed_once, count_rows, sums
-from tabrisk.functions.literals import literal
+from tabrisk.frames import computed_once, count_rows
+from tabrisk.functions.literals import literal, quoted
 from tabrisk.operators.labelling import Preparation
+from tabrisk.operators.one_hot import OneHot
 from tabrisk.operators.profiling import QUARTILES
 from tabrisk.rules import SEED, FeatureSet
 from tabrisk.sources.storage import stored
 
-# A category's further values are too rare to found a segment; they share the all-zero coordinates.
-_VALUES_PER_CATEGORY = 8
 
-
-def _coordinates(prepared: Preparation, features: FeatureSet) -> list[str]:
-    """Scaled so that another category, a flipped flag and an interquartile range each count as one unit."""
-    indicators = [
-        f"if({name} = {literal(value)}, sqrt(0.5D), 0D)"
-        for name in features.categories
-        for value in list(prepared.profile.texts[name].head)[:_VALUES_PER_CATEGORY]
-    ]
-    # Quartiles and clipping keep mistyped numbers, such as a year of birth for an age, from steering anything.
-    lower, median, upper = (value or 0.0 for value in prepared.profile.numbers[features.number].quantiles(*QUARTILES))
-    scaled = f"coalesce(({features.number} - {literal(median)}) / {literal(upper - lower or 1.0)}, 0D)"
-    return [*indicators, f"greatest(-2D, least(2D, {scaled}))", *(f"double({flag})" for flag in features.flags)]
+def _scaled_number(prepared: Preparation, number: str) -> str:
+    """Quartiles and clipping keep mistyped numbers, such as a year of birth for an age, from steering anything."""
+    lower, median, upper = (value or 0.0 for value in prepared.profile.numbers[number].quantiles(*QUARTILES))
+    scaled = f"coalesce(({quoted(number)} - {literal(median)}) / {literal(upper - lower or 1.0)}, 0D)"
+    return f"greatest(-2D, least(2D, {scaled}))"
 
 
 def with_segments(prepared: Preparation, features: FeatureSet, k: int, seed: int = SEED) -> DataFrame:
     """The labelled rows with their ``segment``, from 1 to at most ``k``.
 
-    K-means runs on the distinct profiles, weighted by their counts, which are far fewer than the rows.
+    Every cleaned category value has a sparse coordinate of its own. Another value, a flipped flag and an
+    interquartile range of the number all set two rows equally far apart. K-means runs on the distinct profiles,
+    weighted by their counts, which are far fewer than the rows.
     """
-    rows = prepared.labelled()
-    point = F.expr(f"array({', '.join(_coordinates(prepared, features))})")
-    profiles = count_rows(rows, *features.names).groupBy(point.alias("_point")).agg(*sums("n"))
-    profiles = stored(profiles.withColumn("_point", array_to_vector(F.col("_point"))))
+    rows = prepared.labelled().withColumn("_scaled", F.expr(_scaled_number(prepared, features.number)))
+    one_hot = OneHot({name: prepared.encoders[name] for name in features.categories})
+    numbers = ["_scaled", *map(quoted, features.flags)]
+    coordinates = [f"sqrt(2D) * {number}" for number in numbers]
+
+    profiles = count_rows(rows, *map(quoted, features.categories), *numbers)
+    profiles = stored(one_hot.with_vectors(profiles, coordinates, "_point").select("_point", "n"))
     k = min(k, profiles.count())
     if k < 2:
-        return rows.withColumn("segment", F.lit(1))
+        return rows.drop("_scaled").withColumn("segment", F.lit(1))
     k_means = KMeans(featuresCol="_point", predictionCol="segment", weightCol="n", k=k, seed=seed, tol=0.01)
-    placed = k_means.fit(profiles).transform(computed_once(rows).withColumn("_point", array_to_vector(point)))
-    return placed.drop("_point").withColumn("segment", F.col("segment") + 1)
+    placed = k_means.fit(profiles).transform(one_hot.with_vectors(computed_once(rows), coordinates, "_point"))
+    return placed.drop("_scaled", "_point").withColumn("segment", F.col("segment") + 1)

@@ -1,8 +1,11 @@
 """What is wrong with the survey as typed, and what cleaning does about it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.errors import TabriskError
 from tabrisk.frames import count_rows, local_table, named
 from tabrisk.functions import cells
 from tabrisk.functions.literals import one_of
@@ -15,8 +18,10 @@ from tabrisk.sources.tables import read_table
 
 # A HyperLogLog sketch of 2**13 registers has a standard error of about 1.1%.
 _REGISTER_BITS = 13
-# A frequent-items sketch with this many counters is off by at most 0.04% of the rows.
-_TRACKED_ITEMS = 10_000
+# A frequent-items sketch is off by at most 4 / counters of the rows. This many counters for each item that can be
+# frequent keep that under a tenth of the wanted share. Spark allows a million.
+_COUNTERS_PER_ITEM = 50
+_MOST_COUNTERS = 1_000_000
 
 
 def category_collapse_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +109,11 @@ def approx_distinct_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """Find every product that at least ``min_share`` of the sellers sell, with a sketch of fixed size."""
-    sketch = f"approx_top_k({PRODUCT.column}, {_TRACKED_ITEMS}, {_TRACKED_ITEMS}) AS frequent"
+    """Find every product that at least ``min_share`` of the sellers sell, with a sketch sized for that share."""
+    if not _COUNTERS_PER_ITEM / _MOST_COUNTERS <= min_share <= 1:
+        raise TabriskError(f"no sketch can serve a share of {min_share}; category_collapse_map counts exactly")
+    counters = math.ceil(_COUNTERS_PER_ITEM / min_share)
+    sketch = f"approx_top_k({PRODUCT.column}, {counters}, {counters}) AS frequent"
     sketched = kept_records(spark, data_dir, PRODUCT.column).selectExpr(sketch, "count(*) AS n_total")
     estimates = sketched.selectExpr(f"inline(frequent) AS ({PRODUCT.column}, n_estimate)", "n_total")
-    return estimates.where(F.col("n_estimate") >= (min_share - 4 / _TRACKED_ITEMS) * F.col("n_total"))
+    return estimates.where(F.col("n_estimate") >= (min_share - 4 / counters) * F.col("n_total"))

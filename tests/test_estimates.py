@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from tabrisk.errors import TabriskError
 from tabrisk.plans import evaluation, evaluation_sql, quality, quality_sql, reports, reports_sql
 from tabrisk.sources.releases import read_output
 from tests import odd_tables
@@ -47,6 +48,14 @@ def test_frequent_products_in_a_tail_longer_than_the_sketch(spark, tmp_path):
     )
 
 
+def test_the_sketch_grows_for_a_small_share(spark, tmp_path):
+    records = [{"genero": "F", "producto_que_vende": f"P{i}"} for i in range(15_000)]
+    data_dir = odd_tables.write(tmp_path, survey_records=records)
+    assert quality.approx_frequent_products(spark, data_dir, min_share=1 / 15_000).count() == 15_000
+    with pytest.raises(TabriskError, match="no sketch"):
+        quality.approx_frequent_products(spark, data_dir, min_share=1e-9)
+
+
 def test_distinct_answers(spark, data_dir):
     exact = sorted(run_sql(quality_sql.EXACT_DISTINCT_ANSWERS, data_dir)[1])
     for found, wanted in zip(sorted(quality.approx_distinct_answers(spark, data_dir).collect()), exact, strict=True):
@@ -114,6 +123,12 @@ def test_planted_segments_are_found_despite_mistyped_ages(spark, tmp_path):
     assert len(pairs) == len({segment for _, segment in pairs}) == 3
 
 
+def test_every_category_value_can_found_a_segment(spark, tmp_path):
+    records = [{"record_id": i, "genero": "F", "edad": "40", "nacionalidad": f"LAND {i % 10}"} for i in range(200)]
+    rows = reports.segment_sellers(spark, odd_tables.write(tmp_path, survey_records=records), k=10).collect()
+    assert len({(row.nacionalidad, row.segment) for row in rows}) == len({row.segment for row in rows}) == 10
+
+
 @pytest.mark.parametrize("genders", ["FFF", "FFM"])
 def test_there_are_no_more_segments_than_profiles(spark, tmp_path, genders):
     data_dir = odd_tables.write(tmp_path, survey_records=[{"genero": gender} for gender in genders])
