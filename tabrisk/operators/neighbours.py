@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from tabrisk.frames import local_table, named
+from tabrisk.frames import count_rows, local_table, named
 from tabrisk.functions.literals import mapped
 from tabrisk.operators import boxes
 from tabrisk.operators.ordering import number_rows
@@ -27,6 +27,7 @@ MAX_BLOCKS = 100_000
 # A block with more visitors than this receives them in several parties, each in a task of its own.
 PARTY_SIZE = 20_000
 
+_LOTS = 256
 _POINT = ("sample", "position", "id", "point")
 _LIST = "ARRAY<STRUCT<distance: DOUBLE, id: BIGINT>>"
 
@@ -139,6 +140,17 @@ def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row
     return meetings.applyInArrow(search, schema)
 
 
+def _without_costliest_visits(searched: DataFrame, allowance: int) -> DataFrame:
+    """Let the ``allowance`` points that have the most blocks to visit stay at home. Lots decide between equals."""
+    cost, lot = "size(to_visit)", f"position % {_LOTS}"
+    tallies = count_rows(searched.where(f"{cost} > 0"), F.expr(cost), F.expr(lot)).collect()
+    stays_home = "false"
+    for n_visits, drawn, n in sorted(tallies, reverse=True):
+        if (allowance := allowance - n) >= 0:
+            stays_home = f"{cost} > {n_visits} OR {cost} = {n_visits} AND {lot} >= {drawn}"
+    return searched.withColumn("to_visit", F.expr(f"if({stays_home}, array(), to_visit)"))
+
+
 def nearest_neighbours(
     rows: DataFrame,
     discrete: Sequence[str],
@@ -155,22 +167,22 @@ def nearest_neighbours(
     column. ``tie_break`` orders equal points, and ``named_by`` is the BIGINT column that names a neighbour.
     With ``sample``, an INT column with few values, rows only have neighbours within their own sample.
 
-    If at most ``tolerated_share`` of the rows might have nearer neighbours in other blocks, those blocks
-    are not visited. All other rows still get their exact neighbours.
+    The ``tolerated_share`` of the rows that would have to visit the most other blocks make do with the
+    neighbours in their own. All other rows still get their exact neighbours.
     """
-    coordinates = [*discrete, continuous]
-    narrow = rows.selectExpr(f"{sample or 0} AS sample", *coordinates, tie_break)
+    coordinates = {f"_{i}": sql for i, sql in enumerate([*discrete, continuous])}
+    narrow = rows.select(*named(sample=sample or "0", **coordinates), tie_break)
     numbered, sizes = number_rows(narrow, [*coordinates, tie_break], into="position", by="sample", start=0)
     block, n_blocks = _blocks(sizes, k)
     point = f"CAST(array({', '.join(coordinates)}) AS ARRAY<DOUBLE>)"
     points = numbered.select("sample", block.alias("block"), "position", *named(id=named_by, point=point))
 
     searched = stored(_search_home_blocks(points, len(coordinates), n_blocks, k))
-    visits = searched.selectExpr(*_POINT, "reach", "posexplode(to_visit) AS (visit_no, block)")
-    tallies = named(visitors="count(*)", first_visits="count_if(visit_no = 0)")
-    visited = visits.groupBy("sample", "block").agg(*tallies).collect()
+    if tolerated_share:
+        searched = _without_costliest_visits(searched, math.floor(tolerated_share * sum(sizes.values())))
+    visits = searched.selectExpr(*_POINT, "reach", "explode(to_visit) AS block")
     lists = searched.select(*_POINT, "neighbours")
-    if sum(row.first_visits for row in visited) > tolerated_share * sum(sizes.values()):
+    if visited := count_rows(visits, "sample", "block", into="visitors").collect():
         offers = lists.where("size(to_visit) > 0").unionByName(_search_other_blocks(points, visits, visited, k))
         best = F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours")
         lists = lists.where("size(to_visit) = 0").unionByName(offers.groupBy(*_POINT).agg(best))

@@ -8,7 +8,8 @@ or a retried task repeats them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import random
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,18 @@ from pyspark.sql import functions as F
 
 from tabrisk.frames import sums, union_all
 from tabrisk.functions.arithmetic import random_fraction, random_key
-from tabrisk.functions.literals import literal, mapped
+from tabrisk.functions.literals import literal, mapped, quoted
 from tabrisk.operators.encoding import Encoding
-from tabrisk.operators.neighbours import NEIGHBOURS, nearest_neighbours
+from tabrisk.operators.neighbours import NEIGHBOURS, Neighbourhood, nearest_neighbours
 from tabrisk.operators.ordering import running_totals
 from tabrisk.rules import LEVEL, LEVELS, SEED
-from tabrisk.session import concurrently
+from tabrisk.sources.storage import stored
 
 logger = logging.getLogger(__name__)
 
+# A row that is drawn more often than this is copied under several salts, so that a tiny minority is no hot key.
+DRAWS_PER_SALT = 10_000
+
 _DRAW = ("sample", "synthetic_no")
 _DRAWS_PER_TASK = 1_000_000
 
@@ -41,12 +45,42 @@ class Imbalance(NamedTuple):
         (size, level), (larger, _) = sorted((counts.get(level, 0), level) for level in LEVELS)
         return cls(level, size, larger - size if size >= 2 else 0)
 
+    @property
+    def salts(self) -> int:
+        return self.shortfall // (DRAWS_PER_SALT * max(self.size, 1)) + 1
+
+    def warn_if_hopeless(self) -> None:
+        if self.size < 2:
+            logger.warning("nothing is oversampled: level %s has %d row(s)", self.level, self.size)
+
+
+def _salted(rows: DataFrame, salts: int) -> DataFrame:
+    """These tables grow with the data, and Spark underestimates their size; they must not be broadcast."""
+    return rows.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))")).hint("merge")
+
+
+def _interpolated(draws: DataFrame, near: Neighbourhood, encoding: Encoding, salts: int, seed: int) -> DataFrame:
+    """Give draws that carry their base's ``id``, ``point`` and ``neighbours`` a partner, and place them between."""
+    features, discrete = encoding.features, encoding.discrete_features
+    partners = _salted(near.points.selectExpr("sample", "id AS neighbour_id", "point AS partner"), salts)
+    pick = F.pmod(random_key(seed, "neighbour", *_DRAW), F.size("neighbours")).cast("int")
+
+    def between(name: str) -> str:
+        i, sql_type = (discrete.index(name), "int") if name in discrete else (len(discrete), "double")
+        return f"{sql_type}(point[{i}] + gap * (partner[{i}] - point[{i}])) AS {quoted(name)}"
+
+    return (
+        draws.withColumn("neighbour_id", F.get("neighbours", pick)["id"])
+        .join(partners, ["sample", "neighbour_id", "salt"])
+        .withColumn("gap", random_fraction(seed, "gap", *_DRAW))
+        .selectExpr(*_DRAW, LEVEL, "id AS base_id", "neighbour_id", "gap", *map(between, features.names))
+    )
+
 
 def _draw_bases(spark: SparkSession, sample: int, imbalance: Imbalance, seed: int) -> DataFrame:
     """One row per synthetic row, with the ``position`` of its base among the minority rows."""
     level, size, shortfall = imbalance
-    if size < 2:
-        logger.warning("nothing is oversampled: level %s has %d row(s)", level, size)
+    imbalance.warn_if_hopeless()
     return (
         spark.range(1, shortfall + 1, numPartitions=shortfall // _DRAWS_PER_TASK + 1)
         .selectExpr(f"{sample} AS sample", "id AS synthetic_no", f"{literal(level)} AS {LEVEL}")
@@ -66,27 +100,15 @@ def synthesise_samples(
 
     ``tie_break`` orders rows with equal features; ``base_id`` and ``neighbour_id`` hold ``named_by``.
     """
-    features, discrete = encoding.features, encoding.discrete_features
     minority = rows.where(F.col(LEVEL) == mapped("sample", {name: own.level for name, own in imbalances.items()}))
-    near = nearest_neighbours(minority, discrete, features.number, tie_break, named_by=named_by, sample="sample")
-
-    # Both grow with the data, and Spark underestimates their size; neither may be broadcast.
-    bases = near.lists.withColumnsRenamed({"id": "base_id", "point": "base"}).hint("merge")
-    partners = near.points.selectExpr("sample", "id AS neighbour_id", "point AS partner").hint("merge")
-    pick = F.pmod(random_key(seed, "neighbour", *_DRAW), F.size("neighbours")).cast("int")
-
-    def between(name: str) -> str:
-        i, sql_type = (discrete.index(name), "int") if name in discrete else (len(discrete), "double")
-        return f"{sql_type}(base[{i}] + gap * (partner[{i}] - base[{i}])) AS {name}"
-
-    return (
+    near = nearest_neighbours(minority, *encoding.coordinates, tie_break, named_by=named_by, sample="sample")
+    salts = max(own.salts for own in imbalances.values())
+    draws = (
         union_all(_draw_bases(rows.sparkSession, sample, own, seed) for sample, own in imbalances.items())
-        .join(bases, ["sample", "position"])
-        .withColumn("neighbour_id", F.get("neighbours", pick)["id"])
-        .join(partners, ["sample", "neighbour_id"])
-        .withColumn("gap", random_fraction(seed, "gap", *_DRAW))
-        .selectExpr(*_DRAW, LEVEL, "base_id", "neighbour_id", "gap", *map(between, features.names))
+        .withColumn("salt", F.col("synthetic_no") % salts)
+        .join(_salted(near.lists, salts), ["sample", "position", "salt"])
     )
+    return _interpolated(draws, near, encoding, salts, seed)
 
 
 def synthesise(rows: DataFrame, encoding: Encoding, imbalance: Imbalance, key: str, seed: int = SEED) -> DataFrame:
@@ -95,43 +117,42 @@ def synthesise(rows: DataFrame, encoding: Encoding, imbalance: Imbalance, key: s
     return synthesise_samples(one_sample, encoding, {0: imbalance}, key, named_by=key, seed=seed).drop("sample")
 
 
-def _share_out(patterns: DataFrame, order: Sequence[str], total: int, numbers: range, folds: int) -> DataFrame:
-    """Give each pattern a run of the ``numbers`` in proportion to its ``n``, and count the run per fold."""
-
-    def dealt_to_fold(rows_so_far: str) -> str:
-        next_number = f"{numbers.start} + CAST({rows_so_far} AS DECIMAL(19)) * {len(numbers)} div {total}"
-        return f"({next_number} + {folds - 1} - fold) div {folds}"
-
-    return (
-        running_totals(patterns, [], order, ["n"])
-        .withColumn("fold", F.expr(f"explode(sequence(0, {folds - 1}))"))
-        .withColumn("n", F.expr(f"{dealt_to_fold('running_n')} - {dealt_to_fold('running_n - n')}"))
-    )
-
-
 def synthesise_counted(
     patterns: DataFrame, encoding: Encoding, imbalance: Imbalance, folds: int, seed: int = SEED
 ) -> DataFrame:
     """Balance rows that each stand for ``n`` equal ones. The result is counted too, and dealt to the folds in turn.
 
-    In a large survey nearly every row has so many copies that all its neighbours are copies, and whatever
-    is drawn from it is one more copy. Such surplus rows get their share of the draws by arithmetic. Only
-    the first few copies of each pattern go through the neighbour search, whose work thus stays small.
+    One rule allots all draws, by systematic sampling: the minority rows stand in a line whose order the seed decides,
+    and the draws fall on it at equal steps from a seeded start. Every row thus has the same chance.
+
+    All neighbours of a row with many copies are copies, so whatever is drawn from it is one more copy. Only the first
+    few copies of each pattern therefore go through the neighbour search; the draws of the others are just counted.
     """
     level, size, shortfall = imbalance
-    names, enough = encoding.features.names, NEIGHBOURS + 1
-    minority = patterns.where(F.col(LEVEL) == level).groupBy(LEVEL, *names).agg(*sums("n"))
-    searched = minority.selectExpr("*", "0 AS sample", f"explode(sequence(1, least(n, {enough}))) AS copy_no")
-    surplus = minority.withColumn("n", F.col("n") - enough).where("n > 0")
-    n_searched = searched.count()
-    n_drawn = shortfall * n_searched // max(size, 1)
-
-    drawn, copied = concurrently(
-        patterns.sparkSession,
-        lambda: synthesise_samples(
-            searched, encoding, {0: Imbalance(level, n_searched, n_drawn)}, "copy_no", seed=seed
-        ),
-        lambda: _share_out(surplus, names, size - n_searched, range(n_drawn + 1, shortfall + 1), folds),
-    )
-    drawn = drawn.selectExpr(LEVEL, *names, f"int(pmod(synthetic_no, {folds})) AS fold", "1L AS n")
-    return drawn.unionByName(copied.select(*drawn.columns))
+    imbalance.warn_if_hopeless()
+    names, enough = list(map(quoted, encoding.features.names)), NEIGHBOURS + 1
+    start = random.Random(seed).randrange(max(size, 1))
+
+    def first_draw(place: str) -> str:
+        return f"((CAST({place} AS DECIMAL(19)) * {shortfall} + {start}) div {max(size, 1)})"
+
+    minority = patterns.where(F.col(LEVEL) == level).groupBy(*names).agg(*sums("n"))
+    line = stored(running_totals(minority, [], [random_key(seed, "line", *names), *names], ["n"]))
+
+    places = f"sequence(running_n - n, running_n - n + least(n, {enough}) - 1)"
+    searched = line.selectExpr(*names, f"explode({places}) AS place")
+    near, salts = nearest_neighbours(searched, *encoding.coordinates, "place", named_by="place"), imbalance.salts
+    first, last = f"{first_draw('id')} + salt", f"{first_draw('id + 1')} - 1"
+    bases = _salted(near.lists, salts).where(f"{first} <= {last}")
+    if salts > 1:
+        bases = bases.repartition(shortfall // _DRAWS_PER_TASK + 1, "id", "salt")
+    draws = bases.selectExpr("*", f"explode(sequence({first}, {last}, {salts})) AS synthetic_no")
+    drawn = _interpolated(draws.withColumn(LEVEL, F.lit(level)), near, encoding, salts, seed)
+
+    def dealt_before(place: str) -> str:
+        return f"({first_draw(place)} + {folds - 1} - fold) div {folds}"
+
+    by_fold = line.where(f"n > {enough}").selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
+    n_copies = f"{dealt_before('running_n')} - {dealt_before(f'running_n - n + {enough}')} AS n"
+    copied = by_fold.selectExpr(f"{literal(level)} AS {LEVEL}", *names, "fold", n_copies)
+    return copied.unionByName(drawn.selectExpr(LEVEL, *names, f"int(synthetic_no % {folds}) AS fold", "1L AS n"))

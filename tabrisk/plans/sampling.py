@@ -37,20 +37,14 @@ def minority_neighbours(
     rows, encoding, counts = encoded_cases(spark, data_dir)
     minority = rows.where(F.col(LEVEL) == Imbalance.of(counts).level)
     near = nearest_neighbours(
-        minority,
-        encoding.discrete_features,
-        FEATURES.number,
-        tie_break="case_id",
-        k=k,
-        named_by="case_id",
-        tolerated_share=tolerated_share,
+        minority, *encoding.coordinates, tie_break="case_id", k=k, named_by="case_id", tolerated_share=tolerated_share
     )
     pairs = near.lists.selectExpr("id AS case_id", "posexplode(neighbours) AS (place, neighbour)")
     return pairs.selectExpr("case_id", "place + 1 AS rank", "neighbour.id AS neighbour_id", "neighbour.distance")
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
-    """Find near neighbours more cheaply: the search stays in each case's block if that is exact for nine in ten."""
+    """Find near neighbours more cheaply: the tenth of the cases that cost the most search only their own block."""
     return minority_neighbours(spark, data_dir, k, tolerated_share=0.1)
 
 

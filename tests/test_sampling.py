@@ -9,7 +9,7 @@ import pytest
 
 from tabrisk.errors import ClassCountError
 from tabrisk.frames import local_table
-from tabrisk.operators import boxes, neighbours
+from tabrisk.operators import boxes, neighbours, oversampling
 from tabrisk.operators.encoding import Encoding, Scaler
 from tabrisk.operators.oversampling import Imbalance, synthesise_counted
 from tabrisk.operators.splitting import fold_quotas, random_split, training_quotas
@@ -133,6 +133,20 @@ def test_approximate_neighbours_are_exact_for_nine_in_ten(spark, tmp_path, monke
     assert (np.diff(found) >= 0).all()
 
 
+def test_approximate_neighbours_save_visits_when_most_cases_have_some(spark, medium_dir, monkeypatch):
+    visits = []
+
+    def counted(points, rows, visited, k, search=neighbours._search_other_blocks):
+        visits.append(sum(row.visitors for row in visited))
+        return search(points, rows, visited, k)
+
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 40)
+    monkeypatch.setattr(neighbours, "_search_other_blocks", counted)
+    sampling.minority_neighbours(spark, medium_dir)
+    found, exact = _checked_distances(sampling.approx_minority_neighbours(spark, medium_dir).collect(), medium_dir)
+    assert visits[1] < 0.7 * visits[0] and (found <= exact[:, -1:] + 1e-9).mean() >= 0.9
+
+
 def test_samples_do_not_lend_each_other_neighbours(spark):
     rows = local_table(spark, [(i, i % 2, 0, i / 10) for i in range(7)], "id BIGINT, part INT, code INT, x DOUBLE")
     lists = neighbours.nearest_neighbours(rows, ["code"], "x", "id", named_by="id", sample="part").lists.collect()
@@ -177,6 +191,29 @@ def test_tiny_minorities(spark, tmp_path, caplog, n_alto, n_bajo, n_pairs, n_syn
     assert ("nothing is oversampled" in caplog.text) == (min(n_alto, n_bajo) < 2)
 
 
+def test_salting_a_minority_of_two_changes_no_draw(spark, tmp_path, monkeypatch):
+    data_dir = _cases_with(tmp_path, ["Alto"] * 2 + ["Bajo"] * 200)
+    plain = sampling.oversample_minority(spark, data_dir).collect()
+    monkeypatch.setattr(oversampling, "DRAWS_PER_SALT", 10)
+    assert Imbalance.of({"Alto": 2, "Bajo": 200}).salts == 10
+    assert_same_rows(sampling.oversample_minority(spark, data_dir).collect(), plain, tolerance=0)
+
+
+def test_one_seeded_rule_allots_the_draws_of_rare_and_common_rows(spark, monkeypatch):
+    encoding = Encoding(FeatureSet(("age",), (), "age"), {}, Scaler(0, 1))
+
+    def draws(copies: int, shortfall: int, seed: int) -> list[tuple]:
+        patterns = spark.range(20).selectExpr("'Alto' AS nivel", "double(id) AS age", f"{copies}L AS n")
+        synthetic = synthesise_counted(patterns, encoding, Imbalance("Alto", 20 * copies, shortfall), 5, seed)
+        return sorted(synthetic.where("n > 0").groupBy("age").sum("n").collect())
+
+    first, second = draws(1000, 30, seed=1), draws(1000, 30, seed=2)
+    assert first != second and sorted(n for _, n in first) == sorted(n for _, n in second) == [1] * 10 + [2] * 10
+    unsalted = draws(1, 130, seed=1)
+    monkeypatch.setattr(oversampling, "DRAWS_PER_SALT", 2)
+    assert draws(1, 130, seed=1) == unsalted and len(unsalted) == 130
+
+
 def test_counted_rows_get_their_share_of_the_draws_however_many_they_are(spark):
     encoding = Encoding(FeatureSet(("flag", "age"), (), "age"), {}, Scaler(0, 1))
     sizes = {1.0: 3 * 10**12, 2.0: 10**12, 50.0: 1, 51.0: 2, 52.0: 4}
