@@ -1,12 +1,14 @@
 """How a score is distributed within each class: as a histogram, and as a smooth curve."""
 
 import math
+import sys
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabrisk.errors import BinCountError
 from tabrisk.frames import local_table, named, sums, union_all
 from tabrisk.functions.literals import literal, mapped, one_of
 from tabrisk.operators.profiling import QUARTILES, Histogram, quantiles
@@ -15,8 +17,8 @@ DENSITY_POINTS = 200
 # Values within 1/64 of the bandwidth are merged, and a kernel ends after 9 bandwidths: errors stay under 0.1%.
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
-# Doubles cannot tell the edges of more bins apart.
-_MOST_BINS = 2**52
+# Bins are numbered by an INT where all of them are listed.
+_MOST_LISTED_BINS = 2**31 - 1
 
 
 class _Binning(NamedTuple):
@@ -43,15 +45,18 @@ def _as_columns(kind: type[NamedTuple], label: str, per_class: Mapping[str, Name
     }
 
 
-def _binning(values: Histogram, interquartile_range: float) -> _Binning:
+def _binning(values: Histogram, interquartile_range: float, empty_bins: bool) -> _Binning:
     """The finer of the Sturges and the Freedman-Diaconis binning; one bin of width 1 for equal values."""
     low, high = values.bins[0].low, values.bins[-1].high
     if low == high:
         return _Binning(low - 0.5, high + 0.5, 1.0, 0, values.n)
-    wanted = math.log2(values.n) + 1
-    if interquartile_range > 0:
+    wanted, width = math.log2(values.n) + 1, 2 * interquartile_range / values.n ** (1 / 3)
+    if empty_bins and 0 < width * _MOST_LISTED_BINS < high - low:
+        raise BinCountError(f"scores from {low} to {high} need over {_MOST_LISTED_BINS} bins of width {width}")
+    # A width below the precision of the scores is no width at all, like that of equal quartiles.
+    if width > sys.float_info.epsilon * (high - low):
         wanted = max(wanted, (high - low) * values.n ** (1 / 3) / (2 * interquartile_range))
-    count = math.ceil(min(wanted, _MOST_BINS))
+    count = math.ceil(wanted)
     return _Binning(low, high, (high - low) / count, count - 1, values.n)
 
 
@@ -61,9 +66,10 @@ def density_histogram(
     """Equal-width bins per class, each class's area being 1.
 
     A confident model has a tiny interquartile range and so any number of bins; leave ``empty_bins`` off for it.
+    With them, more bins than an INT can number are an error, raised before any bin is made.
     """
     quartiles = dict(zip(values, quantiles(list(values.values()), QUARTILES[::2])))
-    binnings = {name: _binning(values[name], upper - lower) for name, (lower, upper) in quartiles.items()}
+    binnings = {name: _binning(values[name], upper - lower, empty_bins) for name, (lower, upper) in quartiles.items()}
     binning = _as_columns(_Binning, label, binnings)
 
     # The division can be off by one next to an edge; the edges as reported decide.

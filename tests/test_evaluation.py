@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tabrisk.errors import BinCountError
 from tabrisk.frames import local_table
 from tabrisk.operators.evaluation import REPORT_TABLES, Evaluation
 from tests.support import assert_same_rows
@@ -36,6 +37,14 @@ def test_a_confident_model_gets_only_its_filled_bins(spark):
     rows = [("Alto", 1e-13 * i, 1) for i in range(50)] + [("Alto", 0.9, 1)]
     bins = sorted(Evaluation(_scored(spark, rows)).probability_histogram().collect())
     assert bins[-1].bin > 10**11 and bins[-1].bin_hi == 0.9 and sum(row.n for row in bins) == 51
+    with pytest.raises(BinCountError):
+        Evaluation(_scored(spark, rows)).probability_histogram(empty_bins=True)
+
+
+def test_quartiles_closer_than_the_precision_of_the_scores_count_as_equal(spark):
+    rows = [("Alto", 1e-30 * i, 1) for i in range(63)] + [("Alto", 0.7, 1)]
+    bins = Evaluation(_scored(spark, rows)).probability_histogram()
+    assert sorted(bins.select("bin", "n").collect()) == [(0, 63), (6, 1)]
 
 
 @pytest.mark.parametrize("table", REPORT_TABLES)
