@@ -6,24 +6,26 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tabrisk.frames import computed_once, union_all
+from tabrisk.frames import all_of_type, computed_once, local_table, union_all
 from tabrisk.functions import cells
-from tabrisk.functions.literals import literal, stacked
-from tabrisk.operators.ordering import number_rows, top_per_group
+from tabrisk.functions.literals import literal, mapped, one_of, stacked
+from tabrisk.operators.ordering import top_per_group
+from tabrisk.operators.selection import SortKey, rows_at
 from tabrisk.sources.storage import stored
 
 PAGE_SIZES = (10, 20, 30, 50, 100)
 # Pages that end within this many rows are found without sorting the matches across tasks.
 SHALLOW_ROWS = 1000
+# All views share these sort keys, so that one window can order them. A view leaves those constant that it does not use.
+SORT_KEYS = (SortKey("_number"), SortKey("_rising_text"), SortKey("_falling_text", True), SortKey("_tie_break"))
 
 
 @dataclass(frozen=True)
 class View:
     """One page of the rows that hold all the words, in the order of one column."""
 
-    search_id: int
+    search_id: int | None
     words: tuple[str, ...]
     order_column: str | None
     descending: bool
@@ -38,7 +40,7 @@ class View:
         descending: bool | None = None,
         page_size: int | None = None,
         page_no: int | None = None,
-        search_id: int = 0,
+        search_id: int | None = 0,
     ) -> View:
         """Make sense of what a user asked for; anything absent or not on offer takes its default."""
         words = tuple((search_text or "").split())
@@ -57,7 +59,7 @@ class View:
         return " AND ".join(f"contains(_text, lower({literal(word)}))" for word in self.words) or "true"
 
 
-def _with_settings(rows: DataFrame, views: Sequence[View]) -> DataFrame:
+def with_settings(rows: DataFrame, views: Sequence[View]) -> DataFrame:
     """Add the id and the page of the view whose place in ``views`` the column ``_view`` holds."""
     settings = ("search_id", "page_size", "first_row", "last_row")
     choices = {name: literal([getattr(view, name) for view in views]) for name in settings}
@@ -79,22 +81,32 @@ class Browser:
 
     def page(self, view: View) -> DataFrame:
         """The displayed rows of one page in order, with their ``position`` among the matches."""
-        one_page_of_keys = F.broadcast(stored(self.pages([view])))
-        return stored(self._displayed(self.rows.join(one_page_of_keys, self.key), "position")).orderBy("position")
+        positions = dict(self.pages([view]).select(self.key, "position").collect())
+        rows = self.rows.where(one_of(self.key, positions))
+        placed = rows.withColumn("position", mapped(self.key, positions).cast("bigint"))
+        return stored(self._displayed(placed, "position")).orderBy("position")
 
     def pages(self, views: Sequence[View]) -> DataFrame:
-        """The ``search_id``, ``position`` and key of the rows on each view's page."""
-        order = ["_number", "_rising_text", F.desc("_falling_text"), "_tie_break"]
-        ranked = []
-        if shallow := [view for view in views if view.last_row <= SHALLOW_ROWS]:
-            depth = max(view.last_row for view in shallow)
-            first_rows = top_per_group(self._sortable_matches(shallow), ["_view"], order, depth, into="position")
-            ranked.append(_with_settings(first_rows, shallow))
-        if deep := [view for view in views if view.last_row > SHALLOW_ROWS]:
-            all_rows = number_rows(stored(self._sortable_matches(deep)), order, into="position", by="_view").rows
-            ranked.append(_with_settings(all_rows, deep))
-        on_page = union_all(ranked).where("position BETWEEN first_row AND last_row")
-        return on_page.selectExpr("search_id", "bigint(position) AS position", self.key)
+        """The ``search_id``, ``position`` and key of the rows on each view's page.
+
+        The matches of a deep page are counted first. If it lies past their end, nothing more is done for it;
+        otherwise only the rows around it are sorted.
+        """
+        ranked = [local_table(self.rows.sparkSession, [], all_of_type("BIGINT", ("_view", "position", self.key)))]
+        numbered = dict(enumerate(views))
+        if shallow := {number: view for number, view in numbered.items() if view.last_row <= SHALLOW_ROWS}:
+            depth, order = max(view.last_row for view in shallow.values()), [key.column() for key in SORT_KEYS]
+            ranked.append(top_per_group(self._sortable_matches(shallow), ["_view"], order, depth, into="position"))
+        if deep := {number: view for number, view in numbered.items() if number not in shallow}:
+            counts = self._searchable().selectExpr(*(f"count_if({view.matches_sql()})" for view in deep.values()))
+            sizes = {number: n for number, n in zip(deep, counts.collect()[0]) if deep[number].first_row <= n}
+            if sizes:
+                matches = self._sortable_matches({number: deep[number] for number in sizes})
+                wanted = {number: range(deep[number].first_row, deep[number].last_row + 1) for number in sizes}
+                ranked.append(rows_at(matches, "_view", SORT_KEYS, sizes, wanted))
+        found = union_all(rows.selectExpr("int(_view) AS _view", "position", self.key) for rows in ranked)
+        on_page = with_settings(found, views).where("position BETWEEN first_row AND last_row")
+        return on_page.select("search_id", "position", self.key)
 
     def page_figures(self, views: Sequence[View]) -> DataFrame:
         """Each view's numbers of matches and pages, and the positions at which its page starts and ends."""
@@ -103,7 +115,7 @@ class Browser:
             self._searchable()
             .selectExpr("count(*) AS n_total", f"array({counts}) AS counts")
             .selectExpr("n_total", "posexplode(counts) AS (_view, n_matches)")
-            .transform(_with_settings, views)
+            .transform(with_settings, views)
             .selectExpr(
                 "search_id",
                 "n_total",
@@ -131,18 +143,18 @@ class Browser:
             return "_falling_text" if view.descending else "_rising_text", f"lower({cells.displayed_sql(column)})"
         return "_tie_break", f"~{self.key}" if view.descending else self.key
 
-    def _sortable_matches(self, views: Sequence[View]) -> DataFrame:
-        """One narrow row per view and match. All views share four sort keys, so one window can order them."""
+    def _sortable_matches(self, views: Mapping[int, View]) -> DataFrame:
+        """One narrow row per numbered view and match, with the ``SORT_KEYS``."""
         unused = {"_number": "0D", "_rising_text": "''", "_falling_text": "''", "_tie_break": self.key}
-        own_keys = [self._own_sort_key(view) for view in views]
+        own_keys = {number: self._own_sort_key(view) for number, view in views.items()}
         sort_keys = []
         for name, default in unused.items():
-            branches = " ".join(f"WHEN {i} THEN {sql}" for i, (used, sql) in enumerate(own_keys) if used == name)
+            branches = " ".join(f"WHEN {i} THEN {sql}" for i, (used, sql) in own_keys.items() if used == name)
             sort_keys.append(
                 f"CASE _view {branches} ELSE {default} END AS {name}" if branches else f"{default} AS {name}"
             )
 
-        hits = stacked([(f"if({view.matches_sql()}, {i}, NULL)",) for i, view in enumerate(views)], ["_view"])
+        hits = stacked([(f"if({view.matches_sql()}, {i}, NULL)",) for i, view in views.items()], ["_view"])
         return (
             self._searchable()
             .withColumns({f"_number_{name}": read(name) for name, read in self.as_number.items()})

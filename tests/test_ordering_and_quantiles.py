@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabrisk.frames import local_table
-from tabrisk.operators import lookup, profiling
+from tabrisk.operators import lookup, profiling, selection
 from tabrisk.operators.encoding import UNDEFINED_CLASS, ListedEncoder, TableEncoder, fit_encoder
 from tabrisk.operators.ordering import medians, number_rows, running_totals
-from tests.support import assert_same_rows, settings
+from tabrisk.operators.search import Browser, View
+from tabrisk.operators.selection import SortKey
+from tests.support import assert_same_rows, settings, work_done
 
 SHARES = (Fraction(0), Fraction(1, 100), Fraction(1, 3), Fraction(1, 2), Fraction(1))
 
@@ -87,7 +89,7 @@ def test_filling_a_histogram_equals_filling_the_column(spark):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_too_large_to_broadcast_loses_no_row(spark, monkeypatch, how):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "HEAVY_KEYS", 1)
+    monkeypatch.setattr(lookup, "SMALLEST_PIECE", 1)
     rows = local_table(spark, zip(["hot"] * 5 + ["a", "b", "unlisted", None]), "key STRING")
     facts = local_table(spark, [("a", 1, 1), ("hot", 2, 5), ("b", 3, 1)], "key STRING, fact INT, n BIGINT")
     assert_same_rows(
@@ -95,6 +97,41 @@ def test_a_lookup_too_large_to_broadcast_loses_no_row(spark, monkeypatch, how):
     )
 
 
+@pytest.mark.parametrize("hot", ["'listed'", "'unknown'", "NULL"])
+def test_a_hot_key_is_split_whether_or_not_the_lookup_lists_it(spark, hot):
+    rows = spark.range(0, 30_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot}, string(id)) AS key")
+    facts = lookup.Lookup(local_table(spark, [("listed", 1, 1)], "key STRING, fact INT, n BIGINT"), ["key"], False, 0)
+    with settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": "false"}):
+        per_task = facts.attach(rows).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(n for _, n in per_task) == 30_000 and max(n for _, n in per_task) < 3000
+
+
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    kept = {row.id for row in lookup.narrowed(spark.range(200_000), spark.range(0, 200_000, 100), ["id"]).collect()}
+    assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2050
+
+
+def test_deep_positions_are_found_without_sorting_everything(spark, monkeypatch):
+    monkeypatch.setattr(selection, "SAMPLE_ROWS", 400)
+    rows = spark.range(60_000).selectExpr("int(id % 2) AS half", "string(id % 977) AS text", "id")
+    wanted = {0: range(17_001, 17_011), 1: range(29_995, 30_005)}
+    with work_done(spark) as work:
+        keys = [SortKey("text", descending=True), SortKey("id")]
+        found = selection.rows_at(rows, "half", keys, {0: 30_000, 1: 30_000}, wanted).collect()
+    assert work["rows_shuffled"] < 1000
+    for half, positions in wanted.items():
+        in_order = sorted(range(half, 60_000, 2), key=lambda i: str(i % 977), reverse=True)
+        own = {row.position: row.id for row in found if row.half == half and row.position in positions}
+        assert own == {position: i for position, i in enumerate(in_order, 1) if position in positions}
+
+
+def test_a_page_past_the_end_sorts_nothing(spark):
+    browser = Browser(spark.range(50_000).selectExpr("id", "string(id) AS text"), "id", ["text"])
+    with work_done(spark) as work:
+        assert browser.pages([View.of(order_column="text", page_no=10**6)]).collect() == []
+    assert work["rows_shuffled"] < 10 and browser.page(View.of("absent")).collect() == []
+
+
 @pytest.mark.parametrize(("head_size", "kind"), [(100, ListedEncoder), (2, TableEncoder)])
 def test_codes_follow_code_points_and_decode_again(spark, monkeypatch, head_size, kind):
     monkeypatch.setattr(profiling, "HEAD_SIZE", head_size)
