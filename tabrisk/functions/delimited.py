@@ -103,6 +103,10 @@ def records(text: str, separator: str) -> Column:
     return for_separator(separator, lambda sep: f"regexp_extract_all({text}, {_pattern(_RECORD, sep)}, 0)")
 
 
+def first_record(text: str, separator: str) -> Column:
+    return for_separator(separator, lambda sep: f"regexp_extract({text}, {_pattern(_RECORD, sep)}, 0)")
+
+
 def ends_inside_quote(record: str, separator: str) -> Column:
     return for_separator(separator, lambda sep: ends_inside_quote_sql(record, sep))
 

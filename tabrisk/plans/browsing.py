@@ -1,6 +1,6 @@
 """The data behind table views: folders, search, ordering and pages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tabrisk.frames import all_of_type, in_batches, local_table, union_all
 from tabrisk.functions import cells
+from tabrisk.functions.delimited import record_cells
+from tabrisk.operators.file_search import FileBrowser
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.search import PAGE_SIZES, Browser, View
@@ -18,12 +20,13 @@ from tabrisk.sources.storage import stored
 from tabrisk.sources.tables import read_table
 
 _VIEWS_PER_SCAN = 40
+_AS_NUMBER = {"mes_de_radicacion": partial(cells.ordinal, names=MONTHS), "edad": cells.number}
+_FOLDER_PAGE = ("search_id", "municipio_id", "position", "n_matches", "file_id", "record_no", "n_records")
 
 
 def survey_browser(spark: SparkSession, data_dir: str) -> Browser:
     """The survey as a searchable table whose months sort by the calendar and whose ages sort as numbers."""
-    as_number = {"mes_de_radicacion": partial(cells.ordinal, names=MONTHS), "edad": cells.number}
-    return Browser(read_table(spark, data_dir, "survey_records"), "record_id", ANSWERS, as_number)
+    return Browser(read_table(spark, data_dir, "survey_records"), "record_id", ANSWERS, _AS_NUMBER)
 
 
 def search_survey(spark: SparkSession, data_dir: str, text: str = "tamales Marzo") -> DataFrame:
@@ -44,24 +47,24 @@ def survey_page(
     return survey_browser(spark, data_dir).page(View.of(text, order_column, descending, page_size, page_no))
 
 
-def _for_saved_searches(
-    spark: SparkSession, data_dir: str, refresh: Callable[[list[View]], DataFrame], *columns: str
-) -> DataFrame:
-    """Refresh the saved views many at a time, so that they share their scans of the survey."""
-    batches = in_batches(read_table(spark, data_dir, "saved_searches"), _VIEWS_PER_SCAN)
+def _for_each_view(searches: DataFrame, refresh: Callable[[list[View]], DataFrame], schema: str) -> DataFrame:
+    """Refresh the views many at a time, so that they share their scans."""
+    batches = in_batches(searches, _VIEWS_PER_SCAN)
     results = [refresh([View.of(**row.asDict()) for row in batch]) for batch in batches]
-    return union_all(results or [local_table(spark, [], all_of_type("BIGINT", ("search_id", *columns)))])
+    return union_all([local_table(searches.sparkSession, [], schema), *results])
 
 
 def saved_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search, order and cut out the requested page for every saved view."""
-    return _for_saved_searches(spark, data_dir, survey_browser(spark, data_dir).pages, "position", "record_id")
+    schema = all_of_type("BIGINT", ("search_id", "position", "record_id"))
+    return _for_each_view(read_table(spark, data_dir, "saved_searches"), survey_browser(spark, data_dir).pages, schema)
 
 
 def saved_search_page_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every saved view its paging figures: rows shown, matches, pages and the size of the table."""
-    columns = ("n_total", "n_matches", "n_pages", "first_row", "last_row")
-    return _for_saved_searches(spark, data_dir, survey_browser(spark, data_dir).page_figures, *columns)
+    schema = all_of_type("BIGINT", ("search_id", "n_total", "n_matches", "n_pages", "first_row", "last_row"))
+    figures = survey_browser(spark, data_dir).page_figures
+    return _for_each_view(read_table(spark, data_dir, "saved_searches"), figures, schema)
 
 
 def paginate_survey(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZES[0]) -> DataFrame:
@@ -75,27 +78,51 @@ def paginate_survey(spark: SparkSession, data_dir: str, page_size: int = PAGE_SI
     return numbered.withColumn("page_no", F.expr(f"(position - 1) div {page_size} + 1"))
 
 
-def browse_data_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show the first CSV file of each municipality's folder, with its cells tidied for display.
-
-    Writes the picked files' ``column_names``, and as ``problems`` the folders that have nothing readable.
-    """
-    files = read_table(spark, data_dir, "survey_files")
+def _folder_rows(files: DataFrame, out_dir: str | None) -> DataFrame:
+    """The displayed records of each municipality's first CSV file, with its header ``names`` in standard text."""
     first_csv = F.expr(f"min(if({deliveries.IS_CSV}, struct(file_name, file_id), NULL)).file_id")
     # Only the picked files are parsed. A folder without a CSV file picks any file, which is then skipped.
     picks = files.groupBy("municipio_id").agg(F.coalesce(first_csv, F.min("file_id")).alias("file_id"))
     picked = Lookup(picks.selectExpr("file_id", "1 AS n"), ["file_id"]).attach(files, "inner")
-    facts = ("municipio_id", "file_id", "n_records", "header")
-    parsed = stored(deliveries.parse(picked, FILE_LAYOUT).drop("content"))
+    parsed = deliveries.parse(picked, FILE_LAYOUT).withColumn("names", record_cells("records[0]", "separator"))
+    names = F.expr(f"transform(names, name -> {cells.standard_sql('name')})")
+    parsed = stored(parsed.withColumn("names", names).drop("content"))
 
-    displayed = f"zip_with(header, cells, (name, cell) -> {cells.displayed_sql('cell')}) AS cells"
-    rows = deliveries.explode_records(parsed, *facts).selectExpr(
-        "municipio_id", "bigint(record_no) AS record_no", "file_id", "n_records", displayed
+    displayed = f"zip_with(names, cells, (name, cell) -> {cells.displayed_sql('cell')}) AS cells"
+    rows = deliveries.explode_records(parsed, "municipio_id", "file_id", "n_records", "names").selectExpr(
+        "municipio_id", "bigint(record_no) AS record_no", "file_id", "n_records", displayed, "names"
     )
+    headers = parsed.where("status = 'ok'").withColumn("cells", record_cells("records[0]", "separator"))
     problem = "if(status = 'skipped', 'no_csv_file', status) AS problem"
-    with new_release(spark, out_dir) as release:
+    with new_release(files.sparkSession, out_dir) as release:
         release.write(
-            column_names=rows.where("record_no = 0").selectExpr("municipio_id", "file_id", "cells AS names"),
+            column_names=headers.selectExpr("municipio_id", "file_id", displayed).withColumnRenamed("cells", "names"),
             problems=parsed.where("status != 'ok'").selectExpr("municipio_id", problem),
         )
     return rows.where("record_no > 0")
+
+
+def browse_data_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show the first CSV file of each municipality's folder, with its cells tidied for display.
+
+    Writes the picked files' ``column_names``, and as ``problems`` the folders that have nothing readable.
+    """
+    return _folder_rows(read_table(spark, data_dir, "survey_files"), out_dir).drop("names")
+
+
+def search_folders(searches: DataFrame, files: DataFrame | Mapping[int, str], out_dir: str | None = None) -> DataFrame:
+    """Search, order and page the first CSV file of each folder by that file's own columns, for every search.
+
+    ``files`` is a table of deliveries, or each municipality's folder on storage. A file that lacks a search's order
+    column stays in the order of its records. Writes what ``browse_data_folders`` writes.
+    """
+    if isinstance(files, Mapping):
+        files = union_all(deliveries.read_folder(searches.sparkSession, path, town) for town, path in files.items())
+    browser = FileBrowser(stored(_folder_rows(files, out_dir)), FILE_LAYOUT, {**_AS_NUMBER, "n": cells.number})
+    return _for_each_view(searches, browser.pages, f"{all_of_type('BIGINT', _FOLDER_PAGE)}, cells ARRAY<STRING>")
+
+
+def search_data_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply every saved search to the data view of every municipality's folder."""
+    searches, files = (read_table(spark, data_dir, name) for name in ("saved_searches", "survey_files"))
+    return search_folders(searches, files, out_dir)

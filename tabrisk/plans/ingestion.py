@@ -24,7 +24,7 @@ def ingest_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``ingested``, the unreadable files as ``quarantine``, and absent columns as ``warnings``.
     """
     with new_release(spark, out_dir) as release:
-        return Ingested.of(read_table(spark, data_dir, "survey_files"), FILE_LAYOUT).write_to(release).records()
+        return Ingested.write(read_table(spark, data_dir, "survey_files"), FILE_LAYOUT, release).records()
 
 
 def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,8 +33,7 @@ def ingest_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes ``records``, with over-long ones in a partition of their own, and each file's status as ``files``.
     """
     with new_release(spark, out_dir) as release:
-        copy_export(data_dir, FILE_LAYOUT, release)
-    return release.read("records").where("status = 'ok'").select(*FILE_LAYOUT.columns)
+        return copy_export(data_dir, FILE_LAYOUT, release)
 
 
 def detect_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def merge_deliveries(files: DataFrame, out_dir: str) -> None:
     """Merge one batch of files into the current survey. What cannot be merged is kept under ``batches``."""
     spark = files.sparkSession
     with new_release(spark, f"{out_dir}/batches") as release:
-        records = Ingested.of(files, FILE_LAYOUT).write_to(release).records("delivered_at")
+        records = Ingested.write(files, FILE_LAYOUT, release).records("delivered_at")
         concurrently(
             spark,
             lambda: release.write(unnumbered_records=records.where("n IS NULL")),

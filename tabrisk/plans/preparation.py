@@ -6,30 +6,33 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.frames import local_table
+from tabrisk.frames import local_table, named
 from tabrisk.functions import cells
 from tabrisk.operators import cleaning
-from tabrisk.operators.encoding import ListedEncoder, Scaler, code_table, encoders_from_table
+from tabrisk.operators.encoding import ListedEncoder, Scaler, code_table, encoders_from_table, fit_encoder
 from tabrisk.operators.grouped_labelling import label_within_groups
 from tabrisk.operators.labelling import Preparation, derived_flags
 from tabrisk.operators.one_hot import OneHot
+from tabrisk.operators.profiling import profile
 from tabrisk.operators.splitting import require_levels
 from tabrisk.plans.inputs import prepared_survey
 from tabrisk.rules import HIGH, LEVEL, LOW, MIDDLE, Rules
-from tabrisk.sellers import ANSWERS, FEATURES, LEVEL_ANSWERS, RULES
+from tabrisk.sellers import ANSWERS, ASKED_FLAGS, FEATURES, LEVEL_ANSWERS, RULES
 from tabrisk.sources.releases import latest_release, new_release
-from tabrisk.sources.storage import output_folder
+from tabrisk.sources.storage import output_folder, stored
 from tabrisk.sources.tables import read_table, read_table_as_stored
 
 logger = logging.getLogger(__name__)
 
+_CODE_COLUMNS = {"genero": "genero_code", "nacionalidad": "nacionalidad_code", "producto_que_vende": "producto_code"}
+
 
 def clean_survey(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = RULES) -> DataFrame:
     """Fold synonyms, filter on gender, collapse rare categories, impute the age and read the yes/no answers.
 
     Writes ``cleaned``, its categories' ``value_counts``, and ``warnings`` for columns that the input lacks.
     """
-    prepared = Preparation.fit(read_table_as_stored(spark, data_dir, "survey_records"), rules)
+    prepared = Preparation.fit(read_table_as_stored(spark, data_dir, "survey_records"), rules, levelled=False)
     for column in prepared.absent:
         logger.warning("column %s is absent; its cleaning rule is skipped", column)
     warnings = [(column, "absent_column") for column in prepared.absent]
@@ -150,3 +153,27 @@ def treat_age_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tame outlying ages in two ways: held between the 1st and 99th percentile, and as a logarithm."""
     ages = read_table(spark, data_dir, "survey_records").select("record_id", cells.number("edad").alias("edad"))
     return cleaning.winsorise(ages, "edad").withColumn("log_edad", F.expr("if(edad >= 0, log1p(edad), NULL)"))
+
+
+def prepare_survey_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole preparation as one job, each step on what the one before it leaves.
+
+    It drops sparse records, types the answers and fills their gaps, merges the records that then agree, winsorises
+    the age and codes the categories. Writes ``prepared``, and the code tables as ``encoders``.
+    """
+    dense = cleaning.drop_sparse(read_table(spark, data_dir, "survey_records"), ANSWERS)
+    flags = {name: cells.yes(name) for name in ("adulto_mayor", *ASKED_FLAGS)}
+    texts = {name: cells.standard_or(name, "") for name in ("mes_de_radicacion", "detalle_del_producto")}
+    typed = cleaning.fill_with_mean_and_mode(dense, RULES.categories, RULES.numbers).withColumns(flags | texts)
+    unique = stored(typed.groupBy("municipio_id", *ANSWERS).agg(*named(record_id="min(record_id)", copies="count(*)")))
+
+    # A category is still null only if no record offers a value for it, and then it has no codes.
+    counts = profile(unique.fillna("", list(_CODE_COLUMNS)), list(_CODE_COLUMNS)).texts
+    encoders = {name: ListedEncoder(()) if "" in own.head else fit_encoder(own) for name, own in counts.items()}
+    rows = cleaning.winsorise(unique, "edad").withColumn("edad", F.col("winsorised"))
+    for name, code in _CODE_COLUMNS.items():
+        rows = encoders[name].encode(rows, name, code)
+    with new_release(spark, out_dir) as release:
+        prepared = rows.select("record_id", "municipio_id", *ANSWERS, "copies", *_CODE_COLUMNS.values())
+        release.write(prepared=prepared, encoders=code_table(spark, encoders))
+    return release.read("prepared")

@@ -11,6 +11,7 @@ from tabrisk.plans.inputs_sql import (
     folded,
     labelled_survey,
     number,
+    yes,
 )
 
 
@@ -18,6 +19,10 @@ def _code(column: str) -> str:
     return f"(dense_rank() OVER (ORDER BY labelled.{column}) - 1)::INT"
 
 
+def _code_unless_null(column: str) -> str:
+    return f"CASE WHEN {column} IS NOT NULL THEN (dense_rank() OVER (ORDER BY {column}) - 1)::INT END"
+
+
 def _unless_gap(column: str) -> str:
     return f"CASE WHEN {displayed(column)} != '' THEN {folded(column)} END"
 
@@ -92,3 +97,19 @@ TREAT_AGE_OUTLIERS = f"""
     SELECT record_id, edad, CASE WHEN edad IS NOT NULL THEN least(greatest(edad, low), high) END AS winsorised,
            edad NOT BETWEEN low AND high AS is_outlier, CASE WHEN edad >= 0 THEN ln(1 + edad) END AS log_edad
     FROM ages, limits"""
+
+PREPARE_SURVEY_DATASET = f"""
+    WITH parsed AS (
+        SELECT record_id, municipio_id, {number("edad")} AS edad, {each(_unless_gap, CATEGORIES)},
+               {each(yes, ("adulto_mayor", *ASKED_FLAGS))},
+               {each(lambda name: f"upper({displayed(name)})", ("mes_de_radicacion", "detalle_del_producto"))}
+        FROM ({DROP_SPARSE_RECORDS})),
+    filled AS (SELECT * REPLACE (coalesce(edad, avg(edad) OVER ()) AS edad, {each(_or_mode, CATEGORIES)}) FROM parsed),
+    merged AS (
+        SELECT min(record_id) AS record_id, municipio_id, {", ".join(ANSWERS)}, count(*) AS copies
+        FROM filled GROUP BY ALL),
+    limits AS (SELECT quantile_cont(edad, 0.01) AS low, quantile_cont(edad, 0.99) AS high FROM merged)
+    SELECT merged.* REPLACE (least(greatest(edad, low), high) AS edad), {_code_unless_null("genero")} AS genero_code,
+           {_code_unless_null("nacionalidad")} AS nacionalidad_code,
+           {_code_unless_null("producto_que_vende")} AS producto_code
+    FROM merged, limits"""

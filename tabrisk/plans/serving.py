@@ -24,11 +24,15 @@ from tabrisk.sources.storage import output_folder
 from tabrisk.sources.tables import SCHEMAS, read_table
 
 _RESULT = ("scored_date", "prediction", "display_class", "p_alto", "p_bajo", "was_unknown")
+_ENCODED = {"genero": "INT", "edad": "DOUBLE", "nacionalidad": "INT", "producto_que_vende": "INT"}
 
 
 @dataclass(frozen=True)
 class RequestLog:
-    """Where requests end up, each once: ``scored`` by day with their results, or ``rejected`` by month."""
+    """Where requests end up, each once: ``scored`` by day with their results, or ``rejected`` by month.
+
+    Beside each field as it was sent, ``encoded_<field>`` holds the number that the model made of it.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,7 +40,8 @@ class RequestLog:
     @property
     def scored(self) -> DatedLog:
         results = "prediction STRING, display_class STRING, p_alto DOUBLE, p_bajo DOUBLE, was_unknown BOOLEAN"
-        schema = f"{SCHEMAS['form_requests']}, {results}, scored_date DATE"
+        encoded = ", ".join(f"encoded_{name} {sql_type}" for name, sql_type in _ENCODED.items())
+        schema = f"{SCHEMAS['form_requests']}, {encoded}, margin DOUBLE, {results}, scored_date DATE"
         return DatedLog(self.spark, f"{self.folder}/scored", schema, key="request_id", day="scored_date")
 
     @property
@@ -47,8 +52,12 @@ class RequestLog:
     def take(self, requests: DataFrame, bundle: Bundle) -> None:
         """Validate and score a batch of requests, and add those that are new."""
         checked = forms.with_rejection_reason(requests, FEATURES)
-        scored = scoring.score(checked.where("reason IS NULL"), bundle, forms.inputs(FEATURES)).withColumns(
-            {"display_class": scoring.display_class("prediction"), "scored_date": F.to_date("submitted_at")}
+        values = scoring.with_values(checked.where("reason IS NULL"), bundle, forms.inputs(FEATURES))
+        scored = (
+            scoring.with_verdict(values, bundle.margin())
+            .withColumnsRenamed({scoring.VALUE_PREFIX + name: f"encoded_{name}" for name in _ENCODED})
+            .withColumn("display_class", scoring.display_class("prediction"))
+            .withColumn("scored_date", F.to_date("submitted_at"))
         )
         rejected = checked.where("reason IS NOT NULL").withColumn("month", F.trunc("submitted_at", "month"))
         concurrently(self.spark, lambda: self.scored.add(scored), lambda: self.rejected.add(rejected))
@@ -56,6 +65,12 @@ class RequestLog:
     def results(self) -> DataFrame:
         return self.scored.read().select("request_id", *_RESULT)
 
+    def explained_results(self) -> DataFrame:
+        """The results with the margin and the encoded fields; a field that the model did not use is null."""
+        encoded = (f"encoded_{name} AS {name}" for name in _ENCODED)
+        verdict = ("was_unknown", "margin", "p_alto", "p_bajo", "prediction", "display_class")
+        return self.scored.read().selectExpr("request_id", "scored_date", *encoded, *verdict)
+
 
 def score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle: str | Bundle = SERVED
@@ -99,7 +114,7 @@ def score_survey_files(
     model = load_bundle(spark, data_dir, bundle)
     files = read_table(spark, data_dir, "survey_files")
     with new_release(spark, out_dir) as release:
-        records = Ingested.of(files, FILE_LAYOUT).write_to(release).records("absent_columns")
+        records = Ingested.write(files, FILE_LAYOUT, release).records("absent_columns")
         records = records.withColumn("edad", F.expr("if(array_contains(absent_columns, 'edad'), '0', edad)"))
         scored = scoring.score(records, model, scoring.typed_in_inputs(FEATURES, records.columns))
         release.write(scored=scored.select("file_id", "record_no", "p_bajo", "prediction", "was_unknown"))

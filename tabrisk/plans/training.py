@@ -1,27 +1,34 @@
 """Training on the survey from end to end: label, split, oversample, tune, refit, evaluate and save."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.frames import count_rows, local_table
+from tabrisk.frames import count_rows, local_table, named
+from tabrisk.functions.literals import quoted
 from tabrisk.operators import tuning
 from tabrisk.operators.evaluation import Evaluation
 from tabrisk.operators.labelling import Preparation
 from tabrisk.operators.metrics import MEASURES
+from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.oversampling import Imbalance, synthesise_counted
 from tabrisk.operators.scoring import Bundle, with_verdict
 from tabrisk.operators.splitting import FOLDS, class_counts, random_split, require_levels
 from tabrisk.operators.tuning import Candidate
+from tabrisk.plans.serving import RequestLog
 from tabrisk.rules import HIGH, LEVEL, LEVELS, Rules
 from tabrisk.sellers import FEATURES, FILE_LAYOUT, RULES
 from tabrisk.session import concurrently
 from tabrisk.sources.bundles import BundleStore
-from tabrisk.sources.deliveries import Ingested
+from tabrisk.sources.deliveries import Ingested, in_no_file
+from tabrisk.sources.exports import copy_export
 from tabrisk.sources.releases import Release, new_release
-from tabrisk.sources.storage import stored
+from tabrisk.sources.storage import output_folder, stored
 from tabrisk.sources.tables import read_table, read_table_as_stored
 
+logger = logging.getLogger(__name__)
+
 _SUMMARY = (
     "n_read BIGINT, n_kept BIGINT, n_alto BIGINT, n_test BIGINT, n_synthetic BIGINT, "
     "best_c DOUBLE, best_penalty STRING, cv_f1 DOUBLE, "
@@ -29,25 +36,29 @@ _SUMMARY = (
 )
 
 
-def _train(records: DataFrame, identity: Sequence[str], rules: Rules, release: Release) -> tuple[Bundle, Candidate]:
+def _train(
+    records: DataFrame, identity: Sequence[str], features: Sequence[str], rules: Rules, release: Release
+) -> tuple[Bundle, Candidate]:
     """Train on raw survey records and write all tables. Returns the model and the candidate that won."""
-    spark = records.sparkSession
+    spark, columns = records.sparkSession, list(map(quoted, features))
     prepared = Preparation.fit(records, rules)
-    encoding = prepared.encoding(FEATURES)
+    for column in prepared.absent:
+        logger.warning("column %s is absent; its rule is skipped", column)
+    encoding = prepared.encoding(FEATURES.chosen(features))
     require_levels(prepared.level_counts, minimum=2)
-    release.write(features=encoding.apply(prepared.labelled()).select(*identity, *FEATURES.names, LEVEL))
+    release.write(features=encoding.apply(prepared.labelled()).select(*identity, *columns, LEVEL))
     split = random_split(release.read("features"), identity, FOLDS)
 
     # Whole-year ages and a few categories leave far fewer patterns than rows; training needs only their counts.
-    patterns = stored(count_rows(split.rows, LEVEL, *FEATURES.names, "fold"))
+    patterns = stored(count_rows(split.rows, LEVEL, *columns, "fold"))
     train, test = patterns.where("fold IS NOT NULL"), patterns.where("fold IS NULL")
     synthetic = stored(synthesise_counted(train, encoding, Imbalance.of(split.train_counts), FOLDS))
     balanced = train.unionByName(synthetic)
-    search = tuning.grid_search(balanced, FEATURES.names, weight="n")
+    search = tuning.grid_search(balanced, features, weight="n")
 
-    margin = search.best.refit.margin(FEATURES.names)
+    margin = search.best.refit.margin(features)
     tables = {
-        "rated": with_verdict(split.rows, margin).select(*identity, LEVEL, "split", "p_bajo", "prediction"),
+        "rated": with_verdict(split.rows, margin).select(*identity, LEVEL, "split", "margin", "p_bajo", "prediction"),
         "class_counts": class_counts({"train": train, "test": test, "oversampled": balanced}, weight="n"),
         **search.tables(spark),
     }
@@ -57,17 +68,51 @@ def _train(records: DataFrame, identity: Sequence[str], rules: Rules, release: R
 
 
 def train_on_survey(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, save_as: str = "survey", rules: Rules = RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    save_as: str = "survey",
+    features: Sequence[str] = FEATURES.names,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Train the vulnerability model on the survey table, save it, and return every record's rating.
 
     Writes ``features``, ``rated``, ``class_counts``, ``candidates``, ``fold_scores`` and the evaluation of
     the test rows. The level follows from four of the features, so near-perfect metrics prove little.
     """
+    records = read_table_as_stored(spark, data_dir, "survey_records")
+    with new_release(spark, out_dir) as release:
+        bundle, _ = _train(records, ["record_id"], features, rules, release)
+    BundleStore(spark, release.folder).save(save_as, bundle)
+    return release.read("rated").drop("margin")
+
+
+def train_on_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    save_as: str = "survey",
+    features: Sequence[str] = FEATURES.names,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Train on chosen features straight from a folder of '.csv' files, and return every record's rating.
+
+    The rules of columns that no file has are skipped with a warning; if a chosen feature needs one, the job stops.
+    Writes all that ``ingest_export`` and ``train_on_survey`` write, and ``warnings``.
+    """
     with new_release(spark, out_dir) as release:
-        bundle, _ = _train(read_table_as_stored(spark, data_dir, "survey_records"), ["record_id"], rules, release)
+        records = copy_export(data_dir, FILE_LAYOUT, release).withColumnRenamed(FILE_LAYOUT.key, "record_id")
+        absent = in_no_file(release.read("files"), FILE_LAYOUT)
+        warnings = [(name, "absent_column") for name in absent]
+        release.write(warnings=local_table(spark, warnings, "field STRING, warning STRING"))
+
+        # Record numbers may be missing or repeated. Numbering by content keeps the split independent of the files.
+        answers = records.select("record_id", *(name for name in rules.columns if name not in absent))
+        marks = named(_content="xxhash64(string(struct(*)))", _copy="monotonically_increasing_id()")
+        numbered = number_rows(answers.select("*", *marks), ["record_id", "_content", "_copy"], "row_no").rows
+        bundle, _ = _train(numbered.drop("_content", "_copy"), ["record_id", "row_no"], features, rules, release)
     BundleStore(spark, release.folder).save(save_as, bundle)
-    return release.read("rated")
+    return release.read("rated").drop("row_no")
 
 
 def _summary(release: Release, n_read: int, winner: Candidate) -> DataFrame:
@@ -84,7 +129,11 @@ def _summary(release: Release, n_read: int, winner: Candidate) -> DataFrame:
 
 
 def train_on_deliveries(
-    files: DataFrame, out_dir: str | None = None, save_as: str = "survey", rules: Rules = RULES
+    files: DataFrame,
+    out_dir: str | None = None,
+    save_as: str = "survey",
+    features: Sequence[str] = FEATURES.names,
+    rules: Rules = RULES,
 ) -> DataFrame:
     """Go from a table of raw delimited files to a tuned, evaluated and saved model; returns a one-row summary.
 
@@ -92,9 +141,11 @@ def train_on_deliveries(
     fails, neither the tables nor the model are published.
     """
     with new_release(files.sparkSession, out_dir) as release:
-        ingested = Ingested.of(files, FILE_LAYOUT).write_to(release)
-        n_read, in_no_file = ingested.overview()
-        bundle, winner = _train(ingested.records().drop(*in_no_file), ["file_id", "record_no"], rules, release)
+        ingested = Ingested.write(files, FILE_LAYOUT, release)
+        n_read, absent = concurrently(
+            release.spark, ingested.records().count, lambda: in_no_file(ingested.files(), FILE_LAYOUT)
+        )
+        bundle, winner = _train(ingested.records().drop(*absent), ["file_id", "record_no"], features, rules, release)
         release.write(summary=_summary(release, n_read, winner))
     BundleStore(release.spark, release.folder).save(save_as, bundle)
     return release.read("summary")
@@ -105,3 +156,31 @@ def train_from_files(
 ) -> DataFrame:
     """Train, evaluate and save the vulnerability model on all delivered survey files, and summarise the run."""
     return train_on_deliveries(read_table(spark, data_dir, "survey_files"), out_dir, save_as)
+
+
+def train_and_score(
+    survey: DataFrame | str, requests: DataFrame, out_dir: str | None = None, features: Sequence[str] = FEATURES.names
+) -> DataFrame:
+    """Train on a table of delivered files or a folder of '.csv' files, serve the model, and score forms with it.
+
+    The model is saved and marked as served only once training has succeeded, and scoring loads it from storage as
+    any later job would. Writes the training's tables and a ``RequestLog``, to which a rerun adds only new requests.
+    """
+    spark = requests.sparkSession
+    store, name = BundleStore(spark, output_folder(spark, out_dir)), "survey"
+    if isinstance(survey, DataFrame):
+        train_on_deliveries(survey, store.folder, name, features)
+    else:
+        train_on_export(spark, survey, store.folder, name, features)
+    store.serve(name)
+    log = RequestLog(spark, store.folder)
+    log.take(requests, store.load(store.served_name()))
+    return log.explained_results()
+
+
+def train_and_serve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features: Sequence[str] = FEATURES.names
+) -> DataFrame:
+    """The main path as one job: train on the delivered files, serve the saved model, and score the submitted forms."""
+    files, requests = (read_table(spark, data_dir, name) for name in ("survey_files", "form_requests"))
+    return train_and_score(files, requests, out_dir, features)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabrisk.frames import local_table
+from tabrisk.functions.literals import literal
+from tabrisk.operators.lookup import narrowed
 from tabrisk.sources.storage import Files
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -35,17 +37,24 @@ class DatedLog:
     def read(self) -> DataFrame:
         return self._read([self.path] if Files(self.spark, self.path).exists() else [])
 
-    def read_days_of(self, entries: DataFrame) -> DataFrame:
-        """What the log holds for the days of these entries. No other day is even listed."""
+    def read_around(self, entries: DataFrame) -> DataFrame:
+        """What the log holds under the keys of these entries, and little else. Nothing of the log is shuffled.
+
+        No other day is even listed. Files are sorted by key, so row groups outside the entries' ranges are skipped.
+        """
         files = Files(self.spark, self.path)
-        days = entries.select(F.col(self.day).cast("string")).distinct().collect() if files.exists() else []
-        partitions = (f"{self.day}={day or _NO_DAY}" for (day,) in days)
-        return self._read([f"{self.path}/{partition}" for partition in partitions if files.exists(partition)])
+        per_day = entries.groupBy(F.col(self.day).cast("string")).agg(F.min(self.key), F.max(self.key))
+        ranges = {}
+        for day, lowest, highest in per_day.collect() if files.exists() else []:
+            if files.exists(partition := f"{self.day}={day or _NO_DAY}"):
+                ranges[f"{self.path}/{partition}"] = f"{self.key} BETWEEN {literal(lowest)} AND {literal(highest)}"
+        held = self._read(list(ranges))
+        return narrowed(held.where(" OR ".join(ranges.values())), entries, [self.key]) if ranges else held
 
     def add(self, entries: DataFrame) -> None:
         """Append the entries whose key the log lacks. Existing entries never change."""
         entries = entries.to(StructType.fromDDL(self.schema))
-        known = self.read_days_of(entries).select(self.key)
+        known = self.read_around(entries).select(self.key)
         copy_no = F.row_number().over(Window.partitionBy(self.key).orderBy(self.day))
         once = entries.withColumn("_copy", copy_no).where("_copy = 1")
         # As an outer join, the check stays behind the removal of copies and shares its shuffle.
@@ -53,5 +62,6 @@ class DatedLog:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         new = checked.where("_known IS NULL").drop("_copy", "_known").hint("rebalance", self.day)
         # With its own attempt number, this write's commit cannot pick up files that a killed one left behind.
-        writer = new.write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+        writer = new.sortWithinPartitions(self.day, self.key).write
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.mode("append").partitionBy(self.day).parquet(self.path)

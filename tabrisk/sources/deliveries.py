@@ -1,8 +1,8 @@
 """Delivered files that lie in a table, one row of bytes each, with whatever separator and encoding.
 
-Files are parsed where they are read, without a shuffle. Only the records of a large file are spread over the
-cluster before they are cut into cells. A file too large to be one row at all belongs on storage, where
-``tabrisk.sources.exports`` reads it.
+The bytes are scanned once. Ingestion parses a file where it is read, and spreads only the records of a large one
+over the cluster. A file too large to be one row at all belongs on storage, where ``tabrisk.sources.exports``
+reads it.
 """
 
 from __future__ import annotations
@@ -12,31 +12,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table
 from tabrisk.functions import cells, delimited
 from tabrisk.functions.literals import literal
 from tabrisk.rules import FileLayout
 from tabrisk.sources.releases import Release
+from tabrisk.sources.storage import Files
 
 LARGE_FILE_BYTES = 4 * 2**20
 RECORDS_PER_CHUNK = 2000
 IS_CSV = "endswith(file_name, '.csv')"
 IS_UNREADABLE = "status NOT IN ('ok', 'skipped')"
 
+_ORIGIN = ("file_id", "municipio_id", "delivered_at", "absent_columns")
 _FILE_FACTS = ("file_name", "status", "encoding", "separator", "header", "n_records")
 
 
 def read_folder(spark: SparkSession, folder: str, municipio_id: int) -> DataFrame:
-    """Present a municipality's folder of small files on storage as a table of deliveries."""
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .selectExpr(
-            "xxhash64(path, modificationTime) AS file_id",
-            f"bigint({literal(municipio_id)}) AS municipio_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS delivered_at",
-            "content",
-        )
+    """Present a municipality's folder of small files on storage as a table of deliveries.
+
+    Spark cannot open a file whose name starts with an underscore or a dot. Its ``content`` is null, and if it is a
+    '.csv' file it gets the status 'hidden_name'.
+    """
+    listing = "path STRING, name STRING, modified_ms BIGINT, is_empty BOOLEAN"
+    skipped = local_table(spark, Files(spark, folder).skipped_by_spark(), listing).selectExpr(
+        "path", "timestamp_millis(modified_ms) AS modificationTime", "if(is_empty, X'', NULL) AS content"
+    )
+    files = spark.read.format("binaryFile").load(folder).drop("length").unionByName(skipped)
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        f"bigint({literal(municipio_id)}) AS municipio_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS delivered_at",
+        "content",
     )
 
 
@@ -68,6 +76,7 @@ def parse(files: DataFrame, layout: FileLayout) -> DataFrame:
     """
     status = (
         F.when(F.isnull("encoding"), "skipped")
+        .when(F.isnull("content"), "hidden_name")
         .when(F.isnull("separator"), "no_header")
         .when(delimited.ends_inside_quote("try_element_at(records, -1)", "separator"), "open_quote")
         .when(delimited.has_long_record("records", "separator", "size(header)"), "long_record")
@@ -79,26 +88,25 @@ def parse(files: DataFrame, layout: FileLayout) -> DataFrame:
         .withColumn("status", status)
         .withColumn("records", F.expr("if(status = 'ok', records, NULL)"))
         .withColumn("n_records", F.expr("bigint(array_size(records) - 1)"))
-        .withColumn("is_large", F.expr(f"length(content) > {LARGE_FILE_BYTES}"))
         .drop("text")
     )
 
 
+def _chunks_sql() -> str:
+    starts = f"sequence(0, array_size(records) - 1, {RECORDS_PER_CHUNK})"
+    return f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_CHUNK}))"
+
+
+def _cut(chunks: DataFrame, *carried: str) -> DataFrame:
+    records = chunks.selectExpr(*carried, "separator", "chunk_no", "posexplode_outer(chunk) AS (place, record)")
+    record_no = F.expr(f"chunk_no * {RECORDS_PER_CHUNK} + place AS record_no")
+    return records.select(*carried, record_no, delimited.record_cells("record", "separator").alias("cells"))
+
+
 def explode_records(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row of ``cells`` per ``record_no``. The header is number 0; an unread file has one null row."""
-    kept = (*carried, "separator")
-    records = parsed.where("NOT is_large").selectExpr(*kept, "posexplode_outer(records) AS (record_no, record)")
-    large = parsed.where("is_large")
-    if not large.isEmpty():
-        starts = f"sequence(0, array_size(records) - 1, {RECORDS_PER_CHUNK})"
-        chunks = f"transform({starts}, start -> slice(records, start + 1, {RECORDS_PER_CHUNK}))"
-        records = records.unionByName(
-            large.selectExpr(*kept, f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
-            .hint("rebalance")
-            .selectExpr(*kept, "chunk_no", "posexplode_outer(chunk) AS (place, record)")
-            .selectExpr(*kept, f"chunk_no * {RECORDS_PER_CHUNK} + place AS record_no", "record")
-        )
-    return records.select(*carried, "record_no", delimited.record_cells("record", "separator").alias("cells"))
+    """One row of ``cells`` per ``record_no``, spread evenly. The header is number 0; an unread file has a null row."""
+    chunks = parsed.selectExpr(*carried, "separator", f"posexplode_outer({_chunks_sql()}) AS (chunk_no, chunk)")
+    return _cut(chunks.hint("rebalance"), *carried)
 
 
 def declared_columns(layout: FileLayout) -> list[Column]:
@@ -115,36 +123,55 @@ def absent_columns(layout: FileLayout) -> Column:
     return F.expr(f"filter({literal(layout.columns)}, (name, i) -> slots[i] < 0)")
 
 
+def in_no_file(files: DataFrame, layout: FileLayout) -> list[str]:
+    """The declared columns that are among the ``absent_columns`` of every file whose ``status`` is 'ok'."""
+    supplied = (f"bool_or(NOT array_contains(absent_columns, {literal(name)}))" for name in layout.columns)
+    found = files.where("status = 'ok'").selectExpr(*supplied).head()
+    return [name for name, is_found in zip(layout.columns, found) if not is_found]
+
+
+def _ingested_rows(chunks: DataFrame, layout: FileLayout) -> DataFrame:
+    rows = _cut(chunks, *_ORIGIN, "slots", "file", "put_off").selectExpr(
+        *_ORIGIN,
+        "slots",
+        "put_off",
+        "if(record_no > 0, bigint(record_no), NULL) AS record_no",
+        "if(record_no > 0, cells, NULL) AS cells",
+        "if(record_no > 0 OR put_off IS NOT NULL, NULL, file) AS file",
+        "CASE WHEN record_no > 0 THEN 'records' WHEN put_off IS NULL THEN 'files' ELSE 'chunks' END AS part",
+    )
+    return rows.select(*_ORIGIN, "record_no", *declared_columns(layout), "file", "put_off", "part")
+
+
 @dataclass(frozen=True)
 class Ingested:
-    """Parsed deliveries as one table with two parts, so that a single pass over the bytes yields both."""
+    """Parsed deliveries as one table with a part for files and one for records, so that one scan yields both."""
 
     table: DataFrame
     layout: FileLayout
 
     @classmethod
-    def of(cls, files: DataFrame, layout: FileLayout) -> Ingested:
+    def write(cls, files: DataFrame, layout: FileLayout, release: Release) -> Ingested:
+        """Write the table as ``ingested``, with the ``quarantine`` and the ``warnings``, and go on from there.
+
+        The scan sets all but the first records of a large file aside in chunks, which many tasks then cut into cells.
+        """
         kept_bytes = f"if({IS_UNREADABLE}, content, NULL) AS content"
-        parsed = (
+        chunks = f"if(length(content) > {LARGE_FILE_BYTES}, {_chunks_sql()}, array(records))"
+        scanned = (
             parse(files, layout)
             .withColumn("absent_columns", absent_columns(layout))
             .withColumn("file", F.expr(f"struct({', '.join(_FILE_FACTS)}, {kept_bytes})"))
+            .selectExpr("*", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
+            .withColumn("put_off", F.expr("if(chunk_no > 0, struct(separator, slots, chunk_no, chunk), NULL)"))
+            .withColumn("chunk", F.expr("if(chunk_no = 0, chunk, NULL)"))
         )
-        origin = ("file_id", "municipio_id", "delivered_at", "absent_columns")
-        rows = explode_records(parsed, *origin, "file", "slots").selectExpr(
-            *origin,
-            "slots",
-            "if(record_no > 0, bigint(record_no), NULL) AS record_no",
-            "if(record_no > 0, cells, NULL) AS cells",
-            "if(record_no > 0, NULL, file) AS file",
-            "if(record_no > 0, 'records', 'files') AS part",
-        )
-        return cls(rows.select(*origin, "record_no", *declared_columns(layout), "file", "part"), layout)
-
-    def write_to(self, release: Release) -> Ingested:
-        """Write the parsed table, the quarantine and the warnings, and go on from the written table."""
-        release.write_partitioned("ingested", self.table, "part")
-        written = Ingested(release.read("ingested"), self.layout)
+        release.write_partitioned("ingested", _ingested_rows(scanned, layout), "part")
+        if Files(release.spark, release.path("ingested")).exists("part=chunks"):
+            set_aside = release.read("ingested").where("part = 'chunks'")
+            spread = set_aside.selectExpr(*_ORIGIN, "file", "put_off.*", "if(false, put_off, NULL) AS put_off")
+            release.write_partitioned("ingested", _ingested_rows(spread.hint("rebalance"), layout), "part")
+        written = cls(release.read("ingested"), layout)
         release.write(quarantine=written.quarantine(), warnings=written.warnings())
         return written
 
@@ -158,12 +185,6 @@ class Ingested:
         columns = ("file_id", "municipio_id", "delivered_at", "file.*", "absent_columns")
         return self.table.where("part = 'files'").selectExpr(*columns)
 
-    def overview(self) -> tuple[int, list[str]]:
-        """The number of records, and the declared columns that no readable file has."""
-        supplied = (f"bool_or(NOT array_contains(absent_columns, '{name}'))" for name in self.layout.columns)
-        n_records, *found = self.files().where("status = 'ok'").selectExpr("sum(n_records)", *supplied).head()
-        return n_records or 0, [name for name, is_found in zip(self.layout.columns, found) if not is_found]
-
     def quarantine(self) -> DataFrame:
         columns = ("file_id", "municipio_id", "file_name", "delivered_at", "status AS reason", "content")
         return self.files().where(IS_UNREADABLE).selectExpr(*columns)

@@ -7,22 +7,29 @@ its own lines into records. Only the pieces of records that straddle two splits
 two-pass method in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019.)
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.frames import local_table
 from tabrisk.functions import delimited
 from tabrisk.functions.literals import position_in
 from tabrisk.operators.lookup import Lookup
 from tabrisk.rules import FileLayout
 from tabrisk.sources.deliveries import absent_columns, declared_columns, with_header
 from tabrisk.sources.releases import Release
-from tabrisk.sources.storage import stored
+from tabrisk.sources.storage import Files, stored
+
+logger = logging.getLogger(__name__)
+
+# The last line of a header must begin within this many bytes of its file.
+HEADER_BYTES = 2**16
 
 # The effect of a stretch of text: whether it ends inside a quote if it starts outside one, and if inside.
 _CLOSES, _KEEPS, _FLIPS, _OPENS = 0b00, 0b01, 0b10, 0b11
@@ -65,17 +72,27 @@ def _without_empty(texts: pa.Array) -> pa.Array:
     return texts.filter(pc.and_(pc.not_equal(texts, b""), pc.not_equal(texts, b"\r")))
 
 
+def _joined_in_order(text: str) -> Column:
+    """An aggregate that puts stretches of lines together again. Casting to a string keeps the bytes as they are."""
+    stretches = F.expr(f"sort_array(collect_list(struct(start, string({text}) AS text))).text")
+    return F.array_join(stretches, "\n").cast("binary").alias(text)
+
+
 def _summarise_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it is valid UTF-8, its first line, and its effect under each separator."""
+    """Per split: whether it is valid UTF-8, its part of the file's ``head``, and its effect under each separator."""
     names = list(delimited.SEPARATORS)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, parts in _by_split(batches):
             ends, never_closes = np.array([[0, 1]] * len(names)), np.ones(len(names), bool)
-            is_utf8, first_lines = True, []
+            is_utf8, is_filled, head, bytes_read = True, False, [], 0
             for part in parts:
                 is_utf8 = is_utf8 and pc.all(part["is_utf8"]).as_py()
-                first_lines = first_lines or _without_empty(part["text"])[:1].to_pylist()
+                is_filled = is_filled or len(_without_empty(part["text"])) > 0
+                if (room := HEADER_BYTES - part["start"][0].as_py() - bytes_read) > 0:
+                    line_ends = np.cumsum(pc.binary_length(part["text"]).to_numpy() + 1)
+                    head += part["text"][: np.searchsorted(line_ends, room) + 1].to_pylist()
+                    bytes_read += line_ends[-1]
                 for i, name in enumerate(names):
                     from_outside, from_inside = (_inside_after(part[name].to_numpy(), state) for state in ends[i])
                     ends[i] = from_outside[-1], from_inside[-1]
@@ -86,7 +103,8 @@ def _summarise_splits(lines: DataFrame) -> DataFrame:
                     "path": part["path"][:1],
                     "start": part["start"][:1],
                     "is_utf8": [is_utf8],
-                    "first_line": pa.array(first_lines or [None], pa.binary()),
+                    "is_filled": [is_filled],
+                    "head": pa.array([b"\n".join(head) if head else None], pa.binary()),
                     "effects": [2 * ends[:, 0] + ends[:, 1]],
                     "never_closes": [never_closes],
                 }
@@ -98,31 +116,38 @@ def _summarise_splits(lines: DataFrame) -> DataFrame:
     )
     return described.mapInArrow(
         summarise,
-        "split BIGINT, path STRING, start BIGINT, is_utf8 BOOLEAN, first_line BINARY, "
+        "split BIGINT, path STRING, start BIGINT, is_utf8 BOOLEAN, is_filled BOOLEAN, head BINARY, "
         "effects ARRAY<BIGINT>, never_closes ARRAY<BOOLEAN>",
     )
 
 
+def _dialects(summaries: DataFrame, layout: FileLayout) -> DataFrame:
+    """Per file: its encoding, and the separator and header of its first whole record."""
+    encoding = F.expr("if(bool_and(is_utf8), 'utf-8', 'latin1') AS encoding")
+    return (
+        summaries.groupBy("path")
+        .agg(encoding, _joined_in_order("head"))
+        .withColumn("head", delimited.decoded("head", "encoding"))
+        .transform(with_header, "head", layout)
+        .withColumn("head", delimited.first_record("head", "separator"))
+        .withColumn("is_cut_off", delimited.ends_inside_quote("head", "separator"))
+        .drop("head")
+    )
+
+
 def _chain_splits(summaries: DataFrame, layout: FileLayout) -> DataFrame:
     """Per split: its file's dialect and status, whether it starts inside a record, and where that began."""
     in_file = "OVER (PARTITION BY path)"
     earlier = "OVER (PARTITION BY path ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    first_filled = "if(first_line IS NULL, NULL, start)"
     settled = f"last(CASE effect WHEN {_CLOSES} THEN flips WHEN {_OPENS} THEN flips + 1 END, true) {earlier}"
     status = f"""CASE WHEN separator IS NULL THEN 'no_header'
                       WHEN max_by(getbit(effect, 1 - starts_inside), start) {in_file} = 1 THEN 'open_quote'
-                      WHEN broken_header THEN 'line_break_in_header'
+                      WHEN is_cut_off THEN 'long_header'
                       ELSE 'ok' END"""
     return (
-        summaries.selectExpr(
-            "*",
-            f"if(bool_and(is_utf8) {in_file}, 'utf-8', 'latin1') AS encoding",
-            f"min_by(first_line, {first_filled}) {in_file} AS header_line",
-            f"start = min({first_filled}) {in_file} AS has_header",
-        )
-        .withColumn("header_line", delimited.decoded("header_line", "encoding"))
-        .transform(with_header, "header_line", layout)
-        .withColumn("broken_header", delimited.ends_inside_quote("header_line", "separator"))
+        summaries.drop("head")
+        .join(_dialects(summaries, layout), "path")
+        .withColumn("has_header", F.expr(f"start = min(if(is_filled, start, NULL)) {in_file}"))
         .withColumn("choice", position_in("separator", list(delimited.SEPARATORS)))
         .withColumns({"effect": F.expr("effects[choice]"), "never_closes": F.expr("never_closes[choice]")})
         .withColumn("flips", F.expr(f"count_if(effect = {_FLIPS}) {earlier}"))
@@ -172,7 +197,8 @@ def _record_texts(lines: DataFrame, splits: Lookup) -> DataFrame:
         .mapInArrow(_join_lines, "split BIGINT, no BIGINT, text BINARY, is_open BOOLEAN")
     )
     home = F.expr("CASE WHEN no = 0 AND starts_inside = 1 THEN opened_in WHEN is_open THEN split END")
-    return splits.attach(texts).where("no > 0 OR NOT has_header").withColumn("home", home)
+    marked = splits.attach(texts).withColumns({"home": home, "is_header": F.expr("has_header AND no = 0")})
+    return marked.where("is_open OR NOT is_header")
 
 
 def _parsed(texts: DataFrame, layout: FileLayout) -> DataFrame:
@@ -182,28 +208,39 @@ def _parsed(texts: DataFrame, layout: FileLayout) -> DataFrame:
         .withColumn("record", F.when(F.isnull("home"), delimited.decoded("record", "encoding")))
         .withColumn("cells", delimited.record_cells("record", "separator"))
         .withColumn("status", F.expr(status))
-        .withColumn("raw", F.expr("if(status = 'ok', NULL, struct(home, start, text))"))
+        .withColumn("raw", F.expr("if(status = 'ok', NULL, struct(home, start, is_header, text))"))
         .select(*declared_columns(layout), "path", "raw", "status")
     )
 
 
-def copy_export(folder: str, layout: FileLayout, release: Release) -> None:
-    """Read a folder's '.csv' files, each in its own dialect, into the tables ``records`` and ``files``.
+def copy_export(folder: str, layout: FileLayout, release: Release) -> DataFrame:
+    """Read a folder's '.csv' files, each in its own dialect, into two tables, and return the good records.
 
-    A file without a known header, or one that ends inside a quote, gives no records. ``records`` is
-    partitioned by ``status``. Besides 'ok' there are 'long_record', so that one bad line does not cost a
-    whole large file, and 'piece' for the fragments from which straddling records were put together.
+    ``files`` has the ``status`` of every '.csv' file. One that gives no records has 'no_header', 'long_header',
+    'open_quote', or 'hidden_name' if its name starts with an underscore or a dot, which Spark refuses to read.
+    ``records`` is partitioned by ``status``. Besides 'ok' there are 'long_record', so that one bad line does not
+    cost a whole large file, and 'piece' for the fragments from which straddling records were put together.
     """
     lines = _lines(release.spark, folder)
-    splits = stored(_chain_splits(_summarise_splits(lines), layout))
+    splits = stored(_chain_splits(stored(_summarise_splits(lines)), layout))
     files = splits.where("start = 0").withColumn("absent_columns", absent_columns(layout))
+    skipped = [
+        (file.path, "no_header" if file.is_empty else "hidden_name")
+        for file in Files(release.spark, folder).skipped_by_spark()
+        if file.name.endswith(".csv")
+    ]
+    files = files.unionByName(local_table(release.spark, skipped, "path STRING, status STRING"), True)
     release.write(files=files.select("path", "status", "encoding", "separator", "header", "absent_columns"))
+    if n_unread := release.read("files").where("status != 'ok'").count():
+        logger.warning("%d '.csv' file(s) in %s cannot be read; see %s", n_unread, folder, release.path("files"))
 
-    facts = Lookup(splits.withColumns({"width": F.size("header"), "n": F.lit(1)}).drop("header"), ["split"])
+    # No split is much larger than the others, so there is no frequent key to look for.
+    narrow = splits.withColumns({"width": F.size("header"), "n": F.lit(1)}).drop("header")
+    facts = Lookup(narrow, ["split"], is_from_rows=True)
     release.write_partitioned("records", _parsed(_record_texts(lines, facts), layout), "status")
     pieces = release.read("records").where("status = 'piece'").select("raw.*")
     if not pieces.isEmpty():
-        in_order = F.expr("sort_array(collect_list(struct(start, string(text) AS text))).text")
-        whole = pieces.groupBy("home").agg(F.array_join(in_order, "\n").alias("text"))
-        texts = facts.attach(whole.selectExpr("home AS split", "binary(text) AS text", "bigint(NULL) AS home"))
-        release.write_partitioned("records", _parsed(texts, layout), "status")
+        whole = pieces.groupBy("home").agg(_joined_in_order("text"), F.bool_or("is_header").alias("is_header"))
+        texts = whole.where("NOT is_header").selectExpr("home AS split", "text", "is_header", "bigint(NULL) AS home")
+        release.write_partitioned("records", _parsed(facts.attach(texts), layout), "status")
+    return release.read("records").where("status = 'ok'").select(*layout.columns)

@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tabrisk.frames import local_table
+from tabrisk.operators.ordering import top_per_group
 from tabrisk.sources.releases import latest_release, new_release
 
 
@@ -14,41 +13,36 @@ from tabrisk.sources.releases import latest_release, new_release
 class KeyedTable:
     """Among rows with equal ``key``, the one with the highest ``version`` columns is current.
 
-    Rows are bucketed by the first key column. A merge rewrites only the buckets that its batch touches,
-    into a new release whose notes say where every bucket's current files are. A bucket is a folder of many
-    files, written by as many tasks as it needs.
+    A merge appends its batch's own winners and reads nothing else, so its cost follows the batch. Readers pick
+    the winner of each key. The newest release's notes list the releases that make up the table.
     """
 
     spark: SparkSession
     folder: str
     key: tuple[str, ...]
     version: tuple[str, ...]
-    buckets: int = 16
 
-    def _read(self, schema: StructType, locations: list[str]) -> DataFrame:
-        if not locations:
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{place}" for place in locations))
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, self.key, list(map(F.desc, self.version)), 1, into="_age").drop("_age")
+
+    def _publish(self, rows: DataFrame, earlier_parts: list[str]) -> None:
+        with new_release(self.spark, self.folder) as release:
+            release.write(rows=rows)
+            release.notes["parts"] = [*earlier_parts, release.name]
 
     def read(self) -> DataFrame:
         release = latest_release(self.spark, self.folder)
         if release is None:
             raise FileNotFoundError(f"nothing has been merged into {self.folder}")
-        return self._read(release.schema("rows")[:-1], list(release.notes["locations"].values()))
+        paths = [f"{self.folder}/{part}/rows" for part in release.notes["parts"]]
+        versions = self.spark.read.schema(release.schema("rows")).parquet(*paths)
+        return self._winners(versions) if len(paths) > 1 else versions
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new keys and replace older versions. Batches may come in any order, and more than once."""
         previous = latest_release(self.spark, self.folder)
-        notes = previous.notes if previous else {"buckets": self.buckets, "locations": {}}
-        locations = notes["locations"]
-        bucket = F.pmod(F.xxhash64(self.key[0]), notes["buckets"]).cast("string")
-        touched = [name for (name,) in batch.select(bucket).distinct().collect()]
-        held = self._read(batch.schema, [locations[name] for name in touched if name in locations])
-
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version))
-        ranked = batch.unionByName(held).withColumn("_age", F.row_number().over(newest_first))
-        current = ranked.where("_age = 1").drop("_age").withColumn("bucket", bucket)
-        with new_release(self.spark, self.folder) as release:
-            release.write_partitioned("rows", current, "bucket")
-            locations.update({name: f"{release.name}/rows/bucket={name}" for name in touched})
-            release.notes.update(notes)
+        self._publish(self._winners(batch), previous.notes["parts"] if previous else [])
+
+    def compact(self) -> None:
+        """Write the current rows as one part. Reading then needs no shuffle, and earlier releases can be expired."""
+        self._publish(self.read(), [])

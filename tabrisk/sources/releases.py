@@ -73,17 +73,13 @@ def new_release(spark: SparkSession, out_dir: str | None) -> Iterator[Release]:
     files.create_text(f"{release.name}/{_MANIFEST}", json.dumps(manifest, ensure_ascii=False))
 
 
-def published_releases(spark: SparkSession, out_dir: str) -> Iterator[Release]:
-    """The folder's complete releases, newest first."""
-    folder = str(out_dir)
-    files = Files(spark, folder)
+def latest_release(spark: SparkSession, out_dir: str) -> Release | None:
+    """The folder's newest complete release."""
+    files = Files(spark, str(out_dir))
     for name in reversed(_release_names(files)):
         if files.exists(f"{name}/{_MANIFEST}"):
-            yield Release(spark, folder, name, **json.loads(files.read_text(f"{name}/{_MANIFEST}")))
-
-
-def latest_release(spark: SparkSession, out_dir: str) -> Release | None:
-    return next(published_releases(spark, out_dir), None)
+            return Release(spark, str(out_dir), name, **json.loads(files.read_text(f"{name}/{_MANIFEST}")))
+    return None
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:

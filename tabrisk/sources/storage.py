@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +46,13 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class SkippedFile(NamedTuple):
+    path: str
+    name: str
+    modified_ms: int
+    is_empty: bool
+
+
 class Files:
     """The few file operations for which Spark has no DataFrame call, relative to one folder."""
 
@@ -64,6 +72,15 @@ class Files:
         entries = self._system.listStatus(self._path("")) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def skipped_by_spark(self) -> list[SkippedFile]:
+        """The files that Spark's readers pass over without a word: the empty and the hidden ones."""
+        skipped = []
+        for entry in self._system.listStatus(self._path("")):
+            path, is_empty = entry.getPath(), entry.getLen() == 0
+            if (is_empty or path.getName().startswith(("_", "."))) and entry.isFile():
+                skipped.append(SkippedFile(path.toString(), path.getName(), entry.getModificationTime(), is_empty))
+        return skipped
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
@@ -73,11 +90,16 @@ class Files:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a new file, which appears under its name only once it is whole."""
-        draft = self._path(f"{name}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a file or folder that this run has finished writing its final name."""
+        self._system.mkdirs(self._path(name).getParent())
+        if not self._system.rename(self._path(draft), self._path(name)):
             raise OSError(f"could not publish {self._folder}/{name}")

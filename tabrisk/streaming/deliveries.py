@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tabrisk.frames import all_of_type, named, sums
 from tabrisk.sellers import FILE_LAYOUT
 from tabrisk.sources.deliveries import IS_UNREADABLE, Ingested
-from tabrisk.sources.releases import latest_release, new_release, published_releases
+from tabrisk.sources.releases import new_release
 from tabrisk.sources.storage import Files, output_folder
 from tabrisk.sources.tables import stream_table
-from tabrisk.streaming.runner import batch_by_batch, catch_up, result_so_far
+from tabrisk.streaming.runner import batch_by_batch, batch_folder, catch_up, result_before, result_so_far
 
 _COUNTS = ("n_files", "n_skipped", "n_unreadable", "n_records")
 _ACCOUNTS = f"municipio_id BIGINT, {all_of_type('BIGINT', _COUNTS)}, last_delivered_at TIMESTAMP_NTZ"
@@ -32,28 +32,26 @@ def _updated(accounts: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def file_ingester(files: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Publish one release per batch: its records, its quarantine, and all ``accounts`` brought up to date."""
+    """Add each batch to the table ``records`` as one partition, and publish its quarantine and the new ``accounts``."""
 
     def take(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_release(spark, out_dir)
-        if previous and previous.notes["batch_id"] == batch_id:
-            return
-        with new_release(spark, out_dir) as release:
-            ingested = Ingested.of(batch, FILE_LAYOUT).write_to(release)
-            release.write(accounts=_updated(result_so_far(spark, out_dir, "accounts", _ACCOUNTS), ingested.files()))
-            release.notes["batch_id"] = batch_id
+        with new_release(spark, batch_folder(out_dir, batch_id)) as release:
+            ingested = Ingested.write(batch, FILE_LAYOUT, release)
+            accounts = result_before(spark, out_dir, batch_id, "accounts", _ACCOUNTS)
+            release.write(accounts=_updated(accounts, ingested.files()))
+            # The partition appears in one step, so a batch that comes again either finds it whole or not at all.
+            output, partition = Files(spark, out_dir), f"records/batch_id={batch_id}"
+            draft = f"{release.path('ingested')}/part=records".removeprefix(f"{out_dir}/")
+            if output.exists(draft) and not output.exists(partition):
+                output.publish(draft, partition)
 
     return batch_by_batch(files, out_dir, take)
 
 
 def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records of all batches so far, as one table."""
-    tables = [release.path("ingested") for release in published_releases(spark, out_dir)]
-    parts = [f"{table}/part=records" for table in tables if Files(spark, table).exists("part=records")]
-    if not parts:
-        raise FileNotFoundError(f"no record has been ingested into {out_dir}")
-    return Ingested(spark.read.parquet(*parts).withColumn("part", F.lit("records")), FILE_LAYOUT).records()
+    """The records of all batches so far. They lie in one Parquet table, partitioned by ``batch_id``."""
+    return spark.read.parquet(f"{out_dir}/records").select("file_id", "municipio_id", "record_no", *FILE_LAYOUT.columns)
 
 
 def ingest_files_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ These streams keep none: they look requests up in the day partitions of the log
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabrisk.frames import named
+from tabrisk.frames import named, sums
 from tabrisk.operators import forms, scoring
 from tabrisk.operators.scoring import Bundle
 from tabrisk.plans.inputs import load_bundle
@@ -19,9 +20,9 @@ from tabrisk.sources.dated_log import DatedLog
 from tabrisk.sources.releases import new_release
 from tabrisk.sources.storage import output_folder
 from tabrisk.sources.tables import stream_table
-from tabrisk.streaming.runner import batch_by_batch, catch_up, result_so_far
+from tabrisk.streaming.runner import batch_by_batch, batch_folder, catch_up, result_before, result_so_far
 
-_OUTCOMES = "request_id BIGINT, prediction STRING, was_unknown BOOLEAN, request_date DATE"
+_OUTCOMES = "request_id BIGINT, prediction STRING, was_unknown BOOLEAN, batch_id BIGINT, request_date DATE"
 _DAYS = (
     "request_date DATE, n_requests BIGINT, n_rejected BIGINT, n_alto BIGINT, n_bajo BIGINT, "
     "n_unknown BIGINT, alto_share DOUBLE, unknown_share DOUBLE"
@@ -48,17 +49,17 @@ def score_requests_stream(
     return RequestLog(spark, out_dir).results()
 
 
-def _daily_figures(outcomes: DataFrame) -> DataFrame:
-    figures = named(
-        n_requests="count(*)",
-        n_rejected="count_if(prediction IS NULL)",
-        n_alto=f"count_if(prediction = '{HIGH}')",
-        n_bajo=f"count_if(prediction = '{LOW}')",
-        n_unknown="count_if(was_unknown)",
-        alto_share=f"avg(int(prediction = '{HIGH}'))",
-        unknown_share="avg(int(was_unknown))",
-    )
-    return outcomes.groupBy("request_date").agg(*figures)
+def _updated(days: DataFrame, outcomes: DataFrame) -> DataFrame:
+    counts = {
+        "n_requests": "1",
+        "n_rejected": "int(prediction IS NULL)",
+        "n_alto": f"int(prediction <=> '{HIGH}')",
+        "n_bajo": f"int(prediction <=> '{LOW}')",
+        "n_unknown": "int(was_unknown IS TRUE)",
+    }
+    entries = days.select("request_date", *counts).unionByName(outcomes.select("request_date", *named(**counts)))
+    shares = named(**{f"{name}_share": f"try_divide(n_{name}, n_alto + n_bajo)" for name in ("alto", "unknown")})
+    return entries.groupBy("request_date").agg(*sums(*counts)).select("*", *shares)
 
 
 def _outcomes(requests: DataFrame, bundle: Bundle) -> DataFrame:
@@ -72,16 +73,18 @@ def _outcomes(requests: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def request_monitor(requests: DataFrame, bundle: Bundle, out_dir: str) -> DataStreamWriter:
-    """Keep the table ``days`` current. A batch recounts the days that it touches, and only those."""
+    """Keep the table ``days`` current, by adding to it the requests that each batch is the first to bring.
 
-    def take(batch: DataFrame, _: int) -> None:
-        spark, arrived = batch.sparkSession, _outcomes(batch, bundle)
+    The log notes that batch beside each request, so a batch that comes again finds the same ones to be new.
+    """
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        spark, arrived = batch.sparkSession, _outcomes(batch, bundle).withColumn("batch_id", F.lit(batch_id))
         log = DatedLog(spark, f"{out_dir}/outcomes", _OUTCOMES, key="request_id", day="request_date")
         log.add(arrived)
-        touched = arrived.select("request_date").distinct()
-        untouched = result_so_far(spark, out_dir, "days", _DAYS).join(touched, "request_date", "left_anti")
-        with new_release(spark, out_dir) as release:
-            release.write(days=_daily_figures(log.read_days_of(arrived)).unionByName(untouched))
+        new = log.read_around(arrived).where(F.col("batch_id") == batch_id)
+        with new_release(spark, batch_folder(out_dir, batch_id)) as release:
+            release.write(days=_updated(result_before(spark, out_dir, batch_id, "days", _DAYS), new))
 
     return batch_by_batch(requests, out_dir, take)
 

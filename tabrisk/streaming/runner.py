@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabrisk.frames import local_table
-from tabrisk.sources.releases import latest_release
+from tabrisk.sources.releases import latest_release, read_output
+from tabrisk.sources.storage import Files
 
 
 def batch_by_batch(
@@ -21,7 +22,21 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def batch_folder(out_dir: str, batch_id: int) -> str:
+    """Each batch publishes in a folder named after it, so that the next one finds it without listing any others."""
+    return f"{out_dir}/batches/{batch_id:010d}"
+
+
+def result_before(spark: SparkSession, out_dir: str, batch_id: int, table: str, schema: str) -> DataFrame:
+    """A stream's result table as the batch before this one left it."""
+    if batch_id == 0:
+        return local_table(spark, [], schema)
+    return read_output(spark, batch_folder(out_dir, batch_id - 1), table)
+
+
 def result_so_far(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """A stream's result table, which is empty until its first batch is through."""
-    release = latest_release(spark, out_dir)
-    return release.read(table) if release else local_table(spark, [], schema)
+    for name in reversed(Files(spark, f"{out_dir}/batches").names()):
+        if release := latest_release(spark, f"{out_dir}/batches/{name}"):
+            return release.read(table)
+    return local_table(spark, [], schema)

@@ -16,7 +16,7 @@ from tabrisk.sources.bundles import SERVED
 from tabrisk.sources.releases import new_release
 from tabrisk.sources.storage import output_folder
 from tabrisk.sources.tables import stream_table
-from tabrisk.streaming.runner import batch_by_batch, catch_up, result_so_far
+from tabrisk.streaming.runner import batch_by_batch, batch_folder, catch_up, result_so_far
 
 _LEVELS = "municipio_id BIGINT, n BIGINT, n_alto BIGINT, median_score DOUBLE"
 _ACCURACY = f"municipio_id BIGINT, {all_of_type('BIGINT', CONFUSION.cells)}, accuracy DOUBLE, weighted_f1 DOUBLE"
@@ -47,8 +47,8 @@ def level_counter(records: DataFrame, out_dir: str) -> DataStreamWriter:
         .transform(count_rows, *keys)
     )
 
-    def publish(state: DataFrame, _: int) -> None:
-        with new_release(state.sparkSession, out_dir) as release:
+    def publish(state: DataFrame, batch_id: int) -> None:
+        with new_release(state.sparkSession, batch_folder(out_dir, batch_id)) as release:
             release.write(counts=state)
             release.write(levels=_levels(release.read("counts")))
 
@@ -66,8 +66,8 @@ def case_evaluator(visits: DataFrame, bundle: Bundle, out_dir: str) -> DataStrea
     """Keep the table ``accuracy`` current: per municipality the confusion counts and what follows from them."""
     counts = scoring.score(visits.where(one_of(LEVEL, LEVELS)), bundle).groupBy("municipio_id").agg(*CONFUSION.counts())
 
-    def publish(state: DataFrame, _: int) -> None:
-        with new_release(state.sparkSession, out_dir) as release:
+    def publish(state: DataFrame, batch_id: int) -> None:
+        with new_release(state.sparkSession, batch_folder(out_dir, batch_id)) as release:
             measures = named(accuracy=CONFUSION.accuracy, weighted_f1=CONFUSION.weighted("f1"))
             release.write(accuracy=state.select("*", *measures))
 

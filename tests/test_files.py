@@ -1,17 +1,21 @@
 """Delimited files against a character-by-character reader."""
 
+import math
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tabrisk.operators import lookup
+from tabrisk.frames import local_table
+from tabrisk.operators import lookup, search
 from tabrisk.plans import browsing, ingestion, serving
 from tabrisk.plans.serving_sql import SCORE_CASES
-from tabrisk.sellers import ANSWERS, FEATURES, FILE_LAYOUT
+from tabrisk.sellers import ANSWERS, FEATURES, FILE_LAYOUT, MONTHS
 from tabrisk.sources import deliveries
-from tabrisk.sources.releases import Release, read_output
-from tabrisk.sources.tables import read_table
+from tabrisk.sources.releases import Release, new_release, read_output
+from tabrisk.sources.tables import SCHEMAS, read_table
 from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, run_sql, settings
 
@@ -82,10 +86,10 @@ def test_random_noise_and_a_huge_cell(spark, tmp_path):
 @pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(150, 2**25), (700, 0), (2**27, 2**25)])
 def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(lookup, "HEAVY_KEYS", 5)
     rng = random.Random(7)
     contents = [odd_tables.delimited_file(rng, 6) for _ in range(12)] + [_noise(rng, 400) for _ in range(15)]
     contents += [b"\n" * 400 + b'N;EDAD\n1;"' + b"spans many splits\n\n" * 60 + b'"\n2;"a\n' + b"b" * 500 + b'";\n3;x']
+    contents += [b'"a\nb",N,"EDAD\r\n"\n7,8,9\n', b'"' + b"long name\n" * 90 + b'"\tN\n\n"x\ny"\t4', b"", b"\n"]
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "notes.txt").write_text("N,EDAD\n1,2\n")
     for i, content in enumerate(contents):
@@ -104,6 +108,33 @@ def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, monkeypat
     ).count() == 1
 
 
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
+    endless_header = b'N,"' + b"x\n" * 40_000 + b'"\n1,2'
+    contents = {"_2025.csv": b"N\n1", "empty.csv": b"", "fine.csv": b"N\n2", "long.csv": endless_header, "_log": b"x"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    expected = {"_2025.csv": "hidden_name", "empty.csv": "no_header", "fine.csv": "ok"}
+
+    parsed = deliveries.parse(deliveries.read_folder(spark, str(tmp_path), 1), FILE_LAYOUT)
+    assert dict(parsed.select("file_name", "status").collect()) == expected | {"long.csv": "ok", "_log": "skipped"}
+    assert [row.n for row in ingestion.ingest_export(spark, str(tmp_path), tmp_path / "_out").collect()] == [2]
+    files = read_output(spark, tmp_path / "_out", "files").selectExpr("substring_index(path, '/', -1)", "status")
+    assert dict(files.collect()) == expected | {"long.csv": "long_header"}
+
+
+@pytest.mark.parametrize("large_file_bytes", [1000, deliveries.LARGE_FILE_BYTES])
+def test_delivered_bytes_are_scanned_once(spark, odd_dir, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", large_file_bytes)
+    monkeypatch.setattr(deliveries, "RECORDS_PER_CHUNK", 3)
+    files, reads = read_table(spark, odd_dir, "survey_files"), spark.sparkContext.accumulator(0)
+    watched = files.withColumn("content", F.udf(lambda content: reads.add(1) or content, "binary")("content"))
+    with new_release(spark, tmp_path) as release:
+        deliveries.Ingested.write(watched, FILE_LAYOUT, release)
+    assert reads.value == files.count()
+    deliveries.explode_records(deliveries.parse(watched, FILE_LAYOUT)).collect()
+    assert reads.value == 2 * files.count()
+
+
 def test_header_check(spark, data_dir):
     expected = []
     for row, file in brute_force.read_files(data_dir):
@@ -142,12 +173,64 @@ def test_column_types(spark, data_dir):
     assert_same_rows(ingestion.infer_file_column_types(spark, data_dir).collect(), expected)
 
 
-def test_folder_view(spark, data_dir, tmp_path):
+def _picked_files(data_dir) -> dict[int, tuple[int, brute_force.File]]:
     files = sorted(
         brute_force.read_files(data_dir),
         key=lambda pair: (pair[1].status == "skipped", pair[0]["file_name"], pair[0]["file_id"]),
     )
-    picked = {row["municipio_id"]: (row["file_id"], file) for row, file in reversed(files)}
+    return {row["municipio_id"]: (row["file_id"], file) for row, file in reversed(files)}
+
+
+def _page_of(file: brute_force.File, view: dict) -> list[tuple]:
+    """The position, number of matches, record number and cells of each row on a search's page."""
+    shown = [[(brute_force.present(cell) or "").strip() for cell in record] for record in file.records]
+    words = (view["search_text"] or "").lower().split()
+    matches = [row for row in enumerate(shown, 1) if all(any(word in c.lower() for c in row[1]) for word in words)]
+    wanted, meanings = view["order_column"], [FILE_LAYOUT.headers.get(name) for name in file.header or []]
+    columns = [i for i, name in enumerate(meanings) if wanted and (name == wanted or file.header[i] == wanted.upper())]
+
+    def sort_key(match: tuple):
+        if not columns:
+            return match[0]
+        cell, meaning = match[1][columns[0]], meanings[columns[0]]
+        if meaning in ("n", "edad"):
+            return -math.inf if brute_force.number(cell) is None else brute_force.number(cell)
+        return (MONTHS.index(cell) if cell in MONTHS else -1) if meaning == "mes_de_radicacion" else cell.lower()
+
+    matches.sort(key=sort_key, reverse=bool(view["descending"]))
+    size = view["page_size"] if view["page_size"] in (10, 20, 30, 50, 100) else 10
+    stop = size * max(view["page_no"] or 1, 1)
+    return [(position, len(matches), *match) for position, match in enumerate(matches, 1)][stop - size : stop]
+
+
+@pytest.mark.parametrize("shallow_rows", [10, search.SHALLOW_ROWS])
+def test_searching_each_folder_by_its_own_columns(spark, data_dir, monkeypatch, shallow_rows):
+    monkeypatch.setattr(search, "SHALLOW_ROWS", shallow_rows)
+    columns = {None: "sector", -1: "Barrio", -2: "n"}
+    extra = local_table(spark, [(i, "", name, True, 20, 1) for i, name in columns.items()], SCHEMAS["saved_searches"])
+    searches = read_table(spark, data_dir, "saved_searches").union(extra)
+    assert_same_rows(
+        browsing.search_folders(searches, read_table(spark, data_dir, "survey_files")).collect(),
+        [
+            (view.search_id, town, position, n_matches, file_id, record_no, len(file.records), cells)
+            for view, (town, (file_id, file)) in product(searches.collect(), _picked_files(data_dir).items())
+            for position, n_matches, record_no, cells in _page_of(file, view.asDict())
+        ],
+    )
+
+
+def test_searching_folders_on_storage(spark, tmp_path):
+    texts = ["Punto fijo;Nº\nzona b;1\nZONA C;2\nplaza;3\nZona a;4", "punto_fijo,N\nzona b\nzona a"]
+    for town, text in enumerate(texts):
+        (tmp_path / str(town)).mkdir()
+        (tmp_path / str(town) / "sellers.csv").write_text(text)
+    searches = local_table(spark, [(1, "zona", " punto FIJO", True, 10, 1)], SCHEMAS["saved_searches"])
+    found = browsing.search_folders(searches, {town: f"{tmp_path}/{town}" for town in (0, 1)})
+    assert [row.record_no for row in sorted(found.collect())] == [2, 1, 4, 2, 1]
+
+
+def test_folder_view(spark, data_dir, tmp_path):
+    picked = _picked_files(data_dir)
     assert_same_rows(
         browsing.browse_data_folders(spark, data_dir, tmp_path).collect(),
         [

@@ -8,7 +8,7 @@ import pytest
 
 from tabrisk.cli import all_jobs
 from tabrisk.errors import ClassCountError
-from tabrisk.operators import lookup, profiling, search
+from tabrisk.operators import lookup, profiling, search, selection
 from tabrisk.session import concurrently
 from tests.support import assert_matches_sql
 
@@ -43,6 +43,7 @@ def test_job_matches_its_sql(spark, medium_dir, odd_dir, empty_dir, name):
         "encode_survey",
         "decode_survey",
         "fit_encoders",
+        "prepare_survey_dataset",
         "one_hot_survey",
         "cleaning_audit",
         "vulnerability_profiles",
@@ -53,7 +54,8 @@ def test_job_matches_its_sql(spark, medium_dir, odd_dir, empty_dir, name):
 def test_result_is_the_same_beyond_the_size_limits(spark, odd_dir, monkeypatch, name, broadcast_bytes):
     monkeypatch.setattr(profiling, "HEAD_SIZE", 3)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(lookup, "HEAVY_KEYS", 2)
+    monkeypatch.setattr(lookup, "SMALLEST_PIECE", 2)
+    monkeypatch.setattr(selection, "SAMPLE_ROWS", 100)
     monkeypatch.setattr(search, "SHALLOW_ROWS", 10)
     job, sql = JOBS[name]
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)

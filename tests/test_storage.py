@@ -14,9 +14,10 @@ from tabrisk.plans import monitoring, monitoring_sql, serving, serving_sql
 from tabrisk.plans.inputs import encoded_cases, load_bundle
 from tabrisk.sources.bundles import BundleStore
 from tabrisk.sources.dated_log import DatedLog
+from tabrisk.sources.keyed_table import KeyedTable
 from tabrisk.sources.releases import new_release, read_output
 from tabrisk.sources.storage import output_folder, shared_folder
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, work_done
 
 
 def test_readers_see_the_last_complete_release(spark, tmp_path):
@@ -33,8 +34,9 @@ def test_default_output_goes_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in output_folder(spark, None)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(TabriskError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
@@ -51,6 +53,29 @@ def test_a_log_holds_each_key_once_even_after_a_killed_write(spark, tmp_path):
     assert_same_rows(log.read().collect(), first + second[2:])
 
 
+def test_a_small_late_batch_shuffles_none_of_the_log(spark, tmp_path):
+    log = DatedLog(spark, str(tmp_path), "id BIGINT, day DATE", key="id", day="day")
+    entry = ("id", "date_add(DATE '2025-03-01', int(id % 7)) AS day")
+    log.add(spark.range(0, 100_000, 2).selectExpr(*entry))
+    with work_done(spark) as work:
+        log.add(spark.range(0, 100_000, 2501).selectExpr(*entry))
+    assert work["rows_written"] == 20 and work["rows_shuffled"] < 300
+    assert log.read().count() == log.read().distinct().count() == 50_020
+
+
+def test_a_merge_writes_no_more_than_its_batch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), key=("town", "n"), version=("version",))
+    table.merge(spark.range(20_000).selectExpr("id % 900 AS town", "id AS n", "2 AS version"))
+    batch = spark.range(0, 20_100, 67).selectExpr("id % 900 AS town", "id AS n", "int(1 + 2 * (id % 2)) AS version")
+    with work_done(spark) as work:
+        table.merge(batch.union(batch))
+    assert work["rows_written"] == 300 and work["bytes_read"] == 0
+
+    for _ in range(2):
+        assert dict(table.read().groupBy("version").count().collect()) == {2: 20_000 - 149, 3: 150}
+        table.compact()
+
+
 def test_scoring_again_logs_and_rejects_no_request_twice(spark, odd_dir, tmp_path):
     serving.score_requests(spark, odd_dir, tmp_path)
     assert_matches_sql(

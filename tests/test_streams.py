@@ -63,6 +63,7 @@ def test_each_delivered_file_is_ingested_once(spark, run_in_three_deliveries, od
     columns = {town: list(zip(*own)) for town, own in entries.items()}
     assert_same_rows(accounts.collect(), [(town, *map(sum, own[:4]), max(own[4])) for town, own in columns.items()])
     assert_same_rows(deliveries.ingested_records(spark, tmp_path / "out").collect(), brute_force.ingested_rows(odd_dir))
+    assert {row.batch_id for row in spark.read.parquet(f"{tmp_path}/out/records").collect()} == {0, 1, 2}
 
 
 def test_the_monitor_keeps_days_that_a_batch_does_not_touch(spark, odd_dir, tmp_path):

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from tabrisk.errors import BundleNotFoundError, ClassCountError, MissingFeatureError
+from tabrisk.operators import tuning
 from tabrisk.operators.evaluation import Evaluation
-from tabrisk.plans import preparation, preparation_sql, retraining, training
-from tabrisk.sellers import ANSWERS
+from tabrisk.plans import preparation, preparation_sql, retraining, serving, serving_sql, training
+from tabrisk.plans.inputs import load_bundle
+from tabrisk.sellers import ANSWERS, FEATURES, RULES
 from tabrisk.sources.bundles import BundleStore
 from tabrisk.sources.deliveries import read_folder
 from tabrisk.sources.releases import latest_release, read_output
@@ -108,6 +110,92 @@ def test_a_failed_stage_publishes_nothing(spark, small_dir, tmp_path, monkeypatc
         BundleStore(spark, str(tmp_path)).load("survey")
 
 
+def test_forms_are_scored_by_the_model_that_was_just_trained(spark, medium_dir, tmp_path, monkeypatch):
+    found = training.train_and_serve(spark, medium_dir, tmp_path).collect()
+    valid = [row[0] for row in run_sql(serving_sql.SCORE_REQUESTS, medium_dir)[1]]
+    assert sorted(row.request_id for row in found) == sorted(valid)
+
+    store, sent = BundleStore(spark, str(tmp_path)), table_rows(medium_dir, "form_requests")
+    bundle, requests, follows_rule = store.load(store.served_name()), {row["request_id"]: row for row in sent}, []
+    for row in found:
+        request, scaler = requests[row.request_id], bundle.encoding.scaler
+        values = {flag: request[flag] is not None for flag in FEATURES.flags}
+        values["edad"] = (int(request["edad"]) - scaler.mean) / scaler.std
+        for name, encoder in bundle.encoding.encoders.items():
+            values[name] = dict(map(reversed, enumerate(encoder.classes))).get(request[name].strip().upper())
+        margin = np.dot([values[name] or 0 for name in FEATURES.names], bundle.weights) + bundle.intercept
+        assert row[2:6] == pytest.approx([values[name] or 0 for name in row.__fields__[2:6]])
+        assert (row.margin, row.p_bajo) == pytest.approx((margin, np.exp(-np.logaddexp(0, -margin))))
+        assert row.was_unknown == (None in values.values())
+        if 18 <= int(request["edad"]) <= 90:
+            follows_rule.append((row.prediction == "Alto") == any(map(values.get, RULES.score_parts)))
+    assert np.mean(follows_rule) >= 0.97
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Evaluation, "write_to", lambda *_: 1 / 0)
+        training.train_and_serve(spark, medium_dir, tmp_path, features=["discapacidad"])
+    assert store.load(store.served_name()) == bundle
+    assert_same_rows(training.train_and_serve(spark, medium_dir, tmp_path, features=["discapacidad"]).collect(), found)
+    assert store.load(store.served_name()).terms == ("discapacidad",)
+
+
+def test_training_chosen_features_from_a_folder_that_lacks_columns(spark, odd_dir, tmp_path, caplog):
+    rng, folder = random.Random(3), tmp_path / "data"
+    folder.mkdir()
+    # Made-up sellers in two dialects. The second file has no record numbers.
+    sellers = [(rng.choice("FM"), rng.randrange(20, 80), rng.choice(["SI"] + ["NO"] * 8)) for _ in range(200)]
+    numbered = [f"{i};{gender};{age};{flag}" for i, (gender, age, flag) in enumerate(sellers[:100])]
+    (folder / "a.csv").write_text("\n".join(["Nº;Género;Edad;Persona en discapacidad", *numbered]), encoding="latin1")
+    unnumbered = [f"{gender},{age},{flag}" for gender, age, flag in sellers[100:]]
+    (folder / "b.csv").write_text("\n".join(["GENERO,EDAD,PERSONA_EN_DISCAPACIDAD", *unnumbered]))
+
+    with pytest.raises(MissingFeatureError, match="lgbtiq.*available.*discapacidad"):
+        training.train_on_export(spark, str(folder), features=["edad", "lgbtiq"])
+    rated = training.train_on_export(spark, str(folder), tmp_path / "out", features=["edad", "genero"]).collect()
+    assert "column resguardo_indigena is absent" in caplog.text
+    assert Counter(row.split for row in rated) == {"train": 160, "test": 40}
+    bundle, ages = BundleStore(spark, f"{tmp_path}/out").load("survey"), [age for _, age, _ in sellers]
+    expected = [
+        (
+            i if i < 100 else None,
+            "Alto" if age > 60 or flag == "SI" else "Bajo",
+            np.dot([(age - np.mean(ages)) / np.std(ages), gender == "M"], bundle.weights) + bundle.intercept,
+        )
+        for i, (gender, age, flag) in enumerate(sellers)
+    ]
+    assert bundle.terms == ("edad", "genero")
+    assert_same_rows([(row.record_id, row.nivel, row.margin) for row in rated], expected)
+
+    requests = read_table(spark, odd_dir, "form_requests")
+    scored = training.train_and_score(str(folder), requests, tmp_path / "served", ["edad", "genero"]).collect()
+    assert scored and all(row.nacionalidad is None and row.edad is not None for row in scored)
+    assert_same_rows(read_output(spark, tmp_path / "served", "rated").drop("row_no").collect(), rated)
+
+
+def test_validation_folds_stay_out_of_encoding_and_oversampling(spark, odd_dir, tmp_path, monkeypatch):
+    seen = {}
+
+    def watched(fitting, validation, features, search=tuning.grid_search_on_samples):
+        seen.update(fitting=fitting.collect(), validation=validation.collect())
+        return search(fitting, validation, features)
+
+    monkeypatch.setattr(tuning, "grid_search_on_samples", watched)
+    rated = retraining.train_without_leakage(spark, odd_dir, tmp_path).collect()
+    for fold in range(5):
+        fitting = [row for row in seen["fitting"] if row.sample == fold]
+        real = [row for row in fitting if row.case_id is not None]
+        held_out = {row.case_id for row in seen["validation"] if row.sample == fold}
+        assert held_out and not held_out & {row.case_id for row in real}
+        ages, codes = [row.edad for row in real], {row.producto_que_vende for row in real}
+        assert (np.mean(ages), np.std(ages)) == pytest.approx((0, 1), abs=1e-9) and codes == set(range(len(codes)))
+        parents = {parent for row in fitting if row.case_id is None for parent in (row.base_id, row.neighbour_id)}
+        assert parents and max(parents) < sum(row.nivel == "Alto" for row in real)
+
+    scored = serving.score_cases(spark, odd_dir, BundleStore(spark, str(tmp_path)).load("cases")).collect()
+    served = {row.case_id: row.p_bajo for row in scored}
+    assert [served[row.case_id] for row in rated] == pytest.approx([row.p_bajo for row in rated])
+
+
 def test_test_cases_do_not_shape_the_leak_free_model(spark, medium_dir, tmp_path):
     cases = brute_force.encoded_cases(medium_dir)
     rows = retraining.train_without_leakage(spark, medium_dir).collect()
@@ -147,9 +235,25 @@ def test_a_model_is_promoted_only_if_it_is_better(spark, odd_dir, tmp_path):
     )
     assert brute_force.weighted_f1(y[test], new[test] > 0.5) > brute_force.weighted_f1(y[test], current[test] > 0.5)
     assert all(row.promoted for row in rows)
+    assert_same_rows(
+        read_output(spark, tmp_path, "test_metrics").select("model", "accuracy", "weighted_f1").collect(),
+        [
+            (name, (y == (p_bajo > 0.5))[test].mean(), brute_force.weighted_f1(y[test], p_bajo[test] > 0.5))
+            for name, p_bajo in {"new": new, "current": current}.items()
+        ],
+    )
 
     store = BundleStore(spark, str(tmp_path))
     promoted = store.served_name()
     rerun = retraining.retrain_and_promote(spark, odd_dir, tmp_path).collect()
     assert cases.in_order(rerun, "p_bajo_current") == pytest.approx(new)
     assert not rerun[0].promoted and store.served_name() == promoted
+
+
+def test_a_retraining_that_stops_midway_leaves_the_old_model_served(spark, odd_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(retraining, "_test_metrics", lambda *_: 1 / 0)
+        retraining.retrain_and_promote(spark, odd_dir, tmp_path)
+    store = BundleStore(spark, str(tmp_path))
+    assert store.load(store.served_name()) == load_bundle(spark, odd_dir, "current")
+    assert retraining.retrain_and_promote(spark, odd_dir, tmp_path).head().promoted
