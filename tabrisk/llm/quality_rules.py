@@ -7,6 +7,7 @@ fixed sequence needs no correction within a stratum, and Bonferroni's correction
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ POOL = "all"
 _OFF = 100
 # The proposals in testing order: how many caught bad documents make up for a rejected good one, and where the
 # cutoff lies in the gap between the good and the bad.
-_PROPOSALS = ((64, 1 / 2), (64, 1 / 4), (16, 1 / 4), (16, 1 / 8), (4, 1 / 8))
+_PROPOSALS = tuple(product((64, 16, 8, 4, 2), (1 / 2, 1 / 4)))
 _IS_OVER = "zip_with(percentages, cutoffs, (share, cutoff) -> share > cutoff)"
 
 
@@ -65,7 +66,8 @@ def _propose(histogram: pd.DataFrame) -> pd.DataFrame:
         best = np.flatnonzero(gain == gain.max())
         return int(best[int(place_in_gap * len(best))]) if gain.max() > 0 else _OFF
 
-    candidates = [[cutoff(gain, place) for gain in caught - price * lost] for price, place in _PROPOSALS]
+    # Each rule is charged one loss more than was seen, so a rule that catches little joins only the later candidates.
+    candidates = [[cutoff(gain, place) for gain in caught - price * (lost + 1)] for price, place in _PROPOSALS]
     return pd.DataFrame([(histogram["stratum"][0], candidates, (good + bad)[0].sum())])
 
 
