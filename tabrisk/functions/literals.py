@@ -21,6 +21,11 @@ def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def plain_name(text: str) -> str:
+    """A part of a column name that stands for a text and needs no quoting."""
+    return re.sub(r"[^a-z0-9]", lambda other: f"_{ord(other[0]):x}_", text.lower())
+
+
 def literal(value) -> str:
     """SQL for a Python constant. Text is safe to pass whatever it holds: it is never interpreted."""
     if value is None:

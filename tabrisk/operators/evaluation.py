@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from tabrisk.frames import sums
 from tabrisk.functions.literals import literal, stacked
 from tabrisk.operators import curves, densities
-from tabrisk.operators.metrics import CONFUSION, MEASURES
+from tabrisk.operators.metrics import MEASURES, Confusion
 from tabrisk.operators.profiling import Histogram, class_histograms
-from tabrisk.rules import HIGH, LEVEL, LOW
+from tabrisk.rules import TARGET, Target
 from tabrisk.session import concurrently
 from tabrisk.sources.releases import Release
 
-IS_POSITIVE = f"{LEVEL} = '{LOW}'"
-SCORE = "p_bajo"
 REPORT_TABLES = (
     "metrics",
     "confusion_matrix",
@@ -27,55 +25,62 @@ REPORT_TABLES = (
 )
 
 
-def measure_groups(scored: DataFrame, by: Sequence[str], counted: Sequence[str] = ()) -> DataFrame:
+def measure_groups(
+    scored: DataFrame, by: Sequence[str], counted: Sequence[str] = (), target: Target = TARGET
+) -> DataFrame:
     """Per group: the confusion counts, the exact ``auc``, and how often each ``counted`` column is true."""
-    also = [*CONFUSION.counts(), *(F.count_if(name).alias(name) for name in counted)]
-    steps = curves.threshold_steps(scored, SCORE, IS_POSITIVE, by, also)
-    return steps.groupBy(*by).agg(*CONFUSION.sums(), curves.auc(), *sums(*counted))
+    confusion = Confusion(target.levels, target.column)
+    also = [*confusion.counts(), *(F.count_if(name).alias(name) for name in counted)]
+    steps = curves.threshold_steps(scored, target.score, target.is_positive, by, also)
+    return steps.groupBy(*by).agg(*confusion.sums(), curves.auc(), *sums(*counted))
 
 
 class Evaluation:
     """Report tables for rows with a true level, a prediction and a probability; each counts ``weight`` times."""
 
-    def __init__(self, scored: DataFrame, weight: str = "1"):
+    def __init__(self, scored: DataFrame, weight: str = "1", target: Target = TARGET):
         self._scored = scored
         self._weight = weight
+        self._target = target
+        self._confusion = Confusion(target.levels, target.column)
         self._spark = scored.sparkSession
 
     @cached_property
     def _counts(self) -> DataFrame:
-        return CONFUSION.tally(self._scored, self._weight)
+        return self._confusion.tally(self._scored, self._weight)
 
     @cached_property
     def _steps(self) -> DataFrame:
-        cells = CONFUSION.counts(self._weight)
-        return curves.threshold_steps(self._scored, SCORE, IS_POSITIVE, also=cells, weight=self._weight)
+        cells, target = self._confusion.counts(self._weight), self._target
+        return curves.threshold_steps(self._scored, target.score, target.is_positive, also=cells, weight=self._weight)
 
     @cached_property
     def _values(self) -> dict[str, Histogram]:
-        return class_histograms(self._scored, SCORE, LEVEL, self._weight)
+        return class_histograms(self._scored, self._target.score, self._target.column, self._weight)
 
     def metrics(self) -> DataFrame:
-        weighted = ((literal(name), CONFUSION.weighted(name)) for name in MEASURES)
-        rows = [("'accuracy'", CONFUSION.accuracy), *weighted, ("'auc'", "auc")]
-        return self._steps.agg(*CONFUSION.sums(), curves.auc()).select(stacked(rows, ["metric", "value"]))
+        weighted = ((literal(name), self._confusion.weighted(name)) for name in MEASURES)
+        rows = [("'accuracy'", self._confusion.accuracy), *weighted, ("'auc'", "auc")]
+        return self._steps.agg(*self._confusion.sums(), curves.auc()).select(stacked(rows, ["metric", "value"]))
 
     def confusion_matrix(self) -> DataFrame:
-        return CONFUSION.matrix(self._counts)
+        return self._confusion.matrix(self._counts)
 
     def class_report(self) -> DataFrame:
-        return CONFUSION.report(self._counts)
+        return self._confusion.report(self._counts)
 
     def roc_curve(self) -> DataFrame:
         counts, steps = concurrently(self._spark, lambda: self._counts, lambda: self._steps)
-        n_positives, n_negatives = counts.selectExpr(CONFUSION.support(LOW), CONFUSION.support(HIGH)).head()
-        return curves.roc_points(steps, SCORE, n_positives, n_negatives)
+        n_negatives, n_positives = counts.selectExpr(*map(self._confusion.support, self._target.levels)).head()
+        return curves.roc_points(steps, self._target.score, n_positives, n_negatives)
 
     def probability_histogram(self, empty_bins: bool = False) -> DataFrame:
-        return densities.density_histogram(self._scored, SCORE, LEVEL, self._values, empty_bins, self._weight)
+        score, label = self._target.score, self._target.column
+        return densities.density_histogram(self._scored, score, label, self._values, empty_bins, self._weight)
 
     def probability_density(self) -> DataFrame:
-        return densities.kernel_density(self._scored, SCORE, LEVEL, self._values, self._weight)
+        score, label = self._target.score, self._target.column
+        return densities.kernel_density(self._scored, score, label, self._values, self._weight)
 
     def write_to(self, release: Release) -> None:
         """Write every table under the name of its method."""

@@ -123,10 +123,10 @@ class Preparation:
             rows = cleaning.collapse(rows, rule, self.encoders[rule.column])
         return rows
 
-    def labelled(self, names: Sequence[str] = (LOW, HIGH)) -> DataFrame:
+    def labelled(self, names: Sequence[str] = (LOW, HIGH), into: str = LEVEL) -> DataFrame:
         """Cleaned rows with their score, cut at evenly spaced quantiles into the named levels."""
         cuts = self.scores.quantiles(*(Fraction(i, len(names)) for i in range(1, len(names))))
-        return with_score(self.cleaned, self.rules).withColumn(LEVEL, level("score", cuts, names))
+        return with_score(self.cleaned, self.rules).withColumn(into, level("score", cuts, names))
 
     def encoding(self, features: FeatureSet) -> Encoding:
         """The encoders and scaler for the labelled rows."""

@@ -24,7 +24,7 @@ from tabrisk.functions.literals import one_of, position_in, quoted
 from tabrisk.operators import newton
 from tabrisk.operators.lookup import Lookup
 from tabrisk.operators.newton import Penalty
-from tabrisk.rules import LEVEL, LOW
+from tabrisk.rules import TARGET
 from tabrisk.sources.storage import stored
 
 # A group of at most this many rows is fitted inside one task.
@@ -41,7 +41,7 @@ class Problem(NamedTuple):
     """One model to fit: on the rows for which ``among`` holds, for the class for which ``positive`` does."""
 
     penalty: Penalty = Penalty(1.0, "l2")
-    positive: str = f"{LEVEL} = '{LOW}'"
+    positive: str = TARGET.is_positive
     among: str = "true"
 
     def class_counts(self, weight: str) -> tuple[str, str]:

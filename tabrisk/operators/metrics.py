@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.frames import local_table
-from tabrisk.functions.literals import literal, stacked
+from tabrisk.functions.literals import literal, plain_name, quoted, stacked
 from tabrisk.rules import LEVEL, LEVELS
 
 MEASURES = ("precision", "recall", "f1")
@@ -30,7 +30,7 @@ class Confusion:
 
     @staticmethod
     def cell(truth: str, prediction: str) -> str:
-        return f"{truth}_as_{prediction}".lower()
+        return f"{plain_name(truth)}_as_{plain_name(prediction)}"
 
     @property
     def pairs(self) -> list[tuple[str, str]]:
@@ -42,7 +42,7 @@ class Confusion:
 
     def counts(self, weight: str = "1") -> list[Column]:
         """The aggregates that fill the cells; a row counts ``weight`` times."""
-        tests = (f"{self.truth} = {literal(a)} AND {self.prediction} = {literal(b)}" for a, b in self.pairs)
+        tests = (f"{quoted(self.truth)} = {literal(a)} AND {self.prediction} = {literal(b)}" for a, b in self.pairs)
         return [F.expr(f"coalesce(sum(if({test}, {weight}, 0)), 0) AS {cell}") for test, cell in zip(tests, self.cells)]
 
     def sums(self) -> list[Column]:
@@ -81,7 +81,7 @@ class Confusion:
     def matrix(self, counts: DataFrame) -> DataFrame:
         """One row per pair of levels, also for pairs that never occur."""
         rows = [(literal(a), literal(b), self.cell(a, b)) for a, b in self.pairs]
-        return counts.select(stacked(rows, [self.truth, self.prediction, "n"]))
+        return counts.select(stacked(rows, [quoted(self.truth), self.prediction, "n"]))
 
     def report(self, counts: DataFrame) -> DataFrame:
         """Precision, recall, F1 and support of each level, followed by the accuracy and the two averages."""

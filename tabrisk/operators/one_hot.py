@@ -17,6 +17,7 @@ from tabrisk.operators import sparse_logistic
 from tabrisk.operators.encoding import Encoder, code_table
 from tabrisk.operators.logistic import Problem
 from tabrisk.operators.lookup import Lookup
+from tabrisk.rules import TARGET, Target
 
 _WEIGHTS = "slot INT, field STRING, value STRING, weight DOUBLE"
 
@@ -60,10 +61,11 @@ class OneHot:
         # MLlib's description of every single slot would otherwise travel with each task of each iteration.
         return assembled.drop(*self._codes, *vectors, *numbers).withMetadata(into, {})
 
-    def fit(self, rows: DataFrame, others: Sequence[str], c: float = 1.0) -> OneHotModel:
+    def fit(self, rows: DataFrame, others: Sequence[str], c: float = 1.0, target: Target = TARGET) -> OneHotModel:
         """Fit an L2-penalised model to encoded rows, on the indicators and the ``others``. Equal rows are counted."""
         slots = [f"{start} + {quoted(name)}" for name, start in self._starts.items()]
-        dense, (positives, negatives) = list(map(quoted, others)), Problem().class_counts("1")
+        dense = list(map(quoted, others))
+        positives, negatives = Problem(positive=target.is_positive).class_counts("1")
         patterns = rows.groupBy(*map(quoted, self.encoders), *dense)
         counted = patterns.agg(*named(positives=f"sum({positives})", negatives=f"sum({negatives})"))
         weights = sparse_logistic.fit(counted, [*dense, "1"], slots, self.width, c)

@@ -21,7 +21,7 @@ from tabrisk.functions.literals import literal, mapped, quoted
 from tabrisk.operators.encoding import Encoding
 from tabrisk.operators.neighbours import NEIGHBOURS, Neighbourhood, nearest_neighbours
 from tabrisk.operators.ordering import running_totals
-from tabrisk.rules import LEVEL, LEVELS, SEED
+from tabrisk.rules import LEVEL, SEED, TARGET, Target
 from tabrisk.sources.storage import stored
 
 logger = logging.getLogger(__name__)
@@ -41,8 +41,8 @@ class Imbalance(NamedTuple):
     shortfall: int
 
     @classmethod
-    def of(cls, counts: Mapping[str, int]) -> Imbalance:
-        (size, level), (larger, _) = sorted((counts.get(level, 0), level) for level in LEVELS)
+    def of(cls, counts: Mapping[str, int], target: Target = TARGET) -> Imbalance:
+        (size, level), (larger, _) = sorted((counts.get(level, 0), level) for level in target.levels)
         return cls(level, size, larger - size if size >= 2 else 0)
 
     @property
@@ -59,7 +59,9 @@ def _salted(rows: DataFrame, salts: int) -> DataFrame:
     return rows.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))")).hint("merge")
 
 
-def _interpolated(draws: DataFrame, near: Neighbourhood, encoding: Encoding, salts: int, seed: int) -> DataFrame:
+def _interpolated(
+    draws: DataFrame, near: Neighbourhood, encoding: Encoding, salts: int, seed: int, label: str
+) -> DataFrame:
     """Give draws that carry their base's ``id``, ``point`` and ``neighbours`` a partner, and place them between."""
     features, discrete = encoding.features, encoding.discrete_features
     partners = _salted(near.points.selectExpr("sample", "id AS neighbour_id", "point AS partner"), salts)
@@ -73,17 +75,17 @@ def _interpolated(draws: DataFrame, near: Neighbourhood, encoding: Encoding, sal
         draws.withColumn("neighbour_id", F.get("neighbours", pick)["id"])
         .join(partners, ["sample", "neighbour_id", "salt"])
         .withColumn("gap", random_fraction(seed, "gap", *_DRAW))
-        .selectExpr(*_DRAW, LEVEL, "id AS base_id", "neighbour_id", "gap", *map(between, features.names))
+        .selectExpr(*_DRAW, quoted(label), "id AS base_id", "neighbour_id", "gap", *map(between, features.names))
     )
 
 
-def _draw_bases(spark: SparkSession, sample: int, imbalance: Imbalance, seed: int) -> DataFrame:
+def _draw_bases(spark: SparkSession, sample: int, imbalance: Imbalance, seed: int, label: str) -> DataFrame:
     """One row per synthetic row, with the ``position`` of its base among the minority rows."""
     level, size, shortfall = imbalance
     imbalance.warn_if_hopeless()
     return (
         spark.range(1, shortfall + 1, numPartitions=shortfall // _DRAWS_PER_TASK + 1)
-        .selectExpr(f"{sample} AS sample", "id AS synthetic_no", f"{literal(level)} AS {LEVEL}")
+        .selectExpr(f"{sample} AS sample", "id AS synthetic_no", f"{literal(level)} AS {quoted(label)}")
         .withColumn("position", F.pmod(random_key(seed, "base", *_DRAW), size))
     )
 
@@ -95,30 +97,34 @@ def synthesise_samples(
     tie_break: str,
     named_by: str = "position",
     seed: int = SEED,
+    label: str = LEVEL,
 ) -> DataFrame:
     """Balance several training sets at once, which the column ``sample`` tells apart.
 
     ``tie_break`` orders rows with equal features; ``base_id`` and ``neighbour_id`` hold ``named_by``.
     """
-    minority = rows.where(F.col(LEVEL) == mapped("sample", {name: own.level for name, own in imbalances.items()}))
+    levels = {name: own.level for name, own in imbalances.items()}
+    minority = rows.where(F.col(quoted(label)) == mapped("sample", levels))
     near = nearest_neighbours(minority, *encoding.coordinates, tie_break, named_by=named_by, sample="sample")
     salts = max(own.salts for own in imbalances.values())
     draws = (
-        union_all(_draw_bases(rows.sparkSession, sample, own, seed) for sample, own in imbalances.items())
+        union_all(_draw_bases(rows.sparkSession, sample, own, seed, label) for sample, own in imbalances.items())
         .withColumn("salt", F.col("synthetic_no") % salts)
         .join(_salted(near.lists, salts), ["sample", "position", "salt"])
     )
-    return _interpolated(draws, near, encoding, salts, seed)
+    return _interpolated(draws, near, encoding, salts, seed, label)
 
 
-def synthesise(rows: DataFrame, encoding: Encoding, imbalance: Imbalance, key: str, seed: int = SEED) -> DataFrame:
+def synthesise(
+    rows: DataFrame, encoding: Encoding, imbalance: Imbalance, key: str, seed: int = SEED, label: str = LEVEL
+) -> DataFrame:
     """The synthetic rows that balance encoded ``rows``. Each names its two parents by their unique ``key``."""
     one_sample = rows.withColumn("sample", F.lit(0))
-    return synthesise_samples(one_sample, encoding, {0: imbalance}, key, named_by=key, seed=seed).drop("sample")
+    return synthesise_samples(one_sample, encoding, {0: imbalance}, key, key, seed, label).drop("sample")
 
 
 def synthesise_counted(
-    patterns: DataFrame, encoding: Encoding, imbalance: Imbalance, folds: int, seed: int = SEED
+    patterns: DataFrame, encoding: Encoding, imbalance: Imbalance, folds: int, seed: int = SEED, label: str = LEVEL
 ) -> DataFrame:
     """Balance rows that each stand for ``n`` equal ones. The result is counted too, and dealt to the folds in turn.
 
@@ -136,7 +142,7 @@ def synthesise_counted(
     def first_draw(place: str) -> str:
         return f"((CAST({place} AS DECIMAL(19)) * {shortfall} + {start}) div {max(size, 1)})"
 
-    minority = patterns.where(F.col(LEVEL) == level).groupBy(*names).agg(*sums("n"))
+    minority = patterns.where(F.col(quoted(label)) == level).groupBy(*names).agg(*sums("n"))
     line = stored(running_totals(minority, [], [random_key(seed, "line", *names), *names], ["n"]))
 
     places = f"sequence(running_n - n, running_n - n + least(n, {enough}) - 1)"
@@ -147,12 +153,13 @@ def synthesise_counted(
     if salts > 1:
         bases = bases.repartition(shortfall // _DRAWS_PER_TASK + 1, "id", "salt")
     draws = bases.selectExpr("*", f"explode(sequence({first}, {last}, {salts})) AS synthetic_no")
-    drawn = _interpolated(draws.withColumn(LEVEL, F.lit(level)), near, encoding, salts, seed)
+    drawn = _interpolated(draws.withColumn(label, F.lit(level)), near, encoding, salts, seed, label)
 
     def dealt_before(place: str) -> str:
         return f"({first_draw(place)} + {folds - 1} - fold) div {folds}"
 
     by_fold = line.where(f"n > {enough}").selectExpr("*", f"explode(sequence(0, {folds - 1})) AS fold")
     n_copies = f"{dealt_before('running_n')} - {dealt_before(f'running_n - n + {enough}')} AS n"
-    copied = by_fold.selectExpr(f"{literal(level)} AS {LEVEL}", *names, "fold", n_copies)
-    return copied.unionByName(drawn.selectExpr(LEVEL, *names, f"int(synthetic_no % {folds}) AS fold", "1L AS n"))
+    copied = by_fold.selectExpr(f"{literal(level)} AS {quoted(label)}", *names, "fold", n_copies)
+    single = drawn.selectExpr(quoted(label), *names, f"int(synthetic_no % {folds}) AS fold", "1L AS n")
+    return copied.unionByName(single)

@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 from tabrisk.errors import UnusableBundleError
 from tabrisk.frames import computed_once
 from tabrisk.functions import arithmetic, cells
-from tabrisk.functions.literals import mapped, quoted
+from tabrisk.functions.literals import literal, mapped, quoted
 from tabrisk.operators.encoding import Encoding, tidy_inputs
 from tabrisk.operators.logistic import Fit
-from tabrisk.rules import DISPLAY_CLASSES, HIGH, LOW, FeatureSet
+from tabrisk.rules import DISPLAY_CLASSES, TARGET, FeatureSet, Target
 
 VALUE_PREFIX = "_value_"
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A logistic regression for the low level, with the encoding it was trained on. It is always usable."""
+    """A logistic regression for its target, with the encoding it was trained on. It is always usable."""
 
     encoding: Encoding
     terms: tuple[str, ...]
     weights: tuple[float, ...]
     intercept: float
+    target: Target = TARGET
 
     def __post_init__(self):
         scaler = self.encoding.scaler
@@ -41,9 +42,9 @@ class Bundle:
             raise UnusableBundleError(f"the bundle has no encoder for {lacking}")
 
     @classmethod
-    def of(cls, encoding: Encoding, model: Fit) -> Bundle:
+    def of(cls, encoding: Encoding, model: Fit, target: Target = TARGET) -> Bundle:
         """Pack a model that was fitted to all of the encoding's features."""
-        return cls(encoding, encoding.features.names, model.weights, model.intercept)
+        return cls(encoding, encoding.features.names, model.weights, model.intercept, target)
 
     @property
     def term_values(self) -> list[str]:
@@ -90,19 +91,20 @@ def with_margins(rows: DataFrame, features: FeatureSet, bundles: Mapping[str, Bu
     return rows.select(*kept, *bundles)
 
 
-def with_verdict(rows: DataFrame, margin: Column) -> DataFrame:
-    """Add ``margin``, the probabilities ``p_bajo`` and ``p_alto``, and the ``prediction``."""
-    rated = rows.withColumn("margin", margin).withColumn("p_bajo", arithmetic.sigmoid("margin"))
-    return rated.withColumns({"p_alto": F.expr("1 - p_bajo"), "prediction": prediction("margin")})
+def with_verdict(rows: DataFrame, margin: Column, target: Target = TARGET) -> DataFrame:
+    """Add ``margin``, the two probabilities, by default ``p_bajo`` and ``p_alto``, and the ``prediction``."""
+    rated = rows.withColumn("margin", margin).withColumn(target.score, arithmetic.sigmoid("margin"))
+    other = {target.probability(target.negative): F.expr(f"1 - {target.score}")}
+    return rated.withColumns({**other, "prediction": prediction("margin", target)})
 
 
 def score(rows: DataFrame, bundle: Bundle, inputs: Mapping[str, Column] | None = None) -> DataFrame:
     """Add the bundle's verdict and ``was_unknown`` to a table or a stream. The input columns stay as they are."""
-    return with_verdict(with_values(rows, bundle, inputs), bundle.margin()).drop(*bundle.value_columns)
+    return with_verdict(with_values(rows, bundle, inputs), bundle.margin(), bundle.target).drop(*bundle.value_columns)
 
 
-def prediction(margin: str) -> Column:
-    return F.expr(f"if({margin} > 0, '{LOW}', '{HIGH}')")
+def prediction(margin: str, target: Target = TARGET) -> Column:
+    return F.expr(f"if({margin} > 0, {literal(target.positive)}, {literal(target.negative)})")
 
 
 def display_class(level: str) -> Column:

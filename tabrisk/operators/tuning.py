@@ -12,11 +12,11 @@ from tabrisk.frames import computed_once, local_table
 from tabrisk.functions.literals import quoted
 from tabrisk.operators import logistic
 from tabrisk.operators.logistic import Fit, Problem
-from tabrisk.operators.metrics import CONFUSION
+from tabrisk.operators.metrics import Confusion
 from tabrisk.operators.newton import Penalty
 from tabrisk.operators.scoring import prediction
 from tabrisk.operators.splitting import FOLDS
-from tabrisk.rules import LEVEL
+from tabrisk.rules import TARGET, Target
 
 GRID = tuple(Penalty(c, kind) for c in (0.1, 1.0, 10.0, 100.0) for kind in ("l1", "l2"))
 
@@ -56,7 +56,7 @@ class Search:
 
 
 def _validate(
-    rows: DataFrame, features: Sequence[str], fold_fits: Sequence[Sequence[Fit]], weight: str = "1"
+    rows: DataFrame, features: Sequence[str], fold_fits: Sequence[Sequence[Fit]], target: Target, weight: str = "1"
 ) -> list[list[float]]:
     """Each candidate's F1 on each fold, from one scan. A fold without rows scores 0."""
     models = local_table(
@@ -65,13 +65,14 @@ def _validate(
         "fold INT, candidate INT, weights ARRAY<DOUBLE>, intercept DOUBLE",
     )
     margin = " + ".join(["intercept", *(f"weights[{i}] * {quoted(name)}" for i, name in enumerate(features))])
+    confusion, predicted = Confusion(target.levels, target.column), prediction(margin, target).alias("prediction")
     rated = (
         rows.join(F.broadcast(models), "fold")
-        .select("candidate", "fold", LEVEL, prediction(margin).alias("prediction"), F.expr(weight).alias("n"))
+        .select("candidate", "fold", quoted(target.column), predicted, F.expr(weight).alias("n"))
         .transform(computed_once)
         .groupBy("candidate", "fold")
-        .agg(*CONFUSION.counts("n"))
-        .selectExpr("candidate", "fold", CONFUSION.weighted("f1"))
+        .agg(*confusion.counts("n"))
+        .selectExpr("candidate", "fold", confusion.weighted("f1"))
     )
     scores = [[0.0] * len(fold_fits) for _ in fold_fits[0]]
     for candidate, fold, f1 in rated.collect():
@@ -80,13 +81,18 @@ def _validate(
 
 
 def grid_search(
-    rows: DataFrame, features: Sequence[str], grid: Sequence[Penalty] = GRID, folds: int = FOLDS, weight: str = "1"
+    rows: DataFrame,
+    features: Sequence[str],
+    grid: Sequence[Penalty] = GRID,
+    folds: int = FOLDS,
+    weight: str = "1",
+    target: Target = TARGET,
 ) -> Search:
     """Cross-validate on rows that carry their ``fold``. The refits ride along in the same passes."""
     fitting_sides = [*(f"fold != {held_out}" for held_out in range(folds)), "true"]
-    problems = [Problem(penalty, among=side) for side in fitting_sides for penalty in grid]
+    problems = [Problem(penalty, target.is_positive, side) for side in fitting_sides for penalty in grid]
     *fold_fits, refits = batched(logistic.fit(rows, features, problems, weight), len(grid))
-    return Search(tuple(map(Candidate, grid, _validate(rows, features, fold_fits, weight), refits)))
+    return Search(tuple(map(Candidate, grid, _validate(rows, features, fold_fits, target, weight), refits)))
 
 
 def grid_search_on_samples(
@@ -95,10 +101,12 @@ def grid_search_on_samples(
     features: Sequence[str],
     grid: Sequence[Penalty] = GRID,
     folds: int = FOLDS,
+    target: Target = TARGET,
 ) -> Search:
     """Cross-validate where each fold has fitting rows of its own.
 
     Their ``sample`` is the fold that they leave out, or ``folds`` for the rows of the refit.
     """
-    *fold_fits, refits = logistic.fit_samples(fitting, features, [Problem(penalty) for penalty in grid], folds + 1)
-    return Search(tuple(map(Candidate, grid, _validate(validation, features, fold_fits), refits)))
+    problems = [Problem(penalty, target.is_positive) for penalty in grid]
+    *fold_fits, refits = logistic.fit_samples(fitting, features, problems, folds + 1)
+    return Search(tuple(map(Candidate, grid, _validate(validation, features, fold_fits, target), refits)))

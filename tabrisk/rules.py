@@ -5,15 +5,46 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+from tabrisk.functions.literals import literal, plain_name, quoted
+
 LEVEL = "nivel"
 HIGH, MIDDLE, LOW = "Alto", "Medio", "Bajo"
-# In code order. The models predict the probability of the last one.
+# In code order. Unless they are given another ``Target``, models predict the probability of the last one.
 LEVELS = (HIGH, LOW)
 DISPLAY_CLASSES = {HIGH: "Vulnerable", LOW: "No Vulnerable"}
 MISSING_CATEGORY = "NAN"
 SEED = 42
 
 
+@dataclass(frozen=True)
+class Target:
+    """What a two-class model predicts: the level in ``column``. Its margin is the log-odds of ``positive``."""
+
+    column: str = LEVEL
+    negative: str = HIGH
+    positive: str = LOW
+
+    @property
+    def levels(self) -> tuple[str, str]:
+        return self.negative, self.positive
+
+    @property
+    def is_positive(self) -> str:
+        return f"{quoted(self.column)} = {literal(self.positive)}"
+
+    @property
+    def score(self) -> str:
+        return self.probability(self.positive)
+
+    @staticmethod
+    def probability(level: str) -> str:
+        """The column that holds a level's probability."""
+        return f"p_{plain_name(level)}"
+
+
+TARGET = Target()
+
+
 @dataclass(frozen=True)
 class Category:
     """How a free-text column becomes a category.

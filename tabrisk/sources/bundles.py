@@ -13,7 +13,7 @@ from tabrisk.errors import BundleNotFoundError, UnusableBundleError
 from tabrisk.frames import in_batches
 from tabrisk.operators.encoding import Encoding, ListedEncoder, Scaler, TableEncoder
 from tabrisk.operators.scoring import Bundle
-from tabrisk.rules import LEVEL, LEVELS, FeatureSet
+from tabrisk.rules import LEVEL, FeatureSet, Target
 from tabrisk.sources.releases import latest_release, new_release
 
 logger = logging.getLogger(__name__)
@@ -83,7 +83,8 @@ class BundleStore:
                 intercept=bundle.intercept,
                 scaler=asdict(encoding.scaler),
                 encoders=listed,
-                levels=LEVELS,
+                label=bundle.target.column,
+                levels=bundle.target.levels,
                 fills=dict(encoding.fills),
                 inputs=asdict(encoding.features),
             )
@@ -98,7 +99,8 @@ class BundleStore:
         encoders = {field: ListedEncoder(tuple(classes)) for field, classes in saved["encoders"].items()}
         encoders |= {field: TableEncoder(release.read(field)) for field in release.schemas}
         encoding = Encoding(features, encoders, Scaler(**saved["scaler"]), saved["fills"])
-        return Bundle(encoding, tuple(saved["features"]), tuple(saved["weights"]), saved["intercept"])
+        target = Target(saved.get("label", LEVEL), *saved["levels"])
+        return Bundle(encoding, tuple(saved["features"]), tuple(saved["weights"]), saved["intercept"], target)
 
     def serve(self, name: str) -> None:
         """Mark a stored model as the one that scoring jobs use."""
