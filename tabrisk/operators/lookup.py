@@ -23,6 +23,7 @@ class Lookup:
     both sides are shuffled and frequent keys are salted; all that is broadcast then is a few key hashes per task.
     The frequent keys are counted on the joined rows themselves, so that null and unlisted keys are found too.
     ``is_from_rows`` saves that pass, by promising that ``n`` was counted on the very rows that get joined.
+    A stream cannot be counted ahead, so ``n`` stands in for it as well.
     """
 
     def __init__(
@@ -61,7 +62,7 @@ class Lookup:
 
     def _heavy_keys(self, rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
         """The hash of each frequent key, and the number of pieces to split it into."""
-        if self._is_from_rows:
+        if self._is_from_rows or rows.isStreaming:
             counts, total, most = self.table.select(self._hash(self.keys), "n"), self._total, self._most
         else:
             counts = stored(count_rows(rows, self._hash(keys).alias("hash")))
