@@ -1,30 +1,25 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by connecting, shortcutting and altering edges (Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 
 from tabrisk.frames import named
 from tabrisk.llm.rows import facts
-from tabrisk.operators.lookup import Lookup
-from tabrisk.sources.storage import stored, written
-
-
-def _lowest_neighbours(edges: DataFrame) -> Lookup:
-    return facts(edges.groupBy("node").agg(*named(lowest="min(other)", n="count(*)")), "node")
+from tabrisk.sources.storage import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From pairs ``node``, ``other``: each linked ``node`` with its ``component``, the lowest node that it reaches.
 
-    That lowest node has no row itself. No step adds edges, and a node's edges are never gathered in one task.
+    That lowest node has no row itself. A node's parent is the lowest of itself and its neighbours. In each step the
+    edge to a parent moves on to the grandparent, and any other edge moves to the parents of its two ends, until only
+    stars are left. No step adds edges, and a node's edges are never gathered in one task.
     """
-    edges = links.where("node != other").select(*named(node="greatest(node, other)", other="least(node, other)"))
     while True:
-        edges = written(edges.distinct())
-        both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        around = _lowest_neighbours(both_ways)
-        if not around.table.where("lowest < node AND n > 1").count():
+        downwards = named(node="greatest(node, other)", other="least(node, other)")
+        edges = written(links.where("node != other").select(*downwards).distinct())
+        both_ways = edges.selectExpr("stack(2, node, other, other, other) AS (node, lower)")
+        parents = facts(both_ways.groupBy("node").agg(*named(parent="min(lower)", n="count(*)")), "node")
+        if not parents.table.where("parent < node AND n > 1").count():
             return edges.withColumnRenamed("other", "component")
-        upwards = around.attach(both_ways.where("node < other"))
-        edges = stored(upwards.select(*named(node="other", other="least(node, lowest)")).distinct())
-        downwards = _lowest_neighbours(edges).attach(edges)
-        edges = downwards.select(*named(node="if(other = lowest, node, other)", other="lowest"))
+        placed = parents.attach(parents.attach(edges), node="other", parent="others_parent")
+        links = placed.select(*named(node="if(other = parent, node, parent)", other="others_parent"))

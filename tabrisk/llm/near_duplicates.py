@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.frames import count_rows, local_table, named
+from tabrisk.functions.literals import literal
 from tabrisk.llm.components import connected_components
 from tabrisk.llm.minhash import SKETCH, Similarity, link_tile, sketch
 from tabrisk.llm.rows import document_key, facts, repeat_documents
 from tabrisk.llm.words import text_function
 from tabrisk.operators.lookup import narrowed
+from tabrisk.operators.ordering import top_per_group
 from tabrisk.sources.storage import stored, written
 
 # Each of a tile's two sides holds about this many documents or bytes of text, whichever is reached first.
@@ -28,7 +30,8 @@ SIDE_DOCUMENTS = 1024
 SIDE_BYTES = 4 * 2**20
 SCOUTS = 12
 SCOUTING_PASSES = 3
-_NARROWEST_SIDE = 1 / 16
+# With little to compare, the sides shrink down to this share, so that there are tiles for every task.
+_NARROWEST_SIDE = 1 / 8
 
 
 def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
@@ -65,42 +68,59 @@ def _families(candidates: DataFrame, components: DataFrame) -> DataFrame:
     return stored(members.groupBy("family", "node", "component", "load").agg(*named(pull="max(pull)")))
 
 
+def _with_family_sizes(members: DataFrame) -> DataFrame:
+    """Add the family's ``size``, its ``total`` load, and the load that is still ``apart`` from its main component."""
+    sizes = named(size="count(*)", total="sum(load)", apart="sum(if(is_apart, load, 0))", n="count(*)")
+    return facts(members.groupBy("family").agg(*sizes), "family").attach(members)
+
+
+def _exhaustive(families: DataFrame) -> DataFrame:
+    """Every node that is still apart visits all tiles of all its families."""
+    return _with_family_sizes(families).select("*", *named(roams="is_apart", roaming="apart"))
+
+
 def _scouting(families: DataFrame) -> DataFrame:
     """Each node goes to its strongest family only, and a few nodes of a family visit all its tiles."""
-    homes = families.groupBy("node", "component", "load").agg(*named(family="max_by(family, struct(pull, -family))"))
-    sizes = facts(count_rows(homes, "family").selectExpr("*", "n AS size"), "family")
-    return sizes.attach(homes).withColumn("roams", F.expr(f"pmod(xxhash64(node, family), size) < {SCOUTS}"))
+    homes = top_per_group(families, ["node"], [F.desc("pull"), "family"], 1)
+    roles = named(roams=f"pmod(xxhash64(node, family), size) < {SCOUTS}", roaming=f"total * least({SCOUTS} / size, 1)")
+    return _with_family_sizes(homes).select("*", *roles)
+
 
+def _tiles(members: DataFrame, side: float) -> DataFrame:
+    """Lay each family out as a grid in which every node that ``roams`` meets every node of the family.
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Lay each family out as a grid in which every node that ``roams`` meets every node of the family."""
-    loads = members.groupBy("family").agg(*named(n="count(*)", total="sum(load)", roaming="sum(if(roams, load, 0))"))
-    n_rows = "greatest(ceil(roaming), 1)"
-    n_columns = f"ceil(total / greatest(roaming / {n_rows}, {_NARROWEST_SIDE}))"
-    grids = facts(loads.select("family", "n", *named(n_rows=n_rows, n_columns=n_columns)), "family")
+    ``total`` is the load of the node's family, and ``roaming`` that of its roaming nodes.
+    """
+    grid = named(n_rows=f"greatest(ceil(roaming / {literal(side)}), 1)", n_columns=f"ceil(total / {literal(side)})")
     own_column = "transform(sequence(0, n_rows - 1), row -> row * n_columns + pmod(xxhash64(node), n_columns))"
     own_row = "transform(sequence(0, n_columns - 1), column -> pmod(hash(node), n_rows) * n_columns + column)"
     tile = f"explode(if(roams, array_union({own_column}, {own_row}), {own_column})) AS tile"
-    return grids.attach(members).selectExpr("family", "node", "component", "roams", tile)
+    return members.select("*", *grid).selectExpr("family", "node", "component", "roams", tile)
 
 
-def _components(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    min_matches = similarity.min_matches()
+def _links(members: DataFrame, load: float, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join within every tile. A family's tiles go to consecutive tasks, so that the large ones do not pile up."""
+    n_tasks, min_matches = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), similarity.min_matches()
 
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(tile, similarity, min_matches)
 
+    tiles = _tiles(members, side=min(max(load / n_tasks, _NARROWEST_SIDE), 1)).join(candidates.drop("load"), "node")
+    dealt = tiles.selectExpr("*", f"int(pmod(hash(family) + tile, {n_tasks})) AS task").repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "family", "tile").applyInArrow(link, "node BIGINT, other BIGINT")
+
+
+def _components(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     components = local_table(candidates.sparkSession, [], "node BIGINT, component BIGINT")
     for passes_done in range(SCOUTING_PASSES + 1):
-        families = _families(candidates, components).withColumn("roams", F.expr("component != family"))
-        most_apart = count_rows(families.where("roams"), "family").selectExpr("max(n)").collect()[0][0]
+        families = _families(candidates, components).withColumn("is_apart", F.expr("component != family"))
+        apart = families.groupBy("family").agg(*named(n="count_if(is_apart)", load="sum(load)"))
+        most_apart, load = apart.selectExpr("max(n)", "sum(load)").collect()[0]
         if not most_apart:
             break
         is_last = passes_done == SCOUTING_PASSES or most_apart <= (SIDE_DOCUMENTS if passes_done else SCOUTS)
-        tiles = _tiles(families if is_last else stored(_scouting(families)))
-        filled = tiles.join(candidates.drop("load"), "node").groupBy("family", "tile")
-        links = filled.applyInArrow(link, "node BIGINT, other BIGINT")
-        components = connected_components(links.union(components))
+        members = _exhaustive(families) if is_last else _scouting(families)
+        components = connected_components(_links(members, load, candidates, similarity).union(components))
         if is_last:
             break
     return components
