@@ -1,8 +1,7 @@
 """What near-duplicate detection does inside a task: signing texts, and linking the documents of one tile."""
 
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -14,6 +13,7 @@ from tabrisk.llm.binomial import sure_count
 from tabrisk.llm.words import offsets_of, ranges, scrambled, words_of
 
 SKETCH = "n_shingles BIGINT, fingerprint BINARY, signature ARRAY<BIGINT>"
+_LISTS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -87,47 +87,61 @@ class _FullSets:
         return others[100 * common >= self._percent * (len(own) + sizes - common)]
 
 
-def _set_bits(bitset: int) -> np.ndarray:
-    packed = np.frombuffer(bitset.to_bytes(bitset.bit_length() // 8 + 1, "little"), np.uint8)
-    return np.flatnonzero(np.unpackbits(packed, bitorder="little"))
+class _Postings:
+    """The inverted lists of a tile in one sorted array. An entry is a list's offset plus a document's number."""
+
+    def __init__(self, signatures: np.ndarray, min_matches: int):
+        self._size, self._min_matches = len(signatures), min_matches
+        self._lists_of = pd.factorize(signatures.ravel())[0].reshape(signatures.shape) * self._size
+        self._entries = np.sort(self._lists_of + np.arange(self._size)[:, None], axis=None)
+
+    def merge_prefix(self, document: int, below: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge a document's shortest lists, so many that no partner can be absent from all of them.
+
+        Returns the candidates numbered ``below`` a limit, best first; their collisions so far; and the longer lists.
+        """
+        lists = self._lists_of[document]
+        starts, stops = self._entries.searchsorted([lists, lists + below])
+        prefix, longer = np.split(np.argsort(stops - starts), [len(lists) - self._min_matches + 1])
+        collisions = np.bincount(self._entries[ranges(starts[prefix], (stops - starts)[prefix])] % self._size)
+        candidates = np.argsort(-collisions)[: np.count_nonzero(collisions)]
+        return candidates, collisions, lists[longer]
+
+    def skip_merge(self, candidates: np.ndarray, collisions: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """Finish the counts by jumping to the candidates in the longer lists. One that falls too far behind is out."""
+        while len(lists) and len(candidates):
+            wanted, lists = lists[:_LISTS_AT_ONCE, None] + candidates, lists[_LISTS_AT_ONCE:]
+            landed = self._entries.take(self._entries.searchsorted(wanted), mode="clip")
+            collisions = collisions + (landed == wanted).sum(axis=0)
+            can_reach = collisions + len(lists) >= self._min_matches
+            candidates, collisions = candidates[can_reach], collisions[can_reach]
+        return candidates
 
 
 def link_tile(tile: pa.Table, similarity: Similarity, min_matches: int) -> pa.Table:
     """Join a tile's documents with one another, and return the fewest links that connect their components alike.
 
-    A document merges only the posting lists of its prefix. Its longer lists are skipped: the collisions in them
-    are read off the candidates' signatures. Candidates that are already in its component are skipped as well.
+    Each document probes those of earlier components. A pair with ``min_matches`` collisions is confirmed on its full
+    sets, unless other links have connected it by then.
     """
     tile = tile.sort_by([("roams", "ascending"), ("component", "ascending")])
-    current, components = pd.factorize(tile["component"].to_numpy())
-    signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1)
-    prefixes, sets = tile["prefix"].to_pylist(), _FullSets(tile["text"].combine_chunks(), similarity)
-    postings = defaultdict(int)
-
-    def probe(document: int) -> None:
-        merged = 0
-        for value in prefixes[document]:
-            merged |= postings[value]
-        found = _set_bits(merged)
-        collisions = (signatures[found] == signatures[document]).sum(axis=1)
-        found = found[np.argsort(-collisions)[: np.count_nonzero(collisions >= min_matches)]]
+    before = tile["component"].to_numpy()
+    current, components = pd.factorize(before)
+    postings = _Postings(pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1), min_matches)
+    sets, earlier = _FullSets(tile["text"].combine_chunks(), similarity), 0
+
+    for document in range(1, len(tile)):
+        if before[document] != before[document - 1]:
+            earlier = document
+        if not earlier:
+            continue
         # The likeliest candidates go first, since one link usually makes the rest needless.
-        at_once = 1
+        (found, collisions, longer), at_once = postings.merge_prefix(document, earlier), 1
         while len(found := found[current[found] != current[document]]):
-            for other in sets.similar(document, found[:at_once]):
+            batch, found, at_once = found[:at_once], found[at_once:], 16 * at_once
+            for other in sets.similar(document, postings.skip_merge(batch, collisions[batch], longer)):
                 current[current == current[other]] = current[document]
-            found, at_once = found[at_once:], 8 * at_once
-
-    for _, group in groupby(range(len(tile)), current.tolist().__getitem__):
-        group = list(group)
-        for document in group if postings else ():
-            probe(document)
-        for document in group:
-            for value in prefixes[document]:
-                postings[value] |= 1 << document
 
-    before = tile["component"].to_numpy()
-    lowest = components.copy()
-    np.minimum.at(lowest, current, before)
-    moved = before != lowest[current]
-    return pa.table({"node": before[moved], "other": lowest[current][moved]})
+    np.minimum.at(components, current, before)
+    moved = before != components[current]
+    return pa.table({"node": before[moved], "other": components[current][moved]})

@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets become one node, which is posted under each of its coordinate-value pairs.
 2. Two signatures that collide in T of K coordinates share one of their K - T + 1 rarest values. Only this prefix
    stays posted, and most nodes drop out because fewer than T of their values occur twice.
-3. Nodes that share a list meet in tiles of bounded size, where collisions are counted and pairs with enough of
-   them are confirmed on their full sets. Pairs never become rows: a tile returns only a spanning forest.
+3. Nodes that share a list meet in tiles of bounded size, where collisions are counted by merging the short lists
+   and skipping through the long ones. Pairs with enough of them are confirmed on their full sets. They never become
+   rows: a tile returns only a spanning forest.
 4. A list is settled once all its nodes are in one component. Scouting passes, which cost in proportion to a
    group's size, settle most. A last pass compares whatever is still apart with every node that it shares a list with.
 """
@@ -105,7 +106,8 @@ def _links(members: DataFrame, load: float, candidates: DataFrame, similarity: S
     def link(tile: pa.Table) -> pa.Table:
         return link_tile(tile, similarity, min_matches)
 
-    tiles = _tiles(members, side=min(max(load / n_tasks, _NARROWEST_SIDE), 1)).join(candidates.drop("load"), "node")
+    side = min(max(load / n_tasks, _NARROWEST_SIDE), 1)
+    tiles = _tiles(members, side).join(candidates.select("node", "signature", "text"), "node")
     dealt = tiles.selectExpr("*", f"int(pmod(hash(family) + tile, {n_tasks})) AS task").repartitionById(n_tasks, "task")
     return dealt.groupBy("task", "family", "tile").applyInArrow(link, "node BIGINT, other BIGINT")
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tabrisk.frames import local_table
-from tabrisk.llm import near_duplicates, queries, queries_sql, rows
+from tabrisk.llm import minhash, near_duplicates, queries, queries_sql, rows
 from tabrisk.llm.components import connected_components
 from tabrisk.llm.minhash import Similarity, sketch
 from tabrisk.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -55,6 +55,18 @@ def test_signatures_collide_as_often_as_sets_overlap():
     assert abs(deviations.mean()) < 0.2 and deviations.std() < 1.1
 
 
+@pytest.mark.parametrize("min_matches", [1, 20, 36, 64])
+def test_prefix_and_skip_merging_find_exactly_the_pairs_with_enough_collisions(min_matches):
+    draw = np.random.default_rng(0)
+    differs = draw.random((80, 64)) < draw.random((80, 1)) ** 3
+    signatures = differs * draw.integers(1, 4, (80, 64)) * 256 + np.arange(64)
+    postings = minhash._Postings(signatures, min_matches)
+    for document, signature in enumerate(signatures):
+        found, collisions, longer = postings.merge_prefix(document, below=document)
+        expected = np.flatnonzero((signatures[:document] == signature).sum(axis=1) >= min_matches)
+        assert sorted(postings.skip_merge(found, collisions[found], longer)) == list(expected)
+
+
 def test_the_threshold_is_exact_and_links_are_transitive(spark):
     base = [f"w{i}" for i in range(102)]
     prefixes = [base, base[:87], [f"v{word}" for word in base], [f"v{word}" for word in base[:86]]]
