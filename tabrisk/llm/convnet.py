@@ -5,6 +5,7 @@ and unseen forms share what was learnt. Filters of several widths slide over the
 response, and a logistic layer combines these.
 """
 
+import io
 import string
 from dataclasses import dataclass
 from itertools import pairwise
@@ -68,6 +69,15 @@ class Network(NamedTuple):
     weights: np.ndarray
     intercept: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The network as the contents of a NumPy ``.npz`` file."""
+        np.savez(file := io.BytesIO(), **self._asdict())
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, contents: bytes) -> "Network":
+        return cls(**np.load(io.BytesIO(contents)))
+
     def embed(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.table.take(column, axis=0) for column in rows.T)
 

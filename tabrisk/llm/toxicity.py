@@ -1,5 +1,6 @@
 """Scoring every document for toxicity with a convolutional network, and flagging by a threshold per language."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ class LabelUse:
     seed: int = 0
 
 
-def _training_sample(documents: DataFrame, labels: DataFrame, use: LabelUse) -> pa.Table:
+def _training_sample(documents: DataFrame, labels: DataFrame, use: LabelUse) -> DataFrame:
     free = labels.where(random_fraction(use.seed, "calibration", "doc_id") >= use.calibration_share)
     picks = union_all(bounded_sample(free.where(f"label = {y}"), use.max_per_label, use.seed, "doc_id") for y in (0, 1))
     texts = documents.selectExpr("doc_id", "make_valid_utf8(ifnull(text, '')) AS text")
@@ -47,7 +48,21 @@ def _training_sample(documents: DataFrame, labels: DataFrame, use: LabelUse) ->
             room -= size
             fitting.append((doc_id,))
     chosen = F.broadcast(local_table(documents.sparkSession, fitting, "doc_id BIGINT"))
-    return sample.join(chosen, "doc_id").toArrow().sort_by("doc_id")
+    return sample.join(chosen, "doc_id")
+
+
+def _fit(sample: DataFrame, architecture: Architecture) -> bytes:
+    """Train on the bounded sample in one task, so that only the network comes back."""
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "label": pa.int32()})
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema).sort_by("doc_id")
+        network = train(rows["text"].combine_chunks(), rows["label"].to_numpy(), architecture)
+        yield pa.record_batch({"network": [network.to_bytes()]})
+
+    fitted = sample.select(*schema.names).coalesce(1).mapInArrow(fit, "network BINARY").toArrow()
+    # Spark starts no task for an empty sample.
+    return (fitted if len(fitted) else next(fit(iter(()))))["network"][0].as_py()
 
 
 def language_thresholds(labelled: DataFrame, min_per_label: int) -> DataFrame:
@@ -82,8 +97,7 @@ def score_toxicity(
     """
     labels = stored(known_labels(labels))
     sample = _training_sample(documents, labels, use)
-    network = train(sample["text"].combine_chunks(), sample["label"].to_numpy(), architecture)
-    parameters = documents.sparkSession.sparkContext.broadcast(tuple(network))
+    parameters = documents.sparkSession.sparkContext.broadcast(tuple(Network.from_bytes(_fit(sample, architecture))))
 
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array(Network(*parameters.value).predict(texts))
@@ -92,8 +106,7 @@ def score_toxicity(
     score = text_function(predict, "DOUBLE")("text")
     scored = stored(documents.select("doc_id", F.struct("lang").alias("language"), score.alias("score")))
 
-    seen = local_table(documents.sparkSession, zip(sample["doc_id"].to_pylist()), "doc_id BIGINT")
-    unseen = scored.distinct().join(labels.join(F.broadcast(seen), "doc_id", "left_anti"), "doc_id")
+    unseen = scored.distinct().join(labels.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_anti"), "doc_id")
     thresholds = count_rows(scored, "language").join(language_thresholds(unseen, use.min_per_label), "language", "left")
     judged = facts(thresholds, "language").attach(scored).fillna(DEFAULT_THRESHOLD, "threshold")
     return judged.selectExpr("doc_id", "score", "threshold", "score >= threshold AS flagged")

@@ -78,7 +78,8 @@ def test_wide_filters_learn_word_order():
     draw = random.Random(3)
     y = np.arange(5500) % 2
     texts = pa.array([f"{prose(draw, 4)} {('blip zorp', 'zorp blip')[label]} {prose(draw, 4)}" for label in y])
-    network = convnet.train(texts[:5000], y[:5000], Architecture())
+    # Dropping either of the two words would take the label's only cue away.
+    network = convnet.train(texts[:5000], y[:5000], Architecture(word_dropout=0))
     assert ((network.predict(texts[5000:]) >= 0.5) == y[5000:]).mean() > 0.95
 
 
@@ -97,8 +98,8 @@ def test_the_sample_keeps_to_its_bounds(spark):
     texts = [f"{i:>100}" for i in range(200)] + ["too long " * 1000]
     known = labels(spark, [(i, int(i >= 190)) for i in range(201)])
     by_count = toxicity._training_sample(documents(spark, texts), known, LabelUse(20, 8000, calibration_share=0))
-    assert sorted(by_count["label"].to_pylist()) == [0] * 20 + [1] * 10
-    assert len(toxicity._training_sample(documents(spark, texts), known, LabelUse(max_bytes=1250))) == 12
+    assert sorted(row.label for row in by_count.collect()) == [0] * 20 + [1] * 10
+    assert toxicity._training_sample(documents(spark, texts), known, LabelUse(max_bytes=1250)).count() == 12
 
 
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
