@@ -5,11 +5,10 @@ place on a Hilbert curve through that space. The stream of their ids is then cut
 very last one needs padding. Ids are returned as bytes: little-endian unsigned 32-bit numbers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.frames import named
 from tabrisk.llm.hilbert import hilbert_keys
-from tabrisk.llm.tokens import TextEncoder
+from tabrisk.llm.tokens import TextEncoder, shipped_encoder
 from tabrisk.llm.words import chunk_bounds, scrambled, text_function
 from tabrisk.operators.ordering import running_totals
 from tabrisk.sources.storage import written
@@ -48,9 +47,9 @@ class Curve:
         return hilbert_keys((2**bits - 1) / (1 + np.exp(-1.7 * points)), bits)
 
 
-def _encode(texts: pa.Array, definition: str, end_id: int, curve: Curve) -> pa.StructArray:
+def _encode(texts: pa.Array, get_encoder: Callable[[], TextEncoder], end_id: int, curve: Curve) -> pa.StructArray:
     """Per text its token count, its key, and its ids as bytes of the narrowest type that holds them."""
-    encoder = TextEncoder(definition)
+    encoder = get_encoder()
     lists = encoder.encode(texts)
     ids, end = lists.values.to_numpy(), np.array([end_id], np.min_scalar_type(end_id))
     documents = [np.concatenate([ids[start:stop], end]) for start, stop in pairwise(lists.offsets.to_pylist())]
@@ -85,7 +84,8 @@ def pack_pieces(
     empty text has. Every row is packed, also a repeated one or one with a null id; ties on the curve go by id.
     ``tokenizer_file`` is read where the job is submitted, and shipped to the tasks.
     """
-    kernel = partial(_encode, definition=Path(tokenizer_file).read_text("utf-8"), end_id=end_id, curve=curve)
+    get_encoder = shipped_encoder(documents.sparkSession, tokenizer_file)
+    kernel = partial(_encode, get_encoder=get_encoder, end_id=end_id, curve=curve)
     encode = text_function(kernel, "doc_tokens BIGINT, key BIGINT, ids BINARY", _ENCODING_BYTES)
     encoded = documents.select(F.expr("bigint(doc_id) AS doc_id"), encode("text").alias("encoded"))
     encoded = written(encoded.selectExpr("monotonically_increasing_id() AS row", "doc_id", "encoded.*"))

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabrisk.llm.words import chunk_bounds
 
+REMEMBERED_BYTES = 16 * 2**20
+
 _WORDS_AT_ONCE = 512
 _BYTES_AT_ONCE = 2**16
 _PUNCTUATION_AFTER_LETTER = "([A-Za-zß-öø-ÿ])([.,;:!?#*$%&])"
@@ -28,7 +32,8 @@ class TextEncoder:
     """Gives the ids that the tokenizer gives for a whole text, without added special tokens.
 
     A tokenizer that marks word ends and drops white space encodes a word the same way wherever it stands. Then each
-    distinct word of a batch is encoded only once, which is several times faster. Others see the texts whole.
+    distinct word of a batch is encoded only once, and the first ``REMEMBERED_BYTES`` of words never again, which is
+    several times faster. Other tokenizers see the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -42,6 +47,8 @@ class TextEncoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(self.n_ids, bool)
         self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._known = pa.array([], pa.string())
+        self._known_ids = self._one_by_one(self._known)
         probe = pa.array([_PROBE])
         self.works_by_word = bool(suffix) and self._by_word(probe).equals(self._one_by_one(probe))
 
@@ -58,10 +65,19 @@ class TextEncoder:
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         def encode_words(words: pa.Array) -> pa.ListArray:
             spaced = pc.replace_substring_regex(words, _PUNCTUATION_AFTER_LETTER, r"\1 \2")
-            return _through_distinct(spaced, self._units)
+            return _through_distinct(spaced, self._recalled)
 
         return _through_distinct(texts, encode_words)
 
+    def _recalled(self, units: pa.Array) -> pa.ListArray:
+        places = pc.index_in(units, self._known).fill_null(-1).to_numpy().copy()
+        new = units.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._units(new)])
+        if self._known.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _units(self, units: pa.Array) -> pa.ListArray:
         is_plain = pc.utf8_is_alpha(units).to_numpy(zero_copy_only=False)
         plain = map(self._plain_words, batched(units.filter(is_plain).to_numpy(zero_copy_only=False), _WORDS_AT_ONCE))
@@ -75,3 +91,15 @@ class TextEncoder:
         if len(ends) != len(words):
             return self._one_by_one(pa.array(words))
         return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+
+def shipped_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], TextEncoder]:
+    """Send a tokenizer file to the executors. The function gives each worker process one encoder for all its tasks."""
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tabrisk.llm import queries
+from tabrisk.llm import queries, tokens
 from tabrisk.llm.hilbert import hilbert_keys
 from tabrisk.llm.packing import assemble_sequences, pack_pieces
 from tabrisk.llm.tokens import TextEncoder
@@ -44,13 +44,15 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 
 @pytest.mark.parametrize("file, by_word", [(WORD_LEVEL, True), (BYTE_LEVEL, False)])
-def test_ids_equal_those_of_whole_texts(file, by_word):
+def test_ids_equal_those_of_whole_texts(monkeypatch, file, by_word):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 50_000)
     draw = random.Random(0)
     bits = [*"aZsé'.,!#3ßÿİΣ̸́क़  \x00\x1c\x85<😀中 \t\n\v\f\r", "'ll", "<|endoftext|>", "word"]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 30))) for _ in range(5000)] + [prose(draw, 3000)]
     encoder = TextEncoder(Path(file).read_text("utf-8"))
     assert encoder.works_by_word == by_word
-    assert encoder.encode(pa.array(texts)[1:]).to_pylist() == plain_ids(file, texts[1:])
+    for batch in (slice(1, 900), slice(500, None), slice(None)):
+        assert encoder.encode(pa.array(texts)[batch]).to_pylist() == plain_ids(file, texts[batch])
 
 
 @pytest.mark.parametrize("file, end_id", [(WORD_LEVEL, 1), (BYTE_LEVEL, 70_000)])
