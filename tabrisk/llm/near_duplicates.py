@@ -31,6 +31,8 @@ SIDE_DOCUMENTS = 1024
 SIDE_BYTES = 4 * 2**20
 SCOUTS = 12
 SCOUTING_PASSES = 3
+# Scouting again does not pay once the nodes that are still apart fill no more than this many rows of tiles.
+_CHEAP_ROWS = 4
 # With little to compare, the sides shrink down to this share, so that there are tiles for every task.
 _NARROWEST_SIDE = 1 / 8
 
@@ -92,7 +94,9 @@ def _tiles(members: DataFrame, side: float) -> DataFrame:
 
     ``total`` is the load of the node's family, and ``roaming`` that of its roaming nodes.
     """
-    grid = named(n_rows=f"greatest(ceil(roaming / {literal(side)}), 1)", n_columns=f"ceil(total / {literal(side)})")
+    # The fewer nodes roam, the cheaper it is to send them to more and narrower columns.
+    width = f"least({literal(side)}, greatest(roaming, {literal(side / 2)}))"
+    grid = named(n_rows=f"greatest(ceil(roaming / {literal(side)}), 1)", n_columns=f"ceil(total / {width})")
     own_column = "transform(sequence(0, n_rows - 1), row -> row * n_columns + pmod(xxhash64(node), n_columns))"
     own_row = "transform(sequence(0, n_columns - 1), column -> pmod(hash(node), n_rows) * n_columns + column)"
     tile = f"explode(if(roams, array_union({own_column}, {own_row}), {own_column})) AS tile"
@@ -120,7 +124,8 @@ def _components(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         most_apart, load = apart.selectExpr("max(n)", "sum(load)").collect()[0]
         if not most_apart:
             break
-        is_last = passes_done == SCOUTING_PASSES or most_apart <= (SIDE_DOCUMENTS if passes_done else SCOUTS)
+        few_enough = _CHEAP_ROWS * SIDE_DOCUMENTS if passes_done else SCOUTS
+        is_last = passes_done == SCOUTING_PASSES or most_apart <= few_enough
         members = _exhaustive(families) if is_last else _scouting(families)
         components = connected_components(_links(members, load, candidates, similarity).union(components))
         if is_last:

@@ -76,7 +76,7 @@ def test_the_threshold_is_exact_and_links_are_transitive(spark):
 
 @pytest.mark.parametrize("scouting_passes", [0, 2])
 def test_a_group_over_many_tiles_loses_no_link(spark, monkeypatch, scouting_passes):
-    monkeypatch.setattr(near_duplicates, "SIDE_DOCUMENTS", 32)
+    monkeypatch.setattr(near_duplicates, "SIDE_DOCUMENTS", 16)
     monkeypatch.setattr(near_duplicates, "SCOUTING_PASSES", scouting_passes)
     monkeypatch.setattr(rows, "BROADCAST_BYTES", 0)
     draw = random.Random(2)
