@@ -70,13 +70,13 @@ class CollisionIndex:
         norm = np.linalg.norm(query)
         centres = (self._directions @ query / norm)[:, None]
         windows = self._places(centres.repeat(2, axis=1))
-        collisions, is_unverified = np.zeros(len(self._ids), np.int64), self._ids != query_id
+        collisions, is_unverified = np.zeros(len(self._ids), np.uint16), self._ids != query_id
         ids, scores, radius = np.empty(0, np.int64), np.empty(0), _FIRST_RADIUS
         while is_unverified.any():
             wider, entering = self._places(centres + [-_REACH * radius, _REACH * radius]), []
             for members, (start, stop), (new_start, new_stop) in zip(self._members, windows, wider):
                 entering += (members[new_start:start], members[stop:new_stop])
-            collisions += np.bincount(np.concatenate(entering), minlength=len(collisions))
+            np.add.at(collisions, np.concatenate(entering), np.uint16(1))
             windows = wider
 
             frequent = np.flatnonzero(is_unverified & (collisions >= self._threshold))
