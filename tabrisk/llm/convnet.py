@@ -101,8 +101,10 @@ class Network(NamedTuple):
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         hashed = HashedTexts.of(texts, len(self.table))
-        line, starts = self.laid_out(self.embed(hashed.rows).take(hashed.codes, axis=0), hashed.sizes)
-        strongest = np.zeros((len(texts), len(self.biases)), line.dtype)
+        # In single precision, a score's later digits would vary with the text's place in the batch.
+        embeddings = self.embed(hashed.rows).astype(np.float64)
+        line, starts = self.laid_out(embeddings.take(hashed.codes, axis=0), hashed.sizes)
+        strongest = np.zeros((len(texts), len(self.biases)))
         for start, stop in pairwise([*range(0, starts[-1], _POSITIONS_AT_ONCE), starts[-1]]):
             first, last = np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, stop)
             cuts = np.maximum(starts[first:last] - start, 0)

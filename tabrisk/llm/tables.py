@@ -12,7 +12,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema. Vectors keep the precision in which they are stored."""
+    reader = spark.read if name == "embeddings" else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

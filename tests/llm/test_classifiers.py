@@ -129,4 +129,4 @@ def test_held_out_accuracy_without_leaks(spark, medium_dir, tmp_path, query, lab
     bare = read_table(spark, medium_dir, "documents").select("doc_id", "text")
     bare.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     again = query(spark, str(tmp_path)).collect()
-    assert_same_rows([row[:4] for row in again], [row[:4] for row in found], tolerance=1e-5)
+    assert_same_rows([row[:4] for row in again], [row[:4] for row in found])
