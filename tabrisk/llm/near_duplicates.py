@@ -92,11 +92,12 @@ def _scouting(families: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, side: float) -> DataFrame:
     """Lay each family out as a grid in which every node that ``roams`` meets every node of the family.
 
-    ``total`` is the load of the node's family, and ``roaming`` that of its roaming nodes.
+    The node's family has ``size`` nodes with the load ``total``, and its roaming nodes have the load ``roaming``.
     """
     # The fewer nodes roam, the cheaper it is to send them to more and narrower columns.
     width = f"least({literal(side)}, greatest(roaming, {literal(side / 2)}))"
-    grid = named(n_rows=f"greatest(ceil(roaming / {literal(side)}), 1)", n_columns=f"ceil(total / {width})")
+    n_rows = f"greatest(ceil(roaming / {literal(side)}), 1)"
+    grid = named(n_rows=f"least({n_rows}, size)", n_columns=f"least(ceil(total / {width}), size)")
     own_column = "transform(sequence(0, n_rows - 1), row -> row * n_columns + pmod(xxhash64(node), n_columns))"
     own_row = "transform(sequence(0, n_columns - 1), column -> pmod(hash(node), n_rows) * n_columns + column)"
     tile = f"explode(if(roams, array_union({own_column}, {own_row}), {own_column})) AS tile"

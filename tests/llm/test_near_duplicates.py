@@ -89,7 +89,9 @@ def test_a_group_over_many_tiles_loses_no_link(spark, monkeypatch, scouting_pass
 
 
 def test_short_and_odd_texts(spark):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two words", "one one", "É", "é"]
+    long = prose(draw := random.Random(3), 300_000)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two words", "one one", "É", "é", long, edited(draw, long, 5000)]
+    texts.append(f"{long[: len(long) * 4 // 5]} {prose(draw, 60_000)}")
     assert_equals_brute_force(spark, texts, Similarity(3, 85))
 
 
