@@ -91,7 +91,16 @@ class _Expression:
             return Node("constant", text)
         if token in ("true", "false"):
             return Node("constant", token == "true")
-        return Node("constant", int(token)) if token.isdecimal() else Node("name", token)
+        return Node("constant", int(token)) if token.isdecimal() else self._name(token)
+
+    def _name(self, name: str) -> Node:
+        """``message['role']`` is another spelling of ``message.role``."""
+        while self._takes("["):
+            if (key := self._atom()).kind != "constant":
+                raise TemplateError(f"the field of {name} must be a constant")
+            self._next("]")
+            name += f".{key.value}"
+        return Node("name", name)
 
 
 def _items(source: str) -> Iterator[Node | list[str]]:

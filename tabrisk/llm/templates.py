@@ -45,7 +45,7 @@ class Turn(NamedTuple):
     n_turns: int
 
 
-_MESSAGE_FIELDS = {"role": lambda turn: turn.role, "text": lambda turn: turn.text}
+_MESSAGE_FIELDS = {"role": lambda turn: turn.role, "text": lambda turn: turn.text, "content": lambda turn: turn.text}
 _LOOP_FIELDS = {
     "loop.index0": lambda turn: turn.position,
     "loop.index": lambda turn: turn.position + 1,
@@ -168,8 +168,8 @@ class ChatTemplate:
     def folded(self) -> Node:
         try:
             return fold(parse(self.source), self.constants, self._functions())
-        except (TypeError, ZeroDivisionError) as error:
-            raise TemplateError(f"a constant expression cannot be worked out: {error}") from error
+        except (TypeError, ZeroDivisionError, RecursionError) as error:
+            raise TemplateError(f"an expression cannot be worked out: {error}") from error
 
     def compile(self) -> Callable[[Turn, Rendering], None]:
         """A function that writes one turn; with the first and the last it writes what stands around the loop."""

@@ -30,6 +30,7 @@ def _rendered(source: str, **constants) -> tuple[str, list[str]]:
     "body, expected",
     [
         ("{{ m.role | capitalize }}:{{ '<' + m.text | trim | upper + '>' }}", "User:<HI>Assistant:<YES>"),
+        ("{{ m['role'] + m[\"content\"] }}", "user hi assistantyes"),
         ("{{ loop.index ~ '/' ~ loop.length }}{{ '' if loop.last else ', ' }}", "1/2, 2/2"),
         ("{% if loop.index0 % 2 == 1 %}odd{% elif 'se' in m.role %}even{% else %}never{% endif %}", "evenodd"),
         ("{{ not loop.first and 1 < 2 or 'first' }} {{ 7 - (3 - 1) - 1 }} ", "first 4 True 4 "),
@@ -57,7 +58,7 @@ def test_constants_are_folded_and_dead_branches_dropped():
     [
         *map(_loop, ["{{ m.__class__ }}", "{{ m.text.upper }}", "{{ open('x') }}", "{{ m.text | eval }}", "{{ m }}"]),
         *map(_loop, ["{{ 'a' * 9 }}", "{{ '%9s' % 1 }}", "{{ 1 % 0 }}", "{% import os %}", "{% if true %}", "{{ }}"]),
-        *map(_loop, ["{{ 'open }}", "{{ 1 %}", "{{ (1 }}", _loop("nested")]),
+        *map(_loop, ["{{ 'open }}", "{{ 1 %}", "{{ (1 }}", "{{ m[m.role] }}", "{{" + "(" * 9999 + "}}", _loop("in")]),
         "no loop",
         "{{ m.text }}" + _loop(""),
     ],
