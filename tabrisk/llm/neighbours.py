@@ -53,7 +53,7 @@ class CollisionIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing):
         self._ids, self._vectors, self._growth = ids, vectors, hashing.growth
         self._threshold = sure_count(hashing.projections, math.erf(_REACH / math.sqrt(2)), hashing.miss)
-        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        norms = np.hypot.reduce(vectors, axis=1, initial=0)
         self._largest_norm = norms.max()
         directions = _directions(vectors.shape[1] + 1, hashing)
         self._directions = directions[:, :-1]
@@ -67,7 +67,7 @@ class CollisionIndex:
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and inner products of the best ``k`` found. It stops once they all lie within the radius."""
-        norm = np.linalg.norm(query)
+        norm = math.hypot(*query)
         centres = (self._directions @ query / norm)[:, None]
         windows = self._places(centres.repeat(2, axis=1))
         collisions, is_unverified = np.zeros(len(self._ids), np.uint16), self._ids != query_id

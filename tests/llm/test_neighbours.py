@@ -49,6 +49,13 @@ def test_many_copies_of_one_vector(spark):
     assert [row.vec_id for row in found] == [0, 1, 3, 4]
 
 
+def test_lengths_whose_squares_leave_the_range_of_doubles(spark):
+    given = [(0, [1e-200]), (1, [-1e200]), (2, [3e200]), (3, [2e200])]
+    table = local_table(spark, given, "vec_id INT, embedding ARRAY<DOUBLE>")
+    found = sorted(nearest_by_inner_product(table, table.where("vec_id = 0"), k=2).collect())
+    assert [(row.vec_id, round(row.score)) for row in found] == [(2, 3), (3, 2)]
+
+
 def test_no_vectors(spark):
     empty = local_table(spark, [], SCHEMAS["embeddings"])
     assert nearest_by_inner_product(empty, empty).collect() == []
