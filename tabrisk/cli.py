@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from tabrisk.sources.bundles import BundleStore
 
 _JOB_PACKAGES = ("tabrisk.plans", "tabrisk.streaming")
 
+Job = Callable[..., DataFrame]
+
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
@@ -23,14 +26,17 @@ def _is_job(function: Callable) -> bool:
     return is_public and takes_a_folder and signature.return_annotation is DataFrame
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that take a session and an input folder and return a DataFrame, by name."""
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that take a session and an input folder and return a DataFrame, by name."""
+    return {name: function for name, function in inspect.getmembers(module, inspect.isfunction) if _is_job(function)}
+
+
+def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in _JOB_PACKAGES:
         for module in pkgutil.iter_modules(import_module(package).__path__, f"{package}."):
             if not module.name.endswith("_sql"):
-                functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
-                jobs.update((name, function) for name, function in functions if _is_job(function))
+                jobs |= jobs_of(import_module(module.name))
     return jobs
 
 
@@ -49,12 +55,12 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument("--store", help="load --bundle, or else the served model, from a training job's folder")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabrisk", description="Run one job and show the first rows of its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
-        summary = about.splitlines()[0]
+        summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
         command.add_argument("data_dir", help="the folder of the input")
         command.add_argument("--cores", type=int, help="run on this many local threads; leave out under spark-submit")
@@ -64,23 +70,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, job: str, store: str | None = None, result_dir: str | None = None, **arguments) -> None:
+def run(spark: SparkSession, job: Job, store: str | None = None, result_dir: str | None = None, **arguments) -> None:
     if store:
         models = BundleStore(spark, store)
         name = arguments.get("bundle") or models.served_name()
         if name is None:
             raise BundleNotFoundError(f"no model in {store} is marked as served; name one with --bundle")
         arguments["bundle"] = models.load(name)
-    result = all_jobs()[job](spark, **arguments)
+    result = job(spark, **arguments)
     if result_dir:
         result.write.parquet(result_dir)
         result = spark.read.parquet(result_dir)
     result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    arguments = vars(_parser(jobs).parse_args(argv))
     try:
-        run(build_session(arguments.pop("cores", None)), **arguments)
+        run(build_session(arguments.pop("cores", None)), jobs[arguments.pop("job")], **arguments)
     except TabriskError as error:
         raise SystemExit(f"tabrisk: {error}") from error
