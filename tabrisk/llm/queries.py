@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.llm.chat import format_conversations
 from tabrisk.llm.line_dedup import remove_repeated_runs
 from tabrisk.llm.minhash import Similarity
 from tabrisk.llm.mixing import plan_mix, sized_documents
@@ -76,6 +77,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, held_out, 0.5, "threshold", "flagged")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as text with tagged turns, and the spans of the assistant's words."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, at three epochs at most."""
     plan = plan_mix(sized_documents(read_table(spark, data_dir, "documents")), SOURCE_WEIGHTS)

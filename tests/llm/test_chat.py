@@ -2,16 +2,18 @@
 
 import hashlib
 import random
+import runpy
 
 import pytest
 
+from tabrisk import cli
 from tabrisk.frames import local_table
 from tabrisk.llm.chat import TAGGED_TURNS, format_conversations, read_back
 from tabrisk.llm.tables import SCHEMAS
 from tabrisk.llm.template_syntax import TemplateError
 from tabrisk.llm.templates import ChatTemplate, Rendering, Turn, escaper, unescape
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, table_rows
 
 
 def _loop(body: str) -> str:
@@ -114,3 +116,12 @@ def test_odd_turns_are_read_back(spark):
 
 def test_no_turns(spark):
     assert read_back(format_conversations(local_table(spark, [], SCHEMAS["conversations"]))).collect() == []
+
+
+def test_the_command_line_formats_a_whole_table(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr("sys.argv", ["llm", "formatted_conversations", small_dir, "--result-dir", f"{tmp_path}/out"])
+    runpy.run_module("tabrisk.llm", run_name="__main__")
+    parts = spark.read.parquet(f"{tmp_path}/out").collect()
+    answers = [row["text"] for row in table_rows(small_dir, "conversations") if row["role"] == "assistant"]
+    assert sorted(unescape(part.text[slice(*span)]) for part in parts for span in part.loss_spans) == sorted(answers)
