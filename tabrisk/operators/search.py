@@ -12,6 +12,7 @@ from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, mapped, one_of, stacked
 from tabrisk.operators.ordering import top_per_group
 from tabrisk.operators.selection import SortKey, rows_at
+from tabrisk.session import concurrently
 from tabrisk.sources.storage import stored
 
 PAGE_SIZES = (10, 20, 30, 50, 100)
@@ -87,26 +88,14 @@ class Browser:
         return stored(self._displayed(placed, "position")).orderBy("position")
 
     def pages(self, views: Sequence[View]) -> DataFrame:
-        """The ``search_id``, ``position`` and key of the rows on each view's page.
-
-        The matches of a deep page are counted first. If it lies past their end, nothing more is done for it;
-        otherwise only the rows around it are sorted.
-        """
-        ranked = [local_table(self.rows.sparkSession, [], all_of_type("BIGINT", ("_view", "position", self.key)))]
-        numbered = dict(enumerate(views))
-        if shallow := {number: view for number, view in numbered.items() if view.last_row <= SHALLOW_ROWS}:
-            depth, order = max(view.last_row for view in shallow.values()), [key.column() for key in SORT_KEYS]
-            ranked.append(top_per_group(self._sortable_matches(shallow), ["_view"], order, depth, into="position"))
-        if deep := {number: view for number, view in numbered.items() if number not in shallow}:
-            counts = self._searchable().selectExpr(*(f"count_if({view.matches_sql()})" for view in deep.values()))
-            sizes = {number: n for number, n in zip(deep, counts.collect()[0]) if deep[number].first_row <= n}
-            if sizes:
-                matches = self._sortable_matches({number: deep[number] for number in sizes})
-                wanted = {number: range(deep[number].first_row, deep[number].last_row + 1) for number in sizes}
-                ranked.append(rows_at(matches, "_view", SORT_KEYS, sizes, wanted))
+        """The ``search_id``, ``position`` and key of the rows on each view's page."""
+        spark, numbered = self.rows.sparkSession, dict(enumerate(views))
+        shallow = {number: view for number, view in numbered.items() if view.last_row <= SHALLOW_ROWS}
+        deep = {number: view for number, view in numbered.items() if number not in shallow}
+        ranked = concurrently(spark, lambda: self._first_rows(shallow), lambda: self._rows_around_pages(deep))
         found = union_all(rows.selectExpr("int(_view) AS _view", "position", self.key) for rows in ranked)
         on_page = with_settings(found, views).where("position BETWEEN first_row AND last_row")
-        return on_page.select("search_id", "position", self.key)
+        return on_page.selectExpr("search_id", "bigint(position) AS position", self.key)
 
     def page_figures(self, views: Sequence[View]) -> DataFrame:
         """Each view's numbers of matches and pages, and the positions at which its page starts and ends."""
@@ -126,6 +115,26 @@ class Browser:
             )
         )
 
+    def _no_rows(self) -> DataFrame:
+        return local_table(self.rows.sparkSession, [], all_of_type("BIGINT", ("_view", "position", self.key)))
+
+    def _first_rows(self, views: Mapping[int, View]) -> DataFrame:
+        if not views:
+            return self._no_rows()
+        depth, order = max(view.last_row for view in views.values()), [key.column() for key in SORT_KEYS]
+        return stored(top_per_group(self._sortable_matches(views), ["_view"], order, depth, into="position"))
+
+    def _rows_around_pages(self, views: Mapping[int, View]) -> DataFrame:
+        """Matches are counted first. A page past their end needs nothing more; another only its surroundings sorted."""
+        tests = [f"count_if({view.matches_sql()})" for view in views.values()]
+        counts = self._searchable().selectExpr(*tests).collect()[0] if views else ()
+        sizes = {number: n for number, n in zip(views, counts) if views[number].first_row <= n}
+        if not sizes:
+            return self._no_rows()
+        matches = stored(self._sortable_matches({number: views[number] for number in sizes}))
+        wanted = {number: range(views[number].first_row, views[number].last_row + 1) for number in sizes}
+        return rows_at(matches, "_view", SORT_KEYS, sizes, wanted)
+
     def _searchable(self) -> DataFrame:
         """Add the ``_text`` to search. Words hold no white space, so none can span two cells or match padding."""
         texts = (f"if({cells.is_present_sql(name)}, lower({name}), NULL)" for name in self.columns)
