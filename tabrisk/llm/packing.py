@@ -22,8 +22,8 @@ from tabrisk.llm.words import chunk_bounds, scrambled, text_function
 from tabrisk.operators.ordering import running_totals
 from tabrisk.sources.storage import written
 
-# Larger than other chunks, because a word is encoded once per chunk.
-_ENCODING_BYTES = 32 * 2**20
+# Larger than other chunks, because each chunk looks all its distinct words up anew.
+_ENCODING_BYTES = 16 * 2**20
 _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 

@@ -30,8 +30,10 @@ def text_function(
     """A Spark function that hands texts to ``kernel`` in chunks: null as empty, broken UTF-8 as U+FFFD."""
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        chunks = (texts[start:stop].fill_null("") for start, stop in chunk_bounds(texts, chunk_bytes))
-        return pa.concat_arrays([kernel(chunk) for chunk in chunks])
+        results = [kernel(texts[start:stop].fill_null("")) for start, stop in chunk_bounds(texts, chunk_bytes)]
+        # Workers are reused, and an idle one would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The results are deterministic. The mark only keeps Catalyst from copying the call into later filters.
     function = F.arrow_udf(over_batch, returns).asNondeterministic()
