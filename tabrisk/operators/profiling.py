@@ -30,6 +30,8 @@ QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 _BINS_PER_DOUBLING = 64
 _LOWEST_EXPONENT = -1075
 _REFINEMENT = 1024
+# A span with no more rows than the refinement has bins cannot fill more of them, however finely it is cut.
+_LAST_REFINEMENT = 2**30
 
 
 class Bin(NamedTuple):
@@ -122,6 +124,10 @@ def _coarse_bin(value: str) -> Column:
     return F.expr(f"if({value} = 0, 0, int(signum({value}) * floor(({exponent}) * {_BINS_PER_DOUBLING}))) AS bin")
 
 
+def _linear_bin(key: str) -> Column:
+    return F.expr(f"int(shiftright({key}, {64 - int(math.log2(_REFINEMENT))})) AS bin")
+
+
 def _bin_measures(value: str, weight: str) -> list[Column]:
     mean = f"sum(double({value}) * {weight}) / sum({weight})"
     return named(low=f"min({value})", high=f"max({value})", n=f"sum({weight})", mean=mean, variance=f"var_pop({value})")
@@ -175,9 +181,15 @@ def histogram(rows: DataFrame, column: str, weight: str = "1") -> Histogram:
     return Histogram(rows, column, _bins(measured), _nulls(measured), weight=weight)
 
 
-def class_histograms(rows: DataFrame, column: str, label: str, weight: str = "1") -> dict[str, Histogram]:
-    """Bin one column separately for each of the few values of ``label``."""
-    measured = rows.groupBy(label, _coarse_bin(column)).agg(*_bin_measures(column, weight))
+def class_histograms(
+    rows: DataFrame, column: str, label: str, weight: str = "1", is_hash: bool = False
+) -> dict[str, Histogram]:
+    """Bin one column separately for each of the few values of ``label``.
+
+    A column that ``is_hash`` is uniform over 64 bits, and gets bins of equal width, which it fills evenly.
+    """
+    bins = _linear_bin(column) if is_hash else _coarse_bin(column)
+    measured = rows.groupBy(label, bins).agg(*_bin_measures(column, weight))
     return {
         value: Histogram(rows, column, _bins(part), _nulls(part), f"{label} = {literal(value)}", weight)
         for value, part in sorted(_collect_by(measured, label).items())
@@ -185,22 +197,23 @@ def class_histograms(rows: DataFrame, column: str, label: str, weight: str = "1"
 
 
 class _Spot(NamedTuple):
-    """Where a wanted value is known to lie: at a rank among the values from ``low`` to ``high``."""
+    """Where a wanted value is known to lie: at a rank among the ``n`` values from ``low`` to ``high``."""
 
     scope: str
     low: float
     high: float
+    n: int
     rank: int
 
     @property
     def span(self) -> tuple:
-        return self.scope, self.low, self.high
+        return self.scope, self.low, self.high, self.n
 
 
 def _locate(scope: str, bins: Sequence[Bin], rank: int) -> _Spot:
     for bin_ in bins:
         if rank < bin_.n:
-            return _Spot(scope, bin_.low, bin_.high, rank)
+            return _Spot(scope, bin_.low, bin_.high, bin_.n, rank)
         rank -= bin_.n
     raise ValueError("a rank lies beyond the counted values; did the input change while it was being read?")
 
@@ -211,8 +224,9 @@ def _narrow(source: Histogram, spots: list[_Spot]) -> list[_Spot]:
     spans = sorted({spot.span for spot in spots if spot.low != spot.high})
     branches = " ".join(
         f"WHEN {scope} AND {value} BETWEEN {literal(low)} AND {literal(high)} THEN named_struct('span', {i}, "
-        f"'bin', int(({value} - {literal(low)}) / {literal(float(high - low))} * {_REFINEMENT}))"
-        for i, (scope, low, high) in enumerate(spans)
+        f"'bin', int(({value} - {literal(low)}) / {literal(float(high - low))} "
+        f"* {_REFINEMENT if n > _REFINEMENT else _LAST_REFINEMENT}))"
+        for i, (scope, low, high, n) in enumerate(spans)
     )
     measured = (
         source.rows.withColumn("_spot", F.expr(f"CASE {branches} END"))

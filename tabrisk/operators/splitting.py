@@ -102,7 +102,7 @@ def random_split(
 ) -> Split:
     """Hold out a share of every class at random. The draw depends only on the seed and ``identity``."""
     keyed = rows.withColumn("_draw", random_key(seed, "split", *identity))
-    keys = class_histograms(keyed, "_draw", label)
+    keys = class_histograms(keyed, "_draw", label, is_hash=True)
     counts = {level: own.n for level, own in keys.items()}
     require_levels(counts, levels, minimum=2)
     fold_counts = fold_quotas(training_quotas(counts, test_share), folds)
