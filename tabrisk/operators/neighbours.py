@@ -7,7 +7,7 @@ those other blocks whose bounding box lies within that reach; in a well-filled r
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +29,6 @@ PARTY_SIZE = 20_000
 
 _LOTS = 256
 _POINT = ("sample", "position", "id", "point")
-_LIST = "ARRAY<STRUCT<distance: DOUBLE, id: BIGINT>>"
-
-
-@dataclass(frozen=True)
-class Neighbourhood:
-    """``points`` has (sample, position, id, point); ``lists`` adds the ``neighbours``, nearest first.
-
-    Positions count from 0 within each sample.
-    """
-
-    points: DataFrame
-    lists: DataFrame
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -51,10 +39,21 @@ def _ragged(lengths: np.ndarray, values) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def _lists(block: pa.Table, indexes: np.ndarray, squared: np.ndarray) -> pa.Array:
-    found = np.isfinite(squared)
-    entries = [np.sqrt(squared[found]), block["id"].to_numpy()[indexes[found]]]
-    return _ragged(found.sum(axis=1), pa.StructArray.from_arrays(entries, ["distance", "id"]))
+class _Lists(NamedTuple):
+    """The form of the lists: up to ``k`` neighbours, each with its ``distance``, ``id`` and perhaps its ``point``."""
+
+    k: int
+    with_points: bool
+
+    @property
+    def sql_type(self) -> str:
+        return f"ARRAY<STRUCT<distance: DOUBLE, id: BIGINT{', point: ARRAY<DOUBLE>' if self.with_points else ''}>>"
+
+    def of(self, block: pa.Table, indexes: np.ndarray, squared: np.ndarray) -> pa.Array:
+        found = np.isfinite(squared)
+        copied = ["id", "point"] if self.with_points else ["id"]
+        fields = [np.sqrt(squared[found]), *(block[name].combine_chunks().take(indexes[found]) for name in copied)]
+        return _ragged(found.sum(axis=1), pa.StructArray.from_arrays(fields, ["distance", *copied]))
 
 
 def _grouped(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
@@ -89,9 +88,9 @@ def _block_boxes(points: DataFrame, dimensions: int) -> dict[int, list[boxes.Box
     return nested
 
 
-def _search_home_blocks(points: DataFrame, dimensions: int, n_blocks: int, k: int) -> DataFrame:
+def _search_home_blocks(points: DataFrame, dimensions: int, n_blocks: int, lists: _Lists) -> DataFrame:
     """Add each point's ``neighbours`` in its own block, its squared ``reach``, and the blocks ``to_visit``."""
-    block_boxes = points.sparkSession.sparkContext.broadcast(_block_boxes(points, dimensions))
+    block_boxes, k = points.sparkSession.sparkContext.broadcast(_block_boxes(points, dimensions)), lists.k
 
     def search(key: tuple, block: pa.Table) -> pa.Table:
         sample, home = (part.as_py() for part in key)
@@ -106,25 +105,25 @@ def _search_home_blocks(points: DataFrame, dimensions: int, n_blocks: int, k: in
         query, target, _ = boxes.candidates(levels, coordinates[unsure], reach[unsure], k + 1)
         away = target != home
         to_visit = _ragged(np.bincount(unsure[query[away]], minlength=len(block)), target[away])
-        added = {"neighbours": _lists(block, indexes, squared), "reach": reach, "to_visit": to_visit}
+        added = {"neighbours": lists.of(block, indexes, squared), "reach": reach, "to_visit": to_visit}
         return pa.table({**dict(zip(block.column_names, block.columns)), **added})
 
     schema = (
         "sample INT, block BIGINT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, "
-        f"neighbours {_LIST}, reach DOUBLE, to_visit ARRAY<BIGINT>"
+        f"neighbours {lists.sql_type}, reach DOUBLE, to_visit ARRAY<BIGINT>"
     )
     return _grouped(points, ["sample", "block"], n_blocks).applyInArrow(search, schema)
 
 
-def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row], k: int) -> DataFrame:
+def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row], lists: _Lists) -> DataFrame:
     """One list of nearer neighbours for each visit of a point to another block."""
 
     def search(visitors: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
         coordinates = _matrix(block["point"])
         queries = _matrix(visitors["point"]) if len(visitors) else coordinates[:0]
-        found = boxes.nearest(coordinates, queries, visitors["reach"].to_numpy(), k)
-        return visitors.select(list(_POINT)).append_column("neighbours", _lists(block, *found))
+        found = boxes.nearest(coordinates, queries, visitors["reach"].to_numpy(), lists.k)
+        return visitors.select(list(_POINT)).append_column("neighbours", lists.of(block, *found))
 
     # At most one row per block.
     counts = [(row.sample, row.block, math.ceil(row.visitors / PARTY_SIZE)) for row in visited]
@@ -134,7 +133,7 @@ def _search_other_blocks(points: DataFrame, visits: DataFrame, visited: list[Row
     hosts = points.join(parties, block).withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
     # Both sides descend from ``parties``; renaming gives one of them columns of its own.
     hosts = hosts.toDF(*hosts.columns)
-    schema = f"sample INT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, neighbours {_LIST}"
+    schema = f"sample INT, position BIGINT, id BIGINT, point ARRAY<DOUBLE>, neighbours {lists.sql_type}"
     n_parties = sum(count for _, _, count in counts)
     meetings = _grouped(guests, meeting, n_parties).cogroup(_grouped(hosts, meeting, n_parties))
     return meetings.applyInArrow(search, schema)
@@ -160,9 +159,13 @@ def nearest_neighbours(
     named_by: str = "position",
     sample: str | None = None,
     tolerated_share: float = 0.0,
-) -> Neighbourhood:
+    with_points: bool = False,
+) -> DataFrame:
     """Find every row's ``k`` nearest others by Euclidean distance, or all others if there are fewer.
 
+    Per row: ``sample``, its ``position`` there from 0, ``id``, ``point``, and the ``neighbours``, nearest first. Each
+    has its ``distance`` and ``id``, and under ``with_points`` its ``point`` too, which saves a join to fetch it.
+
     The coordinates are whole-numbered ``discrete`` columns, best given widest first, and one ``continuous``
     column. ``tie_break`` orders equal points, and ``named_by`` is the BIGINT column that names a neighbour.
     With ``sample``, an INT column with few values, rows only have neighbours within their own sample.
@@ -177,13 +180,14 @@ def nearest_neighbours(
     point = f"CAST(array({', '.join(coordinates)}) AS ARRAY<DOUBLE>)"
     points = numbered.select("sample", block.alias("block"), "position", *named(id=named_by, point=point))
 
-    searched = stored(_search_home_blocks(points, len(coordinates), n_blocks, k))
+    form = _Lists(k, with_points)
+    searched = stored(_search_home_blocks(points, len(coordinates), n_blocks, form))
     if tolerated_share:
         searched = _without_costliest_visits(searched, math.floor(tolerated_share * sum(sizes.values())))
     visits = searched.selectExpr(*_POINT, "reach", "explode(to_visit) AS block")
     lists = searched.select(*_POINT, "neighbours")
     if visited := count_rows(visits, "sample", "block", into="visitors").collect():
-        offers = lists.where("size(to_visit) > 0").unionByName(_search_other_blocks(points, visits, visited, k))
+        offers = lists.where("size(to_visit) > 0").unionByName(_search_other_blocks(points, visits, visited, form))
         best = F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours")
         lists = lists.where("size(to_visit) = 0").unionByName(offers.groupBy(*_POINT).agg(best))
-    return Neighbourhood(points.select(*_POINT), lists)
+    return lists

@@ -19,7 +19,7 @@ from tabrisk.frames import sums, union_all
 from tabrisk.functions.arithmetic import random_fraction, random_key
 from tabrisk.functions.literals import literal, mapped, quoted
 from tabrisk.operators.encoding import Encoding
-from tabrisk.operators.neighbours import NEIGHBOURS, Neighbourhood, nearest_neighbours
+from tabrisk.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from tabrisk.operators.ordering import running_totals
 from tabrisk.rules import LEVEL, SEED, TARGET, Target
 from tabrisk.sources.storage import stored
@@ -55,27 +55,23 @@ class Imbalance(NamedTuple):
 
 
 def _salted(rows: DataFrame, salts: int) -> DataFrame:
-    """These tables grow with the data, and Spark underestimates their size; they must not be broadcast."""
-    return rows.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))")).hint("merge")
+    return rows.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
 
 
-def _interpolated(
-    draws: DataFrame, near: Neighbourhood, encoding: Encoding, salts: int, seed: int, label: str
-) -> DataFrame:
+def _interpolated(draws: DataFrame, encoding: Encoding, seed: int, label: str) -> DataFrame:
     """Give draws that carry their base's ``id``, ``point`` and ``neighbours`` a partner, and place them between."""
     features, discrete = encoding.features, encoding.discrete_features
-    partners = _salted(near.points.selectExpr("sample", "id AS neighbour_id", "point AS partner"), salts)
+    parents = ("id AS base_id", "partner.id AS neighbour_id")
     pick = F.pmod(random_key(seed, "neighbour", *_DRAW), F.size("neighbours")).cast("int")
 
     def between(name: str) -> str:
         i, sql_type = (discrete.index(name), "int") if name in discrete else (len(discrete), "double")
-        return f"{sql_type}(point[{i}] + gap * (partner[{i}] - point[{i}])) AS {quoted(name)}"
+        return f"{sql_type}(point[{i}] + gap * (partner.point[{i}] - point[{i}])) AS {quoted(name)}"
 
     return (
-        draws.withColumn("neighbour_id", F.get("neighbours", pick)["id"])
-        .join(partners, ["sample", "neighbour_id", "salt"])
+        draws.withColumn("partner", F.get("neighbours", pick))
         .withColumn("gap", random_fraction(seed, "gap", *_DRAW))
-        .selectExpr(*_DRAW, quoted(label), "id AS base_id", "neighbour_id", "gap", *map(between, features.names))
+        .selectExpr(*_DRAW, quoted(label), *parents, "gap", *map(between, features.names))
     )
 
 
@@ -105,14 +101,17 @@ def synthesise_samples(
     """
     levels = {name: own.level for name, own in imbalances.items()}
     minority = rows.where(F.col(quoted(label)) == mapped("sample", levels))
-    near = nearest_neighbours(minority, *encoding.coordinates, tie_break, named_by=named_by, sample="sample")
+    near = nearest_neighbours(
+        minority, *encoding.coordinates, tie_break, named_by=named_by, sample="sample", with_points=True
+    )
     salts = max(own.salts for own in imbalances.values())
+    # Both sides grow with the data, and Spark underestimates their size; neither may be broadcast.
     draws = (
         union_all(_draw_bases(rows.sparkSession, sample, own, seed, label) for sample, own in imbalances.items())
         .withColumn("salt", F.col("synthetic_no") % salts)
-        .join(_salted(near.lists, salts), ["sample", "position", "salt"])
+        .join(_salted(near, salts).hint("merge"), ["sample", "position", "salt"])
     )
-    return _interpolated(draws, near, encoding, salts, seed, label)
+    return _interpolated(draws, encoding, seed, label)
 
 
 def synthesise(
@@ -147,13 +146,13 @@ def synthesise_counted(
 
     places = f"sequence(running_n - n, running_n - n + least(n, {enough}) - 1)"
     searched = line.selectExpr(*names, f"explode({places}) AS place")
-    near, salts = nearest_neighbours(searched, *encoding.coordinates, "place", named_by="place"), imbalance.salts
-    first, last = f"{first_draw('id')} + salt", f"{first_draw('id + 1')} - 1"
-    bases = _salted(near.lists, salts).where(f"{first} <= {last}")
+    near = nearest_neighbours(searched, *encoding.coordinates, "place", named_by="place", with_points=True)
+    first, last, salts = f"{first_draw('id')} + salt", f"{first_draw('id + 1')} - 1", imbalance.salts
+    bases = _salted(near, salts).where(f"{first} <= {last}")
     if salts > 1:
         bases = bases.repartition(shortfall // _DRAWS_PER_TASK + 1, "id", "salt")
     draws = bases.selectExpr("*", f"explode(sequence({first}, {last}, {salts})) AS synthetic_no")
-    drawn = _interpolated(draws.withColumn(label, F.lit(level)), near, encoding, salts, seed, label)
+    drawn = _interpolated(draws.withColumn(label, F.lit(level)), encoding, seed, label)
 
     def dealt_before(place: str) -> str:
         return f"({first_draw(place)} + {folds - 1} - fold) div {folds}"

@@ -39,7 +39,7 @@ def minority_neighbours(
     near = nearest_neighbours(
         minority, *encoding.coordinates, tie_break="case_id", k=k, named_by="case_id", tolerated_share=tolerated_share
     )
-    pairs = near.lists.selectExpr("id AS case_id", "posexplode(neighbours) AS (place, neighbour)")
+    pairs = near.selectExpr("id AS case_id", "posexplode(neighbours) AS (place, neighbour)")
     return pairs.selectExpr("case_id", "place + 1 AS rank", "neighbour.id AS neighbour_id", "neighbour.distance")
 
 

@@ -9,9 +9,9 @@ import pytest
 
 from tabrisk.errors import ClassCountError
 from tabrisk.frames import local_table
-from tabrisk.operators import boxes, neighbours, oversampling
+from tabrisk.operators import boxes, neighbours, oversampling, profiling
 from tabrisk.operators.encoding import Encoding, Scaler
-from tabrisk.operators.oversampling import Imbalance, synthesise_counted
+from tabrisk.operators.oversampling import Imbalance, synthesise, synthesise_counted
 from tabrisk.operators.splitting import fold_quotas, random_split, training_quotas
 from tabrisk.plans import sampling
 from tabrisk.rules import FeatureSet
@@ -59,6 +59,19 @@ def test_random_folds_hold_what_the_split_says(spark):
     assert_same_rows(split.train.groupBy("nivel", "fold").count().collect(), expected)
 
 
+def test_the_borders_of_half_a_million_rows_take_one_recount(spark, monkeypatch):
+    recounts = []
+
+    def counted(source, spots, narrow=profiling._narrow):
+        recounts.append(spots)
+        return narrow(source, spots)
+
+    monkeypatch.setattr(profiling, "_narrow", counted)
+    split = random_split(spark.range(500_000).selectExpr("id", "if(id % 5 = 0, 'Alto', 'Bajo') AS nivel"), ["id"], 5)
+    assert len(recounts) == 1
+    assert {row["count"] for row in split.train.groupBy("nivel", "fold").count().collect()} == {16_000, 64_000}
+
+
 def test_split_stops_on_a_level_with_one_case(spark, tmp_path):
     with pytest.raises(ClassCountError, match="'Alto': 1, 'Bajo': 6"):
         sampling.stratified_split(spark, _cases_with(tmp_path, ["Alto"] + ["Bajo"] * 6))
@@ -136,9 +149,9 @@ def test_approximate_neighbours_are_exact_for_nine_in_ten(spark, tmp_path, monke
 def test_approximate_neighbours_save_visits_when_most_cases_have_some(spark, medium_dir, monkeypatch):
     visits = []
 
-    def counted(points, rows, visited, k, search=neighbours._search_other_blocks):
+    def counted(points, rows, visited, lists, search=neighbours._search_other_blocks):
         visits.append(sum(row.visitors for row in visited))
-        return search(points, rows, visited, k)
+        return search(points, rows, visited, lists)
 
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", 40)
     monkeypatch.setattr(neighbours, "_search_other_blocks", counted)
@@ -149,7 +162,7 @@ def test_approximate_neighbours_save_visits_when_most_cases_have_some(spark, med
 
 def test_samples_do_not_lend_each_other_neighbours(spark):
     rows = local_table(spark, [(i, i % 2, 0, i / 10) for i in range(7)], "id BIGINT, part INT, code INT, x DOUBLE")
-    lists = neighbours.nearest_neighbours(rows, ["code"], "x", "id", named_by="id", sample="part").lists.collect()
+    lists = neighbours.nearest_neighbours(rows, ["code"], "x", "id", named_by="id", sample="part").collect()
     assert {row.id: {near.id for near in row.neighbours} for row in lists} == {
         i: set(range(i % 2, 7, 2)) - {i} for i in range(7)
     }
@@ -191,6 +204,13 @@ def test_tiny_minorities(spark, tmp_path, caplog, n_alto, n_bajo, n_pairs, n_syn
     assert ("nothing is oversampled" in caplog.text) == (min(n_alto, n_bajo) < 2)
 
 
+def test_draws_are_joined_only_to_their_bases(spark, capsys):
+    encoding = Encoding(FeatureSet(("age",), (), "age"), {}, Scaler(0, 1))
+    rows = spark.range(10).selectExpr("id AS key", "'Alto' AS nivel", "double(id) AS age")
+    synthesise(rows, encoding, Imbalance("Alto", 10, 30), "key").explain()
+    assert capsys.readouterr().out.count("Join") == 1
+
+
 def test_salting_a_minority_of_two_changes_no_draw(spark, tmp_path, monkeypatch):
     data_dir = _cases_with(tmp_path, ["Alto"] * 2 + ["Bajo"] * 200)
     plain = sampling.oversample_minority(spark, data_dir).collect()
