@@ -1,8 +1,9 @@
 """A small convolutional text classifier in NumPy (Kim, 2014), on hashed word embeddings.
 
 A word's embedding is the sum of the table rows that the word and its first few letters hash to, so that inflected
-and unseen forms share what was learnt. Filters of several widths slide over the whole text, each keeps its strongest
-response, and a logistic layer combines these.
+and unseen forms share what was learnt. Filters of several widths slide over the whole text. Max pooling keeps each
+filter's strongest response and its few runners-up (Kalchbrenner et al., 2014), which tell one stray word from several
+telling ones, and a logistic layer combines these.
 """
 
 import io
@@ -24,12 +25,16 @@ _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's shape, and how it is trained. ``word_dropout`` keeps it from leaning on any single word."""
+    """The network's shape, and how it is trained.
+
+    Pooling keeps ``peaks`` responses of each filter. ``word_dropout`` keeps the network from leaning on any one word.
+    """
 
     buckets: int = 2**18
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    peaks: int = 3
     epochs: int = 4
     min_steps: int = 300
     batch: int = 32
@@ -61,7 +66,10 @@ class HashedTexts(NamedTuple):
 
 
 class Network(NamedTuple):
-    """``kernels`` is indexed by filter, offset and dimension; a narrow filter is 0 at the offsets beyond its width."""
+    """``kernels`` is indexed by filter, offset and dimension; a narrow filter is 0 at the offsets beyond its width.
+
+    ``biases`` and ``weights`` are indexed by filter and peak, the strongest peak last.
+    """
 
     table: np.ndarray
     kernels: np.ndarray
@@ -78,13 +86,17 @@ class Network(NamedTuple):
     def from_bytes(cls, contents: bytes) -> "Network":
         return cls(**np.load(io.BytesIO(contents)))
 
+    @property
+    def n_peaks(self) -> int:
+        return self.weights.shape[1]
+
     def embed(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.table.take(column, axis=0) for column in rows.T)
 
     def laid_out(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' embeddings in a line, with so many zeros before each that no filter reaches into the next."""
+        """All texts' embeddings in a line. The zeros before each keep texts apart and fill the peaks of short ones."""
         reach = self.kernels.shape[1]
-        starts = offsets_of(sizes + reach)
+        starts = offsets_of(sizes + reach + self.n_peaks - 1)
         line = np.zeros((starts[-1] + reach, words.shape[1]), words.dtype)
         line[ranges(starts[1:] - sizes, sizes)] = words
         return line, starts
@@ -95,7 +107,8 @@ class Network(NamedTuple):
         return sum(self.kernels[:, step] @ line[start + step : stop + step].T for step in steps)
 
     def chances(self, strongest: np.ndarray) -> np.ndarray:
-        margins = np.maximum(strongest + self.biases, 0).astype(np.float64) @ self.weights + self.intercept
+        features = np.maximum(strongest + self.biases, 0).astype(np.float64)
+        margins = (features * self.weights).sum(axis=(1, 2)) + self.intercept
         return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
 
     def predict(self, texts: pa.Array) -> np.ndarray:
@@ -104,36 +117,45 @@ class Network(NamedTuple):
         # In single precision, a score's later digits would vary with the text's place in the batch.
         embeddings = self.embed(hashed.rows).astype(np.float64)
         line, starts = self.laid_out(embeddings.take(hashed.codes, axis=0), hashed.sizes)
-        strongest = np.zeros((len(texts), len(self.biases)))
+        strongest = np.zeros((len(texts), *self.weights.shape))
         for start, stop in pairwise([*range(0, starts[-1], _POSITIONS_AT_ONCE), starts[-1]]):
             first, last = np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, stop)
-            cuts = np.maximum(starts[first:last] - start, 0)
-            pooled = np.maximum.reduceat(self.responses(line, start, stop), cuts, axis=1)
-            strongest[first:last] = np.maximum(strongest[first:last], pooled.T)
-        return self.chances(strongest)
+            pieces = np.split(self.responses(line, start, stop), starts[first + 1 : last] - start, axis=1)
+            for kept, piece in zip(strongest[first:last], pieces):
+                kept[:] = np.partition(np.hstack([kept, piece]), -self.n_peaks)[:, -self.n_peaks :]
+        return self.chances(np.sort(strongest))
+
+    def peak_positions(self, responses: np.ndarray) -> np.ndarray:
+        """Where each filter responds most to one text, the strongest last."""
+        rest, filters, positions = responses.copy(), np.arange(len(responses)), np.empty(self.weights.shape, int)
+        for peak in reversed(range(self.n_peaks)):
+            positions[:, peak] = best = rest.argmax(axis=1)
+            rest[filters, best] = -np.inf
+        return positions
 
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, "Network"]:
         """The gradient of the mean logistic loss. That of the table covers only the rows that are returned first."""
         rows, sizes = np.concatenate(texts), np.array([len(text) for text in texts])
         line, starts = self.laid_out(self.embed(rows), sizes)
         responses = self.responses(line, 0, starts[-1])
-        peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(starts)])
-        strongest = np.take_along_axis(responses.T, peaks, axis=0)
+        peaks = np.array([start + self.peak_positions(responses[:, start:stop]) for start, stop in pairwise(starts)])
+        strongest = responses[np.arange(len(responses))[:, None], peaks]
         features = np.maximum(strongest + self.biases, 0)
 
         at_margin = (self.chances(strongest) - labels) / len(labels)
-        at_feature = np.outer(at_margin, self.weights) * (features > 0)
-        windows = peaks[:, :, None] + np.arange(self.kernels.shape[1])
-        at_kernels = np.einsum("tf,tfsd->fsd", at_feature, line[windows])
+        at_weights = np.tensordot(at_margin, features, 1)
+        at_feature = np.multiply.outer(at_margin, self.weights) * (features > 0)
+        windows = peaks[..., None] + np.arange(self.kernels.shape[1])
+        at_kernels = np.einsum("tfp,tfpsd->fsd", at_feature, line[windows])
 
         word_at = np.full(len(line), -1)
         word_at[ranges(starts[1:] - sizes, sizes)] = np.arange(len(rows))
         is_word = word_at[windows] >= 0
-        at_words = (at_feature[:, :, None, None] * self.kernels)[is_word]
+        at_words = (at_feature[..., None, None] * self.kernels[:, None])[is_word]
         touched, places = np.unique(rows[word_at[windows][is_word]], return_inverse=True)
         at_table = np.zeros((len(touched), self.table.shape[1]))
         np.add.at(at_table, places, at_words[:, None])
-        return touched, Network(at_table, at_kernels, at_feature.sum(axis=0), at_margin @ features, at_margin.sum())
+        return touched, Network(at_table, at_kernels, at_feature.sum(axis=0), at_weights, at_margin.sum())
 
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +185,8 @@ def train(texts: pa.Array, labels: np.ndarray, shape: Architecture) -> Network:
     table[:, 0] = evidence / (1 + len(STEM_LENGTHS))
     kernels = random.normal(0, 0.2, (n_filters, max(shape.widths), shape.dimensions))
     kernels[:, :, 0] += 1
-    parts = (table * is_learnt, kernels * within_width, -random.random(n_filters), np.zeros(n_filters), np.zeros(1))
+    biases = -random.random((n_filters, shape.peaks))
+    parts = (table * is_learnt, kernels * within_width, biases, np.zeros_like(biases), np.zeros(1))
     network = Network(*(part.astype(np.float32) for part in parts))
     if not examples:
         return network

@@ -51,10 +51,11 @@ def test_too_few_labels(spark, score):
     assert all(0.5 < row.score <= 1 for row in score(docs, labels(spark, [(0, 1), (1, 1), (2, 1)])).collect())
 
 
-def test_gradients_equal_finite_differences(monkeypatch):
+@pytest.mark.parametrize("peaks", [1, 3, 6])
+def test_gradients_equal_finite_differences(monkeypatch, peaks):
     monkeypatch.setattr(convnet, "_POSITIONS_AT_ONCE", 4)
     draw, y = np.random.default_rng(2), np.array([1, 0, 1, 0])
-    network = Network(*(draw.normal(0, 0.3, shape) for shape in [(50, 3), (4, 3, 3), 4, 4, 1]))
+    network = Network(*(draw.normal(0, 0.3, shape) for shape in [(50, 3), (4, 3, 3), (4, peaks), (4, peaks), 1]))
     texts = pa.array(["a few, rather different words in a row", "one", "", "two more"])
     touched, slopes = network.gradients(HashedTexts.of(texts, 50).rows_by_text(), y)
 
@@ -70,7 +71,7 @@ def test_gradients_equal_finite_differences(monkeypatch):
 
 def test_a_score_does_not_depend_on_the_other_texts_of_a_batch():
     draw, texts = np.random.default_rng(5), pa.array(["first text", "", "a third and longer one", "last"])
-    network = Network(*(draw.normal(0, 0.3, shape) for shape in [(50, 3), (9, 3, 3), 9, 9, 1]))
+    network = Network(*(draw.normal(0, 0.3, shape) for shape in [(50, 3), (9, 3, 3), (9, 3), (9, 3), 1]))
     assert network.predict(texts) == pytest.approx([network.predict(texts[i : i + 1])[0] for i in range(4)])
 
 
@@ -83,6 +84,18 @@ def test_wide_filters_learn_word_order():
     assert ((network.predict(texts[5000:]) >= 0.5) == y[5000:]).mean() > 0.95
 
 
+def test_pooling_tells_one_stray_word_from_several():
+    draw, y = random.Random(6), np.arange(1200) % 2
+    # The insult is made up for the test. Every text has it, the toxic ones three times and far apart.
+    texts = pa.array([" zorblax ".join(prose(draw, (40, 20)[label]) for _ in range((2, 4)[label])) for label in y])
+
+    def accuracy(peaks: int) -> float:
+        network = convnet.train(texts[:1000], y[:1000], Architecture(peaks=peaks, word_dropout=0))
+        return ((network.predict(texts[1000:]) >= 0.5) == y[1000:]).mean()
+
+    assert accuracy(peaks=3) > 0.95 > accuracy(peaks=1)
+
+
 def test_toxicity_is_found_at_the_end_of_a_long_text(spark):
     draw = random.Random(4)
     texts = [f"{prose(draw, 60)} {'Zorblax, you QUUXHEAD! ' * (i % 4 == 0)}{prose(draw, 60)}" for i in range(400)]
