@@ -2,6 +2,9 @@
 
 A string is read as its UTF-8 bytes and an end mark. An n-gram is one number with nine bits for each symbol and the
 predicted symbol lowest, so dropping the oldest symbol is a mask and taking the context is a shift.
+
+A model keeps every n-gram that was counted, so it grows with its input. Models that measure small are sent to the
+tasks; larger ones stay tables and are joined to the strings. Both ways give the same scores.
 """
 
 from collections.abc import Iterator
@@ -10,24 +13,34 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.frames import count_rows, named
-from tabrisk.llm.words import bytes_of, chunk_bounds
+from tabrisk.llm.rows import facts
+from tabrisk.llm.words import bytes_of, chunk_bounds, offsets_of, text_function
+from tabrisk.sources.storage import stored, written
 
 CHUNK_BYTES = 2**19
 MAX_ORDER = 7
+# Two models with this many n-grams between them take at most 32 MB.
+BROADCAST_GRAMS = 1_000_000
 
 _BITS = 9
 _END, _START = 257, 258
 _ALPHABET = 257
+_CONTEXT = f"gram >> {_BITS}"
 
 
 def _masks(order: int) -> list[int]:
     return [(1 << _BITS * length) - 1 for length in range(1, order + 1)]
 
 
+def _endings(order: int) -> Column:
+    """One ``gram`` for each ending of ``longest``. The longer the ending, the larger its number."""
+    return F.explode(F.array(*(F.col("longest").bitwiseAND(mask) for mask in _masks(order)))).alias("gram")
+
+
 def longest_grams(strings: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For every symbol, the n-gram of ``order`` symbols that ends in it, and the string that it belongs to."""
     data, offsets = bytes_of(strings)
@@ -54,8 +67,16 @@ def count_grams(strings: DataFrame, order: int) -> DataFrame:
                     yield pa.record_batch({"part": pa.repeat(part, len(n)), "longest": grams, "n": n})
 
     longest = strings.select("string", "part").mapInArrow(count, "part INT, longest BIGINT, n BIGINT")
-    endings = F.explode(F.array(*(F.col("longest").bitwiseAND(mask) for mask in _masks(order))))
-    return longest.select("part", "n", endings.alias("gram")).groupBy("part", "gram").agg(*named(n="sum(n)"))
+    return longest.select("part", "n", _endings(order)).groupBy("part", "gram").agg(*named(n="sum(n)"))
+
+
+def gram_shares(counts: DataFrame) -> DataFrame:
+    """From counts that each name their ``model``: the ``share`` of its context that each ``gram`` has there.
+
+    A context has at most one row for each symbol of the alphabet, so no window is large.
+    """
+    totals = counts.groupBy("model", "gram").agg(*named(n="sum(n)"))
+    return totals.selectExpr("model", "gram", f"n / sum(n + 1) OVER (PARTITION BY model, {_CONTEXT}) AS share")
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> np.ndarray:
@@ -75,20 +96,9 @@ class MarkovModel(NamedTuple):
     left_over: np.ndarray
 
     @classmethod
-    def of(cls, counts: DataFrame, order: int, max_grams: int) -> "MarkovModel":
-        """The model of counts from ``count_grams``, with all their parts together.
-
-        It holds at most ``max_grams`` n-grams, the most frequent ones. The share of any other goes to the shorter
-        context, so the order varies with the evidence and the probabilities still add up to 1.
-        """
-        totals = counts.groupBy("gram").agg(*named(n="sum(n)")).withColumn("magnitude", F.expr("length(bin(n))"))
-        smallest, room = 64, max_grams
-        for magnitude, size in sorted(count_rows(totals, "magnitude").collect(), reverse=True):
-            if (room := room - size) >= 0:
-                smallest = magnitude
-        share = f"n / sum(n + 1) OVER (PARTITION BY gram >> {_BITS}) AS share"
-        kept = totals.selectExpr("*", share).where(f"magnitude >= {smallest}").select("gram", "share")
-        grams, shares = (column.to_numpy() for column in kept.toArrow().sort_by("gram").columns)
+    def of(cls, table: pa.Table, order: int) -> "MarkovModel":
+        """One model's rows of ``gram_shares``, as arrays to search in."""
+        grams, shares = (column.to_numpy() for column in table.select(["gram", "share"]).sort_by("gram").columns)
         contexts, of_gram = np.unique(grams >> _BITS, return_inverse=True)
         return cls(order, grams, shares, contexts, 1 - np.bincount(of_gram, shares))
 
@@ -101,3 +111,60 @@ class MarkovModel(NamedTuple):
             chances *= _look_up(self.contexts, self.left_over, (distinct & mask) >> _BITS, 1.0)
             chances += _look_up(self.grams, self.shares, distinct & mask, 0.0)
         return np.bincount(owners, np.log(chances)[of_symbol]) / np.bincount(owners)
+
+
+def _ratio_in_tasks(rows: DataFrame, column: str, shares: DataFrame, order: int) -> DataFrame:
+    table = shares.toArrow()
+    arrays = [tuple(MarkovModel.of(table.filter(pc.equal(table["model"], model)), order)) for model in (0, 1)]
+    models = rows.sparkSession.sparkContext.broadcast(arrays)
+
+    def score(strings: pa.Array) -> pa.Array:
+        first, second = (MarkovModel(*model).mean_log_likelihoods(strings) for model in models.value)
+        return pa.array(second - first)
+
+    return rows.withColumn("log_ratio", text_function(score, "DOUBLE", CHUNK_BYTES)(column))
+
+
+def _symbol_ratios(wanted: DataFrame, shares: DataFrame, order: int) -> DataFrame:
+    """Add to each ``longest`` n-gram the log ``ratio`` of its last symbol's chances under the two models."""
+
+    def per_model(name: str) -> list[Column]:
+        return named(**{f"{name}_{model}": f"sum(if(model = {model}, share, 0))" for model in (0, 1)})
+
+    def log_chance(model: int) -> str:
+        step = f"ending.share_{model} + (1 - ending.used_{model}) * chance"
+        return f"ln(aggregate(endings, 1D / {_ALPHABET}, (chance, ending) -> {step}))"
+
+    grams = shares.groupBy("gram").agg(*per_model("share")).hint("merge")
+    contexts = shares.groupBy(*named(context=_CONTEXT)).agg(*per_model("used")).hint("merge")
+    endings = wanted.select("longest", F.col("n").alias("uses"), _endings(order))
+    distinct = count_rows(endings, "gram").select("*", *named(context=_CONTEXT))
+    known = distinct.join(grams, "gram", "left").join(contexts, "context", "left").drop("context").fillna(0)
+    shortest_first = named(endings="sort_array(collect_list(struct(gram, share_0, share_1, used_0, used_1)))")
+    gathered = facts(known, "gram").attach(endings).groupBy("longest", "uses").agg(*shortest_first)
+    return gathered.select("longest", *named(n="uses", ratio=f"{log_chance(1)} - {log_chance(0)}"))
+
+
+def _ratio_by_joins(rows: DataFrame, column: str, shares: DataFrame, order: int) -> DataFrame:
+    """Score each distinct n-gram and each distinct string once. The frequent ones are salted on their way back."""
+
+    def grams_of(strings: pa.Array) -> pa.Array:
+        grams, owners = longest_grams(strings, order)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), grams)
+
+    digest, grams = F.unhex(F.md5(column)).alias("_digest"), text_function(grams_of, "ARRAY<BIGINT>", CHUNK_BYTES)
+    strings = written(count_rows(rows, column, into="copies")).select(digest, "copies", grams(column).alias("grams"))
+    symbols = strings.selectExpr("_digest", "copies", "explode(grams) AS longest")
+    ratios = facts(_symbol_ratios(written(count_rows(symbols, "longest")), shares, order), "longest")
+    means = ratios.attach(symbols).groupBy("_digest").agg(*named(log_ratio="avg(ratio)", n="max(copies)"))
+    return facts(means, "_digest").attach(rows.select("*", digest)).drop("_digest")
+
+
+def with_log_ratio(rows: DataFrame, column: str, counts: DataFrame, order: int) -> DataFrame:
+    """Add ``log_ratio``: by how many nats a symbol of the non-null ``column`` is likelier under model 1 than under 0.
+
+    ``counts`` are those of ``count_grams``, each with the ``model`` that it belongs to.
+    """
+    shares = stored(gram_shares(counts))
+    add_ratio = _ratio_in_tasks if shares.count() <= BROADCAST_GRAMS else _ratio_by_joins
+    return add_ratio(rows, column, shares, order)

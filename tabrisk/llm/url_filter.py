@@ -9,15 +9,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.frames import named
 from tabrisk.functions.arithmetic import linear, sigmoid
 from tabrisk.functions.literals import literal, mapped
-from tabrisk.llm.markov import CHUNK_BYTES, MarkovModel, count_grams
-from tabrisk.llm.words import text_function
+from tabrisk.llm.markov import count_grams, with_log_ratio
 from tabrisk.operators.newton import Penalty, fit_in_memory
 from tabrisk.sources.storage import stored
 
@@ -60,22 +58,10 @@ def _with_rule(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return ruled.withColumn("verdict", mapped("rule", {rule.name: rule.verdict for rule in ordered}, "string(NULL)"))
 
 
-def _log_ratio(counts: DataFrame, order: int, max_grams: int) -> Column:
-    """How much likelier a character of ``url`` is among the rejected URLs than among the accepted, in nats."""
-    sides = (counts.where(f"part & {_REJECTED} = {side}") for side in (0, _REJECTED))
-    models = counts.sparkSession.sparkContext.broadcast([tuple(MarkovModel.of(s, order, max_grams)) for s in sides])
-
-    def score(urls: pa.Array) -> pa.Array:
-        accepted, rejected = (MarkovModel(*model).mean_log_likelihoods(urls) for model in models.value)
-        return pa.array(rejected - accepted)
-
-    return text_function(score, "DOUBLE", CHUNK_BYTES)("url")
-
-
-def _calibration(held_out: DataFrame, log_ratio: Column) -> tuple[Sequence[float], float]:
-    """Slope and intercept of the log-odds of rejection; 1 and 0 unless both verdicts are held out."""
+def _calibration(held_out: DataFrame) -> tuple[Sequence[float], float]:
+    """Slope and intercept of the log-odds of rejection over ``log_ratio``; 1 and 0 unless both verdicts are held out."""
     # A mean log-likelihood lies within some tens of 0, which bounds the number of these bins.
-    binned = held_out.select(F.round(log_ratio, 3).alias("ratio"), "verdict").groupBy("ratio")
+    binned = held_out.select(F.round("log_ratio", 3).alias("ratio"), "verdict").groupBy("ratio")
     counts = binned.agg(*named(blocked=f"count_if(verdict = '{BLOCK}')", allowed=f"count_if(verdict = '{ALLOW}')"))
     ratios, blocked, allowed = np.array(sorted(counts.collect()), float).reshape(-1, 3).T
     if not (blocked.any() and allowed.any()):
@@ -83,14 +69,12 @@ def _calibration(held_out: DataFrame, log_ratio: Column) -> tuple[Sequence[float
     return fit_in_memory(ratios[:, None], blocked, allowed, _CALIBRATION_PENALTY)
 
 
-def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], block_from: float = 0.5, order: int = 6, max_grams: int = 500_000
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], block_from: float = 0.5, order: int = 6) -> DataFrame:
     """Per row of ``page_id`` and ``url``: its ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``p_block``.
 
     The longest rule that fits decides; of equally long ones that with the longer host, and then one that blocks.
     Without one, a URL is blocked if ``p_block`` is at least ``block_from``. All distinct ruled URLs are counted, and
-    each model keeps its ``max_grams`` most frequent n-grams of up to ``order`` characters.
+    the models keep all their n-grams of up to ``order`` characters.
 
     The host follows the first ``://``, with A to Z in lower case. A URL that is null or lacks ``://`` has an empty
     host and path, and the models judge it. Unless the rules both accept and reject some URL there is nothing to
@@ -100,15 +84,13 @@ def judge_urls(
     part = f"if(verdict = '{BLOCK}', {_REJECTED}, 0) + if(pmod(xxhash64(url), 5) = 0, {_HELD_OUT}, 0) AS part"
     examples = stored(ruled.where("rule IS NOT NULL").select("url", "verdict").distinct().selectExpr("*", part))
 
-    log_ratio, calibration = F.lit(None).cast("double"), ([1.0], 0.0)
+    scored, calibration = ruled.withColumn("log_ratio", F.lit(None).cast("double")), ([1.0], 0.0)
     if examples.select("verdict").distinct().count() == 2:
         counts = stored(count_grams(examples.withColumnRenamed("url", "string"), order))
-        is_held_out = F.col("part") >= _HELD_OUT
-        unseen_ratio = _log_ratio(counts.where(~is_held_out), order, max_grams)
-        calibration = _calibration(examples.where(is_held_out), unseen_ratio)
-        log_ratio = _log_ratio(counts, order, max_grams)
+        counts, is_held_out = counts.selectExpr("*", f"part & {_REJECTED} AS model"), F.col("part") >= _HELD_OUT
+        unseen = with_log_ratio(examples.where(is_held_out), "url", counts.where(~is_held_out), order)
+        scored, calibration = with_log_ratio(ruled, "url", counts, order), _calibration(unseen)
 
-    scored = ruled.withColumn("log_ratio", log_ratio).withColumn("margin", linear(["log_ratio"], *calibration))
     verdict = f"coalesce(verdict, if(p_block >= {literal(block_from)}, '{BLOCK}', '{ALLOW}')) AS verdict"
-    judged = scored.withColumn("p_block", sigmoid("margin"))
+    judged = scored.withColumn("margin", linear(["log_ratio"], *calibration)).withColumn("p_block", sigmoid("margin"))
     return judged.selectExpr("page_id", "host", "path", "rule", verdict, "log_ratio", "p_block")

@@ -9,13 +9,13 @@ import pyarrow as pa
 import pytest
 
 from tabrisk.frames import local_table
-from tabrisk.llm import queries
-from tabrisk.llm.markov import MarkovModel, count_grams
+from tabrisk.llm import markov, queries, rows
+from tabrisk.llm.markov import MarkovModel, count_grams, gram_shares, with_log_ratio
 from tabrisk.llm.queries import URL_RULES
 from tabrisk.llm.tables import SCHEMAS
 from tabrisk.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tests.llm.corpus import with_clashing_columns
-from tests.support import table_rows
+from tests.support import assert_same_rows, table_rows
 
 
 def _judge(spark, urls: list, rules=URL_RULES) -> list:
@@ -23,9 +23,9 @@ def _judge(spark, urls: list, rules=URL_RULES) -> list:
     return sorted(judge_urls(pages, rules).collect())
 
 
-def _model(spark, strings: list[str], max_grams: int) -> MarkovModel:
+def _counts(spark, strings: list[str], order: int):
     table = local_table(spark, [(string, i % 2) for i, string in enumerate(strings)], "string STRING, part INT")
-    return MarkovModel.of(count_grams(table, 3), 3, max_grams)
+    return count_grams(table, order)
 
 
 def test_the_model_equals_textbook_witten_bell(spark):
@@ -44,15 +44,23 @@ def test_the_model_equals_textbook_witten_bell(spark):
 
     asked = ["abra", "", "zñz\x00", "abba"]
     expected = [np.mean([math.log(chance(*event)) for event in events(string)]) for string in asked]
-    assert _model(spark, strings, 1000).mean_log_likelihoods(pa.array(asked)) == pytest.approx(expected)
+    model = MarkovModel.of(gram_shares(_counts(spark, strings, 3).selectExpr("*", "0 AS model")).toArrow(), 3)
+    assert model.mean_log_likelihoods(pa.array(asked)) == pytest.approx(expected)
 
 
-def test_a_pruned_model_stays_within_its_bound(spark):
+def test_models_too_large_to_broadcast_give_the_same_scores(spark, monkeypatch):
     draw = random.Random(0)
-    model = _model(spark, ["common"] * 100 + [str(draw.random()) for _ in range(100)], max_grams=150)
-    common, rare = model.mean_log_likelihoods(pa.array(["common", "0.123456"]))
-    assert 0 < len(model.grams) <= 150 and (model.left_over > 0).all()
-    assert common == pytest.approx(math.log(1 / 2) / 7, abs=0.005) and -6 < rare < -1
+    counts = _counts(spark, ["common"] * 9 + [str(draw.random()) for _ in range(100)], order=6)
+    counts = counts.withColumnRenamed("part", "model")
+    asked = ["", "añejo\x00", "0.1" * 5000, *["common"] * 400, *(str(draw.random()) for _ in range(200))]
+    strings = local_table(spark, enumerate(asked), "id INT, url STRING").repartition(3)
+    in_tasks = with_log_ratio(strings, "url", counts, 6).collect()
+
+    monkeypatch.setattr(markov, "BROADCAST_GRAMS", 150)
+    monkeypatch.setattr(rows, "BROADCAST_BYTES", 0)
+    monkeypatch.delattr(markov, "MarkovModel")
+    assert len(in_tasks) == len(asked) and len({row.log_ratio for row in in_tasks}) > 200
+    assert_same_rows(with_log_ratio(strings, "url", counts, 6).collect(), in_tasks, tolerance=1e-10)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
