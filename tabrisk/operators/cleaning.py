dedupe_survey: shuffle only the records that may have a repeat

Symptom: Removing duplicates shuffled eight times the size of the survey table.
Evidence: On 2,000,000 records one exchange carried 1,964,785 whole rows, each with a 32-byte digest (328 MB), to remove 42,999 of them.
Fix: drop_repeats counts hashes in a narrow table, merges the rows that share one as before, and passes all others straight on; a bitmap of bounded size routes them by key.
Effect: at 1 GB of input CPU 531 -> 509 s, shuffle 3.26 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.73 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 2067 -> 1888 s, shuffle 19.61 -> 6.03 GB, spill 13.24 -> 0.00 GB, read 3.39 -> 10.39 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 1242 -> 671 MB; with hot keys, at 1 GB of input CPU 518 -> 519 s, shuffle 3.28 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.72 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -11,9 +11,11 @@ from tabrisk.frames import computed_once
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, mapped, one_of, quoted
 from tabrisk.operators.encoding import Encoder, ListedEncoder, TableEncoder
+from tabrisk.operators.lookup import Lookup, parted
 from tabrisk.operators.ordering import number_rows
 from tabrisk.operators.profiling import ValueCounts, histogram, profile
 from tabrisk.rules import MISSING_CATEGORY, Category, Rules
+from tabrisk.sources.storage import written
 
 
 def fold(rows: DataFrame, categories: Sequence[Category], missing: str | None = MISSING_CATEGORY) -> DataFrame:
@@ -78,13 +80,26 @@ def drop_sparse(rows: DataFrame, answers: Sequence[str], max_share: float = 0.5)
 def drop_repeats(rows: DataFrame, key: str, scope: Sequence[str], answers: Sequence[str]) -> DataFrame:
     """Keep the lowest ``key`` among rows of one scope that differ only in case, padding or missing marks.
 
-    ``copies`` is the size of the row's group. Every task merges its own repeats before the shuffle.
+    ``copies`` is the size of the row's group. Only rows that may have a repeat are shuffled, and every task merges
+    its own repeats before that. The rows are read three times, so pass a table rather than a costly result.
     """
-    # Standard text has no lower-case letter, so one can separate the cells. The digest keeps sort keys short.
-    digest = F.unhex(F.sha2(F.concat_ws("x", *(cells.standard_or(quoted(name), "") for name in answers)), 256))
+    # Standard text has no lower-case letter, so one can separate the cells.
+    text = F.concat_ws("x", *(cells.standard_or(quoted(name), "") for name in answers))
+    candidates, lone = parted(rows, _keys_sharing(rows, key, F.xxhash64(text, *map(quoted, scope))), [quoted(key)])
+
+    # The digest keeps sort keys short.
+    groups = candidates.groupBy(F.unhex(F.sha2(text, 256)), *map(quoted, scope))
     survivor = F.expr(f"min_by(struct({', '.join(map(quoted, rows.columns))}), {quoted(key)}) AS survivor")
-    groups = rows.groupBy(digest, *map(quoted, scope))
-    return groups.agg(survivor, F.count("*").alias("copies")).select("survivor.*", "copies")
+    merged = groups.agg(survivor, F.count("*").alias("copies")).select("survivor.*", "copies")
+    return merged.union(lone.selectExpr("*", "1L AS copies"))
+
+
+def _keys_sharing(rows: DataFrame, key: str, row_hash: Column) -> DataFrame:
+    """The keys of all rows whose hash another row has too, and any null key."""
+    hashes = written(rows.select(F.col(quoted(key)).alias("key"), row_hash.alias("hash")))
+    # A row without a key is never chosen as a survivor, so it must not pass for a lone one.
+    shared = hashes.groupBy("hash").agg(F.expr("sum(if(key IS NULL, 2, 1)) AS n")).where("n > 1")
+    return Lookup(shared, ["hash"], is_from_rows=True).attach(hashes, "left_semi").select(F.col("key").alias(key))
 
 
 def fill_with_mean_and_mode(rows: DataFrame, categories: Sequence[Category], numbers: Sequence[str]) -> DataFrame:

@@ -87,3 +87,17 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
+def parted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrowed`` keeps, and the others, whose keys ``wanted`` surely lacks. No row is shuffled.
+
+    Both parts come from the same join, so a plan that uses both computes ``wanted`` and its bitmap only once.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.shiftright(key_hash, 6).bitwiseAND(_FILTER_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    joined = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.expr("ifnull(_bits, 0)").bitwiseAND(bit) != 0
+    return joined.where(is_marked).drop(*bitmap.columns), joined.where(~is_marked).drop(*bitmap.columns)

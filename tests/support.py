@@ -64,7 +64,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``bytes_read``, ``rows_shuffled`` and ``rows_written`` of the stages that a block runs."""
+    """Count the ``bytes_read``, ``bytes_shuffled``, ``rows_shuffled`` and ``rows_written`` of a block's stages."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield work
@@ -74,6 +74,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
             stage = context.statusStore().lastStageAttempt(number)
             work.update(
                 bytes_read=stage.inputBytes(),
+                bytes_shuffled=stage.shuffleWriteBytes(),
                 rows_shuffled=stage.shuffleWriteRecords(),
                 rows_written=stage.outputRecords(),
             )
