score_requests: score requests after the log's shuffles

Symptom: Scoring and logging forms shuffled over twelve times the size of the request table.
Evidence: On 1,000,000 deliveries the exchange by request id and the one by day carried 92 MB each, because ten result columns were added before them.
Fix: DatedLog.add takes a projection that it applies to the new entries just before writing, and the request log scores there; models with code tables still score first, as their join may shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 370 -> 320 s, shuffle 1.91 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 1164 -> 974 s, shuffle 11.47 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.35 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 364 -> 321 s, shuffle 1.90 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -1,6 +1,7 @@
 """Scoring forms, tables and files with a saved model."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tabrisk.frames import computed_once, count_rows, named
 from tabrisk.functions import cells
 from tabrisk.functions.literals import literal, one_of, stacked
 from tabrisk.operators import forms, scoring
-from tabrisk.operators.encoding import code_table
+from tabrisk.operators.encoding import TableEncoder, code_table
 from tabrisk.operators.ordering import top_per_group
 from tabrisk.operators.scoring import Bundle
 from tabrisk.plans.inputs import load_bundle, prepared_survey, scored_requests, valid_requests
@@ -27,6 +28,16 @@ _RESULT = ("scored_date", "prediction", "display_class", "p_alto", "p_bajo", "wa
 _ENCODED = {"genero": "INT", "edad": "DOUBLE", "nacionalidad": "INT", "producto_que_vende": "INT"}
 
 
+def _with_results(requests: DataFrame, bundle: Bundle) -> DataFrame:
+    """Add the encoded fields and the verdict to valid requests."""
+    values = scoring.with_values(requests, bundle, forms.inputs(FEATURES))
+    return (
+        scoring.with_verdict(values, bundle.margin())
+        .withColumnsRenamed({scoring.VALUE_PREFIX + name: f"encoded_{name}" for name in _ENCODED})
+        .withColumn("display_class", scoring.display_class("prediction"))
+    )
+
+
 @dataclass(frozen=True)
 class RequestLog:
     """Where requests end up, each once: ``scored`` by day with their results, or ``rejected`` by month.
@@ -52,15 +63,14 @@ class RequestLog:
     def take(self, requests: DataFrame, bundle: Bundle) -> None:
         """Validate and score a batch of requests, and add those that are new."""
         checked = forms.with_rejection_reason(requests, FEATURES)
-        values = scoring.with_values(checked.where("reason IS NULL"), bundle, forms.inputs(FEATURES))
-        scored = (
-            scoring.with_verdict(values, bundle.margin())
-            .withColumnsRenamed({scoring.VALUE_PREFIX + name: f"encoded_{name}" for name in _ENCODED})
-            .withColumn("display_class", scoring.display_class("prediction"))
-            .withColumn("scored_date", F.to_date("submitted_at"))
-        )
+        valid = checked.where("reason IS NULL").withColumn("scored_date", F.to_date("submitted_at"))
         rejected = checked.where("reason IS NOT NULL").withColumn("month", F.trunc("submitted_at", "month"))
-        concurrently(self.spark, lambda: self.scored.add(scored), lambda: self.rejected.add(rejected))
+        if any(isinstance(encoder, TableEncoder) for encoder in bundle.encoding.encoders.values()):
+            # A join to a code table may shuffle, so it must come before the log arranges the rows by day.
+            add_scored = partial(self.scored.add, _with_results(valid, bundle))
+        else:
+            add_scored = partial(self.scored.add, valid, derive=lambda new: _with_results(new, bundle))
+        concurrently(self.spark, add_scored, lambda: self.rejected.add(rejected))
 
     def results(self) -> DataFrame:
         return self.scored.read().select("request_id", *_RESULT)

@@ -1,6 +1,7 @@
 """An append-only Parquet table, partitioned by day, that holds each key once."""
 
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,9 +52,14 @@ class DatedLog:
         held = self._read(list(ranges))
         return narrowed(held.where(" OR ".join(ranges.values())), entries, [self.key]) if ranges else held
 
-    def add(self, entries: DataFrame) -> None:
-        """Append the entries whose key the log lacks. Existing entries never change."""
-        entries = entries.to(StructType.fromDDL(self.schema))
+    def add(self, entries: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Append the entries whose key the log lacks. Existing entries never change.
+
+        ``derive`` is a projection that adds those of the log's columns which follow from an entry's other ones.
+        It runs on the new entries just before they are written, so its columns are neither shuffled nor sorted.
+        """
+        schema, given = StructType.fromDDL(self.schema), {name.lower() for name in entries.columns}
+        entries = entries.to(StructType([field for field in schema if field.name.lower() in given]))
         known = self.read_around(entries).select(self.key)
         copy_no = F.row_number().over(Window.partitionBy(self.key).orderBy(self.day))
         once = entries.withColumn("_copy", copy_no).where("_copy = 1")
@@ -61,7 +67,8 @@ class DatedLog:
         checked = once.join(known.withColumn("_known", F.lit(True)), self.key, "left")
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         new = checked.where("_known IS NULL").drop("_copy", "_known").hint("rebalance", self.day)
+        ordered = new.sortWithinPartitions(self.day, self.key)
+        writer = (derive(ordered) if derive else ordered).to(schema).write
         # With its own attempt number, this write's commit cannot pick up files that a killed one left behind.
-        writer = new.sortWithinPartitions(self.day, self.key).write
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.mode("append").partitionBy(self.day).parquet(self.path)
