@@ -122,11 +122,12 @@ def _summarise_splits(lines: DataFrame) -> DataFrame:
 
 
 def _dialects(summaries: DataFrame, layout: FileLayout) -> DataFrame:
-    """Per file: its encoding, and the separator and header of its first whole record."""
+    """Per file: its encoding, the separator and header of its first whole record, and the list of its ``splits``."""
     encoding = F.expr("if(bool_and(is_utf8), 'utf-8', 'latin1') AS encoding")
+    splits = F.expr("collect_list(struct(split, start, is_filled, effects, never_closes)) AS splits")
     return (
         summaries.groupBy("path")
-        .agg(encoding, _joined_in_order("head"))
+        .agg(encoding, _joined_in_order("head"), splits)
         .withColumn("head", delimited.decoded("head", "encoding"))
         .transform(with_header, "head", layout)
         .withColumn("head", delimited.first_record("head", "separator"))
@@ -145,8 +146,9 @@ def _chain_splits(summaries: DataFrame, layout: FileLayout) -> DataFrame:
                       WHEN is_cut_off THEN 'long_header'
                       ELSE 'ok' END"""
     return (
-        summaries.drop("head")
-        .join(_dialects(summaries, layout), "path")
+        _dialects(summaries, layout)
+        .selectExpr("*", "inline(splits)")
+        .drop("splits")
         .withColumn("has_header", F.expr(f"start = min(if(is_filled, start, NULL)) {in_file}"))
         .withColumn("choice", position_in("separator", list(delimited.SEPARATORS)))
         .withColumns({"effect": F.expr("effects[choice]"), "never_closes": F.expr("never_closes[choice]")})
@@ -222,7 +224,7 @@ def copy_export(folder: str, layout: FileLayout, release: Release) -> DataFrame:
     cost a whole large file, and 'piece' for the fragments from which straddling records were put together.
     """
     lines = _lines(release.spark, folder)
-    splits = stored(_chain_splits(stored(_summarise_splits(lines)), layout))
+    splits = stored(_chain_splits(_summarise_splits(lines), layout))
     files = splits.where("start = 0").withColumn("absent_columns", absent_columns(layout))
     skipped = [
         (file.path, "no_header" if file.is_empty else "hidden_name")

@@ -64,7 +64,7 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``bytes_read``, ``bytes_shuffled``, ``rows_shuffled`` and ``rows_written`` of a block's stages."""
+    """Count a block's ``stages``, ``bytes_read``, ``bytes_shuffled``, ``rows_shuffled`` and ``rows_written``."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield work
@@ -73,6 +73,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             work.update(
+                stages=int(stage.numCompleteTasks() > 0),
                 bytes_read=stage.inputBytes(),
                 bytes_shuffled=stage.shuffleWriteBytes(),
                 rows_shuffled=stage.shuffleWriteRecords(),

@@ -13,11 +13,11 @@ from tabrisk.operators import lookup, search
 from tabrisk.plans import browsing, ingestion, serving
 from tabrisk.plans.serving_sql import SCORE_CASES
 from tabrisk.sellers import ANSWERS, FEATURES, FILE_LAYOUT, MONTHS
-from tabrisk.sources import deliveries
+from tabrisk.sources import deliveries, exports
 from tabrisk.sources.releases import Release, new_release, read_output
 from tabrisk.sources.tables import SCHEMAS, read_table
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql, settings, work_done
 
 
 @pytest.fixture(params=["odd_dir", "medium_dir", "empty_dir"])
@@ -108,6 +108,28 @@ def test_an_export_reads_the_same_however_it_is_split(spark, tmp_path, monkeypat
     ).count() == 1
 
 
+def test_the_splits_of_an_export_are_chained_with_one_scan_and_one_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("N;EDAD\n" + '1;"3\n0"\n' * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 150}), work_done(spark) as work:
+        summaries = exports._summarise_splits(exports._lines(spark, str(tmp_path)))
+        splits = exports._chain_splits(summaries, FILE_LAYOUT).collect()
+    assert work["stages"] == 2 and work["rows_shuffled"] == len(splits) == 6
+
+
+@pytest.mark.parametrize(
+    ("contents", "expected"),
+    [
+        ([], []),
+        (["N;EDAD", "\n\n", "unknown\n1"], []),
+        (["N;EDAD\n1;30\n1;30\n;NA\nx"] * 2, [(1, "30"), (None, None)] * 4),
+    ],
+)
+def test_an_export_may_be_empty_and_keeps_repeated_and_unnumbered_records(spark, tmp_path, contents, expected):
+    for i, content in enumerate(contents):
+        (tmp_path / f"{i}.csv").write_text(content)
+    assert_same_rows(ingestion.ingest_export(spark, str(tmp_path)).select("n", "edad").collect(), expected)
+
+
 def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
     endless_header = b'N,"' + b"x\n" * 40_000 + b'"\n1,2'
     contents = {"_2025.csv": b"N\n1", "empty.csv": b"", "fine.csv": b"N\n2", "long.csv": endless_header, "_log": b"x"}
